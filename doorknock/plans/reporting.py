@@ -1,0 +1,20 @@
+"""How jobs tell about the rows that they could not use."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from doorknock.sources.stored import publish
+
+log = logging.getLogger("doorknock")
+
+
+def set_aside(rows: DataFrame, folder: str, what: str) -> None:
+    """Store the rows as this run's report in the folder, and warn if there are any."""
+    warn_of(publish(rows, folder), folder, what)
+
+
+def warn_of(stored: DataFrame, folder: str, what: str) -> None:
+    """Warn if any rows were just stored in the folder."""
+    if n_rows := stored.count():
+        log.warning("%s: %d, listed in %s", what, n_rows, folder)
