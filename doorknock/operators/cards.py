@@ -38,7 +38,7 @@ def extract_cards(pages: DataFrame, limit: int | None = None, layout: PageLayout
     return named.withColumn("organic", is_organic_card(F.col("name"), layout))
 
 
-def read_panels(panels: DataFrame, layout: PageLayout = MAP_SEARCH) -> DataFrame:
+def parse_panels(panels: DataFrame, layout: PageLayout = MAP_SEARCH) -> DataFrame:
     """Replace each panel's ``html`` by ``has_address`` and its details, which are '' where missing."""
     fields = {
         "address": layout.address_button,
@@ -57,7 +57,7 @@ def read_panels(panels: DataFrame, layout: PageLayout = MAP_SEARCH) -> DataFrame
 
 def extract_panel_fields(panels: DataFrame, layout: PageLayout = MAP_SEARCH) -> DataFrame:
     """The details of each card's panel. Copies are dropped after parsing, so no HTML is shuffled for that."""
-    return read_panels(panels.select(*CARD_KEY, "html"), layout).distinct()
+    return parse_panels(panels.select(*CARD_KEY, "html"), layout).distinct()
 
 
 def usable_panels(panels: DataFrame, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH) -> DataFrame:

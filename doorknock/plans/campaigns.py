@@ -10,35 +10,14 @@ from doorknock.functions.encoding import safe_file_stem, segment_slug
 from doorknock.operators import campaigns, outbox, segments, selection
 from doorknock.operators.messages import Letter
 from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
-from doorknock.operators.segments import Campaign
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.outbox import read_bundle, write_outbox
-from doorknock.plans.reporting import log, set_aside
-from doorknock.sources.tables import read_blocklist, read_contacts, read_table
+from doorknock.plans.inputs import read_bundle, read_campaign, read_matches
+from doorknock.plans.outputs import log, set_aside, write_outbox
+from doorknock.sources.tables import read_blocklist, read_contacts
 from doorknock.sources.workbooks import BATCH_HEADERS, export_workbooks
 from doorknock.workspace import materialize, output_folder
 
 
-def read_campaign(
-    spark: SparkSession,
-    data_dir: str,
-    locations: Sequence[str] | None = None,
-    categories: Sequence[str] | None = None,
-) -> Campaign:
-    """The campaign with these lists; one that is not given comes from the campaign_terms table."""
-    if locations is None or categories is None:
-        stored = Campaign.from_terms(read_table(spark, data_dir, "campaign_terms"))
-        locations = stored.locations if locations is None else locations
-        categories = stored.categories if categories is None else categories
-    return Campaign(locations, categories)
-
-
-def read_matches(spark: SparkSession, data_dir: str, campaign: Campaign | None = None) -> DataFrame:
-    """The eligible contacts of every segment of the campaign, by default the stored one."""
-    campaign = campaign or read_campaign(spark, data_dir)
-    return segments.eligible_matches(read_contacts(spark, data_dir), campaign, read_blocklist(spark, data_dir))
-
-
 def plan_segment(
     spark: SparkSession,
     data_dir: str,

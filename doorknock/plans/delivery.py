@@ -6,25 +6,13 @@ from pyspark.sql import functions as F
 from doorknock.operators import audits, blocklist, outcomes
 from doorknock.operators.messages import pdf_files
 from doorknock.operators.outbox import PAUSE_S
-from doorknock.plans.outbox import read_attachments
-from doorknock.plans.reporting import warn_of
+from doorknock.plans.inputs import read_attachments, read_mail_log, read_mailings, read_outcomes
+from doorknock.plans.outputs import quarantine
 from doorknock.sources.stored import StoredTable, publish
 from doorknock.sources.tables import read_blocklist, read_table, stored_blocklist
 from doorknock.workspace import materialize, output_folder
 
 
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recipient with its status according to the log."""
-    recipients, responses = (read_table(spark, data_dir, name) for name in ("recipients", "responses"))
-    return outcomes.reconcile_outcomes(recipients, responses)
-
-
-def read_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted message with the address that it went to."""
-    recipients, responses = (read_table(spark, data_dir, name) for name in ("recipients", "responses"))
-    return outcomes.mailings(recipients, responses)
-
-
 def ingest_responses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the mailer's log: drop repeated deliveries and classify each response.
 
@@ -32,12 +20,11 @@ def ingest_responses(spark: SparkSession, data_dir: str, *, output: str | None =
     only ids that they do not hold yet, so a log can be loaded again.
     """
     output = output_folder(spark, output)
-    responses, recipients = (read_table(spark, data_dir, name) for name in ("responses", "recipients"))
+    recipients, responses = read_mail_log(spark, data_dir)
     checked = materialize(outcomes.check_responses(responses, recipients))
-    StoredTable(spark, f"{output}/responses").add_unseen(checked.where("problem IS NULL").drop("problem"), ["response_id"])
-    quarantine = StoredTable(spark, f"{output}/quarantined_responses")
-    misfits = quarantine.add_unseen(checked.where("problem IS NOT NULL"), ["response_id"])
-    warn_of(misfits, quarantine.folder, "responses that fit no message")
+    fitting, misfits = checked.where("problem IS NULL").drop("problem"), checked.where("problem IS NOT NULL")
+    StoredTable(spark, f"{output}/responses").add_unseen(fitting, ["response_id"])
+    quarantine(misfits, "response_id", f"{output}/quarantined_responses", "responses that fit no message")
     return checked.select("response_id", "recipient_id", "outcome", "detail", "n_copies", "problem")
 
 

@@ -10,8 +10,8 @@ from doorknock.operators.master_list import with_new_row_ids
 from doorknock.operators.messages import Letter
 from doorknock.operators.outbox import PAUSE_S, pace_outbox
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.outbox import read_bundle, write_outbox
-from doorknock.plans.pages import read_listings
+from doorknock.plans.inputs import read_bundle, read_listings
+from doorknock.plans.outputs import write_outbox
 from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table, stored_contacts
 from doorknock.workspace import materialize, output_folder

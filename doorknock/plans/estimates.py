@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.operators import sketches
 from doorknock.operators.segments import eligible_contacts
-from doorknock.plans.campaigns import read_campaign
-from doorknock.plans.delivery import read_mailings
-from doorknock.sources.tables import read_blocklist, read_contacts, read_table
+from doorknock.plans.inputs import read_campaign, read_mail_log, read_mailings
+from doorknock.sources.tables import read_blocklist, read_contacts
 
 
 def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +27,4 @@ def approx_frequent_domains(spark: SparkSession, data_dir: str, *, min_share: fl
 
 def approx_response_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per week how long messages wait between being queued and their first attempt."""
-    return sketches.response_delay(read_table(spark, data_dir, "recipients"), read_table(spark, data_dir, "responses"))
+    return sketches.response_delay(*read_mail_log(spark, data_dir))

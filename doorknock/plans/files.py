@@ -3,45 +3,39 @@
 Uploads come from the contact_files table or, where ``uploads`` is given, from that file or folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.encoding import location_slug, safe_file_stem
 from doorknock.operators.master_list import split_by_location
-from doorknock.plans.reporting import set_aside, warn_of
-from doorknock.sources.contact_files import data_rows, decode_files, file_report, has_required_columns, is_workbook, unreadable_files
-from doorknock.sources.folders import scan_uploads
+from doorknock.plans.inputs import read_uploads
+from doorknock.plans.outputs import quarantine, set_aside
+from doorknock.sources.contact_files import data_rows, file_report, has_required_columns, is_workbook, unreadable_files
 from doorknock.sources.stored import StoredTable
-from doorknock.sources.tables import read_contacts, read_table
+from doorknock.sources.tables import read_contacts
 from doorknock.sources.workbooks import BATCH_HEADERS, MAX_WORKBOOK_ROWS, export_workbooks
-from doorknock.workspace import materialize, output_folder, spread
-
-
-def decode_uploads(spark: SparkSession, data_dir: str, uploads: str | None, only: Column | None = None) -> DataFrame:
-    """The decoded lines of all uploads, or of ``only`` some; stored, so that each file is decoded once."""
-    files = scan_uploads(spark, uploads) if uploads else spread(read_table(spark, data_dir, "contact_files"))
-    return materialize(decode_files(files if only is None else files.where(only)))
+from doorknock.workspace import output_folder
 
 
 def scan_workbooks(
     spark: SparkSession, data_dir: str, *, uploads: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Read the contact rows of all workbooks as text, in order; damaged ones go to ``unreadable_files``."""
-    return data_rows(_report_unreadable(decode_uploads(spark, data_dir, uploads, is_workbook()), output))
+    return data_rows(_report_unreadable(read_uploads(spark, data_dir, uploads, is_workbook()), output))
 
 
 def scan_csv(
     spark: SparkSession, data_dir: str, *, uploads: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Read the contact rows of all CSV files, each by its own header; others go to ``unreadable_files``."""
-    return data_rows(_report_unreadable(decode_uploads(spark, data_dir, uploads, ~is_workbook()), output))
+    return data_rows(_report_unreadable(read_uploads(spark, data_dir, uploads, ~is_workbook()), output))
 
 
 def scan_contacts(
     spark: SparkSession, data_dir: str, *, uploads: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Read the contact rows of all uploads, each file in the format that its name stands for."""
-    return data_rows(_report_unreadable(decode_uploads(spark, data_dir, uploads), output), "file_format")
+    return data_rows(_report_unreadable(read_uploads(spark, data_dir, uploads), output), "file_format")
 
 
 def ingest_contact_files(
@@ -52,11 +46,10 @@ def ingest_contact_files(
     The others go to ``quarantined_files`` with their reason. A file id is only ever loaded once.
     """
     output = output_folder(spark, output)
-    decoded = decode_uploads(spark, data_dir, uploads)
-    report = file_report(decoded)
-    StoredTable(spark, f"{output}/uploaded_contacts").add_unseen(data_rows(decoded.where(has_required_columns())), ["file_id"])
-    quarantine = StoredTable(spark, f"{output}/quarantined_files")
-    warn_of(quarantine.add_unseen(report.where("status != 'loaded'"), ["file_id"]), quarantine.folder, "refused files")
+    decoded = read_uploads(spark, data_dir, uploads)
+    report, accepted = file_report(decoded), data_rows(decoded.where(has_required_columns()))
+    StoredTable(spark, f"{output}/uploaded_contacts").add_unseen(accepted, ["file_id"])
+    quarantine(report.where("status != 'loaded'"), "file_id", f"{output}/quarantined_files", "refused files")
     return report.drop("reason")
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.functions.keys import has_address
 from doorknock.operators import components, master_list, similarity
-from doorknock.plans.delivery import read_mailings
-from doorknock.plans.files import decode_uploads
-from doorknock.plans.reporting import set_aside
+from doorknock.plans.inputs import read_mailings, read_uploads
+from doorknock.plans.outputs import set_aside
 from doorknock.sources.contact_files import data_rows, unreadable_files
 from doorknock.sources.tables import read_blocklist, read_contacts, stored_contacts
 from doorknock.workspace import materialize, output_folder, spread
@@ -24,7 +23,7 @@ def merge_contact_files(
     What cannot be merged is listed in ``unreadable_files`` and ``rows_without_address``.
     """
     output = output_folder(spark, output)
-    decoded = decode_uploads(spark, data_dir, uploads)
+    decoded = read_uploads(spark, data_dir, uploads)
     lines = data_rows(decoded, "uploaded_at")
     set_aside(unreadable_files(decoded), f"{output}/unreadable_files", "unreadable files")
     set_aside(lines.where(~has_address()), f"{output}/rows_without_address", "uploaded rows without an address")

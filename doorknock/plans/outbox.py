@@ -1,48 +1,22 @@
 """Jobs that write and maintain the outbox, the table from which an outside mailer sends."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.functions.keys import has_address
 from doorknock.operators import messages, outbox
-from doorknock.operators.messages import Bundle, Letter
+from doorknock.operators.messages import Letter
 from doorknock.operators.ordering import POSITION, with_position
 from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
-from doorknock.plans.files import decode_uploads
-from doorknock.plans.reporting import log, set_aside
+from doorknock.plans.inputs import read_attachments, read_bundle, read_mail_log, read_uploads
+from doorknock.plans.outputs import set_aside, write_outbox
 from doorknock.sources.contact_files import data_rows, unreadable_files
-from doorknock.sources.folders import scan_attachments
 from doorknock.sources.stored import StoredTable, publish
 from doorknock.sources.tables import read_blocklist, read_table
 from doorknock.workspace import materialize, output_folder
 
 
-def read_attachments(spark: SparkSession, data_dir: str, documents: str | None = None) -> DataFrame:
-    """The files in the ``documents`` folder or, without one, those in the attachments table."""
-    return scan_attachments(spark, documents) if documents else read_table(spark, data_dir, "attachments")
-
-
-def read_bundle(spark: SparkSession, data_dir: str, documents: str | None, letter: Letter) -> Bundle:
-    """The letter together with the files that are attached to it."""
-    return messages.bundle_attachments(read_attachments(spark, data_dir, documents), letter)
-
-
-def write_outbox(rows: DataFrame, bundle: Bundle, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows with their payloads as the ``outbox``, and return them as stored, without payloads.
-
-    The new outbox replaces the old one in a single step, so a rerun never doubles a message and an empty
-    plan never leaves an old one to be sent again. Without attachments, nothing is written.
-    """
-    composed = messages.compose_messages(rows, bundle)
-    if bundle.n_files:
-        composed = publish(composed, f"{output}/outbox", partition_by)
-    else:
-        log.warning("there is no PDF file to attach, so no outbox was written")
-    return composed.drop("payload")
-
-
 def encode_attachments(
     spark: SparkSession, data_dir: str, *, documents: str | None = None, letter: Letter = Letter()
 ) -> DataFrame:
@@ -94,7 +68,7 @@ def outbox_from_files(
     """
     output = output_folder(spark, output)
     bundle = read_bundle(spark, data_dir, documents, letter)
-    decoded = decode_uploads(spark, data_dir, uploads)
+    decoded = read_uploads(spark, data_dir, uploads)
     set_aside(unreadable_files(decoded), f"{output}/unreadable_files", "unreadable files")
     paced = outbox.outbox_per_file(data_rows(decoded, "columns", "n_rows"), pause_s)
     return write_outbox(paced, bundle, output).select(paced.columns)
@@ -109,7 +83,7 @@ def resume_outbox(
     pause_s: int = PAUSE_S,
 ) -> DataFrame:
     """Restart sending after a stop: replace the ``schedule`` with the messages that were never attempted."""
-    recipients, responses = (read_table(spark, data_dir, name) for name in ("recipients", "responses"))
+    recipients, responses = read_mail_log(spark, data_dir)
     remaining = outbox.resume_outbox(recipients, responses, start, pause_s)
     return publish(remaining, f"{output_folder(spark, output)}/schedule")
 
@@ -118,7 +92,7 @@ def retry_queue(
     spark: SparkSession, data_dir: str, *, output: str | None = None, pause_s: int = PAUSE_S
 ) -> DataFrame:
     """Replace the ``retry_queue`` with the unblocked messages that failed only for a passing reason."""
-    recipients, responses = (read_table(spark, data_dir, name) for name in ("recipients", "responses"))
+    recipients, responses = read_mail_log(spark, data_dir)
     retries = outbox.retry_queue(recipients, responses, read_blocklist(spark, data_dir), pause_s)
     return publish(retries, f"{output_folder(spark, output)}/retry_queue")
 

@@ -7,30 +7,13 @@ from doorknock.functions.encoding import safe_file_stem
 from doorknock.operators import cards, listings, page_state
 from doorknock.operators.listings import DEFAULT_BASE_URL, LISTING_COLUMNS
 from doorknock.operators.page_layout import LISTING_LIMIT, MAP_SEARCH, PageLayout
-from doorknock.plans.reporting import set_aside
+from doorknock.plans.inputs import read_listings, read_pages, read_panels
+from doorknock.plans.outputs import set_aside
 from doorknock.sources.folders import scan_pages
 from doorknock.sources.stored import publish
 from doorknock.sources.tables import read_table
 from doorknock.sources.workbooks import LISTING_HEADERS, export_workbooks
-from doorknock.workspace import materialize, output_folder, spread
-
-
-def read_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The id, the HTML and these further columns of every page, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "search_pages").select("page_id", *columns, "html"))
-
-
-def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail panels, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "panels"))
-
-
-def read_listings(
-    spark: SparkSession, data_dir: str, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH
-) -> DataFrame:
-    """The listings of all pages, each with its page's ``search_id`` and ``captured_at``."""
-    pages = read_pages(spark, data_dir, "search_id", "captured_at")
-    return listings.extract_listings(pages, read_panels(spark, data_dir), limit, layout)
+from doorknock.workspace import materialize, output_folder
 
 
 def build_search_requests(spark: SparkSession, data_dir: str, *, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

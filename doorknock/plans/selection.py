@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorknock.operators import blocklist, requests, selection
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.reporting import log, set_aside
+from doorknock.plans.outputs import log, set_aside
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table
 from doorknock.sources.workbooks import BATCH_HEADERS, export_workbooks, save_workbook
 from doorknock.workspace import materialize, new_folder, output_folder, spread

@@ -10,9 +10,7 @@ from doorknock.operators.messages import Letter
 from doorknock.operators.outbox import PAUSE_S, SEND_ORDER
 from doorknock.operators.page_layout import LISTING_LIMIT
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.campaigns import read_matches
-from doorknock.plans.outbox import read_bundle
-from doorknock.plans.pages import read_pages, read_panels
+from doorknock.plans.inputs import read_bundle, read_matches, read_pages, read_panels
 from doorknock.sources.tables import read_contacts, read_table
 
 

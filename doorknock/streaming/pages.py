@@ -56,7 +56,7 @@ def stream_card_panels(
     """
     pages = intake.read(spark, data_dir, "search_pages").selectExpr("page_id", "captured_at AS page_at", "html")
     seen_cards = cards.extract_cards(pages, limit).where("organic").select(*CARD_KEY, "name", "page_at")
-    seen_panels = cards.read_panels(intake.read(spark, data_dir, "panels")).select(*CARD_KEY, "captured_at", "has_address")
+    seen_panels = cards.parse_panels(intake.read(spark, data_dir, "panels")).select(*CARD_KEY, "captured_at", "has_address")
     in_time = F.col("captured_at").between(F.col("page_at"), plus_seconds("page_at", wait_s))
     status = F.when(in_time, F.expr("if(has_address, 'matched', 'no_address')")).otherwise("missing")
     pairs = (
