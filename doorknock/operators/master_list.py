@@ -119,22 +119,25 @@ def coverage_cube(contacts: DataFrame, blocklist: DataFrame) -> DataFrame:
         clean(or_empty("category")).alias("category_key"),
         address_key().alias("email_key"),
     )
+    flagged = flag_blocked(keyed, blocklist).selectExpr(
+        "location_key",
+        "category_key",
+        "email_key IS NOT NULL AS has_email",
+        "if(blocked, NULL, email_key) AS eligible_key",
+    )
+    # A row of nulls counts for nothing, but makes the total appear even for an empty list.
+    nobody = contacts.sparkSession.range(1, numPartitions=1).selectExpr("boolean(NULL) AS has_email")
     return (
-        flag_blocked(keyed, blocklist)
-        .selectExpr(
-            "location_key",
-            "category_key",
-            "email_key IS NOT NULL AS has_email",
-            "if(blocked, NULL, email_key) AS eligible_key",
-        )
+        flagged.unionByName(nobody, allowMissingColumns=True)
         .cube("location_key", "category_key")
         .agg(
             F.expr("array('pair', 'location', 'category', 'total')[int(grouping_id())] AS grain"),
-            F.count("*").alias("n_contacts"),
+            F.count("has_email").alias("n_contacts"),
             F.count_if("has_email").alias("n_with_email"),
             F.count("eligible_key").alias("n_eligible"),
             F.count_distinct("eligible_key").alias("n_addresses"),
         )
+        .where("n_contacts > 0 OR grain = 'total'")
         .fillna("*", ["location_key", "category_key"])
         .select("grain", "location_key", "category_key", "n_contacts", "n_with_email", "n_eligible", "n_addresses")
     )

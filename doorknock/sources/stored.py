@@ -63,7 +63,8 @@ class StoredTable:
         self, rows: DataFrame, increment: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, "full", increment, partition_by)
+        # Without rows, a partitioned write makes no file, and readers would find no schema.
+        return self._write(rows, "full", increment, partition_by if partition_by and not rows.isEmpty() else ())
 
     def add(self, rows: DataFrame, increment: int | None = None) -> DataFrame:
         """Append the rows, or upsert them if the table has a key, and return them as stored."""
@@ -91,9 +92,11 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, kind: str, increment: int | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        replayed = [] if increment is None else [v for v in self._completed() if v["increment"] == str(increment)]
-        if replayed:
-            path = f"{self.folder}/{replayed[0][0]}"
+        written = {} if increment is None else {version["increment"]: version[0] for version in self._completed()}
+        if str(increment) in written:
+            # A stream rebuilds its state while the replayed rows are computed, so they must still be consumed.
+            rows.write.format("noop").mode("append").save()
+            path = f"{self.folder}/{written[str(increment)]}"
         else:
             number = max((int(version["number"]) for version in self._started()), default=0) + 1
             path = f"{self.folder}/version={number:09d}-{kind}" + ("" if increment is None else f"-{increment}")

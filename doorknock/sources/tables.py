@@ -1,6 +1,8 @@
 """The input tables: their schemas, and how they are found in a data folder."""
 
 import posixpath
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,32 +62,36 @@ def stored_blocklist(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master list. It must have a location, a category and an email; other absent columns are ''."""
-    contacts = _read_hand_kept(stored_contacts(spark, data_dir), ["row_id", *REQUIRED_COLUMNS])
+    """The master list: the stored copy if there is one, else a Parquet table, a workbook or a CSV file.
+
+    It must have a location, a category and an email; other absent columns are ''.
+    """
+    contacts = next(_copies_of(stored_contacts(spark, data_dir), ["row_id", *REQUIRED_COLUMNS]))
     return contacts.withColumns({name: F.lit("") for name in HEADERS if name not in contacts.columns})
 
 
 def read_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocklist. One that cannot be read is an error, since going on would mail blocked addresses."""
-    blocklist = _read_hand_kept(stored_blocklist(spark, data_dir), ["email"])
+    """Every blocklist in the folder as one: the stored copy, a Parquet table, a workbook and a CSV file.
+
+    One that cannot be read is an error, since going on would mail blocked addresses.
+    """
+    copies = _copies_of(stored_blocklist(spark, data_dir), ["email"])
+    blocklist = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), copies)
     if "added_at" in blocklist.columns:
         return blocklist
     return blocklist.withColumn("added_at", F.lit(None).cast("timestamp"))
 
 
-def _read_hand_kept(stored: StoredTable, required: list[str]) -> DataFrame:
-    """A list that people edit, with the columns it really has.
-
-    The stored copy comes first, then a Parquet table, a workbook and a CSV file of the same name.
-    """
+def _copies_of(stored: StoredTable, required: list[str]) -> Iterator[DataFrame]:
+    """The forms in which a list that people edit is present, each with the columns that it really has."""
     data_dir, name = posixpath.split(stored.folder)
     present = {posixpath.basename(path) for path in list_paths(stored.spark, data_dir, f"{name}*")}
-    if name in present and stored.exists():
-        rows = stored.read()
-    elif endings := [ending for ending in (".parquet", ".xlsx", ".csv") if name + ending in present]:
-        rows = scan_contacts(stored.spark, stored.folder + endings[0])
-    else:
+    endings = [""] if name in present and stored.exists() else []
+    endings += [ending for ending in (".parquet", ".xlsx", ".csv") if name + ending in present]
+    if not endings:
         raise FileNotFoundError(f"{data_dir} holds no {name} table")
-    if missing := [column for column in required if column not in rows.columns]:
-        raise ValueError(f"the {name} table lacks the column(s) {', '.join(missing)}")
-    return rows
+    for ending in endings:
+        rows = scan_contacts(stored.spark, stored.folder + ending) if ending else stored.read()
+        if missing := [column for column in required if column not in rows.columns]:
+            raise ValueError(f"{name}{ending} lacks the column(s) {', '.join(missing)}")
+        yield rows

@@ -1,5 +1,7 @@
 """Building input for tests, and comparing results."""
 
+import importlib
+import importlib.util
 import io
 import json
 import zipfile
@@ -15,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from doorknock.jobs import JOBS
 from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import SCHEMAS
 
@@ -71,16 +74,18 @@ class Tables:
             (folder / f"{name}.parquet").mkdir(parents=True)
             self.add(name, [])
 
-    def add(self, name: str, records: Iterable[dict]) -> None:
-        """Add a file of rows to a table. Columns that a record leaves out are null."""
+    def add(self, name: str, records: Iterable[dict]) -> Path:
+        """Add a file of rows to a table and return its path. Columns that a record leaves out are null."""
         columns = [column.split() for column in SCHEMAS[name].split(", ")]
         schema = pa.schema([(column, ARROW_TYPES[data_type]) for column, data_type in columns])
         table = self.folder / f"{name}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(records), schema), table / f"{len(list(table.iterdir()))}.parquet")
+        path = table / f"{len(list(table.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(list(records), schema), path)
+        return path
 
-    def add_rows(self, name: str, columns: str, values: Iterable[tuple]) -> None:
+    def add_rows(self, name: str, columns: str, values: Iterable[tuple]) -> Path:
         """Add a file of rows, given as tuples for the space-separated columns."""
-        self.add(name, (dict(zip(columns.split(), row, strict=True)) for row in values))
+        return self.add(name, (dict(zip(columns.split(), row, strict=True)) for row in values))
 
 
 def at(seconds: float) -> datetime:
@@ -93,6 +98,12 @@ def records_of(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that states a job's result, if the library has any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(importlib.import_module(module), job.upper(), None) if importlib.util.find_spec(module) else None
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,18 +1,10 @@
 """Every job that has an SQL statement returns exactly its rows, column names and types."""
 
-import importlib
-import importlib.util
-
 import pyarrow as pa
 import pytest
 
 from doorknock.jobs import JOBS
-from tests.support import assert_same_rows, rows, run_sql
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+from tests.support import assert_same_rows, rows, run_sql, statement_of
 
 
 def shape(table: pa.Table) -> list[tuple[str, str]]:
