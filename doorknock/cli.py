@@ -22,7 +22,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+        command.add_argument(
+            "--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 option = "--" + parameter.name.replace("_", "-")
@@ -59,4 +61,5 @@ def _how_to_read(parameter: inspect.Parameter) -> dict:
         return {"nargs": "+"}
     if default is None:
         return {}
-    return {"type": datetime.fromisoformat if isinstance(default, datetime) else type(default), "help": "default: %(default)s"}
+    read = datetime.fromisoformat if isinstance(default, datetime) else type(default)
+    return {"type": read, "help": "default: %(default)s"}

@@ -8,11 +8,10 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import ColumnOrName
-from doorknock.functions.values import constant, using
 
 # Ignore case over all of Unicode, and let '.' match anything but a line feed.
 _FLAGS = "(?iUd)"
@@ -30,7 +29,7 @@ _VARIANT_TABLE = str.maketrans(_VARIANT_LETTERS)
 
 def pattern_error(spark: SparkSession, pattern: str) -> str | None:
     """Why the JVM, which runs the search, rejects the pattern; None if it is valid."""
-    if _is_plain(pattern):
+    if not _SYNTAX.search(pattern):
         return None
     try:
         getattr(spark._jvm, "java.util.regex.Pattern").compile(_FLAGS + pattern)
@@ -51,36 +50,34 @@ def found_in(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(_FLAGS + pattern))
 
 
-def patterns_found_in(text: ColumnOrName, patterns: Sequence[str]) -> Column:
-    """The list positions of all the patterns that occur in the text, in no set order."""
-    plain = [{"no": no, "word": _fold(word)} for no, word in enumerate(patterns) if _is_plain(word)]
-    words = constant(plain, "array<struct<no: int, word: string>>")
-    found = using(_fold_column(text), lambda folded: F.filter(words, lambda w: folded.contains(w["word"])))
-    others = [F.when(found_in(text, regex), no) for no, regex in enumerate(patterns) if not _is_plain(regex)]
-    return F.concat(found["no"], F.array_compact(F.array(*others))) if others else found["no"]
-
-
-def own_pattern_found_in(text: ColumnOrName, pattern: Column, choices: Iterable[str]) -> Column:
-    """Like ``found_in`` where each row has its own pattern, one of ``choices``; none is compiled per row."""
-    found = F.contains(_fold_column(text), _fold_column(pattern))
-    regexes = sorted({choice for choice in choices if not _is_plain(choice)})
-    if not regexes:
-        return found
-    cases = F.when(~pattern.isin(regexes), found)
-    for regex in regexes:
-        cases = cases.when(pattern == regex, found_in(text, regex))
-    return cases
-
-
-def _is_plain(pattern: str) -> bool:
-    return not _SYNTAX.search(pattern)
-
-
-def _fold(word: str) -> str:
-    return word.translate(_VARIANT_TABLE).lower()
-
-
-def _fold_column(text: ColumnOrName) -> Column:
+def fold_case(text: ColumnOrName) -> Column:
+    """The text in the form in which letters that differ only in case are equal."""
     unified = F.translate(text, "".join(_VARIANT_LETTERS), "".join(_VARIANT_LETTERS.values()))
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.lower(unified))
+
+
+def plain_word(pattern: str) -> str | None:
+    """The case-folded text that a pattern stands for; None if it uses any regular-expression syntax."""
+    return None if _SYNTAX.search(pattern) else pattern.translate(_VARIANT_TABLE).lower()
+
+
+def match_patterns(rows: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
+    """Each row once for every pattern found in the column, without a join.
+
+    ``<column>_no`` is the pattern's place in the list, and ``first_<column>_no`` the row's lowest such place.
+    """
+    folded = F.col("_folded")
+    tests = [
+        found_in(column, pattern) if word is None else F.contains(folded, F.lit(word))
+        for pattern, word in zip(patterns, map(plain_word, patterns))
+    ]
+    return (
+        rows.where(F.isnotnull(column))
+        .withColumn("_folded", fold_case(column))
+        .withColumn("_tests", F.array(*tests).cast("array<boolean>"))
+        .selectExpr("*", f"posexplode_outer(_tests) AS ({column}_no, _found)")
+        .where("_found")
+        .withColumn(f"first_{column}_no", F.expr("array_position(_tests, true) - 1"))
+        .drop("_folded", "_tests", "_found")
+    )

@@ -60,9 +60,13 @@ def suggest(contacts: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return contacts.selectExpr("*", "string(NULL) AS predicted", "0D AS confidence")
     scored = model.transform(contacts.withColumn("words", words("org_name")))
-    return scored.select(*contacts.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return scored.select(
+        *contacts.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence")
+    )
 
 
 def accuracy(suggestions: DataFrame) -> DataFrame:
     """One row with the number of held-out contacts and the share of them predicted rightly."""
-    return suggestions.where("split = 'test'").selectExpr("count(*) AS n_test", "avg(int(predicted = label)) AS accuracy")
+    return suggestions.where("split = 'test'").selectExpr(
+        "count(*) AS n_test", "avg(int(predicted = label)) AS accuracy"
+    )

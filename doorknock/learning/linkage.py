@@ -149,7 +149,9 @@ def _describe(records: DataFrame, *keep: str) -> DataFrame:
         "town": letters(F.substring_index(F.lower("location"), ",", 1)),
         "site": F.regexp_replace(site, r"(?:/contact|/index\.html?)?/?$", ""),
     }
-    described = records.select(*keep, phone_key().alias("phone"), *(value.alias(name) for name, value in fields.items()))
+    described = records.select(
+        *keep, phone_key().alias("phone"), *(value.alias(name) for name, value in fields.items())
+    )
     return described.withColumns({name: F.nullif(name, F.lit("")) for name in fields}).selectExpr(
         "*", f"left(name, {NAME_PART_LETTERS}) AS name_start", f"right(name, {NAME_PART_LETTERS}) AS name_end"
     )

@@ -28,7 +28,7 @@ def one_per_address(matches: DataFrame, limit: int = BATCH_LIMIT) -> DataFrame:
 def in_waves(matches: DataFrame, limit: int = BATCH_LIMIT) -> DataFrame:
     """Every match, with the ``wave`` of its segment that it falls into and its ``seq`` within that wave."""
     order = ["segment_id", "row_id"]
-    numbered = number_in_groups(with_position(matches.select(*order), order), ["segment_id"], "place")
+    numbered = number_in_groups(with_position(materialize(matches.select(*order)), order), ["segment_id"], "place")
     return numbered.selectExpr(
         *order, f"(place - 1) div {limit} + 1 AS wave", f"int((place - 1) % {limit} + 1) AS seq"
     )

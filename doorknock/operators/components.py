@@ -36,7 +36,9 @@ def organisation_clusters(contacts: DataFrame, max_edges_in_one_task: int = MAX_
     anchored = materialize(anchored.selectExpr("row_id", "coalesce(by_mailbox, by_phone, row_id) AS node", "by_phone"))
 
     components = connected_components(anchored.selectExpr("node AS a", "by_phone AS b"), max_edges_in_one_task)
-    members = materialize(look_up(anchored, components, "node").selectExpr("row_id", "coalesce(component, node) AS cluster_id"))
+    members = materialize(
+        look_up(anchored, components, "node").selectExpr("row_id", "coalesce(component, node) AS cluster_id")
+    )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return look_up(members, sizes, "cluster_id").select("row_id", "cluster_id", "cluster_size")
 

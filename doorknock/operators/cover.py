@@ -55,10 +55,16 @@ def _mark_covered(covers: DataFrame, chosen: list[int]) -> DataFrame:
 
 def _overlaps(open_covers: DataFrame, contenders: list[Row]) -> list[Row] | None:
     """How many open organisations each combination of contenders lists; None if there are too many."""
-    ids = [contender.search_id for contender in contenders]
-    bits = settings_table(open_covers.sparkSession, zip(ids, (1 << n for n in range(len(ids)))), "search_id long, bit long")
-    combinations = open_covers.join(F.broadcast(bits), "search_id").groupBy(*ORGANISATION).agg(F.bit_or("bit").alias("bits"))
-    counts = combinations.groupBy("bits").count().take(2**SAFE_CONTENDERS + 1)
+    numbered = [(contender.search_id, 1 << n) for n, contender in enumerate(contenders)]
+    bits = settings_table(open_covers.sparkSession, numbered, "search_id bigint, bit bigint")
+    counts = (
+        open_covers.join(F.broadcast(bits), "search_id")
+        .groupBy(*ORGANISATION)
+        .agg(F.bit_or("bit").alias("bits"))
+        .groupBy("bits")
+        .count()
+        .take(2**SAFE_CONTENDERS + 1)
+    )
     return counts if len(counts) <= 2**SAFE_CONTENDERS else None
 
 

@@ -17,15 +17,21 @@ DESCRIPTIVE_COLUMNS = ("org_name", "category", "location", "phone", "website", "
 SENT_MARK = "Yes"
 
 
-def known_addresses(contacts: DataFrame) -> DataFrame:
-    """The distinct ``email_key`` values of the contacts."""
-    return contacts.where(has_address()).select(address_key().alias("email_key")).distinct()
+def with_unknown_address(rows: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Of stored rows, one per ``email_key``, those whose address no contact has.
+
+    The master list is first narrowed to the addresses in question, so a small load never shuffles it.
+    """
+    addresses = contacts.select(address_key().alias("email_key"))
+    known = look_up(addresses, rows.select("email_key"), "email_key", "left_semi").distinct()
+    return rows.join(known, "email_key", "left_anti")
 
 
 def with_new_row_ids(rows: DataFrame, order: Sequence[str], contacts: DataFrame) -> DataFrame:
     """The rows in the shape of contacts, numbered in this order from after the highest ``row_id`` in use."""
     first_free = contacts.selectExpr("coalesce(max(row_id), 0) + 1").scalar()
-    return with_position(rows, order).select((first_free + F.col(POSITION)).alias("row_id"), *TEXT_COLUMNS)
+    numbered = with_position(rows, order).select((first_free + F.col(POSITION)).alias("row_id"), *TEXT_COLUMNS)
+    return contacts.limit(0).unionByName(numbered, allowMissingColumns=True)
 
 
 def latest_per_address(lines: DataFrame) -> DataFrame:
@@ -52,9 +58,9 @@ def merge_contacts(contacts: DataFrame, incoming: DataFrame) -> DataFrame:
         .withColumns({name: F.coalesce(f"offered.{name}", name) for name in DESCRIPTIVE_COLUMNS})
         .select(*contacts.columns, "action")
     )
-    unknown = incoming.join(known_addresses(contacts), "email_key", "left_anti")
+    unknown = with_unknown_address(incoming, contacts)
     inserted = with_new_row_ids(unknown, ["file_id", "line_no"], contacts).withColumn("action", F.lit("inserted"))
-    return existing.unionByName(inserted, allowMissingColumns=True)
+    return existing.unionByName(inserted)
 
 
 def mark_sent(contacts: DataFrame, mailings: DataFrame) -> DataFrame:
@@ -70,9 +76,10 @@ def mark_sent(contacts: DataFrame, mailings: DataFrame) -> DataFrame:
 
 def dedupe_contacts(contacts: DataFrame) -> DataFrame:
     """One record per address, each field taken from the first contact that has it; the others stay single."""
-    first_filled = [F.min_by(name, F.when(~is_blank(name), F.col("row_id"))).alias(name) for name in DESCRIPTIVE_COLUMNS]
+    row_id = F.col("row_id")
+    first_filled = [F.min_by(name, F.when(~is_blank(name), row_id)).alias(name) for name in DESCRIPTIVE_COLUMNS]
     return (
-        contacts.groupBy(address_key().alias("email_key"), F.when(~has_address(), F.col("row_id")).alias("alone"))
+        contacts.groupBy(address_key().alias("email_key"), F.when(~has_address(), row_id).alias("alone"))
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"), *first_filled)
         .select("row_id", "email_key", "n_rows", *DESCRIPTIVE_COLUMNS)
     )
@@ -83,7 +90,9 @@ def split_email_cells(contacts: DataFrame, blocklist: DataFrame) -> DataFrame:
     pieces = F.split(F.lower("email"), f"[,;/:<>{WHITE_SPACE_CLASS}]+")
     addresses = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(r"\A[^@]++@[^@.]*+\.[^@]*+\z")))
     found = contacts.where(has_address()).select("row_id", F.posexplode(addresses).alias("index", "email_key"))
-    return flag_blocked(found, blocklist).selectExpr("row_id", "index + 1 AS pos", "email_key AS email_address", "blocked")
+    return flag_blocked(found, blocklist).selectExpr(
+        "row_id", "index + 1 AS pos", "email_key AS email_address", "blocked"
+    )
 
 
 def quality_profile(contacts: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:

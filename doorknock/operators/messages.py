@@ -1,5 +1,6 @@
 """The letter, its attachments, and the JSON request that a mailer posts for each recipient."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +25,11 @@ class Letter:
 
 @dataclass(frozen=True)
 class Bundle:
-    """The attachments of a letter: how many there are, and an expression for their encoded records."""
+    """The attachments of a letter: how many there are, and an expression for their records as JSON."""
 
     letter: Letter
     n_files: int
-    files: Column
+    files_json: Column
 
 
 def pdf_files(attachments: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def bundle_attachments(attachments: DataFrame, letter: Letter = Letter()) -> Bun
     if n_bytes > MAX_BUNDLE_BYTES:
         raise ValueError(f"the attachments take {n_bytes} bytes; a message can carry {MAX_BUNDLE_BYTES}")
     records = encoded.selectExpr(
-        """transform(
+        """to_json(transform(
                sort_array(collect_list(struct(name, odata_type, content_bytes))),
-               f -> named_struct('@odata.type', f.odata_type, 'name', f.name, 'contentBytes', f.content_bytes))"""
+               f -> named_struct('@odata.type', f.odata_type, 'name', f.name, 'contentBytes', f.content_bytes)))"""
     )
     return Bundle(letter, n_files, records.scalar())
 
@@ -72,14 +73,20 @@ def attach_bundle(recipients: DataFrame, bundle: Bundle) -> DataFrame:
 def compose_messages(recipients: DataFrame, bundle: Bundle) -> DataFrame:
     """Attach the bundle and add the ``payload`` of each row whose stripped ``email`` is an address.
 
-    Payloads are far larger than their rows, so call this after the last shuffle.
+    Only the address is encoded per row. Payloads are far larger than their rows, so call this after the last
+    shuffle.
     """
-    message = F.struct(
-        F.lit(bundle.letter.subject).alias("subject"),
-        F.struct(F.lit("HTML").alias("contentType"), F.lit(bundle.letter.body).alias("content")).alias("body"),
-        F.expr("array(named_struct('emailAddress', named_struct('address', email)))").alias("toRecipients"),
-        F.lit("high").alias("importance"),
-        bundle.files.alias("attachments"),
+    subject = _json(bundle.letter.subject)
+    body = _json({"contentType": "HTML", "content": bundle.letter.body})
+    payload = F.concat(
+        F.lit(f'{{"message":{{"subject":{subject},"body":{body},"toRecipients":[{{"emailAddress":'),
+        F.expr("to_json(named_struct('address', email))"),
+        F.lit('}],"importance":"high","attachments":'),
+        bundle.files_json,
+        F.lit('},"saveToSentItems":true}'),
     )
-    request = F.struct(message.alias("message"), F.lit(True).alias("saveToSentItems"))
-    return attach_bundle(recipients, bundle).withColumn("payload", F.when(has_address(), F.to_json(request)))
+    return attach_bundle(recipients, bundle).withColumn("payload", F.when(has_address(), payload))
+
+
+def _json(value: str | dict) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))

@@ -7,9 +7,10 @@ from doorknock.functions.keys import address_key, has_address, phone_key
 from doorknock.functions.text import is_blank
 from doorknock.operators.blocklist import without_blocked_keys
 from doorknock.operators.joins import look_up
-from doorknock.operators.master_list import known_addresses
+from doorknock.operators.master_list import with_unknown_address
 from doorknock.operators.ordering import best_per_group, first_per_group
 from doorknock.operators.selection import BATCH_LIMIT
+from doorknock.workspace import materialize
 
 
 def website_addresses(site_emails: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def with_address(listings: DataFrame, site_emails: DataFrame) -> DataFrame:
 def new_contacts(addressed: DataFrame, searches: DataFrame, contacts: DataFrame) -> DataFrame:
     """For each address that no contact has yet, its latest listing and the location that was searched."""
     latest = best_per_group(addressed, ["email_key"], [F.desc("captured_at"), F.desc("page_id"), "pos"])
-    unknown = latest.join(known_addresses(contacts), "email_key", "left_anti")
+    unknown = with_unknown_address(materialize(latest), contacts)
     return look_up(unknown, searches.select("search_id", "location"), "search_id").select(
         "email_key", "org_name", "category", "location", "phone", "website", "address", "page_id", "pos"
     )
@@ -47,7 +48,7 @@ def enrich_contacts(contacts: DataFrame, listings: DataFrame) -> DataFrame:
         F.expr(f"max_by({name}, if({name} != '', (captured_at, page_id, -pos), NULL)) AS listed_{name}")
         for name in fields
     ]
-    listed = listings.groupBy(phone_key().alias("phone_key")).agg(*latest)
+    listed = materialize(listings.groupBy(phone_key().alias("phone_key")).agg(*latest))
     matched = look_up(contacts.select("row_id", *fields, phone_key().alias("phone_key")), listed, "phone_key")
     flagged = matched.withColumns({f"{name}_filled": F.isnotnull(f"listed_{name}") & is_blank(name) for name in fields})
     return flagged.selectExpr(

@@ -4,22 +4,23 @@ Requests are the settings of the job: their patterns are compiled into the plan,
 contact with every request. One pass takes a bounded number of them, and further requests take further passes.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import has_address
-from doorknock.functions.patterns import own_pattern_found_in, pattern_error, patterns_found_in
+from doorknock.functions.patterns import fold_case, found_in, match_patterns, pattern_error, plain_word
 from doorknock.operators.blocklist import exclude_blocked, flag_blocked
 from doorknock.operators.ordering import first_per_group
 from doorknock.operators.selection import BATCH_LIMIT, conform_contacts, filter_has_email, keyword_text
 from doorknock.workspace import settings_table
 
-REQUESTS_PER_PASS = 2_000
+REQUESTS_PER_PASS = 500
 
 
 class Request(NamedTuple):
@@ -124,14 +125,26 @@ def _match(contacts: DataFrame, requests: Sequence[Request]) -> DataFrame:
     locations = {pattern: no for no, pattern in enumerate(sorted({request.location for request in valid}))}
     asked = settings_table(
         contacts.sparkSession,
-        [(locations[r.location], r.request_id, r.category, r.keyword) for r in valid],
-        "_location int, request_id bigint, _category string, _keyword string",
+        [(locations[r.location], r.request_id, plain_word(r.category), plain_word(r.keyword)) for r in valid],
+        "location_no int, request_id bigint, category_word string, keyword_word string",
+    )
+    searchable = contacts.withColumn("keyword", keyword_text(contacts)).withColumns(
+        {f"folded_{part}": fold_case(part) for part in ("category", "keyword")}
     )
-    category_found = own_pattern_found_in("category", F.col("_category"), (r.category for r in valid))
-    keyword_found = own_pattern_found_in(keyword_text(contacts), F.col("_keyword"), (r.keyword for r in valid))
     return (
-        contacts.withColumn("_location", F.explode(patterns_found_in("location", list(locations))))
-        .join(F.broadcast(asked), "_location")
-        .withColumn("category_found", category_found)
-        .withColumn("keyword_found", (F.col("_keyword") == "") | keyword_found)
+        match_patterns(searchable, "location", list(locations))
+        .join(F.broadcast(asked), "location_no")
+        .withColumns({f"{part}_found": _found(part, valid) for part in ("category", "keyword")})
     )
+
+
+def _found(part: str, requests: Sequence[Request]) -> Column:
+    """Whether the category or keyword pattern of a row's own request is found; none is compiled per row."""
+    askers = defaultdict(list)
+    for request in requests:
+        if plain_word(pattern := getattr(request, part)) is None:
+            askers[pattern].append(request.request_id)
+    found = F.when(F.isnotnull(f"{part}_word"), F.contains(f"folded_{part}", f"{part}_word"))
+    for pattern, request_ids in askers.items():
+        found = found.when(F.col("request_id").isin(request_ids), found_in(part, pattern))
+    return found

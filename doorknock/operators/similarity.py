@@ -1,9 +1,9 @@
 """An exact similarity join of organisation names, which compares only names that share rare trigrams.
 
 It is prefix filtering with combinations of tokens (Wang et al., "Local similarity search for unstructured
-text", 2016). Sort every name's trigrams from rare to common. If two names must share all but ``slack`` of
-them, then the k rarest that they share lie within the first ``slack + k`` of each. So every k-combination of
-that prefix is a join key, and no similar pair can be missed. A higher k makes more keys but far smaller
+text", 2016). Sort every name's trigrams from rare to common. If a name must share all but ``slack`` of them
+with a partner, then the k rarest that they share lie within its first ``slack + k``. So every k-combination
+of that prefix is a join key, and no similar pair can be missed. A higher k makes more keys but far smaller
 groups, so k grows with the size of the location.
 """
 
@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import collapse_spaces, jaccard, trigrams
+from doorknock.functions.values import constant
 from doorknock.operators.joins import look_up
 from doorknock.workspace import materialize
 
 # Locations with more names than each of these combine one more trigram in their keys.
-LOCATION_SIZES = (500, 10_000, 200_000, 4_000_000)
+LOCATION_SIZES = (4_000, 150_000, 5_000_000, 200_000_000)
 
-# Very long names combine fewer trigrams, so that combining never gives one name more keys than this.
+# Very long names combine fewer trigrams, so that combining gives no name many more keys than this.
 MAX_COMBINATIONS = 500
 
-# Only so many trigrams are ranked, which bounds the broadcast; all others count as equally rare.
-RANKED_TRIGRAMS = 200_000
+# Rarity is counted in this many hashed counters. Any order is exact; a good one only keeps groups small.
+RARITY_COUNTERS = 1 << 15
 
 
 def similar_names(
@@ -36,54 +37,76 @@ def similar_names(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    share = Fraction(str(threshold))
-    names = materialize(_rare_trigrams_first(_distinct_names(contacts)))
-    crowding = sum((F.count("*") > size).cast("int") for size in location_sizes)
-    depths = names.groupBy("location_key").agg((crowding + F.lit(1)).alias("location_depth"))
-    sized = look_up(names, depths, "location_key").withColumn("size", F.size("grams"))
+    names = materialize(_distinct_names(contacts))
+    pairs = _candidates(names, Fraction(str(threshold)), location_sizes)
+    for side in "ab":
+        pairs = look_up(pairs, names.toDF(*(f"{name}_{side}" for name in names.columns)), f"row_id_{side}", "inner")
+    return (
+        pairs.withColumn("similarity", jaccard("grams_a", "grams_b"))
+        .where(F.expr("location_key_a = location_key_b") & (F.col("similarity") >= threshold))
+        .selectExpr("row_id_a", "row_id_b", "location_key_a AS location_key", "similarity")
+    )
+
+
+def _distinct_names(contacts: DataFrame) -> DataFrame:
+    """The representatives, each with the 64-bit hashes of its trigrams."""
+    location, name = (collapse_spaces(F.lower(column)) for column in ("location", "org_name"))
+    return (
+        contacts.select("row_id", F.inline(F.array(F.struct(location.alias("location_key"), name.alias("name")))))
+        .where("location_key != '' AND length(name) >= 3")
+        .groupBy("location_key", "name")
+        .agg(F.min("row_id").alias("row_id"))
+        .select("row_id", "location_key", F.transform(trigrams("name"), lambda gram: F.xxhash64(gram)).alias("grams"))
+    )
+
+
+def _candidates(names: DataFrame, share: Fraction, location_sizes: tuple[int, ...]) -> DataFrame:
+    """The pairs that meet on a key and pass the cheap tests that every similar pair passes."""
+    max_depth = len(location_sizes) + 1
+    profiles = materialize(_profiles(names, share, location_sizes))
 
     # As the shorter name of a pair, a name shares at least 2t / (1 + t) of its trigrams; as the longer, t.
     # The pair's k follows from the shorter name, so the longer one offers every k that a partner may have.
     size = F.col("size")
-    shorter = _join_keys(sized.withColumn("k", _depth(size, share)), 2 * share / (1 + share), len(location_sizes) + 1)
-    partner_depths = F.transform(F.sequence(_share_of(size, share), size), lambda other: _depth(other, share))
-    longer = _join_keys(sized.withColumn("k", F.explode(F.array_distinct(partner_depths))), share, len(location_sizes) + 1)
-    candidates = (
-        shorter.toDF("key", "short_id", "short_size")
-        .hint("shuffle_merge")
-        .join(longer.toDF("key", "long_id", "long_size"), "key")
-        .where("short_size < long_size OR (short_size = long_size AND short_id < long_id)")
-        .where(F.col("short_size") >= _share_of(F.col("long_size"), share))
-        .selectExpr("least(short_id, long_id) AS row_id_a", "greatest(short_id, long_id) AS row_id_b")
+    partner_depths = F.transform(F.sequence(_share_of(size, share), size), lambda n: _depth(n, share, max_depth))
+    as_shorter = profiles.withColumn("k", _depth(size, share, max_depth))
+    as_longer = profiles.withColumn("k", F.explode(F.array_distinct(partner_depths)))
+    shorter = _join_keys(as_shorter, 2 * share / (1 + share), max_depth).alias("s")
+    longer = _join_keys(as_longer, share, max_depth).alias("l")
+
+    # Each bit in which two signatures differ stands for a trigram that only one of the names has.
+    may_differ = _share_of(F.expr("s.size + l.size"), (1 - share) / (1 + share))
+    # Spark's size estimates ignore exploding, so without the hint it might broadcast the keys.
+    return (
+        longer.join(shorter.hint("shuffle_merge"), "key")
+        .where("s.size < l.size OR (s.size = l.size AND s.row_id < l.row_id)")
+        .where(F.expr("bit_count(s.signature ^ l.signature)") <= may_differ)
+        .selectExpr("least(s.row_id, l.row_id) AS row_id_a", "greatest(s.row_id, l.row_id) AS row_id_b")
         .distinct()
     )
 
-    for side in "ab":
-        own = names.selectExpr(f"row_id AS row_id_{side}", f"location_key AS location_{side}", f"grams AS grams_{side}")
-        candidates = look_up(candidates, own, f"row_id_{side}", "inner")
-    scored = candidates.where("location_a = location_b").withColumn("similarity", jaccard("grams_a", "grams_b"))
-    return scored.where(F.col("similarity") >= threshold).selectExpr(
-        "row_id_a", "row_id_b", "location_a AS location_key", "similarity"
-    )
-
 
-def _distinct_names(contacts: DataFrame) -> DataFrame:
-    cleaned = contacts.select(
-        "row_id",
-        collapse_spaces(F.lower("location")).alias("location_key"),
-        collapse_spaces(F.lower("org_name")).alias("name"),
-    )
-    usable = cleaned.where("location_key != '' AND length(name) >= 3")
-    return usable.groupBy("location_key", "name").agg(F.min("row_id").alias("row_id"))
+def _profiles(names: DataFrame, share: Fraction, location_sizes: tuple[int, ...]) -> DataFrame:
+    """Each name's ``size``, its rarest trigrams as ``prefix``, a 64-bit ``signature``, and its location's k."""
+    counter = f"int(gram & {RARITY_COUNTERS - 1})"
+    counts = dict(names.selectExpr("explode_outer(grams) AS gram").groupBy(F.expr(counter)).count().collect())
+    frequency = constant([round(8 * math.log1p(counts.get(no, 0))) for no in range(RARITY_COUNTERS)], "array<bigint>")
 
+    def rare_first(gram: Column) -> Column:
+        own = F.get(frequency, gram.bitwiseAND(RARITY_COUNTERS - 1).cast("int"))
+        return F.shiftleft(own, 54) + F.shiftrightunsigned(gram, 10)
 
-def _rare_trigrams_first(names: DataFrame) -> DataFrame:
-    grams = materialize(names).select("row_id", "location_key", F.explode(trigrams("name")).alias("gram"))
-    common = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_TRIGRAMS)
-    return (
-        grams.join(F.broadcast(common), "gram", "left")
-        .groupBy("row_id", "location_key")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
+    depth = sum(((F.count("*") > size).cast("int") for size in location_sizes), F.lit(1))
+    large_locations = materialize(names.groupBy("location_key").agg(depth.alias("depth")).where("depth > 1"))
+    size, location_depth = F.size("grams"), F.coalesce("depth", F.lit(1))
+    prefix_length = size - _share_of(size, share) + location_depth
+    return look_up(names, large_locations, "location_key").select(
+        "row_id",
+        F.xxhash64("location_key").alias("location"),
+        location_depth.alias("location_depth"),
+        size.alias("size"),
+        F.slice(F.sort_array(F.transform("grams", rare_first)), 1, prefix_length).alias("prefix"),
+        F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63))) AS signature"),
     )
 
 
@@ -93,28 +116,21 @@ def _share_of(size: Column, share: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
 
 
-def _depth(size: Column, share: Fraction) -> Column:
+def _depth(size: Column, share: Fraction, max_depth: int) -> Column:
     """The k for pairs in this location whose shorter name has ``size`` trigrams."""
     affordable = F.lit(1)
-    for k in range(2, len(LOCATION_SIZES) + 2):
+    for k in range(2, max_depth + 1):
         slack = max(s for s in range(MAX_COMBINATIONS) if math.comb(s + k, k) <= MAX_COMBINATIONS)
         affordable = affordable + (size * float((1 - share) / share) <= slack).cast("int")
     return F.least("location_depth", affordable, _share_of(size, share))
 
 
-def _join_keys(names: DataFrame, shared: Fraction, max_depth: int) -> DataFrame:
-    """A hash of the location and each k-combination of the prefix of a name that must share so much."""
+def _join_keys(profiles: DataFrame, shared: Fraction, max_depth: int) -> DataFrame:
+    """A hash of the location and of each k-combination of the prefix, for names that must share so much."""
     slack = F.col("size") - _share_of(F.col("size"), shared)
-    keys = names.select(
-        "row_id",
-        "size",
-        "k",
-        slack.alias("slack"),
-        F.slice("grams", 1, slack + F.col("k")).alias("prefix"),
-        F.xxhash64("location_key", "k").alias("key"),
-        F.lit(-1).alias("place"),
-    )
+    keys = profiles.withColumns({"slack": slack, "key": F.xxhash64("location", "k"), "place": F.lit(-1)})
     for level in range(max_depth):
         places = F.expr(f"if({level} < k, sequence(place + 1, slack + {level}), array(int(NULL)))")
-        keys = keys.withColumn("place", F.explode(places)).withColumn("key", F.expr("xxhash64(key, get(prefix, place))"))
-    return keys.select("key", "row_id", "size")
+        keys = keys.withColumn("place", F.explode(places))
+        keys = keys.withColumn("key", F.expr("xxhash64(key, get(prefix, place))"))
+    return keys.select("key", "row_id", "size", "signature")

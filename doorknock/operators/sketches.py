@@ -18,8 +18,9 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def segment_reach(eligible: DataFrame, n_segments: int) -> DataFrame:
     """Eligible contacts and about how many distinct addresses, per segment and for the whole campaign."""
+    counted_in = F.expr(f"explode(if(first_match, array(segment_id, {WHOLE_CAMPAIGN}), array(segment_id)))")
     reach = (
-        eligible.select(F.explode(F.array_append("segment_ids", WHOLE_CAMPAIGN)).alias("segment_id"), "email_key")
+        eligible.select(counted_in.alias("segment_id"), "email_key")
         .groupBy("segment_id")
         .agg(
             F.count("*").alias("n_contacts"),

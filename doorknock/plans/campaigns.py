@@ -71,9 +71,10 @@ def plan_campaign(
     bundle = read_bundle(spark, data_dir, documents, letter)
     batches = outbox.normalize_recipients(segments.first_per_segment(read_matches(spark, data_dir, campaign), limit))
     paced = outbox.pace_outbox(batches.select("segment_id", "seq", "row_id", "email"), ["segment_id", "seq"], pause_s)
-    empty = segments.segment_counts(paced, campaign).where("n_rows = 0")
-    set_aside(empty, f"{output}/empty_segments", "segments without contacts")
-    return write_outbox(outbox.starting_at(paced, start).repartition("segment_id"), bundle, output, ["segment_id"])
+    planned = outbox.starting_at(paced, start)
+    empty = segments.segment_counts(planned, campaign).where("n_rows = 0")
+    n_empty = set_aside(empty, f"{output}/empty_segments", "segments without contacts")
+    return write_outbox(planned, bundle, output, folder_per="segment_id" if n_empty < campaign.n_segments else None)
 
 
 def write_segments(

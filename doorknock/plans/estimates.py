@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.operators import sketches
-from doorknock.operators.segments import eligible_contacts
-from doorknock.plans.inputs import read_campaign, read_mail_log, read_mailings
-from doorknock.sources.tables import read_blocklist, read_contacts
+from doorknock.plans.inputs import read_campaign, read_mail_log, read_mailings, read_matches
+from doorknock.sources.tables import read_contacts
 
 
 def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct addresses each segment, and the whole campaign (-1), can still reach."""
     campaign = read_campaign(spark, data_dir)
-    eligible = eligible_contacts(read_contacts(spark, data_dir), campaign, read_blocklist(spark, data_dir))
-    return sketches.segment_reach(eligible, campaign.n_segments)
+    return sketches.segment_reach(read_matches(spark, data_dir, campaign), campaign.n_segments)
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:

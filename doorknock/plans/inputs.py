@@ -47,7 +47,7 @@ def read_bundle(spark: SparkSession, data_dir: str, documents: str | None, lette
 
 def read_uploads(spark: SparkSession, data_dir: str, uploads: str | None, only: Column | None = None) -> DataFrame:
     """The decoded lines of all uploads, or of ``only`` some; stored, so that each file is decoded once."""
-    files = scan_uploads(spark, uploads) if uploads else spread(read_table(spark, data_dir, "contact_files"))
+    files = scan_uploads(spark, uploads) if uploads else spread(read_table(spark, data_dir, "contact_files"), "file_id")
     return materialize(decode_files(files if only is None else files.where(only)))
 
 
@@ -68,12 +68,12 @@ def read_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The id, the HTML and these further columns of every page, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "search_pages").select("page_id", *columns, "html"))
+    return spread(read_table(spark, data_dir, "search_pages").select("page_id", *columns, "html"), "page_id")
 
 
 def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail panels, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "panels"))
+    return spread(read_table(spark, data_dir, "panels"), "page_id")
 
 
 def read_listings(

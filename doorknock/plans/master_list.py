@@ -45,7 +45,7 @@ def mark_sent_contacts(spark: SparkSession, data_dir: str, *, output: str | None
 
 def dedupe_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the master list to one record per address, filling gaps from its repeats."""
-    return master_list.dedupe_contacts(spread(read_contacts(spark, data_dir)))
+    return master_list.dedupe_contacts(spread(read_contacts(spark, data_dir), "row_id"))
 
 
 def split_email_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def contact_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count contacts and reachable addresses by location and category, to choose a campaign's lists."""
-    return master_list.coverage_cube(spread(read_contacts(spark, data_dir)), read_blocklist(spark, data_dir))
+    return master_list.coverage_cube(spread(read_contacts(spark, data_dir), "row_id"), read_blocklist(spark, data_dir))
 
 
 def organisation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def organisation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_names(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """Find all nearly equal organisation names within each location, as candidates for merging."""
-    return similarity.similar_names(spread(read_contacts(spark, data_dir)), threshold)
+    return similarity.similar_names(spread(read_contacts(spark, data_dir), "row_id"), threshold)

@@ -2,35 +2,37 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.operators.messages import Bundle, compose_messages
-from doorknock.sources.stored import StoredTable, publish
+from doorknock.operators.messages import Bundle, attach_bundle, compose_messages
+from doorknock.sources.stored import StoredTable, publish, read_stored
+from doorknock.workspace import gather_by
 
 log = logging.getLogger("doorknock")
 
 
-def write_outbox(rows: DataFrame, bundle: Bundle, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows with their payloads as the ``outbox``, and return them as stored, without payloads.
+def write_outbox(rows: DataFrame, bundle: Bundle, output: str, folder_per: str | None = None) -> DataFrame:
+    """Store the rows with their payloads as the ``outbox``, and return its rows without the payloads.
 
     The new outbox replaces the old one in a single step, so a rerun never doubles a message and an empty
     plan never leaves an old one to be sent again. Without attachments, nothing is written.
     """
-    composed = compose_messages(rows, bundle)
-    if bundle.n_files:
-        composed = publish(composed, f"{output}/outbox", partition_by)
-    else:
+    outbox = StoredTable(rows.sparkSession, f"{output}/outbox")
+    if not bundle.n_files:
         log.warning("there is no PDF file to attach, so no outbox was written")
-    return composed.drop("payload")
+    elif folder_per:
+        outbox.replace_by(compose_messages(gather_by(rows, folder_per), bundle), folder_per)
+    else:
+        return outbox.replace(compose_messages(rows, bundle)).drop("payload")
+    return attach_bundle(rows, bundle)
 
 
-def set_aside(rows: DataFrame, folder: str, what: str) -> None:
-    """Store the rows as this run's report in the folder, and warn if there are any."""
-    _warn_of(publish(rows, folder), folder, what)
+def set_aside(rows: DataFrame, folder: str, what: str) -> int:
+    """Store the rows as this run's report in the folder, warn if there are any, and return their number."""
+    return _warn_of(publish(rows, folder), folder, what)
 
 
 def quarantine(rows: DataFrame, key: str, folder: str, what: str) -> None:
@@ -50,10 +52,11 @@ def save_model(model: PipelineModel | None, quality: DataFrame, folder: str) ->
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
     """The model that was last stored in the folder; None if that run had nothing to learn from."""
-    path = StoredTable(spark, f"{folder}/report").read().first()["model_path"]
+    path = read_stored(spark, f"{folder}/report").first()["model_path"]
     return PipelineModel.load(path) if path else None
 
 
-def _warn_of(stored: DataFrame, folder: str, what: str) -> None:
+def _warn_of(stored: DataFrame, folder: str, what: str) -> int:
     if n_rows := stored.count():
         log.warning("%s: %d, listed in %s", what, n_rows, folder)
+    return n_rows

@@ -25,7 +25,10 @@ def load_page_folder(spark: SparkSession, data_dir: str, *, output: str | None =
     """Load a folder of ``<page_id>.html`` captures into ``pages``, and return the size and digest of each."""
     stored = publish(scan_pages(spark, data_dir), f"{output_folder(spark, output)}/pages")
     return stored.selectExpr(
-        "page_id", "bigint(octet_length(html)) AS n_bytes", "bigint(length(html)) AS n_chars", "sha2(html, 256) AS sha256"
+        "page_id",
+        "bigint(octet_length(html)) AS n_bytes",
+        "bigint(length(html)) AS n_chars",
+        "sha2(html, 256) AS sha256",
     )
 
 

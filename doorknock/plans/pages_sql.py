@@ -5,7 +5,7 @@ The patterns here read well-formed markup with the commonest entities; the jobs
 
 from doorknock.plans.shared_sql import collapsed, stripped
 
-_ENTITIES = {"&quot;": '"', "&#x27;": "''", "&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+_ENTITIES = {"&quot;": '"', "&#x27;": "''", "&nbsp;": "\u00a0", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 _IN_TAG = """(?:"[^"]*"|''[^'']*''|[^>"''])"""
 _ASSIGNMENT = r"(?s)window\.APP_INITIALIZATION_STATE\s*=\s*(.*?);"
 _BEFORE_FLAGS = _ASSIGNMENT + r"\s*window\.APP_FLAGS"
@@ -160,8 +160,12 @@ FROM search_pages p LEFT JOIN listings USING (page_id) GROUP BY 1
 
 ROUTE_AGREEMENT = f"""
 WITH {ITEMS}, {CARDS},
-s AS (SELECT DISTINCT ON (page_id, org_name) * FROM state_listings SEMI JOIN card_listings USING (page_id) ORDER BY pos),
-c AS (SELECT DISTINCT ON (page_id, org_name) * FROM card_listings SEMI JOIN state_listings USING (page_id) ORDER BY pos)
+s AS (
+    SELECT DISTINCT ON (page_id, org_name) * FROM state_listings SEMI JOIN card_listings USING (page_id) ORDER BY pos
+),
+c AS (
+    SELECT DISTINCT ON (page_id, org_name) * FROM card_listings SEMI JOIN state_listings USING (page_id) ORDER BY pos
+)
 SELECT page_id, org_name, s.pos AS state_pos, c.pos AS card_pos, s.address = c.address AS same_address,
        s.phone = c.phone AS same_phone, s.website = c.website AS same_website,
        s.category = c.category AS same_category

@@ -8,7 +8,7 @@ from doorknock.operators.selection import BATCH_LIMIT
 from doorknock.plans.outputs import log, set_aside
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table
 from doorknock.sources.workbooks import BATCH_HEADERS, export_workbooks, save_workbook
-from doorknock.workspace import materialize, new_folder, output_folder, spread
+from doorknock.workspace import materialize, new_folder, output_folder
 
 
 def select_contacts(
@@ -52,7 +52,7 @@ def select_for_requests(
     output = output_folder(spark, output)
     asked = read_table(spark, data_dir, "contact_requests")
     set_aside(requests.invalid_requests(asked), f"{output}/invalid_requests", "invalid requests")
-    contacts = spread(read_contacts(spark, data_dir))
+    contacts = read_contacts(spark, data_dir)
     answers = materialize(requests.select_for_requests(contacts, asked, read_blocklist(spark, data_dir), limit))
     file = F.format_string("request_%d.xlsx", "request_id")
     export_workbooks(answers, f"{output}/selections", file, ["request_id"], "row_id", BATCH_HEADERS)
@@ -61,7 +61,7 @@ def select_for_requests(
 
 def selection_funnel(spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIMIT) -> DataFrame:
     """Count for every request how many contacts survive each filter, to explain small or empty batches."""
-    contacts, asked = spread(read_contacts(spark, data_dir)), read_table(spark, data_dir, "contact_requests")
+    contacts, asked = read_contacts(spark, data_dir), read_table(spark, data_dir, "contact_requests")
     return requests.selection_funnel(contacts, asked, read_blocklist(spark, data_dir), limit)
 
 

@@ -47,10 +47,14 @@ segments AS (
            l.term_pattern AS location_pattern, c.term_pattern AS category_pattern
     FROM campaign_terms l JOIN campaign_terms c ON l.axis = 'location' AND c.axis = 'category'
 ),
+found_locations AS (
+    SELECT * FROM (SELECT DISTINCT location_pattern FROM segments)
+    JOIN (SELECT DISTINCT location FROM contacts) ON regexp_matches(location, location_pattern, 'i')
+),
 matches AS (
     SELECT *, {ADDRESS_KEY} AS email_key
-    FROM segments JOIN contacts
-      ON regexp_matches(location, location_pattern, 'i') AND regexp_matches(category, category_pattern, 'i')
+    FROM segments JOIN found_locations USING (location_pattern) JOIN contacts USING (location)
+    WHERE regexp_matches(category, category_pattern, 'i')
 )"""
 
 ELIGIBLE = f"""{BLOCKED}, {MATCHES},

@@ -4,12 +4,16 @@ import csv
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterable, Sequence
 from typing import BinaryIO
 from xml.etree import ElementTree
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from doorknock.workspace import send_with_tasks
 
 send_with_tasks(__name__)
@@ -33,7 +37,9 @@ _DAMAGE = (
 
 # Workbooks spell characters that XML cannot hold as _xHHHH_.
 _SPELLED_OUT = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
-_TO_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+_SPECIAL = r"[&<>\x00-\x08\x0b-\x1f" + chr(0xFFFE) + chr(0xFFFF) + "]"
+_MAY_NEED_ESCAPING = f"{_SPECIAL}|_x"
+_TO_ESCAPE = re.compile(f"{_SPECIAL}|_(?=x[0-9a-fA-F]{{4}})")
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 # The fixed parts of a workbook with one sheet, as the Office Open XML standard lays them out.
@@ -94,24 +100,40 @@ def read_workbook(content: bytes) -> list[Cells]:
         raise UnreadableFile(f"not an intact workbook: {error}") from error
 
 
-def write_workbook(target: BinaryIO, rows: Iterable[Sequence[str | None]]) -> None:
-    """Write the rows as the only sheet of a workbook, one at a time; null and '' are blank cells."""
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+def row_xml(numbers: pa.Array, columns: Sequence[pa.Array]) -> pa.Array:
+    """The XML of sheet rows, from their numbers and up to 26 columns of text; null and '' are blank cells."""
+    if pc.max(numbers).as_py() > MAX_SHEET_ROWS:
+        raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows")
+    numbers = numbers.cast(pa.string())
+    cells = []
+    for letter, texts in zip(string.ascii_uppercase[: len(columns)], columns, strict=True):
+        texts = texts.cast(pa.string()).fill_null("")
+        special = pc.match_substring_regex(texts, _MAY_NEED_ESCAPING)
+        escaped = [_TO_ESCAPE.sub(_escape, text) for text in texts.filter(special).to_pylist()]
+        texts = pc.replace_with_mask(texts, special, pa.array(escaped, pa.string()))
+        cell = _concat(
+            f'<c r="{letter}', numbers, '" t="inlineStr"><is><t xml:space="preserve">', texts, "</t></is></c>"
+        )
+        cells.append(pc.if_else(pc.equal(texts, ""), "", cell))
+    return _concat('<row r="', numbers, '">', *cells, "</row>")
+
+
+def pack_workbook(rows: Iterable[pa.Array]) -> bytes:
+    """A workbook whose only sheet has these runs of ``row_xml``. They are compressed as they come."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(zipfile.ZipInfo(name), _XML + xml)
-        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as sheet:
-            sheet.write(f'{_XML}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>')
-            for number, row in enumerate(rows, 1):
-                if number > MAX_SHEET_ROWS:
-                    raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows")
-                cells = [
-                    f'<c r="{letter}{number}" t="inlineStr"><is><t xml:space="preserve">'
-                    f"{_TO_ESCAPE.sub(_escape, text)}</t></is></c>"
-                    for letter, text in zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ"[: len(row)], row, strict=True)
-                    if text
-                ]
-                sheet.write(f'<row r="{number}">{"".join(cells)}</row>')
-            sheet.write("</sheetData></worksheet>")
+        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            sheet.write(f'{_XML}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode())
+            for run in rows:
+                sheet.write(b"".join(run.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+            sheet.write(b"</sheetData></worksheet>")
+    return content.getvalue()
+
+
+def _concat(*pieces: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, "")
 
 
 def _escape(match: re.Match) -> str:

@@ -6,7 +6,7 @@ valid while the table is updated. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +16,26 @@ from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import best_per_group
 from doorknock.workspace import list_paths, settings_table
 
-_VERSION = re.compile(r"version=(?P<number>\d+)-(?P<kind>full|delta)(?:-(?P<increment>\d+))?")
+# A subfolder's name says how to read it, for example "version=000000007-upsert.batch_id.slot-12".
+_VERSION = re.compile(r"version=(?P<number>\d+)-(?P<kind>full|append|upsert\.(?P<key>[\w.]+))(?:-(?P<increment>\d+))?")
+
+# After this many upserts the table is written out in full, so that reading it stays cheap.
+MAX_UPSERTS = 64
 
 
 class StoredTable:
     """The latest full version in a folder, plus the rows added since.
 
-    With a ``key``, an added row replaces the earlier row that has its key. With a ``schema``, the table
-    reads as empty before its first write. A write that names the ``increment`` of a stream that it comes
-    from is made only once, however often the stream replays that increment.
+    With a ``key``, an added row replaces the earlier row that has its key; readers need not know the key.
+    With a ``schema``, the table reads as empty before its first write. A write that names the ``increment``
+    of a stream that it comes from is made only once, however often the stream replays that increment.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str | None = None, key: Sequence[str] = ()
     ):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
 
@@ -51,24 +55,30 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no table is stored in {self.folder}")
             return settings_table(self.spark, [], self.schema)
-        full, *deltas = versions
-        if not (self.key and deltas):
+        if not versions[-1]["key"]:
             return self._scan(versions)
-        changes = self._scan(deltas, basePath=self.folder)
-        latest = best_per_group(changes, self.key, [F.desc("version")]).drop("version")
-        untouched = look_up(self._scan([full]), changes.select(self.key).distinct(), self.key, "left_anti")
-        return latest.unionByName(untouched, allowMissingColumns=True)
-
-    def replace(
-        self, rows: DataFrame, increment: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+        key = versions[-1]["key"].split(".")
+        changes = self._scan(versions[1:], basePath=self.folder)
+        latest = best_per_group(changes, key, [F.desc("version")]).drop("version")
+        untouched = look_up(self._scan(versions[:1]), changes.select(key).distinct(), key, "left_anti")
+        return latest.unionByName(untouched)
+
+    def replace(self, rows: DataFrame, increment: int | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        # Without rows, a partitioned write makes no file, and readers would find no schema.
-        return self._write(rows, "full", increment, partition_by if partition_by and not rows.isEmpty() else ())
+        return self._as_stored(rows, self._write(rows, "full", increment))
+
+    def replace_by(self, rows: DataFrame, column: str) -> None:
+        """Make these rows, of which there must be some, the whole table, in a folder per value of the column."""
+        self._write(rows, "full", None, column)
 
     def add(self, rows: DataFrame, increment: int | None = None) -> DataFrame:
         """Append the rows, or upsert them if the table has a key, and return them as stored."""
-        return self._write(rows, "delta" if self.exists() else "full", increment)
+        n_versions = len(self._current())
+        addition = ".".join(["upsert", *self.key]) if self.key else "append"
+        path = self._write(rows, addition if n_versions else "full", increment)
+        if self.key and n_versions >= MAX_UPSERTS:
+            self.compact()
+        return self._as_stored(rows, path)
 
     def add_unseen(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Append only the rows whose values of ``on`` are not in the table yet."""
@@ -81,28 +91,30 @@ class StoredTable:
         return self.read() if self.exists() else self.replace(rows)
 
     def compact(self) -> None:
-        """Fold everything added so far into one full version, which is quicker to read."""
+        """Fold everything added so far into one full version."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The subfolders that the table no longer reads, for whoever looks after the storage."""
-        current = {version[0] for version in self._current()}
-        return [f"{self.folder}/{version[0]}" for version in self._started() if version[0] not in current]
-
-    def _write(
-        self, rows: DataFrame, kind: str, increment: int | None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        written = {} if increment is None else {version["increment"]: version[0] for version in self._completed()}
-        if str(increment) in written:
-            # A stream rebuilds its state while the replayed rows are computed, so they must still be consumed.
-            rows.write.format("noop").mode("append").save()
-            path = f"{self.folder}/{written[str(increment)]}"
-        else:
-            number = max((int(version["number"]) for version in self._started()), default=0) + 1
-            path = f"{self.folder}/version={number:09d}-{kind}" + ("" if increment is None else f"-{increment}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(path, partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        """The subfolders from before the latest full version, for whoever looks after the storage."""
+        oldest_in_use = min((version[0] for version in self._current()), default="")
+        return [f"{self.folder}/{version[0]}" for version in self._started() if version[0] < oldest_in_use]
+
+    def _write(self, rows: DataFrame, kind: str, increment: int | None, partition_by: str | None = None) -> str:
+        if increment is not None:
+            kind = f"{kind}-{increment}"
+            for version in self._completed():
+                if version["increment"] == str(increment):
+                    # A stream rebuilds its state while the replayed rows are computed, so they must be consumed.
+                    rows.write.format("noop").mode("append").save()
+                    return f"{self.folder}/{version[0]}"
+        number = max((int(version["number"]) for version in self._started()), default=0) + 1
+        path = f"{self.folder}/version={number:09d}-{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, partitionBy=partition_by)
+        return path
+
+    def _as_stored(self, rows: DataFrame, path: str) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _scan(self, versions: Sequence[re.Match], **options: str) -> DataFrame:
         paths = [f"{self.folder}/{version[0]}" for version in versions]
@@ -112,8 +124,7 @@ class StoredTable:
         return _versions(path.split("/")[-1] for path in list_paths(self.spark, self.folder, "version=*"))
 
     def _completed(self) -> list[re.Match]:
-        marks = list_paths(self.spark, self.folder, "version=*/_SUCCESS")
-        return _versions(path.split("/")[-2] for path in marks)
+        return _versions(path.split("/")[-2] for path in list_paths(self.spark, self.folder, "version=*/_SUCCESS"))
 
     def _current(self) -> list[re.Match]:
         versions = self._completed()
@@ -121,10 +132,15 @@ class StoredTable:
         return versions[last_full:]
 
 
-def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Make the rows the content of the stored table in the folder, and return them as stored."""
-    return StoredTable(rows.sparkSession, folder).replace(rows, partition_by=partition_by)
+    return StoredTable(rows.sparkSession, folder).replace(rows)
+
+
+def read_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the stored table in the folder."""
+    return StoredTable(spark, folder).read()
 
 
-def _versions(names) -> list[re.Match]:
+def _versions(names: Iterable[str]) -> list[re.Match]:
     return [version for version in map(_VERSION.fullmatch, sorted(names)) if version]

@@ -1,12 +1,15 @@
 """Export of rows as workbooks, written by the executors."""
 
-import io
 import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, groupby
+from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +18,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from doorknock.sources.contact_files import HEADERS
 from doorknock.sources.folders import file_system
-from doorknock.sources.sheet_formats import MAX_SHEET_ROWS, write_workbook
+from doorknock.sources.sheet_formats import MAX_SHEET_ROWS, pack_workbook, row_xml
 from doorknock.sources.stored import publish
-from doorknock.workspace import qualified_path, send_with_tasks
+from doorknock.workspace import gather_by, qualified_path, send_with_tasks
 
 send_with_tasks(__name__)
 
 MAX_WORKBOOK_ROWS = MAX_SHEET_ROWS - 1
+_FIRST_DATA_ROW = 2
 
 # The columns of each kind of workbook with their headers, from left to right.
 BATCH_HEADERS = {name: header for name, header in HEADERS.items() if name != "address"}
@@ -58,35 +62,55 @@ def _write(
 ) -> DataFrame:
     """The manifest, whose evaluation writes the files. Tasks get their rows sorted and stream them out."""
     folder = qualified_path(rows.sparkSession, folder)
-    cells = [F.col(name).cast("string").alias(f"_cell_{name}") for name in headers]
-    arranged = rows.select(*group, file.alias("_file"), F.col(order).alias("_order"), *cells)
+    cells = F.struct(*(F.col(name).cast("string") for name in headers))
+    arranged = rows.select(*group, file.alias("_file"), F.col(order).alias("_order"), cells.alias("_cells"))
     counters = [StructField(name, LongType()) for name in ("n_rows", f"first_{order}", f"last_{order}")]
     schema = StructType([*(arranged.schema[name] for name in group), *counters, StructField("path", StringType())])
-    arrow_schema, header, width = to_arrow_schema(schema), list(headers.values()), len(group) + 1
+    arrow_schema = to_arrow_schema(schema)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
-        records = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        header = row_xml(pa.array([1]), [pa.array([text]) for text in headers.values()])
         manifest = []
-        for (*key, name), members in groupby(records, lambda record: record[:width]):
-            places, content = [], io.BytesIO()
-            write_workbook(content, chain([header], _cells(members, width, places)))
-            _put(system, f"{root}/{name}", content.getbuffer())
-            manifest.append((*key, len(places), places[0], places[-1], f"{folder}/{name}"))
+        for book, runs in groupby(_runs(batches, group), itemgetter(0)):
+            _put(system, f"{root}/{book.file}", pack_workbook(chain([header], map(itemgetter(1), runs))))
+            manifest.append((*book.key, book.n_rows, book.first, book.last, f"{folder}/{book.file}"))
         if manifest:
             yield pa.record_batch(list(zip(*manifest)), arrow_schema)
 
-    return arranged.repartition("_file").sortWithinPartitions("_file", "_order").mapInArrow(write_files, schema)
+    gathered = gather_by(arranged, "_file") if group else arranged.repartition("_file")
+    return gathered.sortWithinPartitions(*group, "_order").mapInArrow(write_files, schema)
 
 
-def _cells(records: Iterator[tuple], width: int, places: list[int]) -> Iterator[tuple]:
-    """The cells of each record, noting its place in the order as it passes."""
-    for record in records:
-        places.append(record[width])
-        yield record[width + 1 :]
+@dataclass(eq=False)
+class _Book:
+    """A workbook being written, and the rows that it has been given so far."""
 
+    file: str
+    key: list
+    first: int
+    last: int = 0
+    n_rows: int = 0
 
-def _put(system: fs.FileSystem, path: str, content: memoryview) -> None:
+
+def _runs(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[tuple[_Book, pa.Array]]:
+    """Each run of rows that a batch holds for one workbook, as XML. A whole batch is converted at once."""
+    book = None
+    for batch in batches:
+        files = pc.run_end_encode(batch["_file"])
+        runs, numbers = [], []
+        for file, (start, end) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()])):
+            if book is None or book.file != file:
+                book = _Book(file, [batch[name][start].as_py() for name in group], batch["_order"][start].as_py())
+            numbers.append(np.arange(end - start) + book.n_rows + _FIRST_DATA_ROW)
+            book.n_rows += end - start
+            book.last = batch["_order"][end - 1].as_py()
+            runs.append((book, start, end))
+        xml = row_xml(pa.array(np.concatenate(numbers)), batch["_cells"].flatten())
+        yield from ((owner, xml[start:end]) for owner, start, end in runs)
+
+
+def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
     """Write under a hidden name and then rename, so that a lost task leaves no partial workbook."""
     folder = posixpath.dirname(path)
     system.create_dir(folder)

@@ -4,6 +4,10 @@ Each view is an aggregation whose state has a fixed size per key and does not de
 so an increment costs as much as its own rows, however long the history is.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,5 +151,14 @@ def stream_unanswered_messages(
 
 
 def _attempts(spark: SparkSession, data_dir: str, intake: Intake, *columns: str) -> DataFrame:
-    """The arriving log with each ``response_id`` once, however far apart its copies come."""
-    return intake.read(spark, data_dir, "responses").select("response_id", *columns).dropDuplicates(["response_id"])
+    """The arriving log with each ``response_id`` once, however far apart its copies come.
+
+    A stream sends every copy to the task that keeps the id's state, so copies are thinned out before that.
+    """
+
+    def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["response_id"], return_index=True)[1])
+
+    log = intake.read(spark, data_dir, "responses").select("response_id", *columns)
+    return log.mapInArrow(thin_copies, log.schema).dropDuplicates(["response_id"])

@@ -32,9 +32,9 @@ def stream_extract_listings(
     table = StoredTable(spark, f"{output_folder(spark, output)}/arriving_listings", _LISTINGS)
 
     def store(pages: DataFrame, increment: int) -> None:
-        all_panels = spread(read_table(spark, data_dir, "panels"))
+        all_panels = spread(read_table(spark, data_dir, "panels"), "page_id")
         panels = look_up(all_panels, pages.select("page_id"), "page_id", "left_semi")
-        table.add(extract_listings(spread(pages), panels, limit).select(table.columns), increment)
+        table.add(extract_listings(spread(pages, "page_id"), panels, limit).select(table.columns), increment)
 
     intake.run(intake.read(spark, data_dir, "search_pages").drop("url"), f"{table.folder}/progress", store)
     return table.read()
@@ -56,7 +56,8 @@ def stream_card_panels(
     """
     pages = intake.read(spark, data_dir, "search_pages").selectExpr("page_id", "captured_at AS page_at", "html")
     seen_cards = cards.extract_cards(pages, limit).where("organic").select(*CARD_KEY, "name", "page_at")
-    seen_panels = cards.parse_panels(intake.read(spark, data_dir, "panels")).select(*CARD_KEY, "captured_at", "has_address")
+    panels = intake.read(spark, data_dir, "panels")
+    seen_panels = cards.parse_panels(panels).select(*CARD_KEY, "captured_at", "has_address")
     in_time = F.col("captured_at").between(F.col("page_at"), plus_seconds("page_at", wait_s))
     status = F.when(in_time, F.expr("if(has_address, 'matched', 'no_address')")).otherwise("missing")
     pairs = (

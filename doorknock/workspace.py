@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_BYTES_PER_CORE = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -54,23 +56,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns they
-    need, and the planner sees the real size of the result instead of an estimate.
+    need, and the planner sees the real size of the result instead of an estimate. The folder made here is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    system, written = _hadoop_path(spark, path)
+    system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores ahead of costly per-row work, if it has fewer splits than cores.
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a small input out over all cores by its id column, ahead of costly per-row work.
 
-    Large inputs have splits enough and are not shuffled.
+    A few small Parquet files have too few row groups to keep the cores busy. Larger inputs are left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    scanned = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    if scanned.computeStats().sizeInBytes() >= cores * _SMALL_BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, by)
+
+
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring together the rows of each file that is about to be written, using all cores.
+
+    The number of tasks is set because Spark would merge small partitions by their bytes, whereas the cost of
+    writing small files lies in their number.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, column)
 
 
 def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

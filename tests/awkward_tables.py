@@ -13,10 +13,10 @@ from doorknock.sources.contact_files import HEADERS
 from tests.support import Tables, at, item, page, panel, state, workbook
 
 NAMES = ["Kennel Club", "Kennel Clubs", "kennel  club", "École Verte", 'The "Oak" & Ash', "森の家", "NA", "", " ", None]
-LOCATIONS = ["Varnholt"] * 4 + [" VARNHOLT ", "Évranne", "ÉVRANNE / Varnholt", "Copper Weirs", "*", "", None]
+LOCATIONS = ["Varnholt"] * 4 + [" VARNHOLT\u00a0", "Évranne", "ÉVRANNE / Varnholt", "Copper Weirs", "*", "", None]
 CATEGORIES = ["Animal Care", "animal care\t", "Youth & Learning", "Youth & Learning, Animal Care", "Arts", "", None]
 PHONES = ["+999 111 222 333", "(0)111-222-333", "999444555666", "444 555 667", "12345678", "n/a", "", None]
-STREETS = ["1 Érable Road", "2 Mill Lane", "Unit 3\n4 ÉRABLE LANE", " ", "", None]
+STREETS = ["1 Érable Road", "2 Mill Lane", "Unit 3\n4 ÉRABLE LANE", "\u2003", "", None]
 WEBSITES = [f"https://site{no}.example/" for no in range(40)]
 ODD_EMAILS = [
     "@",
@@ -60,7 +60,7 @@ def _email(rng: random.Random) -> str | None:
     if rng.random() < 0.15:
         return rng.choice(ODD_EMAILS)
     address = "desk@hub.test" if rng.random() < 0.33 else f"user{rng.randrange(150)}@{rng.choice('aé')}.test"
-    return rng.choice(["{}", "{}", "{}", " {}", "{} ", "\x1c{}\n"]).format(rng.choice([address, address.upper()]))
+    return rng.choice(["{}", "{}", "{}", " {}", "{}\u00a0", "\x1c{}\n"]).format(rng.choice([address, address.upper()]))
 
 
 def _contact(rng: random.Random) -> dict:
@@ -98,7 +98,9 @@ def _add_lists(tables: Tables, rng: random.Random) -> None:
         ]
     ]
     tables.add_rows("contact_requests", "request_id location_pattern category_pattern keyword", requests)
-    files = {"b.pdf": bytes(range(200)), 'É "1".pdf': b"1", "_a.pdf": b"", "c.PDF": b"2", ".d.pdf": b"3", "e/f.pdf": b"4"}
+    files = {
+        "b.pdf": bytes(range(200)), 'É "1".pdf': b"1", "_a.pdf": b"", "c.PDF": b"2", ".d.pdf": b"3", "e/f.pdf": b"4"
+    }
     tables.add_rows("attachments", "name content", files.items())
 
 
@@ -132,7 +134,9 @@ def _add_pages(tables: Tables, rng: random.Random) -> None:
     searches = _ids(rng, 30)
     places = ["Varnholt", "St Orrel's Bay, West", "../a/b", "Évranne + *~ 100%", "", None]
     terms = ["pet rescue", "", None]
-    tables.add_rows("searches", "search_id location term", [(no, rng.choice(places), rng.choice(terms)) for no in searches])
+    tables.add_rows(
+        "searches", "search_id location term", [(no, rng.choice(places), rng.choice(terms)) for no in searches]
+    )
     names = [f"Club {no}" for no in range(40)] + ["Club 0"] * 12 + ["Ad · Shop", "Visit us", "", 'A "B" & C', "D; E"]
     streets, phones = ["1 Mill Lane", "1 Mill Lane", ""], ["+999 111 222 333", "0444555666", ""]
 
@@ -149,7 +153,12 @@ def _add_pages(tables: Tables, rng: random.Random) -> None:
         pages.append((page_id, rng.choice([searches[0]] * 12 + searches[:24] + [9_999]), at(moment), html))
         for card_pos in range(len(labels)):
             html = panel(rng.choice([*streets * 3, None]), rng.choice(phones), rng.choice([*WEBSITES, ""]))
-            row = (page_id, card_pos, at(moment + rng.choice([-1, 0, 3_600, 3_600.000001])), rng.choice([html] * 20 + [None]))
+            row = (
+                page_id,
+                card_pos,
+                at(moment + rng.choice([-1, 0, 3_600, 3_600.000001])),
+                rng.choice([html] * 20 + [None]),
+            )
             panels += [row] * rng.choice([0, 1, 1, 1, 1, 1, 1, 2])
     tables.add_rows("search_pages", "page_id search_id captured_at html", pages)
     tables.add_rows("panels", "page_id card_pos captured_at html", panels)

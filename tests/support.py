@@ -18,7 +18,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.jobs import JOBS
-from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -120,11 +119,6 @@ def rows(result: DataFrame | pa.Table, columns: str | None = None) -> list[tuple
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def stored(spark: SparkSession, folder: str, key: Iterable[str] = ()) -> DataFrame:
-    """The current rows of a stored table."""
-    return StoredTable(spark, folder, key=list(key)).read()
-
-
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows, equally often."""
     actual, expected = Counter(actual), Counter(expected)
@@ -157,7 +151,8 @@ def page(page_state: list | None = None, labels: Iterable[str] = ()) -> str:
 def panel(address: str | None, phone: str = "", website: str = "") -> str:
     """A detail panel; one without an address has no address button."""
     button = "" if address is None else f'<button data-item-id="address">{escape(address)}</button>'
-    return f'{button}<button data-item-id="phone:tel">{phone}</button><a data-item-id="authority" href="{website}">x</a>'
+    link = f'<a data-item-id="authority" href="{website}">Website</a>'
+    return f'{button}<button data-item-id="phone:tel">{phone}</button>{link}'
 
 
 def workbook_from_xml(*sheets: str, shared: Iterable[str] = ()) -> bytes:

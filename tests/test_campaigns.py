@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from doorknock.plans import campaigns
+from doorknock.sources.stored import read_stored
 from tests.brute_force import eligible_by_segment, next_batch, saved_lines
-from tests.support import assert_same_rows, at, rows, stored
+from tests.support import assert_same_rows, at, rows
 
 
 @pytest.fixture
@@ -40,14 +41,14 @@ def test_segments_take_turns(spark, data_dir, limit):
 def test_a_segment_is_saved_and_never_reused(spark, town, output):
     options = {"location": "Tessel Park", "category": "Arts & Crafts", "output": output}
     campaigns.plan_segment(spark, town.path, **options)
-    [(path,)] = rows(stored(spark, f"{output}/batch/manifest"), "path")
+    [(path,)] = rows(read_stored(spark, f"{output}/batch/manifest"), "path")
     assert path.endswith("/auto_Tessel_Park_Arts_&_Crafts.xlsx") and saved_lines(path)[1][3] == " One@b.test "
-    [(payload,)] = rows(stored(spark, f"{output}/outbox"), "payload")
+    [(payload,)] = rows(read_stored(spark, f"{output}/outbox"), "payload")
     assert json.loads(payload)["message"]["toRecipients"] == [{"emailAddress": {"address": "One@b.test"}}]
 
     town.add_rows("blocklist", "email", [("one@b.test",)])
     assert rows(campaigns.plan_segment(spark, town.path, **options)) == []
-    assert stored(spark, f"{output}/outbox").isEmpty() and stored(spark, f"{output}/batch/manifest").isEmpty()
+    assert read_stored(spark, f"{output}/outbox").isEmpty() and read_stored(spark, f"{output}/batch/manifest").isEmpty()
 
 
 def test_empty_and_invalid_terms_are_refused(spark, town, output):
@@ -61,23 +62,23 @@ def test_empty_and_invalid_terms_are_refused(spark, town, output):
 def test_a_campaign_replaces_the_outbox_of_the_one_before(spark, town, output):
     options = {"locations": ["nowhere", "tessel", "_"], "categories": ["arts"], "start": at(0), "output": output}
     campaigns.plan_campaign(spark, town.path, **options)
-    outbox = stored(spark, f"{output}/outbox")
+    outbox = read_stored(spark, f"{output}/outbox")
     assert rows(outbox, "segment_id row_id not_before") == [(1, 1, at(0)), (1, 2, at(120)), (2, 2, at(240))]
     assert {Path(path).parent.name for path in outbox.inputFiles()} == {"segment_id=1", "segment_id=2"}
 
     town.add_rows("blocklist", "email", [("two@b.test",)])
     campaigns.plan_campaign(spark, town.path, **options)
-    assert rows(stored(spark, f"{output}/outbox"), "segment_id row_id") == [(1, 1)]
-    assert rows(stored(spark, f"{output}/empty_segments"), "segment_id") == [(0,), (2,)]
+    assert rows(read_stored(spark, f"{output}/outbox"), "segment_id row_id") == [(1, 1)]
+    assert rows(read_stored(spark, f"{output}/empty_segments"), "segment_id") == [(0,), (2,)]
 
     town.add_rows("blocklist", "email", [("one@b.test",)])
     campaigns.plan_campaign(spark, town.path, **options)
-    assert rows(stored(spark, f"{output}/outbox"), "segment_id payload") == []
+    assert rows(read_stored(spark, f"{output}/outbox"), "segment_id payload") == []
 
 
 def test_segments_with_equal_slugs_are_kept_apart_and_emptied_ones_dropped(spark, town, output):
     def saved_row_ids():
-        manifest = rows(stored(spark, f"{output}/segments/manifest"), "segment_id path")
+        manifest = rows(read_stored(spark, f"{output}/segments/manifest"), "segment_id path")
         return [(segment_id, [line[0] for line in saved_lines(path)]) for segment_id, path in manifest]
 
     assert len(set(rows(campaigns.write_segments(spark, town.path, output=output), "slug"))) == 1

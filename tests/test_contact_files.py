@@ -1,32 +1,38 @@
 """Reading uploads and writing workbooks. The damaged files here are made up for the tests."""
 
-import io
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doorknock.plans import files
 from doorknock.sources.contact_files import HEADERS
-from doorknock.sources.sheet_formats import UnreadableFile, read_csv, read_workbook, write_workbook
+from doorknock.sources.sheet_formats import UnreadableFile, pack_workbook, read_csv, read_workbook, row_xml
+from doorknock.sources.stored import read_stored
 from doorknock.sources.workbooks import BATCH_HEADERS
 from tests import brute_force
-from tests.support import assert_same_rows, records_of, rows, stored, workbook, workbook_from_xml
+from tests.support import assert_same_rows, records_of, rows, workbook, workbook_from_xml
 
 CELLS = st.text(max_size=8) | st.sampled_from(["_x0041_", "_x005F_x0041_", "_x0041\x01", " a\r\n", "007", "=1+1"])
 
 
 @pytest.mark.parametrize(
-    ("job", "formats"), [(files.scan_workbooks, {True}), (files.scan_csv, {False}), (files.scan_contacts, {True, False})]
+    ("job", "formats"),
+    [(files.scan_workbooks, {True}), (files.scan_csv, {False}), (files.scan_contacts, {True, False})],
 )
 def test_scans_match_plain_readers(spark, data_dir, output, job, formats):
     columns = ["file_id", "line_no", *HEADERS]
     lines = [line for line in brute_force.uploaded_lines(data_dir) if line["is_workbook"] in formats]
-    assert_same_rows(rows(job(spark, data_dir, output=output), " ".join(columns)), [tuple(map(x.get, columns)) for x in lines])
+    assert_same_rows(
+        rows(job(spark, data_dir, output=output), " ".join(columns)), [tuple(map(x.get, columns)) for x in lines]
+    )
     unreadable = [f for f in brute_force.uploads(data_dir) if f["header"] is None and f["is_workbook"] in formats]
-    assert rows(stored(spark, f"{output}/unreadable_files"), "file_id") == sorted((f["file_id"],) for f in unreadable)
+    assert rows(read_stored(spark, f"{output}/unreadable_files"), "file_id") == sorted(
+        (f["file_id"],) for f in unreadable
+    )
 
 
 def test_every_upload_is_accounted_for_and_loaded_once(spark, data_dir, output):
@@ -41,8 +47,8 @@ def test_every_upload_is_accounted_for_and_loaded_once(spark, data_dir, output):
     refused = [(file_id, status, True) for file_id, _, status, _, _ in expected if status != "loaded"]
     for _ in range(2):
         assert_same_rows(rows(files.ingest_contact_files(spark, data_dir, output=output)), expected)
-        assert_same_rows(rows(stored(spark, f"{output}/uploaded_contacts"), "file_id line_no"), loaded)
-        quarantined = stored(spark, f"{output}/quarantined_files").selectExpr("file_id", "status", "reason != ''")
+        assert_same_rows(rows(read_stored(spark, f"{output}/uploaded_contacts"), "file_id line_no"), loaded)
+        quarantined = read_stored(spark, f"{output}/quarantined_files").selectExpr("file_id", "status", "reason != ''")
         assert_same_rows(rows(quarantined), refused)
 
 
@@ -55,7 +61,7 @@ def test_a_folder_of_uploads_includes_empty_and_underscored_files(spark, folder,
     for _ in range(2):
         report = files.ingest_contact_files(spark, "unused", uploads=str(uploads), output=output)
         assert rows(report, "status n_rows") == [("loaded", 1), ("loaded", 2), ("missing_columns", 0)]
-        assert stored(spark, f"{output}/uploaded_contacts").count() == 3
+        assert read_stored(spark, f"{output}/uploaded_contacts").count() == 3
 
 
 def test_cell_kinds_gaps_and_tab_order_in_workbooks():
@@ -91,23 +97,32 @@ def test_damaged_workbooks_are_unreadable(content):
 
 def test_csv_records():
     long_field = "x" * 200_000
-    content = f'﻿\na,b\r\n"1,""\r\n",\n\n \nc\rd,\0,{long_field}'.encode()
+    content = f'\ufeff\na,b\r\n"1,""\r\n",\n\n \nc\rd,\0,{long_field}'.encode()
     assert read_csv(content) == [{0: "a", 1: "b"}, {0: '1,"\r\n', 1: ""}, {0: " "}, {0: "c\rd", 1: "\0", 2: long_field}]
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.none() | CELLS, max_size=4), max_size=4))
+@given(st.lists(st.tuples(st.none() | CELLS, st.none() | CELLS), max_size=4))
 def test_any_text_survives_a_workbook(lines):
-    content = io.BytesIO()
-    write_workbook(content, [*lines, ["end"]])
-    assert read_workbook(content.getvalue())[:-1] == [{i: cell for i, cell in enumerate(line) if cell} for line in lines]
+    lines = [*lines, ("last", "line")]
+    xml = row_xml(pa.array(range(1, len(lines) + 1)), [pa.array(column, pa.string()) for column in zip(*lines)])
+    assert read_workbook(pack_workbook([xml])) == [{i: cell for i, cell in enumerate(line) if cell} for line in lines]
+
+
+def test_a_workbook_may_span_several_batches_of_rows(spark, tables):
+    tables.add_rows("contacts", "row_id location phone", [(no, "AB"[no > 20_500], str(no)) for no in range(21_000)])
+    large, small = rows(files.write_workbooks(spark, tables.path))
+    assert (large[:-1], small[:-1]) == (("a", 1, 20_501, 0, 20_500), ("b", 1, 499, 20_501, 20_999))
+    assert [line[4] for line in brute_force.saved_lines(large[-1])] == ["Phone", *map(str, range(20_501))]
 
 
 def test_the_exported_workbooks_hold_every_contact_once_and_in_order(spark, data_dir, output):
     by_location = defaultdict(list)
     for contact in sorted(records_of(data_dir, "contacts"), key=lambda contact: contact["row_id"]):
         by_location[(contact["location"] or "").strip().lower()].append(contact)
-    parts = {(key, i // 100 + 1): found[i : i + 100] for key, found in by_location.items() for i in range(0, len(found), 100)}
+    parts = {
+        (key, i // 100 + 1): found[i : i + 100] for key, found in by_location.items() for i in range(0, len(found), 100)
+    }
     manifest = rows(files.write_workbooks(spark, data_dir, output=output, max_rows=100))
     assert [entry[:2] for entry in manifest] == sorted(parts)
     assert len(list(Path(output).rglob("*.xlsx"))) == len(parts) and not list(Path(output).rglob("*.part"))
@@ -123,4 +138,4 @@ def test_a_second_export_takes_the_place_of_the_first(spark, tables, output):
     files.write_workbooks(spark, tables.path, output=output)
     second = rows(files.write_workbooks(spark, tables.path, output=output))
     assert len({entry[-1] for entry in second}) == 2
-    assert rows(stored(spark, f"{output}/workbooks/manifest")) == second
+    assert rows(read_stored(spark, f"{output}/workbooks/manifest")) == second

@@ -1,7 +1,8 @@
 """Loading the mailer's log and feeding it back. Addresses and broken bodies are made up for the tests."""
 
 from doorknock.plans import delivery, selection
-from tests.support import at, rows, stored
+from doorknock.sources.stored import read_stored
+from tests.support import at, rows
 
 RESPONSE = "response_id batch_id recipient_id status_code responded_at"
 
@@ -13,8 +14,10 @@ def test_a_log_can_be_loaded_again_as_it_grows(spark, tables, output):
     tables.add_rows("responses", RESPONSE, [(1, 7, 1, 500, at(0)), (3, 7, 1, 202, at(9))])
     for _ in range(2):
         delivery.ingest_responses(spark, tables.path, output=output)
-        assert rows(stored(spark, f"{output}/responses"), "response_id outcome") == [(1, "failed"), (3, "sent")]
-        assert rows(stored(spark, f"{output}/quarantined_responses"), "response_id problem") == [(2, "wrong_batch")]
+        assert rows(read_stored(spark, f"{output}/responses"), "response_id outcome") == [(1, "failed"), (3, "sent")]
+        assert rows(read_stored(spark, f"{output}/quarantined_responses"), "response_id problem") == [
+            (2, "wrong_batch")
+        ]
 
 
 def test_only_strictly_valid_bodies_have_an_error_code(spark, tables):
@@ -30,7 +33,8 @@ def test_only_strictly_valid_bodies_have_an_error_code(spark, tables):
     }
     values = [(no, no, body) for no, body in enumerate(bodies)]
     tables.add_rows("responses", "response_id status_code response_text", values)
-    assert rows(delivery.failure_reasons(spark, tables.path), "status_code error_code") == list(enumerate(bodies.values()))
+    reasons = delivery.failure_reasons(spark, tables.path)
+    assert rows(reasons, "status_code error_code") == list(enumerate(bodies.values()))
 
 
 def test_feedback_into_the_data_folder_makes_later_selections_skip_the_mailed(spark, tables):

@@ -36,7 +36,9 @@ def test_segment_reach(spark, data_dir):
 
 
 def test_rolling_reach(spark, data_dir):
-    mailings = rows(run_sql(data_dir, f"WITH {MAILINGS} SELECT timezone('UTC', responded_at)::DATE, email_key FROM mailings"))
+    mailings = rows(
+        run_sql(data_dir, f"WITH {MAILINGS} SELECT timezone('UTC', responded_at)::DATE, email_key FROM mailings")
+    )
     reach = rows(estimates.approx_rolling_reach(spark, data_dir))
     assert {day: n for day, n, *_ in reach} == Counter(day for day, _ in mailings)
     for today, _, *spans in reach:

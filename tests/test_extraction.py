@@ -6,8 +6,9 @@ import time
 
 from doorknock.operators.page_layout import PageLayout
 from doorknock.plans import pages
+from doorknock.sources.stored import read_stored
 from tests.brute_force import ParsedPage, saved_lines
-from tests.support import assert_same_rows, at, item, page, panel, records_of, rows, state, stored
+from tests.support import assert_same_rows, at, item, page, panel, records_of, rows, state
 
 FOUND = json.dumps(state([item("A")]))
 
@@ -17,7 +18,9 @@ def script(text: str, ending: str = ";window.APP_FLAGS=[];") -> str:
 
 
 def add_pages(tables, htmls) -> None:
-    tables.add_rows("search_pages", "page_id search_id captured_at html", [(i, i, at(0), h) for i, h in enumerate(htmls)])
+    tables.add_rows(
+        "search_pages", "page_id search_id captured_at html", [(i, i, at(0), h) for i, h in enumerate(htmls)]
+    )
 
 
 def add_panels(tables, values) -> None:
@@ -37,7 +40,9 @@ def test_where_the_search_for_results_ends(spark, tables):
         (script(FOUND + ";var x=1"), ("bad_json", "flags", None, None)),
         *(
             (script(text), ("bad_json", "flags", None, None))
-            for text in (FOUND + "]", FOUND + ",1", FOUND + " 1", FOUND[:-1], "[1,]", "['a']", "[NaN]", "[01]", '["\t"]')
+            for text in (
+                FOUND + "]", FOUND + ",1", FOUND + " 1", FOUND[:-1], "[1,]", "['a']", "[NaN]", "[01]", '["\t"]'
+            )
         ),
         *((script(text), ("no_list", "flags", None, None)) for text in ("null", "7", '"x"', '{"3": 1}')),
         (script(json.dumps(state("[1]"))), ("no_list", "flags", None, None)),
@@ -57,7 +62,9 @@ def test_fields_of_items(spark, tables):
         "text",
         item(' Visit "É" ', 12, True, ["a", 1.5]),
         misshapen,
-        item("Last", "http://a", None, None, ["x", [["http://b\\é"]]], {"u": ["http://c", {}]}, "HTTP://d", '"http://e'),
+        item(
+            "Last", "http://a", None, None, ["x", [["http://b\\é"]]], {"u": ["http://c", {}]}, "HTTP://d", '"http://e'
+        ),
         item("Braces", "{", None, None, "http://a", '["http://b"]', {"}": "http://c"}),
     ]
     add_pages(tables, [page(state(items))])
@@ -88,7 +95,7 @@ def test_limits_and_the_choice_of_route(spark, tables, output):
         (1, 1, "", "cards"),
         *((3, pos, "Card", "cards") for pos in range(20)),
     ]
-    assert rows(stored(spark, f"{output}/pages_without_listings"), "page_id") == [(2,)]
+    assert rows(read_stored(spark, f"{output}/pages_without_listings"), "page_id") == [(2,)]
     assert rows(pages.extract_listings(spark, tables.path, limit=1), "page_id pos") == [(0, 5), (1, 1), (3, 0)]
 
 
@@ -100,7 +107,9 @@ def test_another_layout(spark, tables):
 
 def random_markup(rng: random.Random) -> str:
     texts = ["Oak", " 1 < 2 ", "&amp;lt;", "&eacute;&#233;&#xE9;", "&nbsp;\n", "a & b", "&rsquo;", "森", ">"]
-    values = ["address", "x phone:1", "Address", "authority", "&#97;ddress", "pane.rating.category", "A, b>c", "", "&lt;"]
+    values = [
+        "address", "x phone:1", "Address", "authority", "&#97;ddress", "pane.rating.category", "A, b>c", "", "&lt;"
+    ]
 
     def start(tag: str) -> str:
         names = rng.choices(["aria-label", "ARIA-LABEL", "data-item-id", "jsaction", "href", "x-aria-label"], k=4)
@@ -124,7 +133,9 @@ def assert_reads_like_the_standard_parser(spark, data_dir: str) -> None:
         for record in records_of(data_dir, "search_pages")
         for pos, label in enumerate(ParsedPage(record["html"]).labels())
     ]
-    fields = {(p["page_id"], p["card_pos"], *ParsedPage(p["html"]).panel_fields()) for p in records_of(data_dir, "panels")}
+    fields = {
+        (p["page_id"], p["card_pos"], *ParsedPage(p["html"]).panel_fields()) for p in records_of(data_dir, "panels")
+    }
     assert_same_rows(rows(pages.extract_cards(spark, data_dir), "page_id card_pos label"), labels)
     assert_same_rows(rows(pages.extract_panel_fields(spark, data_dir)), fields)
 
@@ -143,7 +154,7 @@ def test_random_markup_is_read_as_the_standard_parser_reads_it(spark, tables):
 
 def test_query_strings_are_not_taken_for_entities(spark, tables):
     add_panels(tables, [(0, 0, panel("", website="/?a=1&copy=2&region=3&amp;b&#0;"))])
-    assert rows(pages.extract_panel_fields(spark, tables.path), "website") == [("/?a=1&copy=2&region=3&b�",)]
+    assert rows(pages.extract_panel_fields(spark, tables.path), "website") == [("/?a=1&copy=2&region=3&b\ufffd",)]
 
 
 def test_long_and_cut_off_pages_take_linear_time(spark, tables):
@@ -168,7 +179,7 @@ def test_each_search_saves_its_latest_page_under_its_own_path(spark, tables, out
     ]
     tables.add_rows("search_pages", "page_id search_id captured_at html", captures)
     pages.export_search_results(spark, tables.path, output=output)
-    saved = dict(rows(stored(spark, f"{output}/search_results/manifest"), "search_id path"))
+    saved = dict(rows(read_stored(spark, f"{output}/search_results/manifest"), "search_id path"))
     assert sorted(saved) == [1, 2] and all(path.endswith("/listings_St_Orrels_Bay.xlsx") for path in saved.values())
     assert saved_lines(saved[1]) == [
         ["Organisation Name", "Address", "Phone", "Website", "Category", "Source"],
@@ -179,11 +190,11 @@ def test_each_search_saves_its_latest_page_under_its_own_path(spark, tables, out
 
 
 def test_saved_captures_load_unaltered(spark, folder, output):
-    captures = {2**40: "﻿<p>é\r\n🌱 </p>\n", -1: "same", 3: "same"}
+    captures = {2**40: "\ufeff<p>é\r\n🌱 </p>\n", -1: "same", 3: "same"}
     (folder / "captures").mkdir()
     (folder / "captures" / "notes.txt").write_text("no page")
     for page_id, html in captures.items():
         (folder / "captures" / f"{page_id}.html").write_bytes(html.encode())
     loaded = pages.load_page_folder(spark, str(folder / "captures"), output=output)
     assert rows(loaded, "page_id n_bytes n_chars") == sorted((i, len(h.encode()), len(h)) for i, h in captures.items())
-    assert dict(rows(stored(spark, f"{output}/pages"), "page_id html")) == captures
+    assert dict(rows(read_stored(spark, f"{output}/pages"), "page_id html")) == captures

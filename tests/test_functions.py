@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from doorknock.functions import encoding, keys, patterns, text, times
 from doorknock.workspace import settings_table
 from tests import brute_force
-from tests.support import at
+from tests.support import at, rows
 
 TEXTS = [
     "",
     " \t\n",
-    "\x1c\x85  ÉCOLE@Mail.test　",
-    "​zero width is no space﻿",
+    "\x1c\x85  ÉCOLE@Mail.test\u3000",
+    "\u200bzero width is no space\ufeff",
     "ΟΔΟΣ οδός",
     "İstanbul ıſland",
     "STRASSE Straße",
@@ -25,7 +25,9 @@ TEXTS = [
     "+999 (0)12-345 678 9٣",
     "line\rone\nline two",
 ]
-PATTERNS = ["", "école", "οδοσ", "ΌΣ", "istanbul", "ISLAND", "straße", "strasse s", "line.one", "one.line", "^a|two$", "&"]
+PATTERNS = [
+    "", "école", "οδοσ", "ΌΣ", "istanbul", "ISLAND", "straße", "strasse s", "line.one", "one.line", "^a|two$", "&"
+]
 
 
 @pytest.fixture
@@ -63,13 +65,14 @@ def test_file_stems_stay_in_their_folder_and_fit(apply):
     assert first == ".._a_b__&É" and len(second.encode()) <= 200
 
 
-def test_all_ways_of_searching_agree_with_regular_expressions(apply):
-    expected = [[no for no, pattern in enumerate(PATTERNS) if re.search(pattern, value, re.I)] for value in TEXTS]
-    found = apply(lambda value: F.sort_array(patterns.patterns_found_in(value, PATTERNS)), [*TEXTS, None])
-    assert found == [*expected, []]
-    for search in (patterns.found_in, lambda value, p: patterns.own_pattern_found_in(value, F.lit(p), PATTERNS)):
-        flags = apply(lambda value: F.array(*(search(value, pattern) for pattern in PATTERNS)), TEXTS)
-        assert [[no for no, flag in enumerate(row) if flag] for row in flags] == expected
+def test_both_ways_of_searching_agree_with_regular_expressions(spark):
+    expected = sorted(
+        (value, no) for value in TEXTS for no, regex in enumerate(PATTERNS) if re.search(regex, value, re.I)
+    )
+    table = settings_table(spark, [(value,) for value in [*TEXTS, None]], "value string")
+    assert rows(patterns.match_patterns(table, "value", PATTERNS), "value value_no") == expected
+    singly = table.select("value", F.posexplode(F.array(*(patterns.found_in("value", regex) for regex in PATTERNS))))
+    assert rows(singly.where("col"), "value pos") == expected
 
 
 @pytest.mark.parametrize("pattern", ["(", "[a", "+a", "a)"])

@@ -9,9 +9,10 @@ import pytest
 from doorknock.learning import categories, send_failure
 from doorknock.plans import predictions
 from doorknock.plans.outputs import load_model
+from doorknock.sources.stored import read_stored
 from doorknock.workspace import settings_table
 from tests.brute_force import address_key
-from tests.support import at, item, page, records_of, rows, state, stored
+from tests.support import at, item, page, records_of, rows, state
 
 
 def invented_word(rng: random.Random) -> str:
@@ -36,9 +37,11 @@ def test_the_stored_category_model_is_accurate_and_scores_new_names(spark, sampl
     held_out = rows(predictions.predict_contact_category(spark, sample_data, output=output).where("split = 'test'"))
     accuracy = sum(label == predicted for _, _, label, predicted, _ in held_out) / len(held_out)
     assert len(held_out) >= 500 and accuracy >= 0.7
-    assert stored(spark, f"{output}/category_model/report").first()["accuracy"] == pytest.approx(accuracy)
+    assert read_stored(spark, f"{output}/category_model/report").first()["accuracy"] == pytest.approx(accuracy)
     newcomer = settings_table(spark, [("Zzyzx Cat Rescue",)], "org_name string")
-    assert rows(categories.suggest(newcomer, load_model(spark, f"{output}/category_model")), "predicted") == [("animal care",)]
+    assert rows(categories.suggest(newcomer, load_model(spark, f"{output}/category_model")), "predicted") == [
+        ("animal care",)
+    ]
 
 
 def test_categories_are_learnt_from_training_rows_only(spark, tables):
@@ -59,10 +62,10 @@ def test_failure_risks_rank_later_recipients_well(spark, sample_data, output):
     failed, accepted = ([risk for _, label, risk in scored if label == wanted] for wanted in (1, 0))
     area = sum((f > a) + (f == a) / 2 for f in failed for a in accepted) / (len(failed) * len(accepted))
     assert area >= 0.7 and all(0 <= risk <= 1 for *_, risk in scored)
-    assert stored(spark, f"{output}/failure_model/report").first()["area_under_curve"] == pytest.approx(area)
+    assert read_stored(spark, f"{output}/failure_model/report").first()["area_under_curve"] == pytest.approx(area)
 
     newcomers = settings_table(spark, [("a@unseen.example",), ("b@unseen.invalid",)], "email string")
-    (_, usual), (_, doomed) = rows(send_failure.score(newcomers, stored(spark, f"{output}/failure_model/rates")))
+    (_, usual), (_, doomed) = rows(send_failure.score(newcomers, read_stored(spark, f"{output}/failure_model/rates")))
     assert usual < 0.2 < 0.6 < doomed
 
 
@@ -88,13 +91,24 @@ def test_links_are_found_despite_typing_errors_moves_and_a_shared_switchboard(sp
         return rng.choice([name, name.upper(), f"The {name}", name[:place] + name[place + 1 :]])
 
     kinds = ["Chess Club", "Cat Rescue", "Choir"]
-    organisations = [(f"{invented_word(rng)} {rng.choice(kinds)}", street(), phone(), f"s{no}.example") for no in range(600)]
-    listed = [item(name, address, number, None, f"https://www.{site}/") for name, address, number, site in organisations[:300]]
+    organisations = [
+        (f"{invented_word(rng)} {rng.choice(kinds)}", street(), phone(), f"s{no}.example") for no in range(600)
+    ]
+    listed = [
+        item(name, address, number, None, f"https://www.{site}/") for name, address, number, site in organisations[:300]
+    ]
     captures = [(no, 1, at(0), page(state(listed[no : no + 20]))) for no in range(0, 300, 20)]
     tables.add_rows("search_pages", "page_id search_id captured_at html", captures)
     tables.add_rows("searches", "search_id location", [(1, "Varnholt")])
     contacts = [
-        (no, mistyped(name), rng.choice([address] * 4 + [street(), None]), rng.choice([number] * 4 + [phone(), None]), rng.choice([site, None]), "Varnholt")
+        (
+            no,
+            mistyped(name),
+            rng.choice([address] * 4 + [street(), None]),
+            rng.choice([number] * 4 + [phone(), None]),
+            rng.choice([site, None]),
+            "Varnholt",
+        )
         for no, (name, address, number, site) in enumerate(organisations)
     ]
     tables.add_rows("contacts", "row_id org_name address phone website location", contacts)
@@ -104,7 +118,7 @@ def test_links_are_found_despite_typing_errors_moves_and_a_shared_switchboard(sp
     right = sum(name == organisations[no][0] for no, name in unlabelled)
     assert right / len(unlabelled) >= 0.95
     assert right / sum(contact[4] is None for contact in contacts[:300]) >= 0.9
-    assert stored(spark, f"{output}/link_model/report").first()["precision"] >= 0.95
+    assert read_stored(spark, f"{output}/link_model/report").first()["precision"] >= 0.95
 
 
 def test_themes_propose_the_categories_that_the_campaign_misses(spark, tables):
@@ -115,7 +129,9 @@ def test_themes_propose_the_categories_that_the_campaign_misses(spark, tables):
         for category, kind in wordings.items()
         for no in range(100)
     ]
-    tables.add_rows("contacts", "row_id org_name category", [(no, *row) for no, row in enumerate([*contacts, (None, "")])])
+    tables.add_rows(
+        "contacts", "row_id org_name category", [(no, *row) for no, row in enumerate([*contacts, (None, "")])]
+    )
     tables.add_rows("campaign_terms", "term_id axis term_pattern", [(1, "category", "animal")])
     themes = predictions.discover_organisation_themes(spark, tables.path, n_themes=3)
     found = rows(themes, "proposed_term n_contacts n_covered n_proposed top_words")

@@ -8,11 +8,12 @@ import pytest
 from doorknock.operators import components, similarity
 from doorknock.operators.master_list import DESCRIPTIVE_COLUMNS, TEXT_COLUMNS
 from doorknock.plans import master_list
+from doorknock.sources.stored import read_stored
 from doorknock.sources.tables import read_contacts
 from doorknock.workspace import settings_table
 from tests import brute_force
 from tests.brute_force import address_key, phone_key
-from tests.support import assert_same_rows, records_of, rows, stored
+from tests.support import assert_same_rows, records_of, rows
 
 
 def test_uploads_are_merged_by_address_and_only_once(spark, data_dir, output):
@@ -24,14 +25,18 @@ def test_uploads_are_merged_by_address_and_only_once(spark, data_dir, output):
         merged = {**contact, **{name: winner[name] for name in DESCRIPTIVE_COLUMNS if winner.get(name)}}
         expected.append((*merged.values(), "unchanged" if merged == contact else "updated"))
     known = {address_key(contact["email"]) for contact in contacts}
-    new = sorted((line for key, line in winners.items() if key not in known), key=lambda x: (x["file_id"], x["line_no"]))
+    new = sorted(
+        (line for key, line in winners.items() if key not in known), key=lambda x: (x["file_id"], x["line_no"])
+    )
     first_free = max(contact["row_id"] for contact in contacts) + 1
     expected += [(row_id, *map(line.get, TEXT_COLUMNS), "inserted") for row_id, line in enumerate(new, first_free)]
 
     assert_same_rows(rows(master_list.merge_contact_files(spark, data_dir, output=output)), expected)
     assert set(rows(master_list.merge_contact_files(spark, data_dir, output=output), "action")) == {("unchanged",)}
     assert_same_rows(rows(read_contacts(spark, output)), [row[:-1] for row in expected])
-    assert stored(spark, f"{output}/rows_without_address").count() == sum(not address_key(x["email"]) for x in lines)
+    assert read_stored(spark, f"{output}/rows_without_address").count() == sum(
+        not address_key(x["email"]) for x in lines
+    )
 
 
 def test_sent_marks_are_stored_with_the_other_columns_kept(spark, awkward_data, output):
@@ -72,7 +77,9 @@ def test_all_similar_names_are_found(spark, data_dir):
     assert_same_rows(rows(master_list.similar_names(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize(("threshold", "location_sizes"), [(0.8, ()), (0.8, (0, 100)), (0.8, (0,) * 4), (0.55, (0,) * 3)])
+@pytest.mark.parametrize(
+    ("threshold", "location_sizes"), [(0.8, ()), (0.8, (0, 100)), (0.8, (0,) * 4), (0.55, (0,) * 3)]
+)
 def test_no_depth_of_key_loses_a_pair(spark, tables, threshold, location_sizes):
     # Made-up names of 3 to 300 letters, each with a few mistyped copies.
     rng, contacts = random.Random(11), []

@@ -7,8 +7,9 @@ import pytest
 
 from doorknock.operators.messages import MAX_BUNDLE_BYTES, Letter
 from doorknock.plans import outbox
+from doorknock.sources.stored import read_stored
 from tests import brute_force
-from tests.support import assert_same_rows, at, rows, stored
+from tests.support import assert_same_rows, at, rows
 
 
 @pytest.fixture
@@ -35,8 +36,10 @@ def test_attachments_come_from_a_folder(spark, documents):
 def test_the_stored_outbox_holds_each_recipient_once_with_its_payload(spark, lists, documents, output):
     letter = Letter('Say "hi" 100%', "<p>é\n</p>", "#file")
     for _ in range(2):
-        outbox.build_outbox(spark, lists.path, output=output, documents=documents, letter=letter, start=at(0), pause_s=5)
-    table = stored(spark, f"{output}/outbox")
+        outbox.build_outbox(
+            spark, lists.path, output=output, documents=documents, letter=letter, start=at(0), pause_s=5
+        )
+    table = read_stored(spark, f"{output}/outbox")
     assert rows(table, "recipient_id not_before") == [(1, at(0)), (2, None), (3, at(5)), (4, at(10))]
     payloads = dict(rows(table, "recipient_id payload"))
     assert payloads[2] is None
@@ -78,8 +81,8 @@ def test_each_uploaded_file_is_a_batch(spark, data_dir, output):
             expected.append((file["file_id"], seq, size, name or "", email, sendable, offset_s if sendable else None))
             offset_s += 120 * sendable
     assert_same_rows(rows(outbox.outbox_from_files(spark, data_dir, output=output)), expected)
-    assert stored(spark, f"{output}/outbox").where("sendable = (payload IS NULL)").isEmpty()
-    assert not stored(spark, f"{output}/unreadable_files").isEmpty()
+    assert read_stored(spark, f"{output}/outbox").where("sendable = (payload IS NULL)").isEmpty()
+    assert not read_stored(spark, f"{output}/unreadable_files").isEmpty()
 
 
 def test_a_single_file_can_be_handed_in(spark, folder, documents):
@@ -92,8 +95,8 @@ def test_schedule_and_retry_queue_follow_the_log(spark, lists, output):
     def refresh():
         outbox.resume_outbox(spark, lists.path, output=output, start=at(0))
         outbox.retry_queue(spark, lists.path, output=output)
-        schedule = rows(stored(spark, f"{output}/schedule"), "recipient_id seq not_before")
-        return schedule, rows(stored(spark, f"{output}/retry_queue"), "recipient_id")
+        schedule = rows(read_stored(spark, f"{output}/schedule"), "recipient_id seq not_before")
+        return schedule, rows(read_stored(spark, f"{output}/retry_queue"), "recipient_id")
 
     columns = "response_id recipient_id status_code responded_at"
     assert refresh() == ([(1, 1, at(0)), (3, 3, at(120)), (4, 1, at(240))], [])
@@ -105,10 +108,10 @@ def test_schedule_and_retry_queue_follow_the_log(spark, lists, output):
 
 def test_withdrawing_touches_only_waiting_blocked_messages(spark, lists, documents, output):
     outbox.build_outbox(spark, lists.path, output=output, documents=documents)
-    before = rows(stored(spark, f"{output}/outbox"))
+    before = rows(read_stored(spark, f"{output}/outbox"))
     lists.add_rows("responses", "response_id recipient_id status_code", [(1, 1, 500)])
     lists.add_rows("blocklist", "email added_at", [("A@b.test", None), (" c@b.test", at(3))])
     for _ in range(2):
         outbox.withdraw_blocked_messages(spark, lists.path, output=output)
-        assert rows(stored(spark, f"{output}/outbox")) == [row for row in before if row[0] != 3]
-        assert rows(stored(spark, f"{output}/withdrawn_messages")) == [(3, 7, "c@b.test", at(3))]
+        assert rows(read_stored(spark, f"{output}/outbox")) == [row for row in before if row[0] != 3]
+        assert rows(read_stored(spark, f"{output}/withdrawn_messages")) == [(3, 7, "c@b.test", at(3))]

@@ -7,9 +7,10 @@ import pytest
 from doorknock.operators import requests
 from doorknock.plans import selection
 from doorknock.sources.sheet_formats import UnreadableFile
+from doorknock.sources.stored import read_stored
 from doorknock.sources.tables import read_table
 from tests.brute_force import saved_lines
-from tests.support import rows, stored, workbook
+from tests.support import rows, workbook
 
 HEADER = ["Organisation Name", "Category", "Location", "Email", "Phone", "Website", "Sent"]
 
@@ -70,7 +71,7 @@ def test_requests_are_saved_or_set_aside_one_by_one(spark, tables, output):
     asked = [(1, "a", "x", None), (2, "(", "x", None), (3, "a", None, "["), (4, "b", "x", "")]
     tables.add_rows("contact_requests", "request_id location_pattern category_pattern keyword", asked)
     selection.select_for_requests(spark, tables.path, output=output)
-    assert rows(stored(spark, f"{output}/invalid_requests")) == [
+    assert rows(read_stored(spark, f"{output}/invalid_requests")) == [
         (2, "invalid location pattern: Unclosed group"),
         (3, "no category pattern; invalid keyword pattern: Unclosed character class"),
     ]

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from doorknock.sources.stored import StoredTable
+from doorknock.sources import stored
+from doorknock.sources.stored import StoredTable, read_stored
 from doorknock.workspace import materialize, settings_table, shared_folder
 from tests.support import rows
 
@@ -25,7 +26,7 @@ def frame(spark):
 def test_a_new_table_is_empty_if_it_has_a_schema(spark, table):
     assert not table.exists() and rows(table.read()) == []
     with pytest.raises(FileNotFoundError):
-        StoredTable(spark, table.folder).read()
+        read_stored(spark, table.folder)
 
 
 def test_later_rows_replace_earlier_ones_by_key(spark, table, frame):
@@ -34,7 +35,7 @@ def test_later_rows_replace_earlier_ones_by_key(spark, table, frame):
     table.add(frame((2, None), (3, "c")))
     expected = [(1, "a"), (2, None), (3, "c"), (4, "b")]
     assert rows(table.read()) == expected
-    assert rows(StoredTable(spark, table.folder, key=["id"]).read()) == expected
+    assert rows(read_stored(spark, table.folder)) == expected
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, frame):
@@ -55,12 +56,12 @@ def test_a_replayed_increment_is_written_once_even_after_compaction(spark, outpu
     assert rows(log.read()) == [(1, "a"), (2, "b")]
 
 
-def test_compaction_supersedes_folders_but_removes_none(table, frame):
-    table.add(frame((1, "a")))
-    table.add(frame((1, "b")))
-    table.compact()
-    assert rows(table.read()) == [(1, "b")]
-    assert len(table.superseded()) == 2 and all(Path(path).is_dir() for path in table.superseded())
+def test_many_upserts_are_compacted_and_no_folder_is_removed(table, frame, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPSERTS", 2)
+    for no, value in enumerate("abcd", 2):
+        table.add(frame((1, value), (no, value)))
+    assert rows(table.read()) == [(1, "d"), (2, "a"), (3, "b"), (4, "c"), (5, "d")]
+    assert len(table.superseded()) == 3 and all(Path(path).is_dir() for path in table.superseded())
 
 
 def test_only_unseen_rows_are_added(spark, output, frame):

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorknock.jobs import JOBS
-from doorknock.sources.stored import StoredTable
+from doorknock.sources.stored import StoredTable, read_stored
 from doorknock.sources.tables import SCHEMAS
 from doorknock.streaming import contacts, delivery
 from doorknock.streaming.runner import Intake
 from tests import brute_force
-from tests.support import assert_same_rows, at, records_of, rows, run_sql, statement_of, stored
+from tests.support import assert_same_rows, at, records_of, rows, run_sql, statement_of
 
 STREAMED_TABLES = {
     "stream_extract_listings": ["search_pages"],
@@ -72,14 +72,15 @@ def test_shuffled_increments_a_crash_and_a_restart(spark, awkward_data, tables,
     result = JOBS[name](spark, tables.path, output=output, intake=Intake(max_files=1))
 
     statement = statement_of(name)
-    assert_same_rows(rows(result), rows(run_sql(awkward_data, statement)) if statement else latest_uploaded_records(awkward_data))
+    expected = rows(run_sql(awkward_data, statement)) if statement else latest_uploaded_records(awkward_data)
+    assert_same_rows(rows(result), expected)
 
 
 def test_unreadable_uploads_are_quarantined_without_stopping_the_stream(spark, sample_data, output):
     latest = contacts.stream_contact_files(spark, sample_data, output=output)
     assert_same_rows(rows(latest), latest_uploaded_records(sample_data))
     unreadable = [(file["file_id"],) for file in brute_force.uploads(sample_data) if file["header"] is None]
-    assert_same_rows(rows(stored(spark, f"{output}/quarantined_uploads"), "file_id"), unreadable)
+    assert_same_rows(rows(read_stored(spark, f"{output}/quarantined_uploads"), "file_id"), unreadable)
 
 
 def test_a_late_recipient_takes_the_place_of_a_later_one(spark, tables, output):
@@ -87,7 +88,7 @@ def test_a_late_recipient_takes_the_place_of_a_later_one(spark, tables, output):
         tables.add_rows("recipients", "recipient_id batch_id email queued_at", [recipient])
         decisions = contacts.stream_outbox_intake(spark, tables.path, output=output)
     assert rows(decisions, "recipient_id decision") == [(1, "duplicate"), (2, "queued"), (3, "duplicate")]
-    assert rows(stored(spark, f"{output}/intake_outbox", ["email_key"])) == [("a@b.test", 2, 7, at(0))]
+    assert rows(read_stored(spark, f"{output}/intake_outbox")) == [("a@b.test", 2, 7, at(0))]
 
 
 def test_a_response_in_a_very_old_file_still_joins_two_runs(spark, tables, output):
