@@ -51,7 +51,8 @@ def _how_to_read(parameter: inspect.Parameter) -> dict:
     if dataclasses.is_dataclass(default):
 
         def settings(text: str) -> object:
-            return dataclasses.replace(default, **json.loads(text))
+            changes = {name: _like(getattr(default, name, None), value) for name, value in json.loads(text).items()}
+            return dataclasses.replace(default, **changes)
 
         names = ", ".join(field.name for field in dataclasses.fields(default))
         return {"type": settings, "metavar": "JSON", "help": f"an object with any of: {names}"}
@@ -63,3 +64,10 @@ def _how_to_read(parameter: inspect.Parameter) -> dict:
         return {}
     read = datetime.fromisoformat if isinstance(default, datetime) else type(default)
     return {"type": read, "help": "default: %(default)s"}
+
+
+def _like(default: object, value: object) -> object:
+    """A JSON value in the type of the setting that it replaces: lists become tuples, named or plain."""
+    if not isinstance(default, tuple):
+        return value
+    return tuple(value) if type(default) is tuple else type(default)(*value)

@@ -42,7 +42,7 @@ def extract_listings(
     parsed once, the cards of a page with usable state are never looked for, and no page is shuffled.
     """
     page_columns = [name for name in pages.columns if name != "html"]
-    parsed = pages.withColumn("listed", F.coalesce(state_listings(F.col("html"), limit, layout), F.array()))
+    parsed = pages.withColumn("listed", F.coalesce(state_listings(pages.sparkSession, limit, layout), F.array()))
     card_html = F.col("html") if both_routes else F.expr("if(size(listed) = 0, html, NULL)")
 
     def from_card(label: Column, pos: Column) -> Column:

@@ -1,8 +1,9 @@
 """Listings from the JSON state embedded in a page. All of it is per-page work, without a shuffle."""
 
 import re
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.json_values import last_listed_string, parse_strictly, string_at, text_at
@@ -65,9 +66,14 @@ def item_details(item: Column, layout: PageLayout = MAP_SEARCH) -> list[Column]:
     ]
 
 
-def state_listings(html: Column, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH) -> Column:
-    """The page's first ``limit`` organic items, as structs of ``pos``, ``org_name`` and the details."""
-    organic = F.filter(result_items(html, layout), lambda found: is_organic_item(found["org_name"], layout))
+@lru_cache(maxsize=8)
+def state_listings(spark: SparkSession, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH) -> Column:
+    """The first ``limit`` organic items in the ``html`` column, as structs of ``pos``, ``org_name`` and the details.
+
+    The expression is large and streams need it for every increment, so it is built once per session.
+    """
+    items = result_items(F.col("html"), layout)
+    organic = F.filter(items, lambda found: is_organic_item(found["org_name"], layout))
     return F.transform(
         F.slice(organic, 1, limit),
         lambda found: F.struct(
@@ -82,7 +88,7 @@ def listings_from_state(
     pages: DataFrame, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH
 ) -> DataFrame:
     """One row per listing in the state of each page, with the page's other columns."""
-    listings = pages.select("*", F.inline(state_listings(F.col("html"), limit, layout)))
+    listings = pages.select("*", F.inline(state_listings(pages.sparkSession, limit, layout)))
     return listings.drop("html").withColumn("source", F.lit(layout.source))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from doorknock.functions.encoding import location_slug, safe_file_stem
 from doorknock.operators.master_list import split_by_location
+from doorknock.operators.selection import conform_contacts
 from doorknock.plans.inputs import read_uploads
 from doorknock.plans.outputs import quarantine, set_aside
 from doorknock.sources.contact_files import data_rows, file_report, has_required_columns, is_workbook, unreadable_files
@@ -56,13 +57,23 @@ def ingest_contact_files(
 def write_workbooks(
     spark: SparkSession, data_dir: str, *, output: str | None = None, max_rows: int = MAX_WORKBOOK_ROWS
 ) -> DataFrame:
-    """Export the master list to ``workbooks``, one per location or more if it overflows; return the manifest."""
-    contacts = split_by_location(read_contacts(spark, data_dir), max_rows)
+    """Export the master list to ``workbooks``, one per location or more if it overflows; return the manifest.
+
+    The export is named after a checksum of the list, so a rerun writes over its own files instead of beside them.
+    """
+    contacts = conform_contacts(read_contacts(spark, data_dir), "row_id")
+    edition = contacts.select(F.hex(F.bit_xor(F.xxhash64(F.lit(max_rows), *contacts.columns)))).first()[0]
     # Different locations can have the same slug, so a digest keeps their files apart.
     name, digest = safe_file_stem(location_slug("location_key")), F.substring(F.sha2("location_key", 256), 1, 24)
-    file = F.format_string("contacts_%s_%s_%d.xlsx", name, digest, "file_no")
-    folder = f"{output_folder(spark, output)}/workbooks"
-    return export_workbooks(contacts, folder, file, ["location_key", "file_no"], "row_id", BATCH_HEADERS)
+    return export_workbooks(
+        split_by_location(contacts, max_rows),
+        f"{output_folder(spark, output)}/workbooks",
+        F.format_string("contacts_%s_%s_%d.xlsx", name, digest, "file_no"),
+        ["location_key", "file_no"],
+        "row_id",
+        BATCH_HEADERS,
+        edition,
+    )
 
 
 def _report_unreadable(decoded: DataFrame, output: str | None) -> DataFrame:

@@ -40,14 +40,21 @@ LISTING_HEADERS = {
 
 
 def export_workbooks(
-    rows: DataFrame, folder: str, file: Column, group: Sequence[str], order: str, headers: Mapping[str, str]
+    rows: DataFrame,
+    folder: str,
+    file: Column,
+    group: Sequence[str],
+    order: str,
+    headers: Mapping[str, str],
+    edition: str | None = None,
 ) -> DataFrame:
     """Write one workbook per group, at the relative path ``file``, and return their manifest.
 
     Each export has a subfolder of its own, and takes the place of the one before only when its manifest is
-    stored. So the manifest never lists a partial export, nor a workbook left from an earlier one.
+    stored. So the manifest never lists a partial export, nor a workbook left from an earlier one. Exports
+    with the same content may name the same ``edition``; the later one then completes or renews that subfolder.
     """
-    manifest = _write(rows, f"{folder}/export-{uuid.uuid4().hex}", file, group, order, headers)
+    manifest = _write(rows, f"{folder}/export-{edition or uuid.uuid4().hex}", file, group, order, headers)
     return publish(manifest, f"{folder}/manifest")
 
 
@@ -61,7 +68,7 @@ def _write(
     rows: DataFrame, folder: str, file: Column, group: Sequence[str], order: str, headers: Mapping[str, str]
 ) -> DataFrame:
     """The manifest, whose evaluation writes the files. Tasks get their rows sorted and stream them out."""
-    folder = qualified_path(rows.sparkSession, folder)
+    address = qualified_path(rows.sparkSession, folder)
     cells = F.struct(*(F.col(name).cast("string") for name in headers))
     arranged = rows.select(*group, file.alias("_file"), F.col(order).alias("_order"), cells.alias("_cells"))
     counters = [StructField(name, LongType()) for name in ("n_rows", f"first_{order}", f"last_{order}")]
@@ -69,7 +76,7 @@ def _write(
     arrow_schema = to_arrow_schema(schema)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
+        system, root = file_system(address)
         header = row_xml(pa.array([1]), [pa.array([text]) for text in headers.values()])
         manifest = []
         for book, runs in groupby(_runs(batches, group), itemgetter(0)):

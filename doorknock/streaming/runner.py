@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import stream_table
+from doorknock.workspace import SHUFFLE_PARTITIONS, fixed_partitions
 
 # State is kept for good, so it belongs on the executors' disks rather than in their heaps.
 _STATE_SETTINGS = {
@@ -48,7 +49,8 @@ class Intake:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
         settings = stream.sparkSession.conf
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if settings.get(name, None) is None}
+        defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partitions(stream.sparkSession))}
+        unset = {name: value for name, value in defaults.items() if settings.get(name, None) is None}
         # A stream copies the session's settings as it starts, so they need not stay changed.
         try:
             for name, value in unset.items():

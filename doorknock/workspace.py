@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_BYTES_PER_CORE = 16 << 20
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="doorknock-"))
         folder = context.getCheckpointDir()
@@ -85,9 +86,14 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     The number of tasks is set because Spark would merge small partitions by their bytes, whereas the cost of
     writing small files lies in their number.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, column)
+    return rows.repartition(fixed_partitions(rows.sparkSession), column)
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The size of a shuffle that Spark will not adapt: as configured, or one per core in a default local session."""
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def settings_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -102,6 +108,10 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> tuple:
     parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

@@ -1,19 +1,70 @@
 """What holds for every job."""
 
 import inspect
+import io
+import re
+from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from doorknock.cli import build_parser, main
 from doorknock.jobs import JOBS
+from doorknock.functions.markup import Field
+from doorknock.operators.page_layout import PageLayout
 from tests.support import at, rows
 
 ROWS_WITHOUT_INPUT = {"contact_quality_profile": 8, "approx_segment_reach": 1, "coverage_cube": 1}
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all the tables that get written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_are_no_error(spark, tables, name):
-    assert len(rows(JOBS[name](spark, tables.path))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(spark, tables, written_plans, name):
+    result = JOBS[name](spark, tables.path)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert len(rows(result)) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "name", ["extract_listings", "route_agreement", "listing_history", "search_cover", "link_listings_to_contacts"]
+)
+def test_pages_and_panels_are_parsed_once(spark, tables, written_plans, name):
+    plans = plan_of(JOBS[name](spark, tables.path)) + "".join(written_plans)
+    assert plans.count("APP_INITIALIZATION_STATE") == 1
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plans, re.MULTILINE)) == 2
+
+
+def test_matching_reads_three_columns_without_a_shuffle_or_python(spark, sample_data):
+    plan = plan_of(JOBS["match_segments"](spark, sample_data))
+    assert "ReadSchema: struct<row_id:bigint,category:string,location:string>" in plan
+    assert not re.search("Exchange|Join|Python|Arrow", plan)
+
+
+def test_the_address_filter_reaches_the_scan(spark, sample_data):
+    assert "StringContains(email,@)" in plan_of(JOBS["first_per_segment"](spark, sample_data))
+
+
+def test_embedded_state_is_parsed_without_python(spark, sample_data):
+    assert not re.search("Python|Arrow", plan_of(JOBS["listings_from_state"](spark, sample_data)))
 
 
 def test_every_job_is_a_command_with_the_same_defaults():
@@ -28,3 +79,9 @@ def test_the_command_line_passes_options_on(spark, awkward_data, output):
     options = ["--locations", "weirs", "varnholt", "--categories", "arts", "--limit", "1", "--start", "2025-03-03"]
     main(["plan_campaign", awkward_data, *options, "--letter", '{"subject": "Hello"}', "--save", output])
     assert rows(spark.read.parquet(output), "segment_id not_before") == [(0, at(0)), (1, at(120))]
+
+
+def test_a_page_layout_can_be_given_as_json():
+    changes = '{"result_paths": ["$[1]"], "phone_button": ["span", "class", "tel"]}'
+    layout = build_parser().parse_args(["extract_listings", "tables", "--layout", changes]).layout
+    assert layout == PageLayout(result_paths=("$[1]",), phone_button=Field("span", "class", "tel"))

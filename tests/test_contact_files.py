@@ -133,9 +133,13 @@ def test_the_exported_workbooks_hold_every_contact_once_and_in_order(spark, data
         assert brute_force.saved_lines(path) == [list(BATCH_HEADERS.values()), *lines]
 
 
-def test_a_second_export_takes_the_place_of_the_first(spark, tables, output):
+def test_a_rerun_doubles_no_workbook_and_a_changed_list_gets_new_ones(spark, tables, output):
     tables.add_rows("contacts", "row_id location", [(1, "a b"), (2, "A_B")])
-    files.write_workbooks(spark, tables.path, output=output)
+    first = rows(files.write_workbooks(spark, tables.path, output=output))
+    assert rows(files.write_workbooks(spark, tables.path, output=output)) == first
+    assert len(list(Path(output).rglob("*.xlsx"))) == 2
+
+    tables.add_rows("contacts", "row_id location", [(3, "a b")])
     second = rows(files.write_workbooks(spark, tables.path, output=output))
-    assert len({entry[-1] for entry in second}) == 2
     assert rows(read_stored(spark, f"{output}/workbooks/manifest")) == second
+    assert [len(brute_force.saved_lines(entry[-1])) for entry in first + second] == [2, 2, 3, 2]
