@@ -8,9 +8,6 @@ from doorknock.functions.text import ColumnOrName
 # Where form encoding, which Spark's url_encode applies, differs from the encoding of a URL path.
 _FORM_TO_PATH = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
 
-# File systems allow 255 bytes in a name; this leaves room for an ending.
-_MAX_STEM_BYTES = 200
-
 
 def percent_encode(text: ColumnOrName) -> Column:
     """The text as a URL path: all but ASCII letters, digits and ``_.-~/`` becomes %XX per UTF-8 byte."""
@@ -33,10 +30,3 @@ def segment_slug(location: ColumnOrName, category: ColumnOrName) -> Column:
 def location_slug(location: ColumnOrName) -> Column:
     """A location with spaces as underscores, and without commas and apostrophes."""
     return F.translate(location, " ,'", "_")
-
-
-def safe_file_stem(text: ColumnOrName) -> Column:
-    """Text from the data as a file name that cannot leave its folder or be too long. It may not be unique."""
-    safe = F.regexp_replace(text, r"[/\\:\p{Cntrl}]", "_")
-    shortened = F.substring(safe, 1, _MAX_STEM_BYTES // 4)
-    return F.when(F.octet_length(safe) <= _MAX_STEM_BYTES, safe).otherwise(shortened)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doorknock.functions.values import using
+
 ColumnOrName = Column | str
 
 # Unicode white space and the four ASCII separators; U+3000 is the last of them.
@@ -47,5 +49,5 @@ def trigrams(text: ColumnOrName) -> Column:
 
 def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The Jaccard index of two arrays without repeats; null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+    total = F.size(left) + F.size(right)
+    return using(F.size(F.array_intersect(left, right)), lambda shared: F.try_divide(shared, total - shared))

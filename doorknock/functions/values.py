@@ -15,3 +15,12 @@ def constant(value: list | dict, data_type: str) -> Column:
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, however often the body mentions it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def unpack(fields: Column) -> Column:
+    """The fields of a struct as columns that are computed once.
+
+    A filter on an ordinary column is pushed down together with a copy of its expression, which doubles costly
+    work. No filter is pushed through a generator.
+    """
+    return F.inline(F.array(fields))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doorknock.functions import markup
 from doorknock.functions.text import or_empty, strip
+from doorknock.functions.values import unpack
 from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import first_per_group
 from doorknock.operators.page_layout import DETAIL_COLUMNS, LISTING_LIMIT, MAP_SEARCH, PageLayout
@@ -46,8 +47,7 @@ def parse_panels(panels: DataFrame, layout: PageLayout = MAP_SEARCH) -> DataFram
         "website": layout.website_link,
         "category": layout.category_button,
     }
-    # Unpacking through a generator keeps a later filter from being pushed down and parsing the panel again.
-    found = panels.select("*", F.inline(F.array(markup.first_values("html", fields))))
+    found = panels.select("*", unpack(markup.first_values("html", fields)))
     return found.select(
         *(name for name in panels.columns if name != "html"),
         F.isnotnull("address").alias("has_address"),

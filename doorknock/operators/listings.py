@@ -117,7 +117,7 @@ def route_agreement(listings: DataFrame) -> DataFrame:
 
 
 def latest_captures(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each search with its ``query_text``, the ``file_name`` of its results and its latest ``page_id``.
+    """Each search with its ``query_text``, the ``file_stem`` of its workbook and its latest ``page_id``.
 
     All three are null for a search without a location, which cannot be run.
     """
@@ -127,7 +127,7 @@ def latest_captures(searches: DataFrame, pages: DataFrame) -> DataFrame:
         "search_id",
         query_text().alias("query_text"),
         F.when(F.isnotnull("location"), F.col("page_id")).alias("page_id"),
-        F.concat(F.lit("listings_"), location_slug("location"), F.lit(".xlsx")).alias("file_name"),
+        F.concat(F.lit("listings_"), location_slug("location")).alias("file_stem"),
     )
 
 
@@ -142,5 +142,5 @@ def search_report(captures: DataFrame, counts: DataFrame) -> DataFrame:
                 WHEN n_listings IS NULL THEN 'empty'
                 ELSE 'saved' END AS status""",
         "int(coalesce(n_listings, 0)) AS n_listings",
-        "if(n_listings > 0, file_name, NULL) AS file_name",
+        "if(n_listings > 0, file_stem || '.xlsx', NULL) AS file_name",
     )

@@ -158,10 +158,9 @@ def split_by_location(contacts: DataFrame, max_rows: int) -> DataFrame:
     Only the locations that need more than one part are ranked.
     """
     keyed = contacts.withColumn("location_key", clean(or_empty("location")))
-    crowded = keyed.groupBy("location_key").count().where(F.col("count") > max_rows).select("location_key")
+    crowded = materialize(keyed.groupBy("location_key").count().where(F.col("count") > max_rows))
     if crowded.isEmpty():
         return keyed.withColumn("file_no", F.lit(1))
-    crowded = materialize(crowded)
     placed = with_position(look_up(keyed, crowded, "location_key", "left_semi"), ["location_key", "row_id"])
     parts = number_in_groups(placed, ["location_key"], "place").selectExpr(
         *keyed.columns, f"int((place - 1) div {max_rows} + 1) AS file_no"

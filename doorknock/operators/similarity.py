@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import collapse_spaces, jaccard, trigrams
-from doorknock.functions.values import constant
+from doorknock.functions.values import constant, unpack
 from doorknock.operators.joins import look_up
 from doorknock.workspace import materialize
 
@@ -35,14 +35,14 @@ def similar_names(
 
     Each distinct name in a location is represented by its first contact.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0.01 <= threshold <= 1:
+        raise ValueError("the threshold must lie between 0.01 and 1")
     names = materialize(_distinct_names(contacts))
-    pairs = _candidates(names, Fraction(str(threshold)), location_sizes)
+    pairs = _candidates(names, Fraction(math.floor(threshold * 100), 100), location_sizes)
     for side in "ab":
         pairs = look_up(pairs, names.toDF(*(f"{name}_{side}" for name in names.columns)), f"row_id_{side}", "inner")
     return (
-        pairs.withColumn("similarity", jaccard("grams_a", "grams_b"))
+        pairs.select("*", unpack(F.struct(jaccard("grams_a", "grams_b").alias("similarity"))))
         .where(F.expr("location_key_a = location_key_b") & (F.col("similarity") >= threshold))
         .selectExpr("row_id_a", "row_id_b", "location_key_a AS location_key", "similarity")
     )
@@ -52,7 +52,7 @@ def _distinct_names(contacts: DataFrame) -> DataFrame:
     """The representatives, each with the 64-bit hashes of its trigrams."""
     location, name = (collapse_spaces(F.lower(column)) for column in ("location", "org_name"))
     return (
-        contacts.select("row_id", F.inline(F.array(F.struct(location.alias("location_key"), name.alias("name")))))
+        contacts.select("row_id", unpack(F.struct(location.alias("location_key"), name.alias("name"))))
         .where("location_key != '' AND length(name) >= 3")
         .groupBy("location_key", "name")
         .agg(F.min("row_id").alias("row_id"))
@@ -75,12 +75,12 @@ def _candidates(names: DataFrame, share: Fraction, location_sizes: tuple[int, ..
     longer = _join_keys(as_longer, share, max_depth).alias("l")
 
     # Each bit in which two signatures differ stands for a trigram that only one of the names has.
-    may_differ = _share_of(F.expr("s.size + l.size"), (1 - share) / (1 + share))
+    differing, may_differ = "bit_count(s.signature ^ l.signature)", (1 - share) / (1 + share)
     # Spark's size estimates ignore exploding, so without the hint it might broadcast the keys.
     return (
         longer.join(shorter.hint("shuffle_merge"), "key")
         .where("s.size < l.size OR (s.size = l.size AND s.row_id < l.row_id)")
-        .where(F.expr("bit_count(s.signature ^ l.signature)") <= may_differ)
+        .where(f"{differing} * {may_differ.denominator}L <= (s.size + l.size) * {may_differ.numerator}L")
         .selectExpr("least(s.row_id, l.row_id) AS row_id_a", "greatest(s.row_id, l.row_id) AS row_id_b")
         .distinct()
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.functions.encoding import safe_file_stem, segment_slug
+from doorknock.functions.encoding import segment_slug
 from doorknock.operators import campaigns, outbox, segments, selection
 from doorknock.operators.messages import Letter
 from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
@@ -43,8 +43,8 @@ def plan_segment(
     batch = materialize(
         selection.select_contacts(contacts, location, category, blocklist=blocklist, limit=limit, strip_keys=True)
     )
-    file = F.concat(safe_file_stem(segment_slug(F.lit(location), F.lit(category))), F.lit(".xlsx"))
-    if export_workbooks(batch, f"{output}/batch", file, [], "row_id", BATCH_HEADERS).isEmpty():
+    named = batch.withColumn("slug", segment_slug(F.lit(location), F.lit(category)))
+    if export_workbooks(named, f"{output}/batch", group=["slug"], name="{slug}.xlsx", order="row_id").isEmpty():
         log.warning("nobody to approach for location %r and category %r", location, category)
     return write_outbox(outbox.starting_at(outbox.outbox_for_batch(batch, pause_s), start), bundle, output)
 
@@ -83,17 +83,17 @@ def write_segments(
     """Save each segment's batch as a workbook in ``segments``, and count its rows, 0 for an empty one."""
     campaign = read_campaign(spark, data_dir)
     batches = segments.first_per_segment(read_matches(spark, data_dir, campaign), limit)
-    name = safe_file_stem(segment_slug("location_pattern", "category_pattern"))
+    grid = segments.segment_grid(spark, campaign)
     manifest = export_workbooks(
-        segments.with_patterns(batches, campaign),
+        batches.join(grid, "segment_id"),
         f"{output_folder(spark, output)}/segments",
-        F.format_string("segment_%d/%s.xlsx", "segment_id", name),
-        ["segment_id"],
-        "row_id",
-        {"row_id": "row_id", **BATCH_HEADERS},
+        group=["segment_id", "slug"],
+        name="segment_{segment_id}/{slug}.xlsx",
+        order="row_id",
+        headers={"row_id": "row_id", **BATCH_HEADERS},
     )
-    grid = segments.segment_grid(spark, campaign)
-    return grid.join(manifest, "segment_id", "left").selectExpr(*grid.columns, "int(coalesce(n_rows, 0)) AS n_rows")
+    saved = grid.join(manifest.select("segment_id", "n_rows"), "segment_id", "left")
+    return saved.withColumn("n_rows", F.expr("int(coalesce(n_rows, 0))"))
 
 
 def match_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ Uploads come from the contact_files table or, where ``uploads`` is given, from t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.functions.encoding import location_slug, safe_file_stem
 from doorknock.operators.master_list import split_by_location
 from doorknock.operators.selection import conform_contacts
 from doorknock.plans.inputs import read_uploads
@@ -14,7 +13,7 @@ from doorknock.plans.outputs import quarantine, set_aside
 from doorknock.sources.contact_files import data_rows, file_report, has_required_columns, is_workbook, unreadable_files
 from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import read_contacts
-from doorknock.sources.workbooks import BATCH_HEADERS, MAX_WORKBOOK_ROWS, export_workbooks
+from doorknock.sources.workbooks import MAX_WORKBOOK_ROWS, export_workbooks
 from doorknock.workspace import output_folder
 
 
@@ -63,16 +62,13 @@ def write_workbooks(
     """
     contacts = conform_contacts(read_contacts(spark, data_dir), "row_id")
     edition = contacts.select(F.hex(F.bit_xor(F.xxhash64(F.lit(max_rows), *contacts.columns)))).first()[0]
-    # Different locations can have the same slug, so a digest keeps their files apart.
-    name, digest = safe_file_stem(location_slug("location_key")), F.substring(F.sha2("location_key", 256), 1, 24)
     return export_workbooks(
         split_by_location(contacts, max_rows),
         f"{output_folder(spark, output)}/workbooks",
-        F.format_string("contacts_%s_%s_%d.xlsx", name, digest, "file_no"),
-        ["location_key", "file_no"],
-        "row_id",
-        BATCH_HEADERS,
-        edition,
+        group=["location_key", "file_no"],
+        name="contacts_{location_key}_{file_no}_{digest}.xlsx",
+        order="row_id",
+        edition=edition,
     )
 
 

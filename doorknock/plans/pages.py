@@ -1,9 +1,7 @@
 """Jobs that extract organisation listings from stored search pages. Nothing here fetches a page."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from doorknock.functions.encoding import safe_file_stem
 from doorknock.operators import cards, listings, page_state
 from doorknock.operators.listings import DEFAULT_BASE_URL, LISTING_COLUMNS
 from doorknock.operators.page_layout import LISTING_LIMIT, MAP_SEARCH, PageLayout
@@ -60,12 +58,15 @@ def export_search_results(
     """
     searches, all_pages = (read_table(spark, data_dir, name) for name in ("searches", "search_pages"))
     captures = materialize(listings.latest_captures(searches, all_pages))
-    pages = read_pages(spark, data_dir).join(captures.select("page_id", "search_id", "file_name"), "page_id")
-    found = listings.extract_listings(pages, read_panels(spark, data_dir), limit)
-    name = safe_file_stem(F.regexp_replace("file_name", r"\.xlsx$", ""))
-    file = F.format_string("search_%d/%s.xlsx", "search_id", name)
-    folder = f"{output_folder(spark, output)}/search_results"
-    manifest = export_workbooks(found, folder, file, ["search_id"], "pos", LISTING_HEADERS)
+    pages = read_pages(spark, data_dir).join(captures.select("page_id", "search_id", "file_stem"), "page_id")
+    manifest = export_workbooks(
+        listings.extract_listings(pages, read_panels(spark, data_dir), limit),
+        f"{output_folder(spark, output)}/search_results",
+        group=["search_id", "file_stem"],
+        name="search_{search_id}/{file_stem}.xlsx",
+        order="pos",
+        headers=LISTING_HEADERS,
+    )
     return listings.search_report(captures, manifest.selectExpr("search_id", "n_rows AS n_listings"))
 
 

@@ -1,13 +1,12 @@
 """Jobs that pick contacts from the master list and keep blocked addresses out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorknock.operators import blocklist, requests, selection
 from doorknock.operators.selection import BATCH_LIMIT
 from doorknock.plans.outputs import log, set_aside
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table
-from doorknock.sources.workbooks import BATCH_HEADERS, export_workbooks, save_workbook
+from doorknock.sources.workbooks import export_workbooks, save_workbook
 from doorknock.workspace import materialize, new_folder, output_folder
 
 
@@ -37,7 +36,7 @@ def select_contacts(
         literal=literal,
     )
     batch = materialize(batch)
-    if not save_workbook(batch, output or f"{new_folder(spark, 'output')}/selection.xlsx", "row_id", BATCH_HEADERS):
+    if not save_workbook(batch, output or f"{new_folder(spark, 'output')}/selection.xlsx", order="row_id"):
         log.warning("nobody to approach for location %r, category %r and keyword %r", location, category, keyword)
     return batch
 
@@ -54,8 +53,8 @@ def select_for_requests(
     set_aside(requests.invalid_requests(asked), f"{output}/invalid_requests", "invalid requests")
     contacts = read_contacts(spark, data_dir)
     answers = materialize(requests.select_for_requests(contacts, asked, read_blocklist(spark, data_dir), limit))
-    file = F.format_string("request_%d.xlsx", "request_id")
-    export_workbooks(answers, f"{output}/selections", file, ["request_id"], "row_id", BATCH_HEADERS)
+    folder = f"{output}/selections"
+    export_workbooks(answers, folder, group=["request_id"], name="request_{request_id}.xlsx", order="row_id")
     return answers
 
 

@@ -1,8 +1,11 @@
 """Export of rows as workbooks, written by the executors."""
 
+import hashlib
+import json
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -11,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -27,6 +30,9 @@ send_with_tasks(__name__)
 MAX_WORKBOOK_ROWS = MAX_SHEET_ROWS - 1
 _FIRST_DATA_ROW = 2
 
+# File systems allow 255 bytes in a name; this leaves room for the fixed parts around a value.
+_MAX_NAME_BYTES = 200
+
 # The columns of each kind of workbook with their headers, from left to right.
 BATCH_HEADERS = {name: header for name, header in HEADERS.items() if name != "address"}
 LISTING_HEADERS = {
@@ -42,37 +48,55 @@ LISTING_HEADERS = {
 def export_workbooks(
     rows: DataFrame,
     folder: str,
-    file: Column,
+    *,
     group: Sequence[str],
+    name: str,
     order: str,
-    headers: Mapping[str, str],
+    headers: Mapping[str, str] = BATCH_HEADERS,
     edition: str | None = None,
 ) -> DataFrame:
-    """Write one workbook per group, at the relative path ``file``, and return their manifest.
+    """Write one workbook per group, and return their manifest. No group column may be null.
+
+    ``name`` is a template for a workbook's path in the export. Its fields are the group's columns, made safe
+    for file names, and ``digest``, a hash that tells groups apart where those might look alike.
 
     Each export has a subfolder of its own, and takes the place of the one before only when its manifest is
     stored. So the manifest never lists a partial export, nor a workbook left from an earlier one. Exports
     with the same content may name the same ``edition``; the later one then completes or renews that subfolder.
     """
-    manifest = _write(rows, f"{folder}/export-{edition or uuid.uuid4().hex}", file, group, order, headers)
-    return publish(manifest, f"{folder}/manifest")
 
+    def file_of(key: list) -> str:
+        digest = hashlib.sha256(json.dumps(key).encode()).hexdigest()[:24]
+        return name.format(digest=digest, **dict(zip(group, map(safe_file_name, key))))
+
+    export = f"{folder}/export-{edition or uuid.uuid4().hex}"
+    return publish(_write(gather_by(rows, *group), export, file_of, group, order, headers), f"{folder}/manifest")
 
-def save_workbook(rows: DataFrame, path: str, order: str, headers: Mapping[str, str]) -> int:
+
+def save_workbook(rows: DataFrame, path: str, order: str, headers: Mapping[str, str] = BATCH_HEADERS) -> int:
     """Write a batch of rows as the workbook at the path, and return their number. No rows, no workbook."""
     folder, name = posixpath.split(qualified_path(rows.sparkSession, path))
-    return sum(saved["n_rows"] for saved in _write(rows, folder, F.lit(name), [], order, headers).collect())
+    gathered = rows.withColumn("file", F.lit(name)).repartition("file")
+    return sum(book.n_rows for book in _write(gathered, folder, itemgetter(0), ["file"], order, headers).collect())
+
+
+def safe_file_name(value: object) -> str:
+    """A value from the data as part of a file name, which cannot leave its folder or be too long."""
+    return re.sub(r"[/\\:\x00-\x1f]", "_", str(value)).encode()[:_MAX_NAME_BYTES].decode(errors="ignore")
 
 
 def _write(
-    rows: DataFrame, folder: str, file: Column, group: Sequence[str], order: str, headers: Mapping[str, str]
+    gathered: DataFrame,
+    folder: str,
+    file_of: Callable[[list], str],
+    group: Sequence[str],
+    order: str,
+    headers: Mapping[str, str],
 ) -> DataFrame:
     """The manifest, whose evaluation writes the files. Tasks get their rows sorted and stream them out."""
-    address = qualified_path(rows.sparkSession, folder)
-    cells = F.struct(*(F.col(name).cast("string") for name in headers))
-    arranged = rows.select(*group, file.alias("_file"), F.col(order).alias("_order"), cells.alias("_cells"))
+    address = qualified_path(gathered.sparkSession, folder)
     counters = [StructField(name, LongType()) for name in ("n_rows", f"first_{order}", f"last_{order}")]
-    schema = StructType([*(arranged.schema[name] for name in group), *counters, StructField("path", StringType())])
+    schema = StructType([*(gathered.schema[name] for name in group), *counters, StructField("path", StringType())])
     arrow_schema = to_arrow_schema(schema)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,20 +104,21 @@ def _write(
         header = row_xml(pa.array([1]), [pa.array([text]) for text in headers.values()])
         manifest = []
         for book, runs in groupby(_runs(batches, group), itemgetter(0)):
-            _put(system, f"{root}/{book.file}", pack_workbook(chain([header], map(itemgetter(1), runs))))
-            manifest.append((*book.key, book.n_rows, book.first, book.last, f"{folder}/{book.file}"))
+            file = file_of(book.key)
+            _put(system, f"{root}/{file}", pack_workbook(chain([header], map(itemgetter(1), runs))))
+            manifest.append((*book.key, book.n_rows, book.first, book.last, f"{folder}/{file}"))
         if manifest:
             yield pa.record_batch(list(zip(*manifest)), arrow_schema)
 
-    gathered = gather_by(arranged, "_file") if group else arranged.repartition("_file")
-    return gathered.sortWithinPartitions(*group, "_order").mapInArrow(write_files, schema)
+    cells = F.struct(*(F.col(name).cast("string") for name in headers))
+    arranged = gathered.select(*group, F.col(order).alias("_order"), cells.alias("_cells"))
+    return arranged.sortWithinPartitions(*group, "_order").mapInArrow(write_files, schema)
 
 
 @dataclass(eq=False)
 class _Book:
     """A workbook being written, and the rows that it has been given so far."""
 
-    file: str
     key: list
     first: int
     last: int = 0
@@ -104,11 +129,12 @@ def _runs(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[t
     """Each run of rows that a batch holds for one workbook, as XML. A whole batch is converted at once."""
     book = None
     for batch in batches:
-        files = pc.run_end_encode(batch["_file"])
+        changes = np.logical_or.reduce([np.array(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in group])
         runs, numbers = [], []
-        for file, (start, end) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()])):
-            if book is None or book.file != file:
-                book = _Book(file, [batch[name][start].as_py() for name in group], batch["_order"][start].as_py())
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            key = [batch[name][start].as_py() for name in group]
+            if book is None or book.key != key:
+                book = _Book(key, batch["_order"][start].as_py())
             numbers.append(np.arange(end - start) + book.n_rows + _FIRST_DATA_ROW)
             book.n_rows += end - start
             book.last = batch["_order"][end - 1].as_py()

@@ -80,13 +80,13 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(cores, by)
 
 
-def gather_by(rows: DataFrame, column: str) -> DataFrame:
+def gather_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring together the rows of each file that is about to be written, using all cores.
 
     The number of tasks is set because Spark would merge small partitions by their bytes, whereas the cost of
     writing small files lies in their number.
     """
-    return rows.repartition(fixed_partitions(rows.sparkSession), column)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *columns)
 
 
 def fixed_partitions(spark: SparkSession) -> int:

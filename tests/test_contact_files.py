@@ -12,7 +12,7 @@ from doorknock.plans import files
 from doorknock.sources.contact_files import HEADERS
 from doorknock.sources.sheet_formats import UnreadableFile, pack_workbook, read_csv, read_workbook, row_xml
 from doorknock.sources.stored import read_stored
-from doorknock.sources.workbooks import BATCH_HEADERS
+from doorknock.sources.workbooks import BATCH_HEADERS, safe_file_name
 from tests import brute_force
 from tests.support import assert_same_rows, records_of, rows, workbook, workbook_from_xml
 
@@ -109,6 +109,11 @@ def test_any_text_survives_a_workbook(lines):
     assert read_workbook(pack_workbook([xml])) == [{i: cell for i, cell in enumerate(line) if cell} for line in lines]
 
 
+def test_file_names_stay_in_their_folder_and_fit():
+    assert safe_file_name("../a\\b:\n&É") == ".._a_b__&É"
+    assert safe_file_name("a" + "🌱" * 300) == "a" + "🌱" * 49
+
+
 def test_a_workbook_may_span_several_batches_of_rows(spark, tables):
     tables.add_rows("contacts", "row_id location phone", [(no, "AB"[no > 20_500], str(no)) for no in range(21_000)])
     large, small = rows(files.write_workbooks(spark, tables.path))

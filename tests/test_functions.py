@@ -60,11 +60,6 @@ def test_base64_has_no_line_breaks(apply):
     assert apply(encoding.base64_line, contents, "binary") == [base64.b64encode(c).decode() for c in contents]
 
 
-def test_file_stems_stay_in_their_folder_and_fit(apply):
-    first, second = apply(encoding.safe_file_stem, ["../a\\b:\n&É", "🌱" * 300])
-    assert first == ".._a_b__&É" and len(second.encode()) <= 200
-
-
 def test_both_ways_of_searching_agree_with_regular_expressions(spark):
     expected = sorted(
         (value, no) for value in TEXTS for no, regex in enumerate(PATTERNS) if re.search(regex, value, re.I)
