@@ -65,16 +65,9 @@ def with_position(rows: DataFrame, order: Sequence[str], among: Mapping[str, str
         sliced = sliced.withColumn(name, F.when(F.col(flag), F.col(name)))
     sliced = sliced.sortWithinPartitions(*order)
     stored = materialize(sliced.withColumns({POSITION: index, "_slice": F.spark_partition_id()}))
-
-    counters = [POSITION, *among]
-    counts = stored.groupBy("_slice").agg(*(F.count(name).alias(name) for name in counters))
-    sizes = {row["_slice"]: row for row in counts.collect()}
-    slices = range(max(sizes, default=0))
-    shifted = {}
-    for name in counters:
-        starts = list(accumulate((sizes[no][name] if no in sizes else 0 for no in slices), initial=0))
-        shifted[name] = F.get(constant(starts, "array<bigint>"), "_slice") + F.col(name)
-    return stored.withColumns(shifted).drop("_slice")
+    if len(stored.inputFiles()) > 1:
+        stored = _continue_across_slices(stored, [POSITION, *among])
+    return stored.drop("_slice")
 
 
 def number_in_groups(placed: DataFrame, group: Sequence[str], number: str, size: str | None = None) -> DataFrame:
@@ -104,3 +97,15 @@ def with_previous(placed: DataFrame, group: Sequence[str], columns: Sequence[str
         .where(own_block == F.col("_block"))
         .drop("_block")
     )
+
+
+def _continue_across_slices(sliced: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Make counters that start from 0 in every slice go on from where the slice before left off."""
+    counts = sliced.groupBy("_slice").agg(*(F.count(name).alias(name) for name in counters))
+    sizes = {row["_slice"]: row for row in counts.collect()}
+    continued = {}
+    for name in counters:
+        earlier = (sizes[no][name] if no in sizes else 0 for no in range(max(sizes, default=0)))
+        starts = constant(list(accumulate(earlier, initial=0)), "array<bigint>")
+        continued[name] = F.get(starts, "_slice") + F.col(name)
+    return sliced.withColumns(continued)

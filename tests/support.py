@@ -32,9 +32,9 @@ LINK_NAMESPACE = "http://schemas.openxmlformats.org/officeDocument/2006/relation
 
 
 def build_session(scratch: Path) -> SparkSession:
-    """A local session, in a time zone far from UTC so that any dependence on it shows."""
+    """A local session that retries a failed task once, in a time zone far from UTC so that relying on it shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -79,8 +79,9 @@ class Tables:
         schema = pa.schema([(column, ARROW_TYPES[data_type]) for column, data_type in columns])
         table = self.folder / f"{name}.parquet"
         path = table / f"{len(list(table.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(records), schema), path)
-        return path
+        # A running stream must never see half a file.
+        pq.write_table(pa.Table.from_pylist(list(records), schema), self.folder / "arriving")
+        return (self.folder / "arriving").rename(path)
 
     def add_rows(self, name: str, columns: str, values: Iterable[tuple]) -> Path:
         """Add a file of rows, given as tuples for the space-separated columns."""

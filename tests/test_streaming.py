@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,6 +100,28 @@ def test_a_response_in_a_very_old_file_still_joins_two_runs(spark, tables, outpu
     assert rows(delivery.stream_send_sessions(spark, tables.path, output=output)) == [(7, at(1), at(1_201), 3, 2)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tables, output):
+    table = StoredTable(spark, f"{output}/hourly_outcomes")
+
+    def wait_for(expected: list[tuple]) -> None:
+        deadline = time.monotonic() + 120
+        while not (table.exists() and rows(table.read(), "n_attempts") == expected):
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        intake = Intake(every="1 second")
+        job = pool.submit(delivery.stream_hourly_outcomes, spark, tables.path, output=output, intake=intake)
+        try:
+            for no in (1, 2):
+                tables.add_rows("responses", RESPONSE, [(no, 7, no, 202, at(no))])
+                wait_for([(no,)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(job.result(), "n_sent") == [(2,)]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tables):
     before = spark.conf.getAll
     delivery.stream_hourly_outcomes(spark, tables.path)
