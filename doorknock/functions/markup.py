@@ -51,7 +51,7 @@ def all_values(page: ColumnOrName, field: Field) -> Column:
 
     @F.arrow_udf(ArrayType(StringType()))
     def read_all_values(pages: pa.Array) -> pa.Array:
-        found = [[value for _, value in _values(text.as_py(), next_tag, {"": field})] for text in pages]
+        found = [[value for _, value in _values(text, next_tag, {"": field})] for text in _texts(pages)]
         return pa.array(found, pa.list_(pa.string()))
 
     return read_all_values(page)
@@ -63,12 +63,17 @@ def first_values(page: ColumnOrName, fields: Mapping[str, Field]) -> Column:
 
     @F.arrow_udf(StructType([StructField(name, StringType()) for name in fields]))
     def read_first_values(pages: pa.Array) -> pa.Array:
-        found = [dict(reversed(list(_values(text.as_py(), next_tag, fields)))) for text in pages]
+        found = [dict(reversed(list(_values(text, next_tag, fields)))) for text in _texts(pages)]
         return pa.array(found, pa.struct([(name, pa.string()) for name in fields]))
 
     return read_first_values(page)
 
 
+def _texts(pages: pa.Array) -> Iterator[str]:
+    """Each page as text, '' for null. A capture in another encoding must not stop the job."""
+    return ((page.as_py() or b"").decode(errors="replace") for page in pages.cast(pa.large_binary()))
+
+
 def _pieces_before(stop: str) -> str:
     return rf"(?:[^<]++|(?!{stop})(?>{_MARKUP}|<))*+"
 
@@ -79,10 +84,10 @@ def _next_tag(fields: Iterable[Field]) -> re.Pattern:
     return re.compile(_pieces_before(f"<(?:{tags}){_NAME_END}") + f"<({tags}){_NAME_END}({_TAG_BODY})>", _FLAGS)
 
 
-def _values(page: str | None, next_tag: re.Pattern, fields: Mapping[str, Field]) -> Iterator[tuple[str, str]]:
+def _values(page: str, next_tag: re.Pattern, fields: Mapping[str, Field]) -> Iterator[tuple[str, str]]:
     """The name and value of each field that an element holds, in page order."""
     end = 0
-    while page and (start := next_tag.match(page, end)):
+    while start := next_tag.match(page, end):
         tag, end = start[1].lower(), start.end()
         # Of a repeated attribute the first counts.
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(start[2]))}

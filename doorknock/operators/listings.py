@@ -62,7 +62,7 @@ def extract_listings(
         .where("route = 'state' OR panel IS NOT NULL")
         .withColumns({name: F.coalesce(name, f"panel.{name}") for name in DETAIL_COLUMNS})
     )
-    first = first_per_group(accepted, ["page_id", "route"], ["pos"], limit)
+    first = first_per_group(accepted, ["page_id", "route"] if both_routes else ["page_id"], ["pos"], limit)
     return first.select(*page_columns, *LISTING_COLUMNS, F.lit(layout.source).alias("source"), "route")
 
 

@@ -4,8 +4,10 @@ import json
 import random
 import time
 
+from doorknock.operators.cards import extract_cards
 from doorknock.operators.page_layout import PageLayout
 from doorknock.plans import pages
+from doorknock.sources.folders import scan_pages
 from doorknock.sources.stored import read_stored
 from tests.brute_force import ParsedPage, saved_lines
 from tests.support import assert_same_rows, at, item, page, panel, records_of, rows, state
@@ -198,3 +200,8 @@ def test_saved_captures_load_unaltered(spark, folder, output):
     loaded = pages.load_page_folder(spark, str(folder / "captures"), output=output)
     assert rows(loaded, "page_id n_bytes n_chars") == sorted((i, len(h.encode()), len(h)) for i, h in captures.items())
     assert dict(rows(read_stored(spark, f"{output}/pages"), "page_id html")) == captures
+
+
+def test_a_capture_that_is_not_utf8_still_gives_its_cards(spark, folder):
+    (folder / "1.html").write_bytes(page(None, ["Café"]).encode("latin-1"))
+    assert rows(extract_cards(scan_pages(spark, str(folder))), "name") == [("Caf\ufffd",)]
