@@ -37,9 +37,6 @@ def build_session(scratch: Path) -> SparkSession:
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Hundreds of tiny jobs gain nothing from the optimising compiler or from recorded call sites.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
