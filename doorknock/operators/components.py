@@ -4,25 +4,17 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 2020): every pass shrinks the graph by a constant factor, however long its chains are.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import address_key, phone_key
 from doorknock.operators.joins import look_up
-from doorknock.workspace import materialize, send_with_tasks
+from doorknock.workspace import materialize
 
-send_with_tasks(__name__)
 
-# Once the contracted graph is counted to be this small (16 MB), one task finishes it faster than more passes.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
-
-
-def organisation_clusters(contacts: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def organisation_clusters(contacts: DataFrame) -> DataFrame:
     """Each contact with the lowest ``row_id`` and the size of the cluster that it is linked into.
 
     Contacts that share a key are never paired. Each key is represented by its first contact, and a contact
@@ -32,10 +24,10 @@ def organisation_clusters(contacts: DataFrame, max_edges_in_one_task: int = MAX_
     anchored = keyed
     for key in ("mailbox", "phone"):
         first = keyed.where(F.isnotnull(key)).groupBy(key).agg(F.min("row_id").alias(f"by_{key}"))
-        anchored = look_up(anchored, first, key)
+        anchored = look_up(anchored, first, key, nulls_by="row_id")
     anchored = materialize(anchored.selectExpr("row_id", "coalesce(by_mailbox, by_phone, row_id) AS node", "by_phone"))
 
-    components = connected_components(anchored.selectExpr("node AS a", "by_phone AS b"), max_edges_in_one_task)
+    components = connected_components(anchored.selectExpr("node AS a", "by_phone AS b"))
     members = materialize(
         look_up(anchored, components, "node").selectExpr("row_id", "coalesce(component, node) AS cluster_id")
     )
@@ -43,45 +35,33 @@ def organisation_clusters(contacts: DataFrame, max_edges_in_one_task: int = MAX_
     return look_up(members, sizes, "cluster_id").select("row_id", "cluster_id", "cluster_size")
 
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that the edges ``a``-``b`` link to another, the lowest node of its ``component``."""
-    contractions = []
+    edges, contractions = _distinct_edges(edges), []
     for seed in count():
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= max_edges_in_one_task:
-            break
         merged_into = materialize(_choose_representatives(edges, seed))
         contractions.append(merged_into)
         for end in "ab":
             edges = look_up(edges, merged_into.toDF(end, "into"), end).drop(end).withColumnRenamed("into", end)
+        edges = _distinct_edges(edges)
+        if edges.isEmpty():
+            break
 
-    labels = edges.repartition(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
-    if not contractions:
-        return labels
+    labels = contractions.pop().toDF("node", "component")
     for merged_into in reversed(contractions):
         inherited = look_up(merged_into, labels.toDF("representative", "component"), "representative")
-        labels = materialize(inherited.selectExpr("node", "coalesce(component, representative) AS component"))
+        labels = inherited.selectExpr("node", "coalesce(component, representative) AS component")
+    labels = materialize(labels)
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     return look_up(labels, lowest, "component").selectExpr("node", "lowest AS component")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours comes first in a pseudo-random order."""
     first_end = F.expr(f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS representative"))
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree to its lowest neighbouring tree and flatten, until no edge joins two trees."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbers = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-    a, b = numbers.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch([nodes, nodes[root]], ["node", "component"])

@@ -1,6 +1,8 @@
 """Joins whose left side may hold one key very many times."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_by: str | None = None
+) -> DataFrame:
     """Join rows to a table that has few rows per key, so that Spark can split a crowded key.
 
     Nothing is hinted: Spark broadcasts a side whose size allows it and shuffles both otherwise. Adaptive
@@ -16,8 +20,13 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     straight from a shuffle and no later step leans on its partitioning. A table that was just grouped by
     the key, or a grouping by the key afterwards, silently rules that out. Joining on the key's hash as
     well gives the join a partitioning of its own, so the split is always allowed.
+
+    Rows with a null key match nothing, yet would all go to one task. Where there may be many, ``nulls_by``
+    names an id column by which they are dealt out instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, table))
+    key_hash = row_hash = F.xxhash64(*keys)
+    if nulls_by:
+        row_hash = F.when(reduce(operator.or_, map(F.isnull, keys)), F.xxhash64(nulls_by)).otherwise(key_hash)
+    left, right = rows.withColumn(_KEY_HASH, row_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

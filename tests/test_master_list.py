@@ -47,8 +47,7 @@ def test_sent_marks_are_stored_with_the_other_columns_kept(spark, awkward_data,
     assert rows(read_contacts(spark, output)) == expected
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [components.MAX_EDGES_IN_ONE_TASK, 20])
-def test_clusters_follow_shared_addresses_and_phones(spark, data_dir, max_edges_in_one_task):
+def test_clusters_follow_shared_addresses_and_phones(spark, data_dir):
     contacts, first_with = records_of(data_dir, "contacts"), {}
     edges = [
         (contact["row_id"], first_with.setdefault(key, contact["row_id"]))
@@ -58,16 +57,15 @@ def test_clusters_follow_shared_addresses_and_phones(spark, data_dir, max_edges_
     ]
     lowest = brute_force.components([contact["row_id"] for contact in contacts], edges)
     sizes = Counter(lowest.values())
-    clusters = components.organisation_clusters(read_contacts(spark, data_dir), max_edges_in_one_task)
+    clusters = components.organisation_clusters(read_contacts(spark, data_dir))
     assert_same_rows(rows(clusters), [(row_id, cluster, sizes[cluster]) for row_id, cluster in lowest.items()])
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [components.MAX_EDGES_IN_ONE_TASK, 0])
-def test_long_chains_and_large_stars_are_single_components(spark, max_edges_in_one_task):
+def test_long_chains_and_large_stars_are_single_components(spark):
     scrambled = random.Random(5).sample(range(-2_000, 0), 1_000)
     edges = [(no, no + 1) for no in range(1_000)] + list(zip(scrambled, scrambled[1:]))
     edges += [(2**50, 5_000 + no) for no in range(1_000)]
-    found = components.connected_components(settings_table(spark, edges, "a bigint, b bigint"), max_edges_in_one_task)
+    found = components.connected_components(settings_table(spark, edges, "a bigint, b bigint"))
     assert dict(rows(found)) == brute_force.components([node for edge in edges for node in edge], edges)
 
 
