@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -14,11 +14,11 @@ from pyspark.sql import SparkSession
 from doorknock.jobs import JOBS
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="doorknock", description="Run an outreach job on a folder of tables.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    """The parser for a catalogue of jobs."""
+    parser = argparse.ArgumentParser(prog="doorknock", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -32,13 +32,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, in the session that ``spark-submit`` or its defaults set up."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("doorknock").setLevel(logging.INFO)
-    result = JOBS[name](SparkSession.builder.appName(f"doorknock {name}").getOrCreate(), **options)
+    result = jobs[name](SparkSession.builder.appName(f"doorknock {name}").getOrCreate(), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -1,7 +1,10 @@
 """Folders of files as tables: page captures, uploaded contact lists and attachments."""
 
 import math
+import posixpath
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -14,6 +17,7 @@ from doorknock.workspace import qualified_path, send_with_tasks
 send_with_tasks(__name__)
 
 _BYTES_PER_TASK = 64 << 20
+_BUFFER_BYTES = 64 << 10
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -25,6 +29,17 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + inner
 
 
+@contextmanager
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream that is written under a hidden name and then renamed, so that a lost task leaves no partial file."""
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    with system.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as stream:
+        yield stream
+    system.move(unfinished, path)
+
+
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``<page_id>.html`` file, with its text exactly as saved."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(str(folder))

@@ -13,14 +13,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from doorknock.sources.contact_files import HEADERS
-from doorknock.sources.folders import file_system
+from doorknock.sources.folders import file_system, new_file
 from doorknock.sources.sheet_formats import MAX_SHEET_ROWS, pack_workbook, row_xml
 from doorknock.sources.stored import publish
 from doorknock.workspace import gather_by, qualified_path, send_with_tasks
@@ -105,7 +104,8 @@ def _write(
         manifest = []
         for book, runs in groupby(_runs(batches, group), itemgetter(0)):
             file = file_of(book.key)
-            _put(system, f"{root}/{file}", pack_workbook(chain([header], map(itemgetter(1), runs))))
+            with new_file(system, f"{root}/{file}") as stream:
+                stream.write(pack_workbook(chain([header], map(itemgetter(1), runs))))
             manifest.append((*book.key, book.n_rows, book.first, book.last, f"{folder}/{file}"))
         if manifest:
             yield pa.record_batch(list(zip(*manifest)), arrow_schema)
@@ -141,13 +141,3 @@ def _runs(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[t
             runs.append((book, start, end))
         xml = row_xml(pa.array(np.concatenate(numbers)), batch["_cells"].flatten())
         yield from ((owner, xml[start:end]) for owner, start, end in runs)
-
-
-def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write under a hidden name and then rename, so that a lost task leaves no partial workbook."""
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-    with system.open_output_stream(unfinished) as stream:
-        stream.write(content)
-    system.move(unfinished, path)

@@ -4,7 +4,7 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -53,8 +53,8 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(parsed).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Write the rows to the shared folder, with any options for the Parquet writer, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns they
     need, and the planner sees the real size of the result instead of an estimate. The folder made here is
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     system, written = _hadoop_path(spark, path)
     system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)

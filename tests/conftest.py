@@ -5,10 +5,10 @@ import tempfile
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Tables, build_session
+from tests.support import Tables, build_session, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +39,23 @@ def output(folder) -> str:
     return str(folder / "output")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all the tables that get written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -7,7 +7,7 @@ import json
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -120,6 +120,12 @@ def rows(result: DataFrame | pa.Table, columns: str | None = None) -> list[tuple
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows, equally often."""
     actual, expected = Counter(actual), Counter(expected)

@@ -1,41 +1,19 @@
 """What holds for every job."""
 
 import inspect
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from doorknock.cli import build_parser, main
 from doorknock.jobs import JOBS
 from doorknock.functions.markup import Field
 from doorknock.operators.page_layout import PageLayout
-from tests.support import at, rows
+from tests.support import at, plan_of, rows
 
 ROWS_WITHOUT_INPUT = {"contact_quality_profile": 8, "approx_segment_reach": 1, "coverage_cube": 1}
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The physical plans of all the tables that get written during a test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
-
-
-def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_are_no_error_and_no_plan_pairs_all_rows(spark, tables, written_plans, name):
     result = JOBS[name](spark, tables.path)

@@ -1,5 +1,6 @@
 """Tasks that are lost midway and run again change nothing in the result. The failures are made up for the tests."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import TaskContext
@@ -7,6 +8,7 @@ from pyspark import TaskContext
 from doorknock.operators.outbox import build_outbox
 from doorknock.plans import files
 from doorknock.sources import workbooks
+from doorknock.sources.folders import new_file
 from doorknock.sources.tables import read_table
 from tests.brute_force import saved_lines
 from tests.support import rows, settings
@@ -25,14 +27,14 @@ def test_numbering_survives_the_loss_of_every_first_attempt(spark, awkward_data)
 
 
 def test_an_export_task_that_is_lost_midway_doubles_no_workbook(spark, awkward_data, output, monkeypatch):
-    put = workbooks._put
-
-    def put_and_fail_once(*arguments):
-        put(*arguments)
+    @contextmanager
+    def write_and_fail_once(*arguments):
+        with new_file(*arguments) as stream:
+            yield stream
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("task lost")
 
-    monkeypatch.setattr(workbooks, "_put", put_and_fail_once)
+    monkeypatch.setattr(workbooks, "new_file", write_and_fail_once)
     manifest = rows(files.write_workbooks(spark, awkward_data, output=output, max_rows=50), "path n_rows")
     on_disk = sorted(str(path) for path in Path(output).rglob("*.xlsx"))
     assert manifest == [(path, len(saved_lines(path)) - 1) for path in on_disk]
