@@ -26,11 +26,16 @@ def blocklist_keys(blocklist: DataFrame, strip_keys: bool = False) -> DataFrame:
     )
 
 
-def flag_blocked(rows: DataFrame, blocklist: DataFrame, strip_keys: bool = True) -> DataFrame:
-    """Add whether each row's ``email_key`` is ``blocked``, and ``blocked_since`` when."""
+def flag_blocked(
+    rows: DataFrame, blocklist: DataFrame, strip_keys: bool = True, nulls_by: str | None = None
+) -> DataFrame:
+    """Add whether each row's ``email_key`` is ``blocked``, and ``blocked_since`` when.
+
+    ``nulls_by`` names an id column by which the rows without a key are spread over tasks.
+    """
     keys = blocklist_keys(blocklist, strip_keys)
     marks = keys.selectExpr("email_key", "true AS blocked", "first_added_at AS blocked_since")
-    return look_up(rows, marks, "email_key").withColumn("blocked", F.isnotnull("blocked"))
+    return look_up(rows, marks, "email_key", nulls_by=nulls_by).withColumn("blocked", F.isnotnull("blocked"))
 
 
 def without_blocked_keys(rows: DataFrame, blocklist: DataFrame, strip_keys: bool = True) -> DataFrame:

@@ -53,6 +53,7 @@ def merge_contacts(contacts: DataFrame, incoming: DataFrame) -> DataFrame:
             contacts.withColumn("email_key", address_key()),
             incoming.select("email_key", offered.alias("offered")),
             "email_key",
+            nulls_by="row_id",
         )
         .withColumn("action", F.expr(f"if({differs}, 'updated', 'unchanged')"))
         .withColumns({name: F.coalesce(f"offered.{name}", name) for name in DESCRIPTIVE_COLUMNS})
@@ -68,7 +69,7 @@ def mark_sent(contacts: DataFrame, mailings: DataFrame) -> DataFrame:
     mailed = mailings.groupBy("email_key").agg(F.max("responded_at").alias("last_sent_at"))
     mark = F.when(F.isnotnull("last_sent_at"), SENT_MARK).otherwise(F.col("sent"))
     return (
-        look_up(contacts.withColumn("email_key", address_key()), materialize(mailed), "email_key")
+        look_up(contacts.withColumn("email_key", address_key()), materialize(mailed), "email_key", nulls_by="row_id")
         .withColumns({"changed": ~mark.eqNullSafe(F.col("sent")), "sent": mark})
         .select(*contacts.columns, "last_sent_at", "changed")
     )
@@ -124,11 +125,12 @@ def quality_profile(contacts: DataFrame, columns: Sequence[str] = TEXT_COLUMNS)
 def coverage_cube(contacts: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Contacts and reachable addresses by location and category, with subtotals shown as '*'."""
     keyed = contacts.select(
+        "row_id",
         clean(or_empty("location")).alias("location_key"),
         clean(or_empty("category")).alias("category_key"),
         address_key().alias("email_key"),
     )
-    flagged = flag_blocked(keyed, blocklist).selectExpr(
+    flagged = flag_blocked(keyed, blocklist, nulls_by="row_id").selectExpr(
         "location_key",
         "category_key",
         "email_key IS NOT NULL AS has_email",

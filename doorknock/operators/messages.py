@@ -9,28 +9,37 @@ from pyspark.sql import functions as F
 from doorknock.functions.encoding import base64_line
 from doorknock.functions.keys import has_address
 
-# Every message carries all attachments, so a larger set could not be mailed and is refused.
-MAX_BUNDLE_BYTES = 32 << 20
 _BYTES_PER_FILE_RECORD = 100
 
 
 @dataclass(frozen=True)
 class Letter:
-    """What every message says. Nothing is personalised."""
+    """What every message says. Nothing is personalised.
+
+    Every message carries all attachments, and every task gets a copy of them. So a set of more than
+    ``max_attachment_bytes`` is refused; set that to what your mail service takes.
+    """
 
     subject: str = "Offer of help"
     body: str = "<p>May we help?</p>"
     attachment_type: str = "#mail.fileAttachment"
+    max_attachment_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """The attachments of a letter: how many there are, and an expression for their records as JSON."""
+    """The attachments of a letter: their number and size, and an expression for their records as JSON."""
 
     letter: Letter
     n_files: int
+    n_bytes: int
     files_json: Column
 
+    @property
+    def payload_bytes(self) -> int:
+        """About how large one message is, with its files in base64."""
+        return len(self.letter.subject) + len(self.letter.body) + self.n_bytes * 4 // 3
+
 
 def pdf_files(attachments: DataFrame) -> DataFrame:
     """The files that get attached: those named ``*.pdf`` that are neither hidden nor in a subfolder."""
@@ -55,14 +64,14 @@ def bundle_attachments(attachments: DataFrame, letter: Letter = Letter()) -> Bun
     encoded = encode_attachments(attachments, letter)
     size = f"coalesce(sum(n_bytes + octet_length(name) + {_BYTES_PER_FILE_RECORD}), 0)"
     n_files, n_bytes = encoded.selectExpr("count(*)", size).first()
-    if n_bytes > MAX_BUNDLE_BYTES:
-        raise ValueError(f"the attachments take {n_bytes} bytes; a message can carry {MAX_BUNDLE_BYTES}")
+    if n_bytes > letter.max_attachment_bytes:
+        raise ValueError(f"the attachments take {n_bytes} bytes; a message can carry {letter.max_attachment_bytes}")
     records = encoded.selectExpr(
         """to_json(transform(
                sort_array(collect_list(struct(name, odata_type, content_bytes))),
                f -> named_struct('@odata.type', f.odata_type, 'name', f.name, 'contentBytes', f.content_bytes)))"""
     )
-    return Bundle(letter, n_files, records.scalar())
+    return Bundle(letter, n_files, n_bytes, records.scalar())
 
 
 def attach_bundle(recipients: DataFrame, bundle: Bundle) -> DataFrame:

@@ -97,6 +97,22 @@ def outbox_per_file(lines: DataFrame, pause_s: int = PAUSE_S) -> DataFrame:
     return route_recipients(listed).withColumn("offset_s", offset)
 
 
+def as_messages(paced: DataFrame, batch_id: Column, *identified_by: str) -> DataFrame:
+    """Paced rows in the columns that every stored outbox has; ``row_id`` is null unless they are master contacts.
+
+    The mailer's log names a message by its ``recipient_id``. For rows without one it is a hash of the batch, the
+    address and the columns that they are ``identified_by``. Planning again thus gives a message the same id, and
+    never gives an old id, with its logged responses, to somebody else.
+    """
+    batched = paced.withColumn("batch_id", batch_id.cast("bigint"))
+    if identified_by:
+        message_id = F.shiftrightunsigned(F.xxhash64("batch_id", "email", *identified_by), 1)
+        batched = batched.withColumn("recipient_id", message_id)
+    row_id = "row_id" if "row_id" in paced.columns else "bigint(NULL) AS row_id"
+    keys = ["recipient_id", "batch_id", "bigint(seq) AS seq", row_id]
+    return route_recipients(batched).selectExpr(*keys, "org_name", "email", "sendable", "offset_s", "not_before")
+
+
 def flag_waiting(recipients: DataFrame, responses: DataFrame) -> DataFrame:
     """Add whether each row is ``waiting``: it has an address, and the log holds no attempt for it."""
     attempted = responses.select("recipient_id").distinct().withColumn("_attempted", F.lit(True))
@@ -108,8 +124,13 @@ def resume_outbox(
     recipients: DataFrame, responses: DataFrame, start: datetime = DEFAULT_START, pause_s: int = PAUSE_S
 ) -> DataFrame:
     """A new schedule for the waiting messages, from one pause after the last attempt, or from ``start``."""
-    flagged = flag_waiting(recipients.select(*SEND_ORDER, strip("email").alias("email")), responses)
-    remaining = number_recipients(flagged, "waiting", pause_s).where("waiting")
+    flagged = flag_waiting(recipients.withColumn("email", strip("email")), responses)
+    if "seq" in recipients.columns:
+        waiting = flagged.where("waiting").select(*SEND_ORDER, "seq", "email")
+        remaining = pace_outbox(waiting, ["batch_id", "seq"], pause_s)
+    else:
+        listed = flagged.select(*SEND_ORDER, "email", "waiting")
+        remaining = number_recipients(listed, "waiting", pause_s).where("waiting")
     last_attempt = responses.select(F.max("responded_at")).scalar()
     restart = F.coalesce(plus_seconds(last_attempt, pause_s), instant(start))
     return starting_at(remaining.select("recipient_id", "batch_id", "seq", "email", "offset_s"), restart)

@@ -100,13 +100,15 @@ def domain_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def outcome_rosters(outcomes: DataFrame) -> DataFrame:
-    """The lines of the send report, numbered per batch and status. A roster is rows, never one array."""
+    """The lines of the send report, with their ``line_no`` among the ``n_lines`` of their batch and status.
+
+    They follow the ``seq`` of a stored outbox, or else the ids. A roster is rows, never one array.
+    """
     address = F.expr("if(status = 'skipped', '', ' (' || email || ')')")
     error = F.expr("if(status = 'failed', ' – ' || detail, '')")
-    order = ["batch_id", "status", "recipient_id"]
+    order = [name for name in ("batch_id", "status", "seq", "recipient_id") if name in outcomes.columns]
     lines = outcomes.select(*order, F.concat(or_empty("org_name"), address, error).alias("entry"))
-    numbered = number_in_groups(with_position(lines, order), ["batch_id", "status"], "line_no")
-    return numbered.select("batch_id", "status", "line_no", "recipient_id", "entry")
+    return number_in_groups(with_position(lines, order), ["batch_id", "status"], "line_no", "n_lines")
 
 
 def mailings(recipients: DataFrame, responses: DataFrame) -> DataFrame:

@@ -41,6 +41,34 @@ def batches_per_search(addressed: DataFrame, blocklist: DataFrame, limit: int =
     return batches.select("search_id", "seq", "email_key", "org_name", "page_id")
 
 
+def search_yield(
+    searches: DataFrame, listings: DataFrame, site_emails: DataFrame, known: DataFrame, outcomes: DataFrame
+) -> DataFrame:
+    """Per search: the organisations and addresses on all its pages, and how many addresses are new, sent or failed.
+
+    An address is new unless ``known`` has its ``email``. It is sent if any message to it was accepted, and failed
+    if it has only failures. It counts for every search that found it.
+    """
+    listed = materialize(listings.select("search_id", "org_name", "address", "website").distinct())
+    found = materialize(with_address(listed, site_emails).select("search_id", "email_key").distinct())
+    facts = known.select("email", F.lit("known").alias("status")).union(outcomes.select("email", "status"))
+    wanted = materialize(found.select("email_key").distinct())
+    statuses = (
+        look_up(facts.withColumn("email_key", address_key()), wanted, "email_key", "left_semi")
+        .groupBy("email_key")
+        .agg(*(F.expr(f"some(status = '{status}') AS {status}") for status in ("known", "sent", "failed")))
+    )
+    addresses = look_up(found, statuses, "email_key").groupBy("search_id").agg(
+        F.count("*").alias("n_addresses"),
+        F.expr("count_if(known IS NOT TRUE) AS n_new"),
+        F.expr("count_if(sent) AS n_sent"),
+        F.expr("count_if(failed AND NOT sent) AS n_failed"),
+    )
+    organisations = listed.groupBy("search_id").agg(F.count_distinct("org_name", "address").alias("n_organisations"))
+    counted = searches.select("search_id").join(organisations, "search_id", "left")
+    return counted.join(addresses, "search_id", "left").fillna(0)
+
+
 def enrich_contacts(contacts: DataFrame, listings: DataFrame) -> DataFrame:
     """Each contact's website and address, filled where blank from the latest listing with its phone number."""
     fields = ("website", "address")
@@ -49,7 +77,8 @@ def enrich_contacts(contacts: DataFrame, listings: DataFrame) -> DataFrame:
         for name in fields
     ]
     listed = materialize(listings.groupBy(phone_key().alias("phone_key")).agg(*latest))
-    matched = look_up(contacts.select("row_id", *fields, phone_key().alias("phone_key")), listed, "phone_key")
+    keyed = contacts.select("row_id", *fields, phone_key().alias("phone_key"))
+    matched = look_up(keyed, listed, "phone_key", nulls_by="row_id")
     flagged = matched.withColumns({f"{name}_filled": F.isnotnull(f"listed_{name}") & is_blank(name) for name in fields})
     return flagged.selectExpr(
         "row_id",

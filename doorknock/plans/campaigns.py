@@ -1,6 +1,10 @@
-"""Jobs that plan campaigns over a grid of locations and categories."""
+"""Jobs that plan campaigns over a grid of locations and categories.
 
-from collections.abc import Sequence
+A list that is not given as ``locations`` or ``categories`` comes from the campaign_terms table. The terms are compiled
+into the plan, so that table is refused if it has more than ``max_terms`` rows.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +12,13 @@ from pyspark.sql import functions as F
 
 from doorknock.functions.encoding import segment_slug
 from doorknock.operators import campaigns, outbox, segments, selection
-from doorknock.operators.messages import Letter
+from doorknock.operators.messages import Letter, attach_bundle
 from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
+from doorknock.operators.segments import MAX_TERMS, Campaign
 from doorknock.operators.selection import BATCH_LIMIT
 from doorknock.plans.inputs import read_bundle, read_campaign, read_matches
 from doorknock.plans.outputs import log, set_aside, write_outbox
+from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import read_blocklist, read_contacts
 from doorknock.sources.workbooks import BATCH_HEADERS, export_workbooks
 from doorknock.workspace import materialize, output_folder
@@ -46,7 +52,9 @@ def plan_segment(
     named = batch.withColumn("slug", segment_slug(F.lit(location), F.lit(category)))
     if export_workbooks(named, f"{output}/batch", group=["slug"], name="{slug}.xlsx", order="row_id").isEmpty():
         log.warning("nobody to approach for location %r and category %r", location, category)
-    return write_outbox(outbox.starting_at(outbox.outbox_for_batch(batch, pause_s), start), bundle, output)
+    planned = outbox.starting_at(outbox.outbox_for_batch(batch, pause_s), start)
+    write_outbox(outbox.as_messages(planned, F.lit(0), "row_id"), bundle, output)
+    return attach_bundle(planned, bundle)
 
 
 def plan_campaign(
@@ -61,78 +69,141 @@ def plan_campaign(
     start: datetime = DEFAULT_START,
     pause_s: int = PAUSE_S,
     limit: int = BATCH_LIMIT,
+    workbooks: bool = False,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Plan a batch for every location and category, in one pass over the contacts, as one paced ``outbox``.
 
-    The outbox has a folder per segment. Segments without contacts are listed in ``empty_segments``.
+    The outbox has a folder per segment, and a segment's id is its batch id. Segments without contacts are listed in
+    ``empty_segments``. With ``workbooks``, or if an earlier run left any, the same batches are saved in ``segments``.
     """
     output = output_folder(spark, output)
-    campaign = read_campaign(spark, data_dir, locations, categories)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     bundle = read_bundle(spark, data_dir, documents, letter)
-    batches = outbox.normalize_recipients(segments.first_per_segment(read_matches(spark, data_dir, campaign), limit))
-    paced = outbox.pace_outbox(batches.select("segment_id", "seq", "row_id", "email"), ["segment_id", "seq"], pause_s)
-    planned = outbox.starting_at(paced, start)
+    batches = segments.first_per_segment(read_matches(spark, data_dir, campaign), limit)
+    if workbooks or StoredTable(spark, f"{output}/segments/manifest").exists():
+        batches = materialize(batches)
+        _export_segments(batches, campaign, output, BATCH_HEADERS)
+    listed = outbox.normalize_recipients(batches).select("segment_id", "seq", "row_id", "org_name", "email")
+    planned = outbox.starting_at(outbox.pace_outbox(listed, ["segment_id", "seq"], pause_s), start)
     empty = segments.segment_counts(planned, campaign).where("n_rows = 0")
-    n_empty = set_aside(empty, f"{output}/empty_segments", "segments without contacts")
-    return write_outbox(planned, bundle, output, folder_per="segment_id" if n_empty < campaign.n_segments else None)
+    set_aside(empty, f"{output}/empty_segments", "segments without contacts")
+    write_outbox(outbox.as_messages(planned, F.col("segment_id"), "row_id"), bundle, output, "segment_id")
+    return attach_bundle(planned.drop("org_name"), bundle)
 
 
 def write_segments(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int = BATCH_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    output: str | None = None,
+    limit: int = BATCH_LIMIT,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Save each segment's batch as a workbook in ``segments``, and count its rows, 0 for an empty one."""
-    campaign = read_campaign(spark, data_dir)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     batches = segments.first_per_segment(read_matches(spark, data_dir, campaign), limit)
-    grid = segments.segment_grid(spark, campaign)
-    manifest = export_workbooks(
-        batches.join(grid, "segment_id"),
-        f"{output_folder(spark, output)}/segments",
-        group=["segment_id", "slug"],
-        name="segment_{segment_id}/{slug}.xlsx",
-        order="row_id",
-        headers={"row_id": "row_id", **BATCH_HEADERS},
-    )
-    saved = grid.join(manifest.select("segment_id", "n_rows"), "segment_id", "left")
+    manifest = _export_segments(batches, campaign, output_folder(spark, output), {"row_id": "row_id", **BATCH_HEADERS})
+    saved = segments.segment_grid(spark, campaign).join(manifest.select("segment_id", "n_rows"), "segment_id", "left")
     return saved.withColumn("n_rows", F.expr("int(coalesce(n_rows, 0))"))
 
 
-def match_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_segments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    max_terms: int = MAX_TERMS,
+) -> DataFrame:
     """Assign every contact to all the segments whose location and category patterns it matches."""
-    campaign = read_campaign(spark, data_dir)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     matches = segments.match_segments(read_contacts(spark, data_dir), campaign)
     return segments.with_patterns(matches.select("segment_id", "row_id"), campaign)
 
 
-def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    max_terms: int = MAX_TERMS,
+) -> DataFrame:
     """Measure how many addresses each pair of segments shares, which is where a campaign would mail twice."""
-    return campaigns.segment_overlap(read_matches(spark, data_dir))
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
+    return campaigns.segment_overlap(read_matches(spark, data_dir, campaign))
 
 
 def campaign_one_per_address(
-    spark: SparkSession, data_dir: str, *, pause_s: int = PAUSE_S, limit: int = BATCH_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    pause_s: int = PAUSE_S,
+    limit: int = BATCH_LIMIT,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Plan a paced campaign in which no address gets more than one message."""
-    batches = campaigns.one_per_address(read_matches(spark, data_dir), limit)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
+    batches = campaigns.one_per_address(read_matches(spark, data_dir, campaign), limit)
     return outbox.pace_outbox(batches, ["segment_id", "seq"], pause_s)
 
 
 def campaign_backlog(
-    spark: SparkSession, data_dir: str, *, pause_s: int = PAUSE_S, limit: int = BATCH_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    pause_s: int = PAUSE_S,
+    limit: int = BATCH_LIMIT,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Schedule every eligible contact of the campaign, in waves of one batch per segment."""
-    waves = campaigns.in_waves(read_matches(spark, data_dir), limit)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
+    waves = campaigns.in_waves(read_matches(spark, data_dir, campaign), limit)
     return outbox.pace_outbox(waves, ["wave", "segment_id", "seq"], pause_s)
 
 
 def campaign_rounds(
-    spark: SparkSession, data_dir: str, *, n_rounds: int = 4, limit: int = BATCH_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    n_rounds: int = 4,
+    limit: int = BATCH_LIMIT,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Plan successive runs of the campaign, each skipping the addresses that earlier runs took."""
-    campaign = read_campaign(spark, data_dir)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     return campaigns.in_rounds(read_matches(spark, data_dir, campaign), campaign.n_segments, n_rounds, limit)
 
 
-def campaign_with_feedback(spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIMIT) -> DataFrame:
+def campaign_with_feedback(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    locations: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    limit: int = BATCH_LIMIT,
+    max_terms: int = MAX_TERMS,
+) -> DataFrame:
     """Plan the segments in turn, each skipping the addresses of earlier ones and refilling their places."""
-    campaign = read_campaign(spark, data_dir)
+    campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     return campaigns.in_turns(read_matches(spark, data_dir, campaign), campaign.n_segments, limit)
+
+
+def _export_segments(batches: DataFrame, campaign: Campaign, output: str, headers: Mapping[str, str]) -> DataFrame:
+    return export_workbooks(
+        batches.join(segments.segment_grid(batches.sparkSession, campaign), "segment_id"),
+        f"{output}/segments",
+        group=["segment_id", "slug"],
+        name="segment_{segment_id}/{slug}.xlsx",
+        order="row_id",
+        headers=headers,
+    )

@@ -1,55 +1,82 @@
-"""Jobs that read the mailer's log: reports, audits and feedback into the blocklist."""
+"""Jobs that read the mailer's log: reports, audits and feedback into the blocklist.
+
+The log names the rows of the recipients table or, given ``planned``, the messages of the outbox in that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorknock.operators import audits, blocklist, outcomes
-from doorknock.operators.messages import pdf_files
 from doorknock.operators.outbox import PAUSE_S
-from doorknock.plans.inputs import read_attachments, read_mail_log, read_mailings, read_outcomes
-from doorknock.plans.outputs import quarantine
+from doorknock.plans.inputs import count_attachments, read_mail_log, read_mailings, read_outcomes
+from doorknock.plans.outputs import set_aside, write_send_report
 from doorknock.sources.stored import StoredTable, publish
 from doorknock.sources.tables import read_blocklist, read_table, stored_blocklist
 from doorknock.workspace import materialize, output_folder
 
 
-def ingest_responses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ingest_responses(
+    spark: SparkSession, data_dir: str, *, planned: str | None = None, output: str | None = None
+) -> DataFrame:
     """Load the mailer's log: drop repeated deliveries and classify each response.
 
-    Responses go to ``responses``, or to ``quarantined_responses`` if they fit no message. Both tables take
-    only ids that they do not hold yet, so a log can be loaded again.
+    Responses go to ``responses``, or to ``quarantined_responses`` if they fit no message. Every id is in one
+    of them once, so a log can be loaded again; a response whose message is known by then leaves the quarantine.
     """
     output = output_folder(spark, output)
-    recipients, responses = read_mail_log(spark, data_dir)
+    recipients, responses = read_mail_log(spark, data_dir, planned)
     checked = materialize(outcomes.check_responses(responses, recipients))
     fitting, misfits = checked.where("problem IS NULL").drop("problem"), checked.where("problem IS NOT NULL")
-    StoredTable(spark, f"{output}/responses").add_unseen(fitting, ["response_id"])
-    quarantine(misfits, "response_id", f"{output}/quarantined_responses", "responses that fit no message")
+    loaded = StoredTable(spark, f"{output}/responses")
+    held = StoredTable(spark, f"{output}/quarantined_responses", misfits.schema)
+    loaded.add_unseen(fitting, ["response_id"])
+    doubtful = misfits.unionByName(held.read().join(misfits, "response_id", "left_anti"))
+    set_aside(doubtful.join(loaded.read(), "response_id", "left_anti"), held.folder, "responses that fit no message")
     return checked.select("response_id", "recipient_id", "outcome", "detail", "n_copies", "problem")
 
 
-def reconcile_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_outcomes(spark: SparkSession, data_dir: str, *, planned: str | None = None) -> DataFrame:
     """Label every recipient sent, failed, skipped or pending."""
-    return read_outcomes(spark, data_dir).select("recipient_id", "batch_id", "email", "status", "detail", "n_attempts")
+    reconciled = read_outcomes(spark, data_dir, planned)
+    return reconciled.select("recipient_id", "batch_id", "email", "status", "detail", "n_attempts")
+
+
+def send_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    planned: str | None = None,
+    output: str | None = None,
+    documents: str | None = None,
+) -> DataFrame:
+    """Write the whole report of a mailing, ``send_summary`` and ``send_rosters``, and return its lines."""
+    n_attachments = count_attachments(spark, data_dir, documents, planned)
+    _, lines = write_send_report(read_outcomes(spark, data_dir, planned), n_attachments, output_folder(spark, output))
+    return lines.select("batch_id", "status", "line_no", "n_lines", "recipient_id", "entry")
 
 
 def send_summary(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, documents: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    planned: str | None = None,
+    output: str | None = None,
+    documents: str | None = None,
 ) -> DataFrame:
     """Count each batch's sent, failed, skipped and pending recipients, and write the ``send_summary``."""
-    n_attachments = pdf_files(read_attachments(spark, data_dir, documents)).select(F.count("*").cast("int")).scalar()
-    summary = outcomes.outcome_counts(read_outcomes(spark, data_dir), "batch_id")
+    n_attachments = count_attachments(spark, data_dir, documents, planned)
+    summary = outcomes.outcome_counts(read_outcomes(spark, data_dir, planned), "batch_id")
     return publish(summary.withColumn("n_attachments", n_attachments), f"{output_folder(spark, output)}/send_summary")
 
 
-def outcome_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_rosters(spark: SparkSession, data_dir: str, *, planned: str | None = None) -> DataFrame:
     """List the lines of the send report, per batch and status and in the order of the list."""
-    return outcomes.outcome_rosters(read_outcomes(spark, data_dir))
+    lines = outcomes.outcome_rosters(read_outcomes(spark, data_dir, planned))
+    return lines.select("batch_id", "status", "line_no", "recipient_id", "entry")
 
 
-def domain_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_outcomes(spark: SparkSession, data_dir: str, *, planned: str | None = None) -> DataFrame:
     """Count outcomes per mail domain, to find domains that are dead or refuse the sender."""
-    return outcomes.domain_outcomes(read_outcomes(spark, data_dir))
+    return outcomes.domain_outcomes(read_outcomes(spark, data_dir, planned))
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +89,19 @@ def pacing_audit(spark: SparkSession, data_dir: str, *, pause_s: int = PAUSE_S)
     return audits.pacing_audit(read_table(spark, data_dir, "responses"), pause_s)
 
 
-def repeat_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_mailings(spark: SparkSession, data_dir: str, *, planned: str | None = None) -> DataFrame:
     """Find the addresses that were sent the letter more than once, within or across batches."""
-    return audits.repeat_mailings(read_mailings(spark, data_dir))
+    return audits.repeat_mailings(read_mailings(spark, data_dir, planned))
 
 
-def sent_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+def sent_while_blocked(spark: SparkSession, data_dir: str, *, planned: str | None = None) -> DataFrame:
     """Find the accepted messages whose address was already on the blocklist when they were sent."""
-    return audits.sent_while_blocked(read_mailings(spark, data_dir), read_blocklist(spark, data_dir))
+    return audits.sent_while_blocked(read_mailings(spark, data_dir, planned), read_blocklist(spark, data_dir))
 
 
-def blocklist_feedback(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def blocklist_feedback(
+    spark: SparkSession, data_dir: str, *, planned: str | None = None, output: str | None = None
+) -> DataFrame:
     """Merge every mailed address into the stored ``blocklist``, so that later selections skip it.
 
     Selections use the stored list if ``output`` is their data folder. No stored address is ever dropped.
@@ -81,5 +110,5 @@ def blocklist_feedback(spark: SparkSession, data_dir: str, *, output: str | None
     entries = read_blocklist(spark, data_dir)
     if stored.exists():
         entries = entries.unionByName(stored.read(), allowMissingColumns=True)
-    merged = stored.replace(blocklist.merge_mailed(entries, read_mailings(spark, data_dir)))
+    merged = stored.replace(blocklist.merge_mailed(entries, read_mailings(spark, data_dir, planned)))
     return merged.withColumnRenamed("email", "email_key")

@@ -111,3 +111,8 @@ SELECT email_key,
        least(blocked_since, first_sent) AS added_at
 FROM blocked FULL JOIN mailed USING (email_key)
 """
+
+SEND_REPORT = f"""
+SELECT batch_id, status, line_no, count(*) OVER (PARTITION BY batch_id, status) AS n_lines, recipient_id, entry
+FROM ({OUTCOME_ROSTERS})
+"""

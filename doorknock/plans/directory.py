@@ -1,5 +1,7 @@
 """Jobs that put extracted listings to use: a directory, its history, and new contacts and messages."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from doorknock.operators import cover, directory, prospects
 from doorknock.operators.directory import ORGANISATION
 from doorknock.operators.joins import look_up
 from doorknock.operators.master_list import with_new_row_ids
-from doorknock.operators.messages import Letter
-from doorknock.operators.outbox import PAUSE_S, pace_outbox
+from doorknock.operators.messages import Letter, attach_bundle
+from doorknock.operators.outbox import DEFAULT_START, PAUSE_S, as_messages, pace_outbox, starting_at
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.inputs import read_bundle, read_listings
+from doorknock.plans.inputs import read_bundle, read_listings, read_outcomes
 from doorknock.plans.outputs import write_outbox
 from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table, stored_contacts
@@ -74,6 +76,7 @@ def pages_to_outbox(
     output: str | None = None,
     documents: str | None = None,
     letter: Letter = Letter(),
+    start: datetime = DEFAULT_START,
     pause_s: int = PAUSE_S,
     limit: int = BATCH_LIMIT,
 ) -> DataFrame:
@@ -82,5 +85,18 @@ def pages_to_outbox(
     addressed = prospects.with_address(read_listings(spark, data_dir), read_table(spark, data_dir, "site_emails"))
     batches = prospects.batches_per_search(addressed, read_blocklist(spark, data_dir), limit)
     paced = pace_outbox(batches, ["search_id", "seq"], pause_s)
-    messages = paced.withColumn("email", F.col("email_key"))
-    return write_outbox(messages, bundle, output_folder(spark, output)).select(paced.columns)
+    timed = starting_at(paced.withColumn("email", F.col("email_key")), start)
+    write_outbox(as_messages(timed, F.col("search_id"), "email_key"), bundle, output_folder(spark, output))
+    return attach_bundle(paced, bundle).select(paced.columns)
+
+
+def search_yield(spark: SparkSession, data_dir: str, *, planned: str | None = None) -> DataFrame:
+    """Follow every search from its listings to the addresses found and the letters accepted, to see which pay off."""
+    known = read_contacts(spark, data_dir).select("email").union(read_blocklist(spark, data_dir).select("email"))
+    return prospects.search_yield(
+        read_table(spark, data_dir, "searches"),
+        read_listings(spark, data_dir),
+        read_table(spark, data_dir, "site_emails"),
+        known,
+        read_outcomes(spark, data_dir, planned),
+    )

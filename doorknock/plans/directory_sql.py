@@ -99,3 +99,23 @@ batches AS (
 )
 SELECT *, {offset_by("search_id, seq")} AS offset_s FROM batches WHERE {N_ATTACHMENTS} > 0
 """
+
+SEARCH_YIELD = f"""
+WITH {_ADDRESSED},
+known AS (
+    SELECT DISTINCT {ADDRESS_KEY} AS email_key FROM (SELECT email FROM contacts UNION SELECT email FROM blocklist)
+),
+answered AS (
+    SELECT {ADDRESS_KEY} AS email_key, bool_or(status_code = 202) AS accepted
+    FROM recipients JOIN responses USING (recipient_id) GROUP BY 1
+),
+found AS (
+    SELECT DISTINCT search_id, email_key, known.email_key IS NULL AS is_new, accepted
+    FROM addressed LEFT JOIN known USING (email_key) LEFT JOIN answered USING (email_key)
+),
+listed AS (SELECT search_id, count(DISTINCT (org_name, address)) AS n FROM listings GROUP BY 1)
+SELECT search_id, coalesce(any_value(n), 0) AS n_organisations, count(email_key) AS n_addresses,
+       count(*) FILTER (is_new) AS n_new, count(*) FILTER (accepted) AS n_sent,
+       count(*) FILTER (NOT accepted) AS n_failed
+FROM searches LEFT JOIN listed USING (search_id) LEFT JOIN found USING (search_id) GROUP BY 1
+"""

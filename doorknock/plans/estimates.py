@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.operators import sketches
+from doorknock.operators.segments import MAX_TERMS
 from doorknock.plans.inputs import read_campaign, read_mail_log, read_mailings, read_matches
 from doorknock.sources.tables import read_contacts
 
 
-def approx_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_segment_reach(spark: SparkSession, data_dir: str, *, max_terms: int = MAX_TERMS) -> DataFrame:
     """Estimate how many distinct addresses each segment, and the whole campaign (-1), can still reach."""
-    campaign = read_campaign(spark, data_dir)
+    campaign = read_campaign(spark, data_dir, max_terms=max_terms)
     return sketches.segment_reach(read_matches(spark, data_dir, campaign), campaign.n_segments)
 
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from doorknock.operators.listings import extract_listings
-from doorknock.operators.messages import Bundle, Letter, bundle_attachments
+from doorknock.operators.messages import Bundle, Letter, bundle_attachments, pdf_files
 from doorknock.operators.outcomes import mailings, reconcile_outcomes
 from doorknock.operators.page_layout import LISTING_LIMIT, MAP_SEARCH, PageLayout
-from doorknock.operators.segments import Campaign, eligible_matches
+from doorknock.operators.segments import MAX_TERMS, Campaign, eligible_matches
 from doorknock.sources.contact_files import decode_files
 from doorknock.sources.folders import scan_attachments, scan_uploads
-from doorknock.sources.tables import read_blocklist, read_contacts, read_table
+from doorknock.sources.tables import read_blocklist, read_contacts, read_table, stored_outbox
 from doorknock.workspace import materialize, spread
 
 
@@ -20,18 +20,18 @@ def read_campaign(
     data_dir: str,
     locations: Sequence[str] | None = None,
     categories: Sequence[str] | None = None,
+    max_terms: int = MAX_TERMS,
 ) -> Campaign:
     """The campaign with these lists; one that is not given comes from the campaign_terms table."""
     if locations is None or categories is None:
-        stored = Campaign.from_terms(read_table(spark, data_dir, "campaign_terms"))
+        stored = Campaign.from_terms(read_table(spark, data_dir, "campaign_terms"), max_terms)
         locations = stored.locations if locations is None else locations
         categories = stored.categories if categories is None else categories
     return Campaign(locations, categories)
 
 
-def read_matches(spark: SparkSession, data_dir: str, campaign: Campaign | None = None) -> DataFrame:
-    """The eligible contacts of every segment of the campaign, by default the stored one."""
-    campaign = campaign or read_campaign(spark, data_dir)
+def read_matches(spark: SparkSession, data_dir: str, campaign: Campaign) -> DataFrame:
+    """The eligible contacts of every segment of the campaign."""
     return eligible_matches(read_contacts(spark, data_dir), campaign, read_blocklist(spark, data_dir))
 
 
@@ -40,6 +40,13 @@ def read_attachments(spark: SparkSession, data_dir: str, documents: str | None =
     return scan_attachments(spark, documents) if documents else read_table(spark, data_dir, "attachments")
 
 
+def count_attachments(spark: SparkSession, data_dir: str, documents: str | None, planned: str | None) -> Column:
+    """How many files each message carries: as the outbox in ``planned`` records it, or else as there are now."""
+    if planned and "n_attachments" in (outbox := stored_outbox(spark, planned).read()).columns:
+        return outbox.select("n_attachments").limit(1).scalar()
+    return pdf_files(read_attachments(spark, data_dir, documents)).selectExpr("int(count(*))").scalar()
+
+
 def read_bundle(spark: SparkSession, data_dir: str, documents: str | None, letter: Letter) -> Bundle:
     """The letter together with the files that are attached to it."""
     return bundle_attachments(read_attachments(spark, data_dir, documents), letter)
@@ -51,19 +58,23 @@ def read_uploads(spark: SparkSession, data_dir: str, uploads: str | None, only:
     return materialize(decode_files(files if only is None else files.where(only)))
 
 
-def read_mail_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The recipients that were handed to the mailer, and the responses that it logged."""
-    return read_table(spark, data_dir, "recipients"), read_table(spark, data_dir, "responses")
+def read_mail_log(spark: SparkSession, data_dir: str, planned: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The recipients that were handed to the mailer, and the responses that it logged.
+
+    Given the folder that a planning job wrote to, ``planned``, the recipients are those of the outbox there.
+    """
+    recipients = stored_outbox(spark, planned).read() if planned else read_table(spark, data_dir, "recipients")
+    return recipients.drop("payload"), read_table(spark, data_dir, "responses")
 
 
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_outcomes(spark: SparkSession, data_dir: str, planned: str | None = None) -> DataFrame:
     """Every recipient with its status according to the log."""
-    return reconcile_outcomes(*read_mail_log(spark, data_dir))
+    return reconcile_outcomes(*read_mail_log(spark, data_dir, planned))
 
 
-def read_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_mailings(spark: SparkSession, data_dir: str, planned: str | None = None) -> DataFrame:
     """Every accepted message with the address that it went to."""
-    return mailings(*read_mail_log(spark, data_dir))
+    return mailings(*read_mail_log(spark, data_dir, planned))
 
 
 def read_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

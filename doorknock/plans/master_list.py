@@ -35,10 +35,13 @@ def merge_contact_files(
     return merged.select("row_id", *master_list.TEXT_COLUMNS, "action")
 
 
-def mark_sent_contacts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def mark_sent_contacts(
+    spark: SparkSession, data_dir: str, *, planned: str | None = None, output: str | None = None
+) -> DataFrame:
     """Set the sent mark in the stored ``contacts`` wherever the mailer's log shows that the address was mailed."""
     stored = stored_contacts(spark, output_folder(spark, output))
-    marked = master_list.mark_sent(stored.start_from(read_contacts(spark, data_dir)), read_mailings(spark, data_dir))
+    mailings = read_mailings(spark, data_dir, planned)
+    marked = master_list.mark_sent(stored.start_from(read_contacts(spark, data_dir)), mailings)
     stored.add(marked.where("changed").drop("last_sent_at", "changed"))
     return marked.select("row_id", "email", "sent", "last_sent_at", "changed")
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorknock.functions.keys import has_address
 from doorknock.operators import messages, outbox
@@ -10,10 +11,10 @@ from doorknock.operators.messages import Letter
 from doorknock.operators.ordering import POSITION, with_position
 from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
 from doorknock.plans.inputs import read_attachments, read_bundle, read_mail_log, read_uploads
-from doorknock.plans.outputs import set_aside, write_outbox
+from doorknock.plans.outputs import log, set_aside, write_outbox
 from doorknock.sources.contact_files import data_rows, unreadable_files
 from doorknock.sources.stored import StoredTable, publish
-from doorknock.sources.tables import read_blocklist, read_table
+from doorknock.sources.tables import read_blocklist, read_table, stored_outbox
 from doorknock.workspace import materialize, output_folder
 
 
@@ -46,10 +47,17 @@ def build_outbox(
     start: datetime = DEFAULT_START,
     pause_s: int = PAUSE_S,
 ) -> DataFrame:
-    """Validate, number and pace every handed-in recipient list, and write the ``outbox``."""
+    """Validate, number and pace every handed-in recipient list, and write the ``outbox``.
+
+    Without attachments it warns and writes nothing.
+    """
     bundle = read_bundle(spark, data_dir, documents, letter)
     paced = outbox.build_outbox(read_table(spark, data_dir, "recipients"), start, pause_s)
-    return write_outbox(paced, bundle, output_folder(spark, output))
+    if bundle.n_files:
+        write_outbox(outbox.as_messages(paced, F.col("batch_id")), bundle, output_folder(spark, output))
+    else:
+        log.warning("there is no PDF file to attach, so no outbox was written")
+    return messages.attach_bundle(paced, bundle)
 
 
 def outbox_from_files(
@@ -60,39 +68,47 @@ def outbox_from_files(
     output: str | None = None,
     documents: str | None = None,
     letter: Letter = Letter(),
+    start: datetime = DEFAULT_START,
     pause_s: int = PAUSE_S,
 ) -> DataFrame:
     """Go from uploaded workbooks and CSV lists straight to the ``outbox``, one batch per file.
 
-    Files that cannot be read are listed in ``unreadable_files``.
+    Every file is paced from ``start``. Files that cannot be read are listed in ``unreadable_files``.
     """
     output = output_folder(spark, output)
     bundle = read_bundle(spark, data_dir, documents, letter)
     decoded = read_uploads(spark, data_dir, uploads)
     set_aside(unreadable_files(decoded), f"{output}/unreadable_files", "unreadable files")
     paced = outbox.outbox_per_file(data_rows(decoded, "columns", "n_rows"), pause_s)
-    return write_outbox(paced, bundle, output).select(paced.columns)
+    write_outbox(outbox.as_messages(outbox.starting_at(paced, start), F.col("file_id"), "seq"), bundle, output)
+    return messages.attach_bundle(paced, bundle).select(paced.columns)
 
 
 def resume_outbox(
     spark: SparkSession,
     data_dir: str,
     *,
+    planned: str | None = None,
     output: str | None = None,
     start: datetime = DEFAULT_START,
     pause_s: int = PAUSE_S,
 ) -> DataFrame:
     """Restart sending after a stop: replace the ``schedule`` with the messages that were never attempted."""
-    recipients, responses = read_mail_log(spark, data_dir)
+    recipients, responses = read_mail_log(spark, data_dir, planned)
     remaining = outbox.resume_outbox(recipients, responses, start, pause_s)
     return publish(remaining, f"{output_folder(spark, output)}/schedule")
 
 
 def retry_queue(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pause_s: int = PAUSE_S
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    planned: str | None = None,
+    output: str | None = None,
+    pause_s: int = PAUSE_S,
 ) -> DataFrame:
     """Replace the ``retry_queue`` with the unblocked messages that failed only for a passing reason."""
-    recipients, responses = read_mail_log(spark, data_dir)
+    recipients, responses = read_mail_log(spark, data_dir, planned)
     retries = outbox.retry_queue(recipients, responses, read_blocklist(spark, data_dir), pause_s)
     return publish(retries, f"{output_folder(spark, output)}/retry_queue")
 
@@ -104,12 +120,12 @@ def withdraw_blocked_messages(spark: SparkSession, data_dir: str, *, output: str
     written first, so a stop between the two writes loses nothing and the next run completes the removal.
     """
     output = output_folder(spark, output)
-    stored = StoredTable(spark, f"{output}/outbox")
+    stored = stored_outbox(spark, output)
     before = stored.start_from(read_table(spark, data_dir, "recipients"))
     responses, blocklist = read_table(spark, data_dir, "responses"), read_blocklist(spark, data_dir)
     review = materialize(outbox.review_waiting(before, responses, blocklist))
     withdrawn = review.where("withdrawn").drop("withdrawn")
     StoredTable(spark, f"{output}/withdrawn_messages").add_unseen(withdrawn, ["recipient_id"])
     if not withdrawn.isEmpty():
-        stored.replace(before.join(withdrawn, "recipient_id", "left_anti"))
+        stored.replace(before.join(materialize(withdrawn.select("recipient_id")), "recipient_id", "left_anti"))
     return review

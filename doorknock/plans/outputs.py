@@ -1,33 +1,51 @@
-"""What several jobs write: the outbox, models, and reports of the rows that could not be used."""
+"""What several jobs write: the outbox, send reports, models, and lists of the rows that could not be used."""
 
 import logging
+import math
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.operators.messages import Bundle, attach_bundle, compose_messages
+from doorknock.operators.messages import Bundle, compose_messages
+from doorknock.operators.outcomes import outcome_counts, outcome_rosters
 from doorknock.sources.stored import StoredTable, publish, read_stored
-from doorknock.workspace import gather_by
+from doorknock.sources.tables import stored_outbox
+from doorknock.workspace import fixed_partitions, materialize
 
 log = logging.getLogger("doorknock")
 
+PAYLOAD_BYTES_PER_TASK = 128 << 20
 
-def write_outbox(rows: DataFrame, bundle: Bundle, output: str, folder_per: str | None = None) -> DataFrame:
-    """Store the rows with their payloads as the ``outbox``, and return its rows without the payloads.
 
-    The new outbox replaces the old one in a single step, so a rerun never doubles a message and an empty
-    plan never leaves an old one to be sent again. Without attachments, nothing is written.
+def write_outbox(messages: DataFrame, bundle: Bundle, output: str, folder_per_batch: str | None = None) -> None:
+    """Store rows made by ``as_messages``, with their payloads, as the ``outbox``.
+
+    The new outbox replaces the old one in a single step, so a rerun never doubles a message. Without attachments
+    there are no messages, and the outbox is left empty rather than with an earlier plan ready to be sent.
+
+    A payload may be a million times larger than its row, so the tasks are sized by the bytes that they will write.
+    ``folder_per_batch`` is a name for the batch id under which each batch gets a subfolder.
     """
-    outbox = StoredTable(rows.sparkSession, f"{output}/outbox")
+    spark = messages.sparkSession
     if not bundle.n_files:
-        log.warning("there is no PDF file to attach, so no outbox was written")
-    elif folder_per:
-        outbox.replace_by(compose_messages(gather_by(rows, folder_per), bundle), folder_per)
+        log.warning("there is no PDF file to attach, so the outbox is empty")
+    n_messages = messages.count() if bundle.n_files else 0
+    n_tasks = max(math.ceil(n_messages * bundle.payload_bytes / PAYLOAD_BYTES_PER_TASK), fixed_partitions(spark))
+    if folder_per_batch and n_messages:
+        arranged = messages.repartitionByRange(n_tasks, "batch_id", "seq")
+        arranged = arranged.withColumn(folder_per_batch, F.col("batch_id")).sortWithinPartitions(folder_per_batch)
+        stored_outbox(spark, output).replace_by(compose_messages(arranged, bundle), folder_per_batch)
     else:
-        return outbox.replace(compose_messages(rows, bundle)).drop("payload")
-    return attach_bundle(rows, bundle)
+        stored_outbox(spark, output).replace(compose_messages(messages.repartition(n_tasks, "recipient_id"), bundle))
+
+
+def write_send_report(outcomes: DataFrame, n_attachments: Column, output: str) -> tuple[DataFrame, DataFrame]:
+    """Store each batch's counts as ``send_summary`` and the report's lines as ``send_rosters``; return both."""
+    outcomes = materialize(outcomes)
+    summary = outcome_counts(outcomes, "batch_id").withColumn("n_attachments", n_attachments)
+    return publish(summary, f"{output}/send_summary"), publish(outcome_rosters(outcomes), f"{output}/send_rosters")
 
 
 def set_aside(rows: DataFrame, folder: str, what: str) -> int:

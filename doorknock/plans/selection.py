@@ -7,7 +7,7 @@ from doorknock.operators.selection import BATCH_LIMIT
 from doorknock.plans.outputs import log, set_aside
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table
 from doorknock.sources.workbooks import export_workbooks, save_workbook
-from doorknock.workspace import materialize, new_folder, output_folder
+from doorknock.workspace import materialize, new_folder, output_folder, path_exists
 
 
 def select_contacts(
@@ -24,7 +24,8 @@ def select_contacts(
 ) -> DataFrame:
     """Pick the next reachable, unblocked contacts for a location and category, and save them as a workbook.
 
-    Here ``output`` is the path of that workbook. An empty selection is reported and writes none.
+    Here ``output`` is the path of that workbook. An empty selection is reported and writes none. If an earlier
+    workbook is at the path then, that is an error, since it would pass for the new selection and be mailed again.
     """
     batch = selection.select_contacts(
         read_contacts(spark, data_dir),
@@ -37,6 +38,8 @@ def select_contacts(
     )
     batch = materialize(batch)
     if not save_workbook(batch, output or f"{new_folder(spark, 'output')}/selection.xlsx", order="row_id"):
+        if output and path_exists(spark, output):
+            raise FileExistsError(f"nobody is left to approach, but {output} still holds an earlier selection")
         log.warning("nobody to approach for location %r, category %r and keyword %r", location, category, keyword)
     return batch
 

@@ -10,7 +10,7 @@ from doorknock.operators.messages import Letter
 from doorknock.operators.outbox import PAUSE_S, SEND_ORDER
 from doorknock.operators.page_layout import LISTING_LIMIT
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.inputs import read_bundle, read_matches, read_pages, read_panels
+from doorknock.plans.inputs import read_bundle, read_campaign, read_matches, read_pages, read_panels
 from doorknock.sources.tables import read_contacts, read_table
 
 
@@ -39,9 +39,12 @@ def first_contacts(spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIM
     return selection.first_contacts(selection.filter_has_email(read_contacts(spark, data_dir)), limit)
 
 
-def first_per_segment(spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIMIT) -> DataFrame:
+def first_per_segment(
+    spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIMIT, max_terms: int = segments.MAX_TERMS
+) -> DataFrame:
     """Show every segment's next batch with its contacts' details, without writing anything."""
-    batches = segments.first_per_segment(read_matches(spark, data_dir), limit)
+    campaign = read_campaign(spark, data_dir, max_terms=max_terms)
+    batches = segments.first_per_segment(read_matches(spark, data_dir, campaign), limit)
     return selection.conform_contacts(batches, "segment_id", "seq", "row_id")
 
 

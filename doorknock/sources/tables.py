@@ -61,6 +61,11 @@ def stored_blocklist(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/blocklist", key=["email"])
 
 
+def stored_outbox(spark: SparkSession, folder: str) -> StoredTable:
+    """The outbox that a planning job wrote to a folder."""
+    return StoredTable(spark, f"{folder}/outbox")
+
+
 def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master list: the stored copy if there is one, else a Parquet table, a workbook or a CSV file.
 

@@ -4,7 +4,8 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -47,6 +48,12 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(glob) or ()]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path, on any file system that Spark can read."""
+    system, parsed = _hadoop_path(spark, path)
+    return system.exists(parsed)
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path with the scheme and the root that Spark would assume, so that it means the same in a task."""
     system, parsed = _hadoop_path(spark, path)
@@ -68,6 +75,19 @@ def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the folder made here goes at the end of the block, as long-running streams need."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "increment")
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        system, written = _hadoop_path(spark, path)
+        system.delete(written, True)
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal a small input out over all cores by its id column, ahead of costly per-row work.
 

@@ -20,6 +20,18 @@ def test_a_log_can_be_loaded_again_as_it_grows(spark, tables, output):
         ]
 
 
+def test_a_response_leaves_the_quarantine_when_its_recipient_arrives(spark, tables, output):
+    def load() -> list[list[tuple]]:
+        delivery.ingest_responses(spark, tables.path, output=output)
+        held = read_stored(spark, f"{output}/quarantined_responses")
+        return [rows(read_stored(spark, f"{output}/responses"), "response_id"), rows(held, "response_id problem")]
+
+    tables.add_rows("responses", RESPONSE, [(1, 7, 1, 202, at(0)), (2, 8, 1, 202, at(0))])
+    assert load() == [[], [(1, "unknown_recipient"), (2, "unknown_recipient")]]
+    tables.add_rows("recipients", "recipient_id batch_id email", [(1, 7, "a@b.test")])
+    assert load() == [[(1,)], [(2, "wrong_batch")]]
+
+
 def test_only_strictly_valid_bodies_have_an_error_code(spark, tables):
     bodies = {
         '{"error": {"code": "First", "code": "L\\u0061st"}}': "Last",

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from doorknock.operators.messages import MAX_BUNDLE_BYTES, Letter
-from doorknock.plans import outbox
+from doorknock.operators.messages import Letter
+from doorknock.plans import outbox, outputs
 from doorknock.sources.stored import read_stored
 from tests import brute_force
 from tests.support import assert_same_rows, at, rows
@@ -65,9 +65,20 @@ def test_without_attachments_nothing_is_written(spark, lists, output, caplog):
 
 
 def test_attachments_too_large_to_mail_are_refused(spark, lists):
-    lists.add_rows("attachments", "name content", [("huge.pdf", bytes(MAX_BUNDLE_BYTES))])
+    lists.add_rows("attachments", "name content", [("huge.pdf", bytes(Letter().max_attachment_bytes))])
     with pytest.raises(ValueError, match="a message can carry"):
         outbox.compose_messages(spark, lists.path)
+    assert outbox.compose_messages(spark, lists.path, letter=Letter(max_attachment_bytes=1 << 30)).count() == 3
+
+
+def test_tasks_are_sized_by_the_payloads_that_they_write(spark, tables, output, monkeypatch):
+    monkeypatch.setattr(outputs, "PAYLOAD_BYTES_PER_TASK", 1_000_000)
+    tables.add_rows("recipients", "recipient_id batch_id email", [(no, 7, f"{no}@b.test") for no in range(1_000)])
+    tables.add_rows("attachments", "name content", [("a.pdf", bytes(30_000))])
+    outbox.build_outbox(spark, tables.path, output=output)
+    stored = read_stored(spark, f"{output}/outbox").selectExpr("input_file_name() AS file", "length(payload) AS size")
+    sizes = [size for _, size in rows(stored.groupBy("file").sum("size"))]
+    assert len(sizes) >= 40 and max(sizes) < 2_000_000
 
 
 def test_each_uploaded_file_is_a_batch(spark, data_dir, output):

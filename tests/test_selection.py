@@ -38,6 +38,14 @@ def test_an_empty_selection_is_reported_and_not_saved(spark, sheets, caplog):
     assert not path.exists() and "nobody to approach" in caplog.text
 
 
+def test_an_empty_selection_does_not_let_an_earlier_workbook_pass_for_it(spark, sheets):
+    path = str(sheets / "next.xlsx")
+    selection.select_contacts(spark, str(sheets), output=path)
+    (sheets / "blocklist.csv").write_text("\n".join(["Email", *(f"u{no}@b.test" for no in range(30))]))
+    with pytest.raises(FileExistsError, match="earlier selection"):
+        selection.select_contacts(spark, str(sheets), output=path)
+
+
 def test_a_missing_required_column_is_an_error(spark, sheets):
     (sheets / "contacts.xlsx").write_bytes(workbook([["Email", "Location"]]))
     with pytest.raises(ValueError, match="category"):
