@@ -40,9 +40,15 @@ def string_at(value: Column, path: str) -> Column:
     return F.when(F.to_json(found).startswith('"'), found.cast("string"))
 
 
-def text_at(value: Column, path: str) -> Column:
-    """The string at the path, the JSON text of any other value there, and '' for null or nothing."""
-    return or_empty(F.try_variant_get(value, path, "string"))
+def text_at(value: Column, path: str, source: Column, source_path: Column) -> Column:
+    """The string at the path, the compact JSON text of any other value there, and '' for null or nothing.
+
+    A variant forgets the order of keys and turns ``1.0`` into ``1``. So those rare other values are read from the
+    ``source`` text that the value was parsed from, in which it lies at ``source_path``.
+    """
+    as_written = F.call_function("get_json_object", source, F.concat(source_path, F.lit(path.removeprefix("$"))))
+    present = F.isnotnull(F.try_variant_get(value, path, "string"))
+    return or_empty(F.when(present, F.coalesce(string_at(value, path), as_written)))
 
 
 def last_listed_string(value: Column, prefix: str) -> Column:

@@ -61,9 +61,15 @@ def extract_panel_fields(panels: DataFrame, layout: PageLayout = MAP_SEARCH) ->
 
 
 def usable_panels(panels: DataFrame, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH) -> DataFrame:
-    """The details of the panels of examined cards; one without an address button never finished loading."""
-    examined = panels.where(F.col("card_pos") < CARDS_PER_LISTING * limit)
-    return extract_panel_fields(examined, layout).where("has_address").drop("has_address")
+    """The details of the panels of examined cards, copies included; one without an address button never loaded."""
+    examined = panels.where(F.col("card_pos") < CARDS_PER_LISTING * limit).select(*CARD_KEY, "html")
+    return parse_panels(examined, layout).where("has_address").drop("has_address")
+
+
+def panels_per_page(panels: DataFrame, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH) -> DataFrame:
+    """Each page's usable ``panels`` as an array in card order, which has at most one entry per examined card."""
+    in_order = F.sort_array(F.collect_set(F.struct("card_pos", *DETAIL_COLUMNS)))
+    return usable_panels(panels, limit, layout).groupBy("page_id").agg(in_order.alias("panels"))
 
 
 def join_card_panels(
@@ -71,7 +77,7 @@ def join_card_panels(
 ) -> DataFrame:
     """Every examined organic card that has a usable panel, with that panel's details."""
     organic = extract_cards(pages, limit, layout).where("organic").drop("label", "organic")
-    return look_up(organic, usable_panels(panels, limit, layout), CARD_KEY, "inner")
+    return look_up(organic, usable_panels(panels, limit, layout).distinct(), CARD_KEY, "inner")
 
 
 def listings_from_cards(

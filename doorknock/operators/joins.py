@@ -1,13 +1,16 @@
-"""Joins whose left side may hold one key very many times."""
+"""Joins whose left side may hold one key very many times, and a filter that spares a join most of its input."""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorknock.functions.values import constant
+
 _KEY_HASH = "_key_hash"
+_FILTER_WORDS = 1 << 14
 
 
 def look_up(
@@ -30,3 +33,20 @@ def look_up(
         row_hash = F.when(reduce(operator.or_, map(F.isnull, keys)), F.xxhash64(nulls_by)).otherwise(key_hash)
     left, right = rows.withColumn(_KEY_HASH, row_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def may_be_among(ids: DataFrame, column: str) -> Column:
+    """A test of an integer column that all its values in ``ids`` pass, and few others unless those are millions.
+
+    It is their range, which lets Parquet skip whole row groups, and a bitmap of fixed size. So it runs in the scan,
+    and heavy rows need no shuffle to be ruled out. An exact join must follow.
+    """
+    word, bit = F.shiftright(column, 6).bitwiseAND(_FILTER_WORDS - 1).cast("int"), F.col(column).bitwiseAND(63)
+    as_mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+    found = ids.dropna(subset=column).groupBy(word).agg(F.bit_or(as_mask), F.min(column), F.max(column)).collect()
+    if not found:
+        return F.lit(False)
+    numbers, masks, lowest, highest = zip(*found)
+    mask_of = dict(zip(numbers, masks))
+    bitmap = constant([mask_of.get(number, 0) for number in range(max(numbers) + 1)], "array<bigint>")
+    return F.col(column).between(min(lowest), max(highest)) & (F.get(bitmap, word).bitwiseAND(as_mask) != 0)

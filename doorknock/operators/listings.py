@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from doorknock.functions.encoding import location_slug, percent_encode
 from doorknock.functions.times import utc_day
-from doorknock.operators.cards import card_labels, card_name, is_organic_card, usable_panels
-from doorknock.operators.joins import look_up
-from doorknock.operators.ordering import best_per_group, first_per_group
+from doorknock.operators.cards import card_labels, card_name, is_organic_card, panels_per_page
+from doorknock.operators.ordering import best_per_group
 from doorknock.operators.page_layout import DETAIL_COLUMNS, LISTING_LIMIT, MAP_SEARCH, PageLayout
 from doorknock.operators.page_state import state_listings
 
@@ -39,31 +38,30 @@ def extract_listings(
 
     A page's embedded state is used if it holds any listing, and otherwise its cards; with ``both_routes``,
     the page gives the listings of each. The choice is made within the page's row, so every page is read and
-    parsed once, the cards of a page with usable state are never looked for, and no page is shuffled.
+    parsed once, and the cards of a page with usable state are never looked for. What was parsed from a page
+    and from its panels meets in one join of a row per page; no HTML is shuffled.
     """
     page_columns = [name for name in pages.columns if name != "html"]
-    parsed = pages.withColumn("listed", F.coalesce(state_listings(pages.sparkSession, limit, layout), F.array()))
-    card_html = F.col("html") if both_routes else F.expr("if(size(listed) = 0, html, NULL)")
+    parsed = pages.withColumn("state", F.coalesce(state_listings(pages.sparkSession, limit, layout), F.array()))
+    card_html = F.col("html") if both_routes else F.expr("if(size(state) = 0, html, NULL)")
+    names = F.transform(card_labels(card_html, limit, layout), card_name)
+    paired = parsed.select(*page_columns, "state", names.alias("card_names")).join(
+        panels_per_page(panels, limit, layout), "page_id", "left"
+    )
 
-    def from_card(label: Column, pos: Column) -> Column:
-        no_details = [F.expr(f"string(NULL) AS {name}") for name in DETAIL_COLUMNS]
-        return F.struct(pos.alias("pos"), card_name(label).alias("org_name"), *no_details)
+    def from_panel(panel: Column) -> Column:
+        name = F.get("card_names", panel["card_pos"]).alias("org_name")
+        return F.struct(panel["card_pos"].alias("pos"), name, *(panel[field].alias(field) for field in DETAIL_COLUMNS))
 
-    cards = F.transform(card_labels(card_html, limit, layout), from_card)
-    organic_cards = F.filter(cards, lambda card: is_organic_card(card["org_name"], layout))
-    candidates = parsed.select(*page_columns, F.inline(F.concat("listed", organic_cards)))
+    def by_route(listed: Column, route: str) -> Column:
+        return F.transform(listed, lambda listing: listing.withField("route", F.lit(route)))
 
-    details = usable_panels(panels, limit, layout).select(
-        "page_id", F.col("card_pos").alias("pos"), F.struct(*DETAIL_COLUMNS).alias("panel")
-    )
-    accepted = (
-        look_up(candidates, details, ["page_id", "pos"])
-        .withColumn("route", F.expr("if(address IS NULL, 'cards', 'state')"))
-        .where("route = 'state' OR panel IS NOT NULL")
-        .withColumns({name: F.coalesce(name, f"panel.{name}") for name in DETAIL_COLUMNS})
+    cards = F.transform(F.coalesce("panels", F.array()), from_panel)
+    accepted = F.slice(F.filter(cards, lambda card: is_organic_card(card["org_name"], layout)), 1, limit)
+    listed = F.inline(F.concat(by_route(F.col("state"), "state"), by_route(accepted, "cards")))
+    return paired.select(*page_columns, listed).select(
+        *page_columns, *LISTING_COLUMNS, F.lit(layout.source).alias("source"), "route"
     )
-    first = first_per_group(accepted, ["page_id", "route"] if both_routes else ["page_id"], ["pos"], limit)
-    return first.select(*page_columns, *LISTING_COLUMNS, F.lit(layout.source).alias("source"), "route")
 
 
 def pages_without_listings(pages: DataFrame, listings: DataFrame) -> DataFrame:

@@ -40,15 +40,37 @@ def result_list(state: Column, layout: PageLayout = MAP_SEARCH) -> Column:
     return using(state, first_list)
 
 
-def result_items(html: Column, layout: PageLayout = MAP_SEARCH) -> Column:
-    """The page's result list as structs of ``pos``, ``org_name`` (null unless a string) and ``item``."""
+def result_items(html: Column, layout: PageLayout = MAP_SEARCH, limit: int | None = None) -> Column:
+    """The page's result list, or its first ``limit`` organic items, as structs of ``pos``, ``org_name`` and details.
+
+    The name is null unless it is a string. Address, phone, website and category are '' where an item has none.
+    """
 
     def named(item: Column, pos: Column) -> Column:
-        name = string_at(item, layout.name_path)
-        return F.struct(pos.alias("pos"), name.alias("org_name"), item.alias("item"))
+        return F.struct(pos.alias("pos"), string_at(item, layout.name_path).alias("org_name"), item.alias("item"))
 
-    state = parse_strictly(extract_page_state(html, layout)["text"])
-    return F.transform(result_list(state, layout)["items"], named)
+    def described(found: Column, text: Column, list_path: Column) -> Column:
+        item, path = found["item"], F.format_string("%s[%d]", list_path, found["pos"])
+        return F.struct(
+            found["pos"].alias("pos"),
+            found["org_name"].alias("org_name"),
+            text_at(item, layout.address_path, text, path).alias("address"),
+            text_at(item, layout.phone_path, text, path).alias("phone"),
+            last_listed_string(item, layout.website_prefix).alias("website"),
+            text_at(item, layout.category_path, text, path).alias("category"),
+        )
+
+    def items_of(text: Column, results: Column) -> Column:
+        items = F.transform(results["items"], named)
+        if limit is not None:
+            items = F.slice(F.filter(items, lambda found: is_organic_item(found["org_name"], layout)), 1, limit)
+        list_path = F.get(F.lit(list(layout.result_paths)), results["path_no"] - 1)
+        return F.transform(items, lambda found: described(found, text, list_path))
+
+    return using(
+        extract_page_state(html, layout)["text"],
+        lambda text: using(result_list(parse_strictly(text), layout), lambda results: items_of(text, results)),
+    )
 
 
 def is_organic_item(name: Column, layout: PageLayout = MAP_SEARCH) -> Column:
@@ -56,32 +78,13 @@ def is_organic_item(name: Column, layout: PageLayout = MAP_SEARCH) -> Column:
     return (name != "") & ~name.startswith(layout.advert_prefix)
 
 
-def item_details(item: Column, layout: PageLayout = MAP_SEARCH) -> list[Column]:
-    """The address, phone, website and category of an item; '' where it has none."""
-    return [
-        text_at(item, layout.address_path).alias("address"),
-        text_at(item, layout.phone_path).alias("phone"),
-        last_listed_string(item, layout.website_prefix).alias("website"),
-        text_at(item, layout.category_path).alias("category"),
-    ]
-
-
 @lru_cache(maxsize=8)
 def state_listings(spark: SparkSession, limit: int = LISTING_LIMIT, layout: PageLayout = MAP_SEARCH) -> Column:
-    """The first ``limit`` organic items in the ``html`` column, as structs of ``pos``, ``org_name`` and the details.
+    """The first ``limit`` organic items in the ``html`` column.
 
     The expression is large and streams need it for every increment, so it is built once per session.
     """
-    items = result_items(F.col("html"), layout)
-    organic = F.filter(items, lambda found: is_organic_item(found["org_name"], layout))
-    return F.transform(
-        F.slice(organic, 1, limit),
-        lambda found: F.struct(
-            found["pos"].alias("pos"),
-            found["org_name"].alias("org_name"),
-            *item_details(found["item"], layout),
-        ),
-    )
+    return result_items(F.col("html"), layout, limit)
 
 
 def listings_from_state(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.operators import cards, listings, page_state
+from doorknock.operators.joins import may_be_among
 from doorknock.operators.listings import DEFAULT_BASE_URL, LISTING_COLUMNS
 from doorknock.operators.page_layout import LISTING_LIMIT, MAP_SEARCH, PageLayout
 from doorknock.plans.inputs import read_listings, read_pages, read_panels
@@ -54,13 +55,15 @@ def export_search_results(
 ) -> DataFrame:
     """Save the listings on each search's latest page as a workbook in ``search_results``, and report on each.
 
-    Older captures are not parsed. Every search has its own subfolder, as searches can share a file name.
+    Older captures are mostly skipped in the scan. Every search has its own subfolder, as searches can share a
+    file name.
     """
     searches, all_pages = (read_table(spark, data_dir, name) for name in ("searches", "search_pages"))
     captures = materialize(listings.latest_captures(searches, all_pages))
-    pages = read_pages(spark, data_dir).join(captures.select("page_id", "search_id", "file_stem"), "page_id")
+    wanted = may_be_among(captures, "page_id")
+    pages, panels = read_pages(spark, data_dir).where(wanted), read_panels(spark, data_dir).where(wanted)
     manifest = export_workbooks(
-        listings.extract_listings(pages, read_panels(spark, data_dir), limit),
+        listings.extract_listings(pages, panels, limit).join(captures, "page_id"),
         f"{output_folder(spark, output)}/search_results",
         group=["search_id", "file_stem"],
         name="search_{search_id}/{file_stem}.xlsx",

@@ -96,14 +96,12 @@ def parse_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the fields that have a set place from every item of every result list, adverts included."""
-    items = _result_items(spark, data_dir)
-    return items.select("page_id", "pos", "org_name", *page_state.item_details(F.col("item"))).drop("website")
+    return _result_items(spark, data_dir).drop("website")
 
 
 def find_website(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the website, which has no set place, in every item of every result list."""
-    items = _result_items(spark, data_dir)
-    return items.select("page_id", "pos", *page_state.item_details(F.col("item"))).select("page_id", "pos", "website")
+    return _result_items(spark, data_dir).select("page_id", "pos", "website")
 
 
 def filter_organic(spark: SparkSession, data_dir: str) -> DataFrame:

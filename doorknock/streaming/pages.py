@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorknock.functions.times import HOUR_S, plus_seconds
 from doorknock.operators import cards
 from doorknock.operators.cards import CARD_KEY
-from doorknock.operators.joins import look_up
+from doorknock.operators.joins import may_be_among
 from doorknock.operators.listings import extract_listings
 from doorknock.operators.page_layout import DETAIL_COLUMNS, LISTING_LIMIT
 from doorknock.sources.stored import StoredTable
@@ -28,12 +28,11 @@ def stream_extract_listings(
     intake: Intake = Intake(),
     limit: int = LISTING_LIMIT,
 ) -> DataFrame:
-    """Append the listings of arriving pages to ``arriving_listings``. Only their own panels are parsed."""
+    """Append the listings of arriving pages to ``arriving_listings``. The scan skips other pages' panels."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/arriving_listings", _LISTINGS)
 
     def store(pages: DataFrame, increment: int) -> None:
-        all_panels = spread(read_table(spark, data_dir, "panels"), "page_id")
-        panels = look_up(all_panels, pages.select("page_id"), "page_id", "left_semi")
+        panels = spread(read_table(spark, data_dir, "panels"), "page_id").where(may_be_among(pages, "page_id"))
         table.add(extract_listings(spread(pages, "page_id"), panels, limit).select(table.columns), increment)
 
     intake.run(intake.read(spark, data_dir, "search_pages").drop("url"), f"{table.folder}/progress", store)

@@ -2,15 +2,20 @@
 
 import json
 import random
+import re
 import time
 
+import pytest
+
+from doorknock import workspace
+from doorknock.jobs import JOBS
 from doorknock.operators.cards import extract_cards
 from doorknock.operators.page_layout import PageLayout
 from doorknock.plans import pages
 from doorknock.sources.folders import scan_pages
 from doorknock.sources.stored import read_stored
 from tests.brute_force import ParsedPage, saved_lines
-from tests.support import assert_same_rows, at, item, page, panel, records_of, rows, state
+from tests.support import assert_same_rows, at, item, page, panel, records_of, rows, settings, state
 
 FOUND = json.dumps(state([item("A")]))
 
@@ -78,6 +83,30 @@ def test_fields_of_items(spark, tables):
     ]
 
 
+def test_fields_that_are_no_strings_keep_their_json_text(spark, tables):
+    items = [item("A", {"z": 1, "a": "é"}, 1.0, [2.0, 4.5]), item("B", {"street": "Main"}, False, [])]
+    with_object = json.dumps(state([*items, item("C", None, None, None, {"k": 1})]))
+    add_pages(tables, [page(state(items)), script(with_object.replace('"k": 1', '"k": 1, "k": 2'))])
+    expected = [("A", '{"z":1,"a":"é"}', "1.0", "[2.0,4.5]"), ("B", '{"street":"Main"}', "false", "[]")]
+    for job in (pages.listings_from_state, pages.extract_listings):
+        found = rows(job(spark, tables.path), "org_name address phone category")
+        assert_same_rows(found, [*expected, *expected, ("C", "", "", "")])
+
+
+@pytest.mark.parametrize("name", ["extract_listings", "export_search_results", "stream_extract_listings"])
+def test_no_html_is_shuffled(spark, tables, written_plans, monkeypatch, name):
+    monkeypatch.setattr(workspace, "_SMALL_BYTES_PER_CORE", 0)
+    tables.add_rows("searches", "search_id location", [(1, "Bay")])
+    add_pages(tables, [None, page(None, ["Card"])])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        JOBS[name](spark, tables.path)
+    [plan] = [plan for plan in written_plans if "APP_INITIALIZATION_STATE" in plan]
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput(.*)", plan, re.MULTILINE)
+    assert not any("html" in columns for columns in shuffled)
+    assert len(shuffled) == (4 if name == "export_search_results" else 2)
+    assert name == "extract_listings" or re.search(r"PushedFilters.*LessThanOrEqual\(page_id,1\).*card_pos", plan)
+
+
 def test_limits_and_the_choice_of_route(spark, tables, output):
     adverts_then_valid = [item("Ad · Shop")] * 5 + [item("Club")] * 25
     only_adverts_first = [0, 0, 0, [[[0, 0, 0, [item("Later path")]]], [[0, 0, 0, [item("Ad · Shop")]]]]]
