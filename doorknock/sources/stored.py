@@ -8,16 +8,17 @@ valid while the table is updated. A table takes one writer at a time.
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorknock.operators.joins import look_up
-from doorknock.operators.ordering import best_per_group
 from doorknock.workspace import list_paths, settings_table
 
 # A subfolder's name says how to read it, for example "version=000000007-upsert.batch_id.slot-12".
-_VERSION = re.compile(r"version=(?P<number>\d+)-(?P<kind>full|append|upsert\.(?P<key>[\w.]+))(?:-(?P<increment>\d+))?")
+_VERSION = re.compile(
+    r"version=(?P<number>\d+)-(?P<kind>full|append|upsert|swap)(?:\.(?P<key>[\w.]+))?(?:-(?P<increment>\d+))?"
+)
 
 # After this many upserts the table is written out in full, so that reading it stays cheap.
 MAX_UPSERTS = 64
@@ -59,7 +60,10 @@ class StoredTable:
             return self._scan(versions)
         key = versions[-1]["key"].split(".")
         changes = self._scan(versions[1:], basePath=self.folder)
-        latest = best_per_group(changes, key, [F.desc("version")]).drop("version")
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("version")))
+        latest = changes.withColumn("version", age).where("version = 1").drop("version")
+        if any(version["kind"] == "swap" for version in versions):
+            latest = latest.dropna("all", subset=[name for name in latest.columns if name not in key])
         untouched = look_up(self._scan(versions[:1]), changes.select(key).distinct(), key, "left_anti")
         return latest.unionByName(untouched)
 
@@ -67,19 +71,32 @@ class StoredTable:
         """Make these rows the whole table, and return them as stored."""
         return self._as_stored(rows, self._write(rows, "full", increment))
 
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """Make these distinct rows the whole table, unless they already are; a frequent check then leaves no trace."""
+        if not self.exists() or checksum(rows) != checksum(self.read()):
+            self.replace(rows)
+
     def replace_by(self, rows: DataFrame, column: str) -> None:
         """Make these rows, of which there must be some, the whole table, in a folder per value of the column."""
         self._write(rows, "full", None, column)
 
     def add(self, rows: DataFrame, increment: int | None = None) -> DataFrame:
         """Append the rows, or upsert them if the table has a key, and return them as stored."""
-        n_versions = len(self._current())
-        addition = ".".join(["upsert", *self.key]) if self.key else "append"
-        path = self._write(rows, addition if n_versions else "full", increment)
-        if self.key and n_versions >= MAX_UPSERTS:
-            self.compact()
+        if not self.exists():
+            return self.replace(rows, increment)
+        path = self._change(rows, "upsert", increment) if self.key else self._write(rows, "append", increment)
         return self._as_stored(rows, path)
 
+    def swap(self, keys: DataFrame, rows: DataFrame, increment: int | None = None) -> None:
+        """Give each of these keys its new rows, which may be several or none, in place of all that it had.
+
+        The keys are stored as rows with nothing but nulls besides, so no real row may look like that.
+        """
+        if self.exists():
+            self._change(rows.unionByName(keys.select(self.key), allowMissingColumns=True), "swap", increment)
+        else:
+            self.replace(rows, increment)
+
     def add_unseen(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Append only the rows whose values of ``on`` are not in the table yet."""
         if self.exists():
@@ -99,6 +116,12 @@ class StoredTable:
         oldest_in_use = min((version[0] for version in self._current()), default="")
         return [f"{self.folder}/{version[0]}" for version in self._started() if version[0] < oldest_in_use]
 
+    def _change(self, rows: DataFrame, kind: str, increment: int | None) -> str:
+        path = self._write(rows, ".".join([kind, *self.key]), increment)
+        if len(self._current()) > MAX_UPSERTS:
+            self.compact()
+        return path
+
     def _write(self, rows: DataFrame, kind: str, increment: int | None, partition_by: str | None = None) -> str:
         if increment is not None:
             kind = f"{kind}-{increment}"
@@ -142,5 +165,10 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, folder).read()
 
 
+def checksum(rows: DataFrame) -> int | None:
+    """A hash of some distinct rows, whatever their order."""
+    return rows.select(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
 def _versions(names: Iterable[str]) -> list[re.Match]:
     return [version for version in map(_VERSION.fullmatch, sorted(names)) if version]

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import address_key
-from doorknock.operators.blocklist import flag_blocked
-from doorknock.operators.ordering import best_per_group
-from doorknock.operators.segments import Campaign, eligible_matches, first_per_segment
+from doorknock.operators.blocklist import blocklist_keys, flag_blocked, without_blocked_keys
+from doorknock.operators.segments import MAX_TERMS, Campaign, eligible_matches, first_per_segment
 from doorknock.operators.selection import BATCH_LIMIT
 from doorknock.sources.contact_files import decode_files
-from doorknock.sources.stored import StoredTable
+from doorknock.sources.stored import StoredTable, checksum
 from doorknock.sources.tables import read_blocklist, read_table
 from doorknock.streaming.runner import Intake
-from doorknock.workspace import materialize, output_folder
+from doorknock.workspace import materialized, output_folder
 
 _BATCHES = "segment_id int, seq int, row_id bigint, email string, n_eligible bigint"
 _QUEUED = "email_key string, recipient_id bigint, batch_id bigint, queued_at timestamp"
@@ -45,11 +44,11 @@ def stream_contact_files(
     table = StoredTable(spark, f"{output}/latest_contacts", records(updates).schema, ["email_key"])
     quarantine = StoredTable(spark, f"{output}/quarantined_uploads")
 
-    def store(changed: DataFrame, increment: int) -> None:
-        changed = materialize(changed)
-        table.add(records(changed), increment)
-        unreadable = changed.where("error IS NOT NULL").selectExpr("unreadable_id AS file_id", "error AS reason")
-        quarantine.add(unreadable, increment)
+    def store(rows: DataFrame, increment: int) -> None:
+        with materialized(rows) as changed:
+            table.add(records(changed), increment)
+            unreadable = changed.where("error IS NOT NULL").selectExpr("unreadable_id AS file_id", "error AS reason")
+            quarantine.add(unreadable, increment)
 
     intake.run(updates, f"{table.folder}/progress", store)
     return table.read()
@@ -62,21 +61,23 @@ def stream_segment_selection(
     output: str | None = None,
     intake: Intake = Intake(),
     limit: int = BATCH_LIMIT,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Keep every segment's next batch and its number of eligible contacts current in ``segment_batches``.
 
     That small table is the only state: the first of all contacts are the first of the stored and the new.
     """
-    campaign = Campaign.from_terms(read_table(spark, data_dir, "campaign_terms"))
+    campaign = Campaign.from_terms(read_table(spark, data_dir, "campaign_terms"), max_terms)
     table = StoredTable(spark, f"{output_folder(spark, output)}/segment_batches", _BATCHES)
 
     def store(contacts: DataFrame, increment: int) -> None:
         matches = eligible_matches(contacts, campaign, read_blocklist(spark, data_dir))
-        arrived = materialize(matches.selectExpr("segment_id", "row_id", "email", "1L AS counts_as"))
         stored = table.read().selectExpr("segment_id", "row_id", "email", "if(seq = 1, n_eligible, 0) AS counts_as")
-        candidates = stored.unionByName(arrived)
-        totals = candidates.groupBy("segment_id").agg(F.sum("counts_as").alias("n_eligible"))
-        table.replace(first_per_segment(candidates, limit).join(totals, "segment_id").select(table.columns), increment)
+        with materialized(matches.selectExpr("segment_id", "row_id", "email", "1L AS counts_as")) as arrived:
+            candidates = stored.unionByName(arrived)
+            totals = candidates.groupBy("segment_id").agg(F.sum("counts_as").alias("n_eligible"))
+            batches = first_per_segment(candidates, limit).join(totals, "segment_id")
+            table.replace(batches.select(table.columns), increment)
 
     contacts = intake.read(spark, data_dir, "contacts").select("row_id", "category", "location", "email")
     intake.run(contacts, f"{table.folder}/progress", store)
@@ -88,28 +89,43 @@ def stream_outbox_intake(
 ) -> DataFrame:
     """Admit arriving recipients to ``intake_outbox``, one per unblocked address, and return every decision.
 
-    The earliest recipient of an address holds its place, even if it arrives last. Decisions are therefore
-    not stored but read off the log in ``arrivals`` and the outbox, so a change of holder rewrites one row.
+    The earliest recipient of an address holds its place, even if it arrives last. That claim is the stream's
+    state, copied to ``claims``, so an increment touches only its own addresses. Whenever the blocklist has
+    changed, also between runs or while nothing arrives, the outbox is made anew from the unblocked claims.
+    Decisions are not stored but read off the log in ``arrivals``, the blocklist and the outbox.
     """
     output = output_folder(spark, output)
-    arrivals = StoredTable(spark, f"{output}/arrivals", f"{_QUEUED}, blocked boolean")
+    arrivals = StoredTable(spark, f"{output}/arrivals", _QUEUED)
+    claims = StoredTable(spark, f"{output}/claims", _QUEUED, ["email_key"])
     outbox = StoredTable(spark, f"{output}/intake_outbox", _QUEUED, ["email_key"])
-    in_time = ["queued_at", "recipient_id"]
-
-    def store(recipients: DataFrame, increment: int) -> None:
-        checked = flag_blocked(recipients, read_blocklist(spark, data_dir))
-        arrived = arrivals.add(checked.select(arrivals.columns), increment)
-        claims = best_per_group(arrived.where("email_key IS NOT NULL AND NOT blocked"), ["email_key"], in_time)
-        holders = outbox.read().select("email_key", F.struct(*in_time).alias("held_by"))
-        admitted = claims.join(holders, "email_key", "left").where(
-            F.isnull("held_by") | (F.struct(*in_time) < F.col("held_by"))
-        )
-        outbox.add(admitted.select(outbox.columns), increment)
+    checked_against = "no blocklist yet"
+
+    def apply_blocklist() -> DataFrame:
+        nonlocal checked_against
+        blocklist = read_blocklist(spark, data_dir)
+        edition = checksum(blocklist_keys(blocklist, strip_keys=True).select("email_key"))
+        if edition != checked_against and claims.exists():
+            outbox.replace_if_changed(without_blocked_keys(claims.read(), blocklist))
+        checked_against = edition
+        return blocklist
+
+    def store(rows: DataFrame, increment: int) -> None:
+        blocklist = apply_blocklist()
+        with materialized(rows) as arrived:
+            arrivals.add(arrived.where("NOT is_claim").drop("is_claim"), increment)
+            changed = claims.add(arrived.where("is_claim").drop("is_claim"), increment)
+        outbox.add(without_blocked_keys(changed, blocklist), increment)
 
     keyed = intake.read(spark, data_dir, "recipients").withColumn("email_key", address_key())
-    intake.run(keyed.select(outbox.columns), f"{outbox.folder}/progress", store)
-    queued = outbox.read().selectExpr("recipient_id", "true AS queued")
-    return arrivals.read().join(queued, "recipient_id", "left").selectExpr(
+    earliest = F.min(F.struct("queued_at", "recipient_id", "batch_id")).alias("earliest")
+    claimed = keyed.where("email_key IS NOT NULL").groupBy("email_key").agg(earliest)
+    both = keyed.selectExpr(*outbox.columns, "false AS is_claim").unionByName(
+        claimed.selectExpr("email_key", "earliest.*", "true AS is_claim")
+    )
+    intake.run(both, f"{claims.folder}/progress", store, meanwhile=apply_blocklist)
+
+    checked = flag_blocked(arrivals.read(), apply_blocklist(), nulls_by="recipient_id")
+    return checked.join(outbox.read().selectExpr("recipient_id", "true AS queued"), "recipient_id", "left").selectExpr(
         "recipient_id",
         "batch_id",
         "email_key",

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from doorknock.functions.keys import has_address
 from doorknock.functions.text import strip
 from doorknock.functions.times import DAY_S, HOUR_S, period_start, plus_seconds
+from doorknock.operators.joins import may_be_among
 from doorknock.operators.outcomes import ACCEPTED, THROTTLED, detail_of, outcome_of
-from doorknock.sources.stored import publish
+from doorknock.sources.stored import StoredTable
 from doorknock.streaming.runner import Intake
-from doorknock.workspace import output_folder
+from doorknock.workspace import materialized, output_folder
 
 RUN_GAP_S = 600
 
@@ -73,8 +74,8 @@ def stream_send_sessions(
     """Cut each batch's log into ``send_sessions``, the runs without a gap of more than ``gap_s`` seconds.
 
     The stream keeps ``send_slots``: a summary per batch and slot of that length, within which no gap can
-    occur. When the input ends, neighbouring slots are joined into runs. A batch has at most as many slots as
-    the calendar does, however many attempts it made.
+    occur. Each increment joins the slots of the batches that it touched into runs. A batch has at most as many
+    slots as the calendar does, however many attempts it made.
     """
     output = output_folder(spark, output)
     arriving = (
@@ -87,21 +88,16 @@ def stream_send_sessions(
             F.expr(f"count_if(status_code = {ACCEPTED}) AS n_sent"),
         )
     )
-    slots = intake.upsert(arriving, f"{output}/send_slots", ["batch_id", "slot"])
+    slots = StoredTable(spark, f"{output}/send_slots", arriving.schema, ["batch_id", "slot"])
+    sessions = StoredTable(spark, f"{output}/send_sessions", arriving.drop("slot").schema, ["batch_id"])
 
-    in_time = Window.partitionBy("batch_id").orderBy("slot")
-    runs = (
-        slots.withColumn("resumed", F.col("started_at") > plus_seconds(F.lag("ended_at").over(in_time), gap_s))
-        .withColumn("run", F.count_if("resumed").over(in_time))
-        .groupBy("batch_id", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_attempts").alias("n_attempts"),
-            F.sum("n_sent").alias("n_sent"),
-        )
-    )
-    return publish(runs.drop("run"), f"{output}/send_sessions")
+    def store(changed: DataFrame, increment: int) -> None:
+        touched = slots.add(changed, increment).select("batch_id").distinct()
+        affected = slots.read().where(may_be_among(touched, "batch_id")).join(touched, "batch_id")
+        sessions.swap(touched, _join_slots(affected, gap_s), increment)
+
+    intake.run(arriving, f"{slots.folder}/progress", store)
+    return sessions.read()
 
 
 def stream_unanswered_messages(
@@ -115,8 +111,10 @@ def stream_unanswered_messages(
     """Flag in ``unanswered_messages`` those that got no response within ``wait_s`` of being queued.
 
     With time cut into periods of that length, a wait covers the end of one period and the start of the next.
-    So the first and last response of each recipient and period decide it, and that is all the stream keeps,
-    in ``message_waits``. When the input ends, every deadline counts as passed.
+    So the first and last response of each recipient and period decide it, and that is all the stream keeps.
+    The messages without an answer so far are in ``open_messages``. While the stream keeps running, they are
+    flagged as the clock passes their deadlines, also if nothing arrives. When the input ends, every deadline
+    counts as passed.
     """
     output = output_folder(spark, output)
     waits = (
@@ -142,12 +140,39 @@ def stream_unanswered_messages(
             F.max("responded_at").alias("last_at"),
         )
         .where("message IS NOT NULL")
-        .selectExpr("recipient_id", "period", "message.*", f"coalesce({in_time}, false) AS answered")
+        .selectExpr("recipient_id", "message.*", f"coalesce({in_time}, false) AS answered")
+        .drop("queued_at")
     )
-    halves = intake.upsert(arriving, f"{output}/message_waits", ["recipient_id", "period"])
+    unanswered = StoredTable(spark, f"{output}/open_messages", arriving.drop("answered").schema, ["recipient_id"])
+    flagged = StoredTable(spark, f"{output}/unanswered_messages")
+
+    def store(halves: DataFrame, increment: int) -> None:
+        # A new message brings both halves of its wait. One half alone is news only if it holds an answer.
+        news = halves.groupBy(unanswered.columns).agg(F.some("answered").alias("answered"), F.count("*").alias("n"))
+        with materialized(news.where("answered OR n = 2")) as decided:
+            unanswered.swap(decided, decided.where("NOT answered").select(unanswered.columns), increment)
+
+    def flag_overdue() -> None:
+        flagged.replace_if_changed(unanswered.read().where("deadline < current_timestamp()"))
 
-    messages = halves.groupBy("recipient_id", "batch_id", "email", "deadline").agg(F.some("answered").alias("answered"))
-    return publish(messages.where("NOT answered").drop("answered"), f"{output}/unanswered_messages")
+    intake.run(arriving, f"{unanswered.folder}/progress", store, meanwhile=flag_overdue)
+    return flagged.replace(unanswered.read())
+
+
+def _join_slots(slots: DataFrame, gap_s: int) -> DataFrame:
+    in_time = Window.partitionBy("batch_id").orderBy("slot")
+    return (
+        slots.withColumn("resumed", F.col("started_at") > plus_seconds(F.lag("ended_at").over(in_time), gap_s))
+        .withColumn("run", F.count_if("resumed").over(in_time))
+        .groupBy("batch_id", "run")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_attempts").alias("n_attempts"),
+            F.sum("n_sent").alias("n_sent"),
+        )
+        .drop("run")
+    )
 
 
 def _attempts(spark: SparkSession, data_dir: str, intake: Intake, *columns: str) -> DataFrame:

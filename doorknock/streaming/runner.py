@@ -1,5 +1,6 @@
 """Running a stream into stored tables, exactly once per increment."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -40,14 +41,29 @@ class Intake:
         self.run(stream, f"{folder}/progress", table.add)
         return table.read()
 
-    def run(self, stream: DataFrame, progress: str, store: Callable[[DataFrame, int], object]) -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        progress: str,
+        store: Callable[[DataFrame, int], object],
+        meanwhile: Callable[[], object] = lambda: None,
+    ) -> None:
         """Hand each increment's new and changed rows to ``store``, with its number, until the stream ends.
 
         Progress and state are saved in the folder ``progress``. After a failure the last increment is handed
         over again under the same number, which is how stored tables know to write it only once.
+
+        A stream that keeps running also calls ``meanwhile`` at its interval, whether or not anything arrives, and
+        never during ``store``.
         """
+        turn = threading.Lock()
+
+        def store_in_turn(rows: DataFrame, increment: int) -> None:
+            with turn:
+                store(rows, increment)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_in_turn).trigger(**trigger)
         settings = stream.sparkSession.conf
         defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partitions(stream.sparkSession))}
         unset = {name: value for name, value in defaults.items() if settings.get(name, None) is None}
@@ -59,4 +75,14 @@ class Intake:
         finally:
             for name in unset:
                 settings.unset(name)
-        query.awaitTermination()
+        try:
+            while query.awaitTermination(self._interval_s(stream.sparkSession)) is False:
+                with turn:
+                    meanwhile()
+        finally:
+            query.stop()
+
+    def _interval_s(self, spark: SparkSession) -> int | None:
+        if not self.every:
+            return None
+        return max(spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL '{self.every}')").first()[0], 1)

@@ -38,6 +38,21 @@ def test_later_rows_replace_earlier_ones_by_key(spark, table, frame):
     assert rows(read_stored(spark, table.folder)) == expected
 
 
+def test_keys_can_be_given_several_new_rows_or_none(spark, table, frame):
+    first, second = frame((1, "a"), (1, "b"), (2, "a"), (3, "a")), frame((1, "c"), (4, "c"), (4, "d"))
+    table.swap(first, first)
+    table.swap(frame((1, None), (2, None), (4, None)), second)
+    assert rows(read_stored(spark, table.folder)) == [(1, "c"), (3, "a"), (4, "c"), (4, "d")]
+    table.swap(frame((2, None), (4, None)), frame((2, "e")))
+    assert rows(table.read()) == [(1, "c"), (2, "e"), (3, "a")]
+
+
+def test_an_unchanged_table_is_not_written_again(table, frame):
+    for values in ([(1, "a"), (2, "b")], [(2, "b"), (1, "a")], [(1, "a")]):
+        table.replace_if_changed(frame(*values))
+    assert rows(table.read()) == [(1, "a")] and len(table.superseded()) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, frame):
     table.replace(frame((1, "a")))
     with pytest.raises(Exception, match="stopped midway"):

@@ -4,7 +4,10 @@ import os
 import random
 import time
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -100,28 +103,72 @@ def test_a_response_in_a_very_old_file_still_joins_two_runs(spark, tables, outpu
     assert rows(delivery.stream_send_sessions(spark, tables.path, output=output)) == [(7, at(1), at(1_201), 3, 2)]
 
 
-def test_a_running_stream_picks_up_new_files(spark, tables, output):
-    table = StoredTable(spark, f"{output}/hourly_outcomes")
-
-    def wait_for(expected: list[tuple]) -> None:
-        deadline = time.monotonic() + 120
-        while not (table.exists() and rows(table.read(), "n_attempts") == expected):
-            assert time.monotonic() < deadline
-            time.sleep(0.5)
-
+@contextmanager
+def running(spark, job, data_dir: str, output: str) -> Iterator[Future]:
+    """Keep a stream running for the length of a block."""
     with ThreadPoolExecutor(1) as pool:
-        intake = Intake(every="1 second")
-        job = pool.submit(delivery.stream_hourly_outcomes, spark, tables.path, output=output, intake=intake)
         try:
-            for no in (1, 2):
-                tables.add_rows("responses", RESPONSE, [(no, 7, no, 202, at(no))])
-                wait_for([(no,)])
+            yield pool.submit(job, spark, data_dir, output=output, intake=Intake(every="1 second"))
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def wait_for(table: StoredTable, columns: str, expected: list[tuple]) -> None:
+    deadline = time.monotonic() + 120
+    while not (table.exists() and rows(table.read(), columns) == expected):
+        assert time.monotonic() < deadline
+        time.sleep(0.5)
+    for query in table.spark.streams.active:
+        query.processAllAvailable()
+
+
+def test_a_running_stream_picks_up_new_files(spark, tables, output):
+    with running(spark, delivery.stream_hourly_outcomes, tables.path, output) as job:
+        for no in (1, 2):
+            tables.add_rows("responses", RESPONSE, [(no, 7, no, 202, at(no))])
+            wait_for(StoredTable(spark, f"{output}/hourly_outcomes"), "n_attempts", [(no,)])
     assert rows(job.result(), "n_sent") == [(2,)]
 
 
+def test_sessions_change_while_the_stream_runs(spark, tables, output):
+    sessions = StoredTable(spark, f"{output}/send_sessions")
+    with running(spark, delivery.stream_send_sessions, tables.path, output):
+        tables.add_rows("responses", RESPONSE, [(1, 7, 1, 202, at(0)), (2, 7, 2, 202, at(900)), (3, 8, 3, 202, at(0))])
+        wait_for(sessions, "batch_id n_attempts", [(7, 1), (7, 1), (8, 1)])
+        tables.add_rows("responses", RESPONSE, [(4, 7, 4, 202, at(450))])
+        wait_for(sessions, "batch_id n_attempts", [(7, 3), (8, 1)])
+
+
+def test_overdue_messages_are_flagged_and_cleared_while_the_stream_runs(spark, tables, output):
+    flagged, now = StoredTable(spark, f"{output}/unanswered_messages"), datetime.now(timezone.utc)
+    queued = [(1, at(0)), (2, now - timedelta(days=1, seconds=-10)), (3, now)]
+    with running(spark, delivery.stream_unanswered_messages, tables.path, output):
+        tables.add_rows("recipients", "recipient_id queued_at batch_id email", [(*row, 7, "a@b.test") for row in queued])
+        wait_for(flagged, "recipient_id", [(1,), (2,)])
+        tables.add_rows("responses", RESPONSE, [(1, 7, 1, 500, at(60))])
+        wait_for(flagged, "recipient_id", [(2,)])
+
+
+def test_a_grown_blocklist_takes_queued_addresses_out_though_nothing_arrives(spark, tables, output):
+    arriving = [(1, 7, "a@b.test", at(0)), (2, 7, "A@b.test", at(1)), (3, 7, "c@b.test", at(2))]
+    tables.add_rows("recipients", "recipient_id batch_id email queued_at", arriving)
+    contacts.stream_outbox_intake(spark, tables.path, output=output)
+    tables.add_rows("blocklist", "email", [("a@b.test",)])
+    decisions = contacts.stream_outbox_intake(spark, tables.path, output=output)
+    assert rows(decisions, "recipient_id decision") == [(1, "blocked"), (2, "blocked"), (3, "queued")]
+    assert rows(read_stored(spark, f"{output}/intake_outbox"), "recipient_id") == [(3,)]
+
+
+def test_an_increment_of_the_intake_reads_no_earlier_rows(spark, tables, output, monkeypatch):
+    for no in range(3):
+        tables.add_rows("recipients", "recipient_id batch_id email queued_at", [(no, 7, "a@b.test", at(-no))])
+    reads, read = Counter(), StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda table: reads.update([table.folder]) or read(table))
+    contacts.stream_outbox_intake(spark, tables.path, output=output, intake=Intake(max_files=1))
+    assert reads == {f"{output}/arrivals": 1, f"{output}/intake_outbox": 1}
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tables):
     before = spark.conf.getAll
     delivery.stream_hourly_outcomes(spark, tables.path)
