@@ -1,14 +1,19 @@
 """Finding the listed organisation that each master contact stands for.
 
-A contact's candidates are the organisations that one of its clues points to: a value, or a combination of
-values, that exactly one listed organisation has. A switchboard number or a common name points to nobody by
-itself, but does together with a street or a town. So no group of look-alikes is ever expanded into pairs.
+A contact's candidates are the organisations that its clues point to: values, or combinations of values, that
+it shares with them. Listings that differ only in spelling are one organisation. Where several have a clue, as with
+a switchboard number or a common name, one of them stands for all, and the contact tries every combination of its
+fields. So whichever organisation agrees with it most, one that agrees in all the same fields becomes a candidate,
+and no group of look-alikes is ever expanded into pairs.
 
 Nobody has labelled any links, but websites are close to identifiers. Where both sides have one, whether they
 agree is the label from which a logistic regression learns to weigh names, phones, streets and towns. It then
 also decides the many candidates that lack a website.
 """
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -17,61 +22,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import phone_key
-from doorknock.functions.text import clean
+from doorknock.functions.text import clean, or_empty
 from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import best_per_group
 from doorknock.workspace import materialize
 
-# A typing error leaves either the start or the end of a name intact.
+# A typing error in a longer name leaves its start or its end intact. These parts only add clues to the whole name.
 NAME_PART_LETTERS = 6
 CLUES = (
     ("site",),
     ("phone",),
     ("name",),
-    ("name", "town"),
-    ("phone", "street"),
-    ("name_start", "phone"),
+    ("street", "town"),
     ("name_start", "street"),
+    ("name_end", "street"),
     ("name_start", "name_end", "town"),
-    ("name_end", "phone"),
-    ("name_end", "street", "town"),
+)
+FINER_CLUES = (
+    *(fields for n in range(2, 6) for fields in combinations(("site", "phone", "name", "street", "town"), n)),
+    *((part, *others) for part in ("name_start", "name_end") for others in (["phone"], ["street", "town"])),
 )
 COMPARED = ("name", "name_start", "phone", "street", "town")
-FEATURES = tuple(f"{field}_{feature}" for field in COMPARED for feature in ("likeness", "unknown"))
+FEATURES = (*(f"{field}_{feature}" for field in COMPARED for feature in ("likeness", "unknown")), "has_look_alike")
 # The candidates of one contact in this many are held out to measure the model.
 TEST_EVERY = 5
 
 
-def find_candidates(listings: DataFrame, searches: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per contact and organisation that a clue points to, with the features of the comparison.
+def describe_listings(listings: DataFrame, searches: DataFrame) -> DataFrame:
+    """Listings in comparable form, with an ``org_id`` that all spellings of a name and street address share.
 
-    ``same_website`` is null unless both sides have a website.
+    A listing without an address takes that of its name, if the name has just one.
     """
-    sightings = materialize(_describe_listings(listings, searches))
-    described = materialize(_describe(contacts, "row_id"))
-    pointers = (
-        _clues(sightings, "org_id")
-        .groupBy("clue")
-        .agg(F.min("org_id").alias("org_id"), F.max("org_id").alias("other_id"))
-        .where("org_id = other_id")
+    located = look_up(listings, searches.select("search_id", "location"), "search_id")
+    described = _describe(located, "org_name", "address", "captured_at").withColumns(
+        {"owner": F.coalesce("name", "org_name"), "place": F.expr("coalesce(street, nullif(lower(address), ''))")}
     )
+    only_place = described.groupBy("owner").agg(F.expr("if(min(place) = max(place), min(place), NULL) AS only_place"))
+    identified = look_up(described, only_place, "owner").withColumn(
+        "org_id", F.xxhash64("owner", F.coalesce("place", "only_place"))
+    )
+    return identified.drop("owner", "place", "only_place")
+
+
+def describe_contacts(contacts: DataFrame) -> DataFrame:
+    """Contacts in comparable form, and whether each is ``held_out`` of training."""
+    return _describe(contacts, "row_id").withColumn("held_out", F.expr(f"pmod(xxhash64(row_id), {TEST_EVERY}) = 0"))
+
+
+def find_candidates(sightings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per described contact and organisation that a clue points to, with the features of the comparison.
+
+    ``same_website`` is null unless both sides have a website that tells: one that organisations of different names
+    share proves nothing unless the name agrees too. ``found_without_website`` says that another clue led here.
+    """
+    met = materialize(_follow(CLUES, sightings, contacts))
+    undecided = contacts.join(met.where("NOT is_sole"), "row_id", "left_semi")
     pairs = (
-        look_up(_clues(described, "row_id"), pointers, "clue", "inner")
+        met.union(_follow(FINER_CLUES, sightings, undecided))
         .groupBy("row_id", "org_id")
-        .agg(F.expr(f"some(clue_no = {CLUES.index(('site',))}) AS by_site"))
+        .agg(
+            F.expr("some(by_site AND (by_name OR is_sole)) AS proven"),
+            F.expr("some(NOT by_site) AS found_without_website"),
+            F.expr("double(every(by_site OR NOT is_sole)) AS has_look_alike"),
+        )
     )
     latest = [
-        F.expr(f"max_by({field}, if({field} IS NULL, NULL, (captured_at, {field}))) AS listed_{field}")
-        for field in (*COMPARED, "site")
+        F.expr(f"max_by({field}, if({field} != '', (captured_at, {field}), NULL)) AS listed_{field}")
+        for field in (*COMPARED, "site", "org_name", "address")
     ]
-    organisations = sightings.groupBy("org_id", "org_name", "address").agg(*latest)
-    compared = look_up(pairs.join(described, "row_id"), organisations, "org_id", "inner")
+    compared = look_up(pairs.join(contacts, "row_id"), sightings.groupBy("org_id").agg(*latest), "org_id", "inner")
     return compared.select(
         "row_id",
-        "org_name",
-        "address",
-        F.expr("by_site OR site = listed_site AS same_website"),
-        F.expr(f"pmod(xxhash64(row_id), {TEST_EVERY}) = 0 AS held_out"),
+        or_empty("listed_org_name").alias("org_name"),
+        or_empty("listed_address").alias("address"),
+        F.expr("proven OR nullif(site = listed_site, true) AS same_website"),
+        "held_out",
+        "found_without_website",
+        "has_look_alike",
         *(feature for field in COMPARED for feature in _compare(field)),
     )
 
@@ -109,30 +136,23 @@ def best_links(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     return best.select("row_id", "org_name", "address", "match_probability", "same_website")
 
 
-def held_out_quality(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """One row with the precision and recall of the model on the held-out candidates that have a label."""
-    linked = f"match_probability >= {threshold}"
-    return scored.where("held_out AND same_website IS NOT NULL").selectExpr(
-        "count(*) AS n_test",
-        f"try_divide(count_if({linked} AND same_website), count_if({linked})) AS precision",
-        f"try_divide(count_if({linked} AND same_website), count_if(same_website)) AS recall",
-    )
-
+def held_out_quality(scored: DataFrame, sightings: DataFrame, contacts: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """One row on how well held-out contacts are linked without the help of the websites that they are judged by.
 
-def _describe_listings(listings: DataFrame, searches: DataFrame) -> DataFrame:
-    """Listings with an ``org_id``. One without an address takes that of its name, if the name has just one."""
-    only_address = (
-        listings.where("address != ''")
-        .groupBy("org_name")
-        .agg(F.expr("if(min(address) = max(address), min(address), NULL) AS only_address"))
-    )
-    located = look_up(listings, searches.select("search_id", "location"), "search_id")
-    completed = (
-        look_up(located, only_address, "org_name")
-        .withColumn("address", F.expr("coalesce(nullif(address, ''), only_address, '')"))
-        .withColumn("org_id", F.xxhash64("org_name", "address"))
+    Recall is over all ``n_test`` such contacts whose website is listed under their name, or under one name only,
+    so it counts those for which no candidate was found. Precision is over the links that a website can judge.
+    """
+    sites = sightings.dropna(subset="site")
+    sole = sites.groupBy("site").agg(F.expr("min(name) <=> max(name) AS is_sole")).where("is_sole")
+    tested = contacts.where("held_out AND site IS NOT NULL")
+    named_alike = look_up(tested, sites.select("site", "name").distinct(), ["site", "name"], "left_semi")
+    listed = look_up(tested, sole, "site", "left_semi").unionByName(named_alike).selectExpr("row_id", "true AS listed")
+    unaided = scored.where(f"held_out AND found_without_website AND match_probability >= {threshold}")
+    return listed.distinct().join(best_links(unaided, threshold), "row_id", "full").selectExpr(
+        "count_if(listed) AS n_test",
+        "try_divide(count_if(same_website), count(same_website)) AS precision",
+        "try_divide(count_if(listed AND same_website), count_if(listed)) AS recall",
     )
-    return _describe(completed, "org_id", "org_name", "address", "captured_at")
 
 
 def _describe(records: DataFrame, *keep: str) -> DataFrame:
@@ -157,12 +177,18 @@ def _describe(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _clues(described: DataFrame, owner: str) -> DataFrame:
-    hashes = [
-        f"if({' OR '.join(f'{field} IS NULL' for field in fields)}, NULL, xxhash64({no}, {', '.join(fields)}))"
-        for no, fields in enumerate(CLUES)
-    ]
-    return described.selectExpr(owner, f"posexplode(array({', '.join(hashes)})) AS (clue_no, clue)").dropna()
+def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """For each clue of each contact that is listed: one organisation that has it, and whether that one ``is_sole``."""
+
+    def clue(number: int, fields: Sequence[str]) -> str:
+        incomplete = " OR ".join(f"{field} IS NULL" for field in fields)
+        value = f"if({incomplete}, NULL, xxhash64({number}, {', '.join(fields)}))"
+        return f"struct({value} AS clue, {'site' in fields} AS by_site, {'name' in fields} AS by_name)"
+
+    each = f"inline(array({', '.join(clue(number, fields) for number, fields in enumerate(clues))}))"
+    holders = sightings.selectExpr("org_id", each).dropna().groupBy("clue")
+    pointers = holders.agg(F.min("org_id").alias("org_id"), F.expr("min(org_id) = max(org_id) AS is_sole"))
+    return look_up(contacts.selectExpr("row_id", each).dropna(), pointers, "clue", "inner").drop("clue")
 
 
 def _compare(field: str) -> list[Column]:

@@ -121,6 +121,26 @@ def test_links_are_found_despite_typing_errors_moves_and_a_shared_switchboard(sp
     assert read_stored(spark, f"{output}/link_model/report").first()["precision"] >= 0.95
 
 
+def test_two_spellings_and_shared_clues_lose_no_link(spark, tables):
+    listed = [item("Oak Choir", f"12 Mill {road}", "0111222333", None, "http://oak.example") for road in ("Road", "Rd")]
+    listed += [item("Food Bank", f"{no} Kiln Lane", "0999888777", None, "http://food.example") for no in range(1, 9)]
+    tables.add_rows("search_pages", "page_id search_id captured_at html", [(1, 1, at(0), page(state(listed)))])
+    contacts = [(0, "Oak Choir", "12 Mill Road", "0111222333", "oak.example")]
+    contacts += [(no, "The Food Bank", f"{no} Kiln Ln", "0999888777", "www.food.example/") for no in range(1, 9)]
+    tables.add_rows("contacts", "row_id org_name address phone website", contacts)
+    links = rows(predictions.link_listings_to_contacts(spark, tables.path), "row_id address")
+    assert links == [(0, "12 Mill Road"), *((no, f"{no} Kiln Lane") for no in range(1, 9))]
+
+
+def test_recall_counts_the_contacts_that_no_clue_but_their_website_finds(spark, tables, output):
+    listed = [item(f"Club {name}", None, None, None, f"http://{name}.example") for name in "abcdefghijklmnopqrst"]
+    tables.add_rows("search_pages", "page_id search_id captured_at html", [(1, 1, at(0), page(state(listed)))])
+    tables.add_rows("contacts", "row_id website", enumerate(f"{name}.example" for name in "abcdefghijklmnopqrst"))
+    assert predictions.link_listings_to_contacts(spark, tables.path, output=output).count() == 20
+    report = read_stored(spark, f"{output}/link_model/report").first()
+    assert report["n_test"] > 0 and report["recall"] == 0
+
+
 def test_themes_propose_the_categories_that_the_campaign_misses(spark, tables):
     rng = random.Random(4)
     wordings = {"Animal Care": "Cat Rescue", "Food (Relief)": "Soup Kitchen", "Heritage": "Steam Railway"}
