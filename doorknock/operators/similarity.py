@@ -27,9 +27,16 @@ MAX_COMBINATIONS = 500
 # Rarity is counted in this many hashed counters. Any order is exact; a good one only keeps groups small.
 RARITY_COUNTERS = 1 << 15
 
+# The names that meet on a key are compared in tiles of about this height and width, each of which any task can take.
+TILE_NAMES = 1024
+_SAMPLED_PER_TILE = 32
+
 
 def similar_names(
-    contacts: DataFrame, threshold: float = 0.8, location_sizes: tuple[int, ...] = LOCATION_SIZES
+    contacts: DataFrame,
+    threshold: float = 0.8,
+    location_sizes: tuple[int, ...] = LOCATION_SIZES,
+    tile_names: int = TILE_NAMES,
 ) -> DataFrame:
     """All pairs of different names in one location whose trigram sets have at least this Jaccard index.
 
@@ -38,7 +45,7 @@ def similar_names(
     if not 0.01 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.01 and 1")
     names = materialize(_distinct_names(contacts))
-    pairs = _candidates(names, Fraction(math.floor(threshold * 100), 100), location_sizes)
+    pairs = _candidates(names, Fraction(math.floor(threshold * 100), 100), location_sizes, tile_names)
     for side in "ab":
         pairs = look_up(pairs, names.toDF(*(f"{name}_{side}" for name in names.columns)), f"row_id_{side}", "inner")
     return (
@@ -48,6 +55,29 @@ def similar_names(
     )
 
 
+def in_tiles(left: DataFrame, right: DataFrame, tile_names: int) -> tuple[DataFrame, DataFrame]:
+    """Refine the ``key`` of both sides so that few rows share one, yet every two that shared one still meet once.
+
+    A crowded key's rows are dealt into parts, and each part of one side meets each of the other under a new key.
+    Crowds are estimated from a sample of the names, which affects only how evenly the work is spread.
+    """
+    one_in = max(tile_names // _SAMPLED_PER_TILE, 1)
+    sampled = left.union(right).where(f"pmod(hash(row_id), {one_in}) = 0")
+    n_parts = F.expr(f"ceil(count(*) * {one_in} / {tile_names}) AS n_parts")
+    crowded = materialize(sampled.groupBy("key").agg(n_parts).where("n_parts > 1"))
+
+    def tiled(side: DataFrame, place: str) -> DataFrame:
+        return (
+            look_up(side, crowded, "key")
+            .fillna({"n_parts": 1})
+            .selectExpr("*", "pmod(xxhash64(row_id), n_parts) AS own", "explode(sequence(0, n_parts - 1)) AS other")
+            .withColumn("key", F.expr(f"xxhash64(key, {place})"))
+            .select(side.columns)
+        )
+
+    return tiled(left, "own, other"), tiled(right, "other, own")
+
+
 def _distinct_names(contacts: DataFrame) -> DataFrame:
     """The representatives, each with the 64-bit hashes of its trigrams."""
     location, name = (collapse_spaces(F.lower(column)) for column in ("location", "org_name"))
@@ -60,7 +90,7 @@ def _distinct_names(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(names: DataFrame, share: Fraction, location_sizes: tuple[int, ...]) -> DataFrame:
+def _candidates(names: DataFrame, share: Fraction, location_sizes: tuple[int, ...], tile_names: int) -> DataFrame:
     """The pairs that meet on a key and pass the cheap tests that every similar pair passes."""
     max_depth = len(location_sizes) + 1
     profiles = materialize(_profiles(names, share, location_sizes))
@@ -71,14 +101,16 @@ def _candidates(names: DataFrame, share: Fraction, location_sizes: tuple[int, ..
     partner_depths = F.transform(F.sequence(_share_of(size, share), size), lambda n: _depth(n, share, max_depth))
     as_shorter = profiles.withColumn("k", _depth(size, share, max_depth))
     as_longer = profiles.withColumn("k", F.explode(F.array_distinct(partner_depths)))
-    shorter = _join_keys(as_shorter, 2 * share / (1 + share), max_depth).alias("s")
-    longer = _join_keys(as_longer, share, max_depth).alias("l")
+    shorter, longer = in_tiles(
+        _join_keys(as_shorter, 2 * share / (1 + share), max_depth), _join_keys(as_longer, share, max_depth), tile_names
+    )
 
     # Each bit in which two signatures differ stands for a trigram that only one of the names has.
     differing, may_differ = "bit_count(s.signature ^ l.signature)", (1 - share) / (1 + share)
     # Spark's size estimates ignore exploding, so without the hint it might broadcast the keys.
     return (
-        longer.join(shorter.hint("shuffle_merge"), "key")
+        longer.alias("l")
+        .join(shorter.alias("s").hint("shuffle_merge"), "key")
         .where("s.size < l.size OR (s.size = l.size AND s.row_id < l.row_id)")
         .where(f"{differing} * {may_differ.denominator}L <= (s.size + l.size) * {may_differ.numerator}L")
         .selectExpr("least(s.row_id, l.row_id) AS row_id_a", "greatest(s.row_id, l.row_id) AS row_id_b")

@@ -91,3 +91,17 @@ def test_no_depth_of_key_loses_a_pair(spark, tables, threshold, location_sizes):
     tables.add("contacts", contacts)
     found = similarity.similar_names(read_contacts(spark, tables.path), threshold, location_sizes)
     assert_same_rows(rows(found), brute_force.similar_names(contacts, threshold))
+
+
+def test_a_town_of_templated_names_loses_no_pair(spark, tables):
+    contacts = [{"row_id": no, "org_name": f"Scout Group {no:010b}", "location": "Varnholt"} for no in range(400)]
+    tables.add("contacts", contacts)
+    found = similarity.similar_names(read_contacts(spark, tables.path), tile_names=64)
+    assert_same_rows(rows(found), brute_force.similar_names(contacts, 0.8))
+
+
+def test_a_crowded_key_is_cut_into_small_tiles_in_which_every_two_rows_meet_once(spark):
+    crowd = spark.range(600).selectExpr("id AS row_id", "7L AS key")
+    left, right = similarity.in_tiles(crowd, crowd, tile_names=128)
+    meetings = [n for _, n in rows(left.join(right, "key").groupBy("key").count())]
+    assert sum(meetings) == 600 * 600 and max(meetings) < 128 * 128
