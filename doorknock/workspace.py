@@ -67,24 +67,18 @@ def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) ->
     need, and the planner sees the real size of the result instead of an estimate. The folder made here is
     removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.options(**(options or {})).parquet(path)
-    system, written = _hadoop_path(spark, path)
+    stored, system, written = _store(rows, options)
     system.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the folder made here goes at the end of the block, as long-running streams need."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "increment")
-    rows.write.parquet(path)
+def materialized(rows: DataFrame, options: Mapping[str, object] | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the folder made here goes at the end of the block, and no later plan may read it."""
+    stored, system, written = _store(rows, options)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield stored
     finally:
-        system, written = _hadoop_path(spark, path)
         system.delete(written, True)
 
 
@@ -128,6 +122,13 @@ def send_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _store(rows: DataFrame, options: Mapping[str, object] | None) -> tuple:
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), *_hadoop_path(spark, path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
