@@ -6,14 +6,14 @@ valid while the table is updated. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorknock.operators.joins import look_up
-from doorknock.workspace import list_paths, settings_table
+from doorknock.workspace import list_paths, path_exists, settings_table
 
 # A subfolder's name says how to read it, for example "version=000000007-upsert.batch_id.slot-12".
 _VERSION = re.compile(
@@ -47,7 +47,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._completed())
+        return any(map(self._is_complete, reversed(self._started())))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -123,14 +123,15 @@ class StoredTable:
         return path
 
     def _write(self, rows: DataFrame, kind: str, increment: int | None, partition_by: str | None = None) -> str:
+        started = self._started()
         if increment is not None:
             kind = f"{kind}-{increment}"
-            for version in self._completed():
-                if version["increment"] == str(increment):
+            for version in started:
+                if version["increment"] == str(increment) and self._is_complete(version):
                     # A stream rebuilds its state while the replayed rows are computed, so they must be consumed.
                     rows.write.format("noop").mode("append").save()
                     return f"{self.folder}/{version[0]}"
-        number = max((int(version["number"]) for version in self._started()), default=0) + 1
+        number = max((int(version["number"]) for version in started), default=0) + 1
         path = f"{self.folder}/version={number:09d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=partition_by)
@@ -144,15 +145,20 @@ class StoredTable:
         return self.spark.read.load(paths, "parquet", self.schema, **options)
 
     def _started(self) -> list[re.Match]:
-        return _versions(path.split("/")[-1] for path in list_paths(self.spark, self.folder, "version=*"))
+        names = sorted(path.split("/")[-1] for path in list_paths(self.spark, self.folder, "version=*"))
+        return [version for version in map(_VERSION.fullmatch, names) if version]
 
-    def _completed(self) -> list[re.Match]:
-        return _versions(path.split("/")[-2] for path in list_paths(self.spark, self.folder, "version=*/_SUCCESS"))
+    def _is_complete(self, version: re.Match) -> bool:
+        return path_exists(self.spark, f"{self.folder}/{version[0]}/_SUCCESS")
 
     def _current(self) -> list[re.Match]:
-        versions = self._completed()
-        last_full = max((i for i, version in enumerate(versions) if version["kind"] == "full"), default=0)
-        return versions[last_full:]
+        """The latest full version and those after it. Superseded ones are not looked into."""
+        current = []
+        for version in filter(self._is_complete, reversed(self._started())):
+            current.append(version)
+            if version["kind"] == "full":
+                break
+        return current[::-1]
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
@@ -168,7 +174,3 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
 def checksum(rows: DataFrame) -> int | None:
     """A hash of some distinct rows, whatever their order."""
     return rows.select(F.bit_xor(F.xxhash64("*"))).first()[0]
-
-
-def _versions(names: Iterable[str]) -> list[re.Match]:
-    return [version for version in map(_VERSION.fullmatch, sorted(names)) if version]
