@@ -29,7 +29,8 @@ def test_the_report_has_every_place_of_the_key_phrases(spark, corpus_dir):
             if phrase.startswith(word) and words[place : place + phrase.count(" ") + 1] == phrase.split()
         ]
         places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
-        expected.append((doc["doc_id"], len(words), len(found), min(places, default=None), max(places, default=None), labels))
+        first, last = min(places, default=None), max(places, default=None)
+        expected.append((doc["doc_id"], len(words), len(found), first, last, labels))
     report = report_licenses(spark, corpus_dir).toArrow()
     assert_same_rows(rows(report, "doc_id n_words n_base first_word last_word base_labels"), expected)
     for base_labels, labels, score in rows(report, "base_labels labels score"):

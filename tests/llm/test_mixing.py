@@ -24,7 +24,8 @@ def targets_by_hand(sizes: dict) -> dict:
 
 
 def test_targets_are_reshared_and_documents_repeated_at_their_rate(spark, corpus_dir):
-    docs = [(d["doc_id"], d["source"], len((d["text"] or "").encode().split())) for d in records_of(corpus_dir, "documents")]
+    records = records_of(corpus_dir, "documents")
+    docs = [(doc["doc_id"], doc["source"], len((doc["text"] or "").encode().split())) for doc in records]
     sizes = {name: sum(size for _, source, size in docs if source == name) for name in {doc[1] for doc in docs}}
     mixed, targets = mix_documents(spark, corpus_dir).toArrow(), targets_by_hand(sizes)
     assert_same_rows(rows(mixed, "doc_id source size source_size"), [(*doc, sizes[doc[1]]) for doc in docs])

@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter
 
-import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from doorknock.llm.jobs import shard_documents
@@ -55,6 +55,26 @@ def test_copies_of_a_row_go_to_different_shards(spark):
     assert len(set(rows(assign_shards(thrice, 6), "doc_id shard"))) > 0.98 * 1800
 
 
+def test_no_task_gets_a_whole_source_or_all_copies_of_a_row(spark):
+    docs = spark.range(8_000, numPartitions=16).selectExpr("id * (id % 2) AS doc_id", "'a' AS text", "'b' AS source")
+    with settings(spark, UNMERGED):
+        sharded = assign_shards(docs, 3)
+        ranked = [path for path in sharded.inputFiles() if "row" in spark.read.parquet(path).columns]
+        per_task = rows(sharded.groupBy(F.spark_partition_id()).agg(F.count("slot"), F.max("shard")))
+    assert max(spark.read.parquet(path).count() for path in ranked) < 2_000
+    assert max(n_rows for _, n_rows, _ in per_task) < 2_000
+
+
+def test_lost_tasks_change_no_slot(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("loss made up for the test")
+
+    docs = skewed(spark, 200)
+    assert rows(assign_shards(docs.mapInArrow(fail_once, docs.schema), 5)) == rows(assign_shards(docs, 5))
+
+
 def test_fewer_rows_than_shards_and_clashing_columns(spark):
     sharded = assign_shards(with_clashing_columns(skewed(spark, 3)).withColumn("SHARD", F.lit("old")), 24)
     assert_even_and_gapless(rows(sharded, "shard slot"), 24)

@@ -5,14 +5,17 @@ import gzip
 import hashlib
 import io
 import zlib
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from doorknock.llm.documents import read_corpus_table
 from doorknock.llm.jobs import archive_pages
 from doorknock.llm.warc import read_warc, restore_pages, write_warc
 from doorknock.llm.warc_format import pack_page, read_records
+from doorknock.sources.folders import new_file
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, at, records_of, rows
 
@@ -51,13 +54,29 @@ def test_pages_come_back_whole_from_many_small_archives(spark, odd_corpus, outpu
         write_warc(pages, output, at(0))
 
 
+def test_a_task_that_is_lost_midway_doubles_no_record(spark, odd_corpus, output, monkeypatch):
+    @contextmanager
+    def write_and_fail_once(system, path):
+        with new_file(system, path) as stream:
+            yield stream
+            if TaskContext.get().attemptNumber() == 0 and path.endswith("0002.warc.gz"):
+                raise OSError("loss made up for the test")
+
+    monkeypatch.setattr("doorknock.llm.warc.new_file", write_and_fail_once)
+    pages = read_corpus_table(spark, odd_corpus, "pages")
+    write_warc(pages, output, at(0), archive_bytes=4000)
+    assert list(Path(output).glob(".*.part"))
+    assert rows(read_warc(spark, output), "page_id") == rows(pages, "page_id")
+
+
 def test_a_record_is_one_gzip_member_framed_by_its_length():
     payload = b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" + member(9)
     inflater = zlib.decompressobj(31)
     head, _, rest = inflater.decompress(member(1, payload) + member(2)).partition(b"\r\n\r\n")
     assert inflater.unused_data == member(2)
     assert head.startswith(b"WARC/1.1\r\n") and head.endswith(b"Content-Length: %d" % (len(rest) - 4))
-    found = [(record["offset"], record["payload"]) for record in read_records(io.BytesIO(member(1, payload) + member(2)))]
+    records = read_records(io.BytesIO(member(1, payload) + member(2)))
+    found = [(record["offset"], record["payload"]) for record in records]
     assert found == [(0, payload), (len(member(1, payload)), b"<p>Hello</p>")]
 
 
@@ -88,4 +107,5 @@ def test_damage_is_reported_and_reading_goes_on(problem):
 
 def test_an_archive_that_is_cut_off_says_so(spark, folder):
     (folder / "cut off.warc.gz").write_bytes(member(1) + member(2)[:-20])
-    assert rows(read_warc(spark, folder), "page_id problem") == [(None, "unreadable: the archive is cut off"), (1, None)]
+    found = rows(read_warc(spark, folder), "page_id problem")
+    assert found == [(None, "unreadable: the archive is cut off"), (1, None)]
