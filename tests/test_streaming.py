@@ -142,9 +142,10 @@ def test_sessions_change_while_the_stream_runs(spark, tables, output):
 
 def test_overdue_messages_are_flagged_and_cleared_while_the_stream_runs(spark, tables, output):
     flagged, now = StoredTable(spark, f"{output}/unanswered_messages"), datetime.now(timezone.utc)
-    queued = [(1, at(0)), (2, now - timedelta(days=1, seconds=-10)), (3, now)]
+    times = [at(0), now - timedelta(days=1, seconds=-10), now]
+    queued = [(no, moment, 7, "a@b.test") for no, moment in enumerate(times, 1)]
     with running(spark, delivery.stream_unanswered_messages, tables.path, output):
-        tables.add_rows("recipients", "recipient_id queued_at batch_id email", [(*row, 7, "a@b.test") for row in queued])
+        tables.add_rows("recipients", "recipient_id queued_at batch_id email", queued)
         wait_for(flagged, "recipient_id", [(1,), (2,)])
         tables.add_rows("responses", RESPONSE, [(1, 7, 1, 500, at(60))])
         wait_for(flagged, "recipient_id", [(2,)])
