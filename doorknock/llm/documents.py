@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+IDENTITY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in ``<name>.parquet``, with whatever columns it has."""
@@ -12,9 +14,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def identity() -> Column:
     """What stands for a document in joins: its id and a hash of its text.
 
-    An id alone may be null or used twice. This struct is never null, and only repeated rows share it.
+    An id alone may be null or used twice. This struct is never null, and only repeated rows share it. It has just
+    the type that it is read back with, or a join with a stored copy would cast it and so need a shuffle of its own.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(IDENTITY_TYPE)
 
 
 def pack(docs: DataFrame, **working: Column) -> DataFrame:
