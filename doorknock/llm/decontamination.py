@@ -15,23 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doorknock.llm.documents import identity, pack, unpack
+from doorknock.llm.documents import IDENTITY_TYPE, identity, pack, unpack
 from doorknock.llm.postings import Segment, Windows, invert
 from doorknock.llm.text_batches import text_bytes, text_slices
 from doorknock.operators.joins import look_up
-from doorknock.workspace import materialize, send_with_tasks
+from doorknock.workspace import materialize, materialized, send_with_tasks
 
 send_with_tasks(__name__)
 
+SEGMENT_BYTES = 4 << 20
 _SEGMENT_SCHEMA = (
-    "identities array<struct<doc_id: bigint, text_hash: bigint>>, n_words array<bigint>, terms array<binary>, "
+    f"identities array<{IDENTITY_TYPE}>, n_words array<bigint>, terms array<binary>, "
     "frequencies array<int>, positions binary"
 )
 # A row of the index has megabytes, so Parquet must look at the size of its row group after every row.
 _WIDE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 
-def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int = 4 << 20) -> DataFrame:
+def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Store the postings of every word of every row, and return the index, one row per segment.
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z lower-cased. An index written to a
@@ -40,10 +41,7 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
     A null or empty text has no words. Rows with null or repeated ids are indexed like any other, columns besides
     ``doc_id`` and ``text`` are ignored, and no rows give an empty index.
     """
-    schema = StructType.fromDDL(_SEGMENT_SCHEMA)
-    texts = docs.select(identity().alias("identity"), text_bytes().alias("text"))
-    index = texts.mapInArrow(partial(_invert, schema=to_arrow_schema(schema), segment_bytes=segment_bytes), schema)
-    index = index.withColumn("segment", F.monotonically_increasing_id())
+    index = _segments(docs, segment_bytes)
     if folder is None:
         return materialize(index, _WIDE_ROWS)
     index.write.options(**_WIDE_ROWS).parquet(folder)
@@ -65,7 +63,7 @@ def find_matches(
     items = materialize(benchmark.select("item_id", text_bytes().alias("text")).distinct())
     n_blocks = max(math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes), 1)
     schema = (
-        "segment bigint, text_no int, identity struct<doc_id: bigint, text_hash: bigint>, "
+        f"segment bigint, text_no int, identity {IDENTITY_TYPE}, "
         f"item_id {items.schema['item_id'].dataType.simpleString()}, start bigint, end bigint, exact boolean"
     )
 
@@ -108,10 +106,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
 
     Null and empty texts stay, and repeated rows all stay or all go. An empty benchmark removes nothing.
     """
-    leaked = materialize(find_matches(build_index(docs), benchmark, window, slop).select("identity").distinct())
+    with materialized(_segments(docs, SEGMENT_BYTES), _WIDE_ROWS) as index:
+        leaked = materialize(find_matches(index, benchmark, window, slop).select("identity").distinct())
     return unpack(look_up(pack(docs, identity=identity()), leaked, "identity", "left_anti"))
 
 
+def _segments(docs: DataFrame, segment_bytes: int) -> DataFrame:
+    schema = StructType.fromDDL(_SEGMENT_SCHEMA)
+    texts = docs.select(identity().alias("identity"), text_bytes().alias("text"))
+    segments = texts.mapInArrow(partial(_invert, schema=to_arrow_schema(schema), segment_bytes=segment_bytes), schema)
+    return segments.withColumn("segment", F.monotonically_increasing_id())
+
+
 def _words_covered(sorted_stretches: Column) -> Column:
     def add(so_far: Column, stretch: Column) -> Column:
         end = F.greatest(so_far["end"], stretch["end"])
