@@ -37,6 +37,8 @@ _DOTTED_I, _COMBINING_DOT = 0x130, 0x307
 # Tokens are numbered in the order they arise: the 256 bytes, the 256 bytes that end a piece, then the merges.
 _ENDS_PIECE, _FIRST_MERGE = 256, 512
 _MAX_REMEMBERED = 1 << 20
+# No piece spans a space, so a very long text can be worked through in stretches that end at one.
+_STRETCH = re.compile(r"(?s).{1,5000000}[^ \n]*")
 
 
 class Merges:
@@ -136,7 +138,8 @@ class PrefixCounter:
         splits = [self._special.split(text) + [""] for text in composed]
         # A special string is ordinary text until its last character, and from then on a single token.
         parts = [(plain, special) for split in splits for plain, special in zip(split[::2], split[1::2])]
-        steps = self._steps("".join(f" {plain}{special}" for plain, special in parts))
+        stretches = _STRETCH.finditer("".join(f" {plain}{special}" for plain, special in parts))
+        steps = np.concatenate([self._steps(stretch[0]) for stretch in stretches])
         part_steps = np.split(steps, offsets_of([1 + len(plain) + len(special) for plain, special in parts])[1:-1])
         for (_, special), step in zip(parts, part_steps):
             if special:

@@ -51,6 +51,12 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, n_tokens, texts):
         assert table[-1] == n_tokens(text)
 
 
+def test_a_text_of_many_megabytes_counts_as_its_parts_do(counter, n_tokens):
+    part = f"{prose(1, 100)} they'll <|endoftext|> "
+    [(_, table)] = counter.tables([part.encode() * 10_000])
+    assert table[:: len(part)].tolist() == list(range(0, n_tokens(part) * 10_001, n_tokens(part)))
+
+
 def test_budget_questions_are_answered_from_the_table(spark, tokenizer, n_tokens):
     texts = [None, "", "Thoughtfully international  cooperation", prose(1, 30), "😀漢字"]
     docs = with_clashing_columns(documents(spark, texts))
