@@ -20,7 +20,7 @@ def report_licenses(spark: SparkSession, data_dir: str, *, threshold: float = 0.
     """Label every document with the licenses whose names or notices it contains.
 
     The ``base`` columns and the first and last word concern the key phrases only. ``score`` is the highest
-    containment among all matches, and 0 without any.
+    containment among all ``n_matches`` pairs of a block and a template, and 0 without any.
     """
     scanned = licenses.scan_licenses(_documents(spark, data_dir), TEMPLATES, threshold)
     key_matches = F.filter("matches", lambda match: match["template"].isin(*map(TEMPLATES.index, KEY_PHRASES)))
@@ -34,6 +34,7 @@ def report_licenses(spark: SparkSession, data_dir: str, *, threshold: float = 0.
         _sorted_list(key_matches["label"]).alias("base_labels"),
         _sorted_list(F.col("matches.label")).alias("labels"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+        F.size("matches").cast("bigint").alias("n_matches"),
     )
 
 
