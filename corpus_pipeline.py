@@ -4,7 +4,7 @@ Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``. ``DATA`` holds the Pa
 ``labels`` and ``benchmark``; the shards are written to the new folder ``OUTPUT``.
 
 Every stage takes all that the one before it kept, and passes any columns through unchanged. A null text counts as
-empty, ids may be null or repeated, and an empty table stays empty.
+empty, long texts are read whole, ids may be null or repeated, and an empty table stays empty.
 """
 
 import argparse
@@ -19,28 +19,45 @@ N_SHARDS = 24
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more. A third of the labels stays unseen, to audit the stage with."""
+    """Drop the documents that score 0.7 or more. A third of the labels stays unseen, to audit the stage with.
+
+    Only the text decides, so equal texts all stay or all go. Null and empty texts score as harmless ones, and
+    without labels nothing is dropped.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~toxicity.held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels), threshold=0.7)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of every group of near duplicates; repeated rows are such a group."""
+    """Keep one row, that with the lowest id, of every group of near duplicates.
+
+    Null ids come last, and equal ids are told apart by their texts. Repeated rows are one group, and so are all
+    texts without words.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay. A clean text stays even if a contaminated one has the same id, or both have none.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents, at most three times, until the sources weigh 1, 2 and 3 in turn."""
+    """Sample and repeat documents, at most three times, until the sources weigh 1, 2 and 3 in turn.
+
+    Copies keep their id. A null source is a source of its own, and one without any words gives no rows.
+    """
     return mixing.mix_sources(docs, mixing.Recipe(weights=(1, 2, 3), max_rate=3).plan(docs, mixing.word_count()))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a ``shard`` and a ``slot`` to every row, repeats included, so that every shard has the same mixture."""
+    """Add a ``shard`` and a ``slot`` to every row, so that every shard has the same mixture.
+
+    Repeated rows and rows with nulls each get a slot. Earlier columns with those two names are replaced.
+    """
     return sharding.assign_shards(docs, N_SHARDS)
 
 
