@@ -18,7 +18,7 @@ from doorknock.functions.patterns import fold_case, found_in, match_patterns, pa
 from doorknock.operators.blocklist import exclude_blocked, flag_blocked
 from doorknock.operators.ordering import first_per_group
 from doorknock.operators.selection import BATCH_LIMIT, conform_contacts, filter_has_email, keyword_text
-from doorknock.workspace import settings_table
+from doorknock.workspace import materialize, settings_table
 
 REQUESTS_PER_PASS = 500
 
@@ -58,12 +58,16 @@ def select_for_requests(
     limit: int = BATCH_LIMIT,
     pass_size: int = REQUESTS_PER_PASS,
 ) -> DataFrame:
-    """For each valid request, what ``select_contacts`` would pick, numbered by ``seq``."""
+    """For each valid request, what ``select_contacts`` would pick, numbered by ``seq``.
+
+    Only ids and addresses are checked and ranked; the details are fetched for the few winners.
+    """
     reachable = filter_has_email(contacts)
     matches = over_passes(requests, pass_size, lambda some: _match(reachable, some))
-    wanted = conform_contacts(matches.where("category_found AND keyword_found"), "request_id", "row_id")
-    first = first_per_group(exclude_blocked(wanted, blocklist), ["request_id"], ["row_id"], limit)
-    return conform_contacts(first, "request_id", "seq", "row_id")
+    wanted = matches.where("category_found AND keyword_found").select("request_id", "row_id", "email")
+    winners = first_per_group(exclude_blocked(wanted, blocklist).drop("email"), ["request_id"], ["row_id"], limit)
+    detailed = materialize(winners).join(conform_contacts(contacts, "row_id"), "row_id")
+    return conform_contacts(detailed, "request_id", "seq", "row_id")
 
 
 def selection_funnel(
