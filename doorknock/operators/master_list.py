@@ -154,13 +154,19 @@ def coverage_cube(contacts: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
 
 
-def split_by_location(contacts: DataFrame, max_rows: int) -> DataFrame:
+def location_totals(contacts: DataFrame) -> DataFrame:
+    """Each ``location_key`` with the ``n_rows`` and a ``checksum`` of its contacts."""
+    per_location = contacts.groupBy(clean(or_empty("location")).alias("location_key"))
+    return per_location.agg(F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(*contacts.columns)).alias("checksum"))
+
+
+def split_by_location(contacts: DataFrame, totals: DataFrame, max_rows: int) -> DataFrame:
     """Add ``location_key`` and ``file_no``, which cuts each location into parts of ``max_rows`` in list order.
 
-    Only the locations that need more than one part are ranked.
+    Only the locations that need more than one part, according to their ``totals``, are ranked.
     """
     keyed = contacts.withColumn("location_key", clean(or_empty("location")))
-    crowded = materialize(keyed.groupBy("location_key").count().where(F.col("count") > max_rows))
+    crowded = materialize(totals.where(F.col("n_rows") > max_rows))
     if crowded.isEmpty():
         return keyed.withColumn("file_no", F.lit(1))
     placed = with_position(look_up(keyed, crowded, "location_key", "left_semi"), ["location_key", "row_id"])

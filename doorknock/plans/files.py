@@ -6,7 +6,7 @@ Uploads come from the contact_files table or, where ``uploads`` is given, from t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.operators.master_list import split_by_location
+from doorknock.operators.master_list import location_totals, split_by_location
 from doorknock.operators.selection import conform_contacts
 from doorknock.plans.inputs import read_uploads
 from doorknock.plans.outputs import quarantine, set_aside
@@ -14,7 +14,7 @@ from doorknock.sources.contact_files import data_rows, file_report, has_required
 from doorknock.sources.stored import StoredTable
 from doorknock.sources.tables import read_contacts
 from doorknock.sources.workbooks import MAX_WORKBOOK_ROWS, export_workbooks
-from doorknock.workspace import output_folder
+from doorknock.workspace import materialize, output_folder
 
 
 def scan_workbooks(
@@ -61,9 +61,10 @@ def write_workbooks(
     The export is named after a checksum of the list, so a rerun writes over its own files instead of beside them.
     """
     contacts = conform_contacts(read_contacts(spark, data_dir), "row_id")
-    edition = contacts.select(F.hex(F.bit_xor(F.xxhash64(F.lit(max_rows), *contacts.columns)))).first()[0]
+    totals = materialize(location_totals(contacts))
+    edition = totals.select(F.hex(F.xxhash64(F.lit(max_rows), F.bit_xor("checksum")))).first()[0]
     return export_workbooks(
-        split_by_location(contacts, max_rows),
+        split_by_location(contacts, totals, max_rows),
         f"{output_folder(spark, output)}/workbooks",
         group=["location_key", "file_no"],
         name="contacts_{location_key}_{file_no}_{digest}.xlsx",
