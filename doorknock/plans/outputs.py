@@ -28,17 +28,19 @@ def write_outbox(messages: DataFrame, bundle: Bundle, output: str, folder_per_ba
     A payload may be a million times larger than its row, so the tasks are sized by the bytes that they will write.
     ``folder_per_batch`` is a name for the batch id under which each batch gets a subfolder.
     """
-    spark = messages.sparkSession
+    outbox = stored_outbox(messages.sparkSession, output)
     if not bundle.n_files:
         log.warning("there is no PDF file to attach, so the outbox is empty")
-    n_messages = messages.count() if bundle.n_files else 0
-    n_tasks = max(math.ceil(n_messages * bundle.payload_bytes / PAYLOAD_BYTES_PER_TASK), fixed_partitions(spark))
-    if folder_per_batch and n_messages:
-        arranged = messages.repartitionByRange(n_tasks, "batch_id", "seq")
-        arranged = arranged.withColumn(folder_per_batch, F.col("batch_id")).sortWithinPartitions(folder_per_batch)
-        stored_outbox(spark, output).replace_by(compose_messages(arranged, bundle), folder_per_batch)
+    per_task = max(PAYLOAD_BYTES_PER_TASK // max(bundle.payload_bytes, 1), 1)
+    n_tasks = math.ceil(messages.count() / per_task) if bundle.n_files else 0
+    if folder_per_batch and n_tasks:
+        n_tasks = max(n_tasks, fixed_partitions(outbox.spark))
+        gathered = messages.repartition(n_tasks, "batch_id", F.expr(f"seq div {per_task}"))
+        arranged = gathered.withColumn(folder_per_batch, F.col("batch_id")).sortWithinPartitions(folder_per_batch)
+        outbox.replace_by(compose_messages(arranged, bundle), folder_per_batch)
     else:
-        stored_outbox(spark, output).replace(compose_messages(messages.repartition(n_tasks, "recipient_id"), bundle))
+        dealt = messages.repartition(n_tasks, "recipient_id") if n_tasks > 1 else messages
+        outbox.replace(compose_messages(dealt, bundle))
 
 
 def write_send_report(outcomes: DataFrame, n_attachments: Column, output: str) -> tuple[DataFrame, DataFrame]:
