@@ -86,7 +86,8 @@ def find_mentions(docs: DataFrame, context_words: int) -> DataFrame:
     A match starts where all earlier matches and the gaps between them end, so offsets are a running sum.
     """
     matches = F.concat(*(_matches(identifier, context_words) for identifier in IDENTIFIERS))
-    found = docs.select(identity().alias("identity"), F.inline(matches))
+    # Selected beside the generator, the identity would hash the whole text again for every match.
+    found = docs.select(identity().alias("identity"), "text").select("identity", F.inline(matches))
     distinct = found.groupBy(found.columns).agg(F.count("*").alias("copies"))
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("identity", "kind").orderBy("number"))
     placed = distinct.withColumn("end", end.cast("int")).where(F.isnotnull("mention"))
@@ -155,9 +156,8 @@ def _matches(identifier: Identifier, context_words: int) -> Column:
         )
 
     matches = F.regexp_extract_all("text", F.lit(identifier.pattern), 0)
-    described = using(
-        F.split("text", identifier.pattern), lambda gaps: F.transform(matches, lambda match, no: describe(gaps, match, no))
-    )
+    between = F.split("text", identifier.pattern)
+    described = using(between, lambda gaps: F.transform(matches, lambda match, no: describe(gaps, match, no)))
     return F.when(F.col("text").rlike(identifier.clue), described).otherwise(F.array())
 
 
@@ -174,7 +174,7 @@ def _occurrences(docs: DataFrame, risky: DataFrame) -> DataFrame:
 
     bits = risky.withColumns(filter_bit(F.col("term"))).groupBy("filter_row").agg(F.bit_or("bit").alias("bits"))
     passages = F.regexp_extract_all(or_empty("text"), F.lit(rf"\G(?:{_GAP_AND_WORD}){{1,{_PASSAGE_WORDS}}}+"), 0)
-    offsets = F.expr("aggregate(passages, array(0), (ends, next) -> ends || array(element_at(ends, -1) + length(next)))")
+    offsets = F.expr("aggregate(passages, array(0), (ends, p) -> ends || array(element_at(ends, -1) + length(p)))")
     up_to_word = F.format_string(f"^(?:{_GAP_AND_WORD}){{%d}}+", F.col("number") + 1)
     candidates = (
         docs.select(identity().alias("identity"), passages.alias("passages"))
