@@ -33,11 +33,12 @@ def write_outbox(messages: DataFrame, bundle: Bundle, output: str, folder_per_ba
         log.warning("there is no PDF file to attach, so the outbox is empty")
     per_task = max(PAYLOAD_BYTES_PER_TASK // max(bundle.payload_bytes, 1), 1)
     n_tasks = math.ceil(messages.count() / per_task) if bundle.n_files else 0
+    if folder_per_batch:
+        messages = messages.withColumn(folder_per_batch, F.col("batch_id"))
     if folder_per_batch and n_tasks:
         n_tasks = max(n_tasks, fixed_partitions(outbox.spark))
         gathered = messages.repartition(n_tasks, "batch_id", F.expr(f"seq div {per_task}"))
-        arranged = gathered.withColumn(folder_per_batch, F.col("batch_id")).sortWithinPartitions(folder_per_batch)
-        outbox.replace_by(compose_messages(arranged, bundle), folder_per_batch)
+        outbox.replace_by(compose_messages(gathered.sortWithinPartitions(folder_per_batch), bundle), folder_per_batch)
     else:
         dealt = messages.repartition(n_tasks, "recipient_id") if n_tasks > 1 else messages
         outbox.replace(compose_messages(dealt, bundle))
