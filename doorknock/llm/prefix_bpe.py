@@ -134,8 +134,8 @@ class PrefixCounter:
 
     def tables(self, texts: Sequence[bytes]) -> list[tuple[str, np.ndarray]]:
         """Each text in composed form (NFC), and the token counts of its prefixes from 0 code points to all."""
-        composed = [_compose(text.decode(errors="replace")) for text in texts]
-        splits = [self._special.split(text) + [""] for text in composed]
+        # Special strings are cut out first, so that none composes with a mark that follows it.
+        splits = [[*map(_compose, self._special.split(text.decode(errors="replace"))), ""] for text in texts]
         # A special string is ordinary text until its last character, and from then on a single token.
         parts = [(plain, special) for split in splits for plain, special in zip(split[::2], split[1::2])]
         stretches = _STRETCH.finditer("".join(f" {plain}{special}" for plain, special in parts))
@@ -146,7 +146,7 @@ class PrefixCounter:
                 step[-1] = 1 - step[-len(special) : -1].sum()
         remaining = (step[1:] for step in part_steps)
         counts = (np.concatenate([[0], *islice(remaining, len(split) // 2)], dtype=np.int32) for split in splits)
-        return [(text, np.cumsum(table, out=table)) for text, table in zip(composed, counts)]
+        return [("".join(split), np.cumsum(table, out=table)) for split, table in zip(splits, counts)]
 
     def _steps(self, text: str) -> np.ndarray:
         """By how much each character changes the number of tokens."""

@@ -43,6 +43,7 @@ def test_documents_count_as_the_library_counts_them(spark, corpus_dir, n_tokens)
 
 @settings(max_examples=600, deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
+@example(["<|endoftext|>\u0338", "a>\u0338"])
 @example(["a" * 70, "!" * 70, "ha" * 35, "they'llsay''s 'resume"])
 @example([prose(1, 100), "Internationalisation of unbelievably thoughtful counterrevolutionaries"])
 def test_every_prefix_counts_as_if_encoded_alone(counter, n_tokens, texts):
