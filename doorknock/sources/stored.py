@@ -7,6 +7,7 @@ valid while the table is updated. A table takes one writer at a time.
 
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,16 @@ from doorknock.operators.joins import look_up
 from doorknock.workspace import list_paths, path_exists, settings_table
 
 # A subfolder's name says how to read it, for example "version=000000007-upsert.batch_id.slot-12".
+# One of the kind "since5" holds the rows of all appends from version 5 on, and is read in their place.
 _VERSION = re.compile(
-    r"version=(?P<number>\d+)-(?P<kind>full|append|upsert|swap)(?:\.(?P<key>[\w.]+))?(?:-(?P<increment>\d+))?"
+    r"version=(?P<number>\d+)-(?P<kind>full|append|since(?P<since>\d+)|upsert|swap)"
+    r"(?:\.(?P<key>[\w.]+))?(?:-(?P<increment>\d+))?"
 )
 
 # After this many upserts the table is written out in full, so that reading it stays cheap.
 MAX_UPSERTS = 64
+# This many appends in a row are merged into one version.
+MAX_APPENDS = 64
 
 
 class StoredTable:
@@ -84,7 +89,7 @@ class StoredTable:
         """Append the rows, or upsert them if the table has a key, and return them as stored."""
         if not self.exists():
             return self.replace(rows, increment)
-        path = self._change(rows, "upsert", increment) if self.key else self._write(rows, "append", increment)
+        path = self._change(rows, "upsert", increment) if self.key else self._append(rows, increment)
         return self._as_stored(rows, path)
 
     def swap(self, keys: DataFrame, rows: DataFrame, increment: int | None = None) -> None:
@@ -112,9 +117,28 @@ class StoredTable:
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The subfolders from before the latest full version, for whoever looks after the storage."""
-        oldest_in_use = min((version[0] for version in self._current()), default="")
-        return [f"{self.folder}/{version[0]}" for version in self._started() if version[0] < oldest_in_use]
+        """The subfolders that later ones have taken the place of, for whoever looks after the storage."""
+        in_use = {version[0] for version in self._current()}
+        newest = max(in_use, default="")
+        unused = (version[0] for version in self._started() if version[0] not in in_use)
+        return [f"{self.folder}/{name}" for name in unused if name < newest]
+
+    def _append(self, rows: DataFrame, increment: int | None) -> str:
+        """Append the rows, and merge a long run of appends.
+
+        An earlier merge is taken in only if that doubles the writes that it stands for. So the number of versions to
+        read, and of times that a row is rewritten, both grow with the logarithm of the number of appends.
+        """
+        path = self._write(rows, "append", increment)
+        newest_first = self._current()[::-1]
+        merged = list(takewhile(lambda version: version["kind"] == "append", newest_first))
+        if len(merged) >= MAX_APPENDS:
+            for earlier in newest_first[len(merged) :]:
+                if not earlier["since"] or _n_writes(earlier) > sum(map(_n_writes, merged)) + 1:
+                    break
+                merged.append(earlier)
+            self._write(self._scan(merged, mergeSchema="true"), f"since{_first_number(merged[-1])}", None)
+        return path
 
     def _change(self, rows: DataFrame, kind: str, increment: int | None) -> str:
         path = self._write(rows, ".".join([kind, *self.key]), increment)
@@ -152,12 +176,14 @@ class StoredTable:
         return path_exists(self.spark, f"{self.folder}/{version[0]}/_SUCCESS")
 
     def _current(self) -> list[re.Match]:
-        """The latest full version and those after it. Superseded ones are not looked into."""
+        """The latest full version and those in use after it. Superseded ones are not looked into."""
         current = []
-        for version in filter(self._is_complete, reversed(self._started())):
-            current.append(version)
-            if version["kind"] == "full":
-                break
+        for version in reversed(self._started()):
+            is_merged = current and int(version["number"]) >= _first_number(current[-1])
+            if not is_merged and self._is_complete(version):
+                current.append(version)
+                if version["kind"] == "full":
+                    break
         return current[::-1]
 
 
@@ -174,3 +200,12 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
 def checksum(rows: DataFrame) -> int | None:
     """A hash of some distinct rows, whatever their order."""
     return rows.select(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
+def _first_number(version: re.Match) -> int:
+    """The number of the earliest version whose rows this one holds."""
+    return int(version["since"] or version["number"])
+
+
+def _n_writes(version: re.Match) -> int:
+    return int(version["number"]) - _first_number(version) + 1

@@ -79,6 +79,29 @@ def test_many_upserts_are_compacted_and_no_folder_is_removed(table, frame, monke
     assert len(table.superseded()) == 3 and all(Path(path).is_dir() for path in table.superseded())
 
 
+def test_many_appends_are_merged_in_growing_tiers(spark, output, frame, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+    log = StoredTable(spark, output, SCHEMA)
+    for no in range(12):
+        log.add(frame((no, "a"), (0, "same")), increment=no)
+        assert log.read().count() == 2 * (no + 1)
+    assert rows(log.add(frame((10, "a"), (0, "same")), increment=10)) == [(0, "same"), (10, "a")]
+    assert rows(read_stored(spark, output)) == sorted([(no, "a") for no in range(12)] + [(0, "same")] * 12)
+    in_use = sorted({str(path) for path in Path(output).iterdir()} - set(log.superseded()))
+    assert [spark.read.parquet(path).count() // 2 for path in in_use] == [1, 8, 2, 1]
+
+
+def test_an_unfinished_merge_hides_no_rows(spark, output, frame, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 3)
+    log = StoredTable(spark, output, SCHEMA)
+    for no in range(3):
+        log.add(frame((no, "a")))
+    (Path(output) / "version=000000004-since2").mkdir()
+    assert rows(log.read(), "id") == [(0,), (1,), (2,)]
+    log.add(frame((3, "a")))
+    assert rows(log.read(), "id") == [(0,), (1,), (2,), (3,)] and len(log.superseded()) == 4
+
+
 def test_only_unseen_rows_are_added(spark, output, frame):
     log = StoredTable(spark, output)
     log.add_unseen(frame((1, "a"), (1, "b")), ["id"])
