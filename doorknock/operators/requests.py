@@ -42,8 +42,13 @@ def in_passes(requests: DataFrame, size: int = REQUESTS_PER_PASS) -> Iterator[li
 
 
 def over_passes(requests: DataFrame, size: int, answer: Callable[[list[Request]], DataFrame]) -> DataFrame:
-    """The answers of all passes as one table."""
-    return reduce(DataFrame.unionByName, map(answer, in_passes(requests, size)))
+    """The answers of all passes as one table.
+
+    Every pass after the first is run and stored before the next is read, so its requests and its plan can be let go.
+    """
+    answers = map(answer, in_passes(requests, size))
+    first = next(answers)
+    return reduce(DataFrame.unionByName, map(materialize, answers), first)
 
 
 def invalid_requests(requests: DataFrame, pass_size: int = REQUESTS_PER_PASS) -> DataFrame:
@@ -62,11 +67,14 @@ def select_for_requests(
 
     Only ids and addresses are checked and ranked; the details are fetched for the few winners.
     """
-    reachable = filter_has_email(contacts)
-    matches = over_passes(requests, pass_size, lambda some: _match(reachable, some))
-    wanted = matches.where("category_found AND keyword_found").select("request_id", "row_id", "email")
-    winners = first_per_group(exclude_blocked(wanted, blocklist).drop("email"), ["request_id"], ["row_id"], limit)
-    detailed = materialize(winners).join(conform_contacts(contacts, "row_id"), "row_id")
+
+    def pick(some: list[Request]) -> DataFrame:
+        matches = _match(filter_has_email(contacts), some)
+        wanted = matches.where("category_found AND keyword_found").select("request_id", "row_id", "email")
+        return first_per_group(exclude_blocked(wanted, blocklist).drop("email"), ["request_id"], ["row_id"], limit)
+
+    winners = materialize(over_passes(requests, pass_size, pick))
+    detailed = winners.join(conform_contacts(contacts, "row_id"), "row_id")
     return conform_contacts(detailed, "request_id", "seq", "row_id")
 
 

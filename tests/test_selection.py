@@ -91,3 +91,11 @@ def test_requests_are_saved_or_set_aside_one_by_one(spark, tables, output):
 def test_several_passes_answer_like_one(spark, awkward_data, operator):
     inputs = [read_table(spark, awkward_data, name) for name in ("contacts", "contact_requests", "blocklist")]
     assert rows(operator(*inputs, pass_size=25)) == rows(operator(*inputs))
+
+
+def test_no_plan_holds_the_patterns_of_two_passes(spark, tables, written_plans):
+    asked = [(no, "town", f"kind{no}+", None) for no in range(3)]
+    tables.add_rows("contact_requests", "request_id location_pattern category_pattern keyword", asked)
+    inputs = [read_table(spark, tables.path, name) for name in ("contacts", "contact_requests", "blocklist")]
+    requests.select_for_requests(*inputs, pass_size=1)
+    assert [sum(f"kind{no}" in plan for no in range(3)) for plan in written_plans] == [1, 1, 1]
