@@ -8,12 +8,13 @@ empty, long texts are read whole, ids may be null or repeated, and an empty tabl
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorknock.llm import decontamination, mixing, sharding, simhash, toxicity
 from doorknock.llm.documents import read_corpus_table
-from doorknock.workspace import materialize
+from doorknock.workspace import materialize, materialized
 
 N_SHARDS = 24
 
@@ -71,12 +72,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage.
+
+    A written result is removed once the next one is complete, so copies of the corpus do not pile up.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *preparing, (_, last_stage) = STAGES
-    for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir)
+    *earlier, last_but_one, last = (stage for _, stage in STAGES)
+    with ExitStack() as written:
+        for stage in earlier:
+            with written.pop_all():
+                docs = written.enter_context(materialized(stage(spark, docs, sf_dir)))
+        docs = materialize(last_but_one(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
