@@ -10,7 +10,7 @@ from doorknock.cli import main
 from doorknock.jobs import jobs_in
 from doorknock.llm import jobs
 from doorknock.llm.documents import read_corpus_table
-from doorknock.workspace import materialize
+from doorknock.workspace import materialize, path_exists
 from tests.llm.corpus import INSULTS, assert_clashing_columns_intact, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -63,5 +63,18 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, odd_corpus):
     assert rows(corpus_pipeline.run(spark, odd_corpus), "doc_id shard slot") == rows(tables[-1], "doc_id shard slot")
 
 
+def test_results_of_earlier_stages_are_freed_but_not_the_input(spark, odd_corpus, monkeypatch):
+    read_files = []
+
+    def pass_on(spark, docs, data_dir):
+        read_files.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pass_on) for name, _ in corpus_pipeline.STAGES])
+    result = corpus_pipeline.run(spark, odd_corpus)
+    assert [path_exists(spark, path) for path in read_files] == [True, False, False, False, True]
+    assert result.count() == read_corpus_table(spark, odd_corpus, "documents").count()
+
+
 def test_the_pipeline_of_an_empty_corpus_is_empty(spark, folder):
     assert rows(corpus_pipeline.run(spark, write_corpus(folder))) == []
