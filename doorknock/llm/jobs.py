@@ -51,7 +51,7 @@ def shard_documents(spark: SparkSession, data_dir: str, *, n_shards: int = 24, s
         F.crc32(text_bytes()).alias("text_crc32"),
     )
     shuffle_by = F.struct("doc_id", "size", "text_crc32")
-    return sharding.assign_shards(materialize(sized), n_shards, seed, shuffle_by=shuffle_by).selectExpr(
+    return sharding.assign_shards(sized, n_shards, seed, shuffle_by=shuffle_by).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

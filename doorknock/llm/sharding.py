@@ -24,6 +24,7 @@ def assign_shards(
     Sorting all rows by rank over source size interleaves the sources in proportion, and that sequence is cut into
     shards whose row counts are at most one apart. So every shard, and every stretch of one, has the mixture of the
     whole. No task sees a whole source or shard, and the result does not depend on how the input is partitioned.
+    Both sorts move only row numbers; the rows themselves are stored, and shuffled once to meet their slots.
 
     A null source is a source of its own; null ids and null, empty or long texts are placed like any other. Repeated
     rows each get a slot and are dealt to different shards. With fewer rows than shards, some shards stay empty.
@@ -32,13 +33,15 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     draw = F.xxhash64(F.lit(f"shuffle {seed}"), identity() if shuffle_by is None else shuffle_by)
-    ranked = _rank_in_sources(pack(docs, stratum=F.struct(F.col(source).alias("name")), draw=draw), n_shards)
+    stratum = F.struct(F.col(source).alias("name"))
+    numbered = materialize(pack(docs, row_no=F.monotonically_increasing_id(), stratum=stratum, draw=draw))
+    ranked = _rank_in_sources(numbered.drop("row"), n_shards)
     # Each source has a phase of its own, or all sources of one row would meet in the middle of the sequence.
     fraction = (F.col("rank") + seeded_fraction("phase", seed, "stratum")) / F.col("n_rows")
-    placed, total = _place_by_fraction(ranked.select("row", "stratum", fraction.alias("fraction")))
+    placed, total = _place_by_fraction(ranked.select("row_no", "stratum", fraction.alias("fraction")))
     cut = placed.withColumn("shard", F.expr(f"int(place * {n_shards} div {max(total, 1)})"))
     cut = cut.withColumn("slot", F.expr(f"place - (shard * {total}L + {n_shards - 1}) div {n_shards}"))
-    return unpack(cut, "shard", "slot")
+    return unpack(numbered.select("row_no", "row").join(cut, "row_no"), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
@@ -51,10 +54,10 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 def _rank_in_sources(drawn: DataFrame, n_hands: int) -> DataFrame:
     """Add each row's ``rank`` in its shuffled source, and that source's ``n_rows``.
 
-    Repeated rows draw the same number. Their input partition breaks the tie, which spreads very many of them over
+    Repeated rows draw the same number. Their ``row_no`` breaks the tie, which spreads very many of them over
     tasks, and the sorted rows are then dealt out like cards, which moves neighbours a whole hand apart.
     """
-    placed = with_position(drawn.withColumn("origin", F.spark_partition_id()), ["stratum", "draw", "origin"])
+    placed = with_position(drawn, ["stratum", "draw", "row_no"])
     sources = placed.groupBy("stratum").agg(F.min(POSITION).alias("first"), F.count("*").alias("n_rows"))
     hand, turn = f"({POSITION} - first) % {n_hands}", f"({POSITION} - first) div {n_hands}"
     rank = F.expr(f"({hand}) * (n_rows div {n_hands}) + least({hand}, n_rows % {n_hands}) + {turn}")

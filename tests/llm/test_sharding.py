@@ -1,8 +1,10 @@
 """Shards are even, gapless, mixed like the corpus and reproducible."""
 
+import re
 import zlib
 from collections import Counter
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -55,16 +57,26 @@ def test_copies_of_a_row_go_to_different_shards(spark):
     assert len(set(rows(assign_shards(thrice, 6), "doc_id shard"))) > 0.98 * 1800
 
 
-def test_no_task_gets_a_whole_source_or_all_copies_of_a_row(spark):
-    docs = spark.range(8_000, numPartitions=16).selectExpr("id * (id % 2) AS doc_id", "'a' AS text", "'b' AS source")
+@pytest.mark.parametrize("n_partitions", [1, 16])
+def test_no_task_gets_a_whole_source_or_all_copies_of_a_row(spark, n_partitions):
+    ids = spark.range(8_000, numPartitions=n_partitions)
+    docs = ids.selectExpr("id * (id % 2) AS doc_id", "'a' AS text", "'b' AS source")
     with settings(spark, UNMERGED):
         sharded = assign_shards(docs, 3)
-        ranked = [path for path in sharded.inputFiles() if "row" in spark.read.parquet(path).columns]
+        ranked = [path for path in sharded.inputFiles() if "position" in spark.read.parquet(path).columns]
         per_task = rows(sharded.groupBy(F.spark_partition_id()).agg(F.count("slot"), F.max("shard")))
     assert max(spark.read.parquet(path).count() for path in ranked) < 2_000
     assert max(n_rows for _, n_rows, _ in per_task) < 2_000
 
 
+def test_texts_are_shuffled_once(spark, written_plans, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assign_shards(skewed(spark), 4).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+    assert not any("Exchange" in plan and "row#" in plan for plan in written_plans)
+
+
 def test_lost_tasks_change_no_slot(spark):
     def fail_once(batches):
         yield from batches
