@@ -5,6 +5,8 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -12,12 +14,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.workspace import qualified_path, send_with_tasks
+from doorknock.workspace import materialize, qualified_path, send_with_tasks
 
 send_with_tasks(__name__)
 
 _BYTES_PER_TASK = 64 << 20
 _BUFFER_BYTES = 64 << 10
+_FILES_PER_BATCH = 4096
+_LISTING_SCHEMA = "path string, name string, size bigint, modified_at timestamp"
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -69,28 +73,39 @@ def scan_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """The file at the path, or the files directly in the folder, read by the executors.
+    """The file at the path, or the files directly in the folder, listed and read by the executors.
 
-    Spark's ``binaryFile`` source would pass over empty files and names starting with '_', which count here.
+    Spark's ``binaryFile`` source would pass over empty files and names starting with '_', which count here. The
+    listing is stored, so retried tasks see the same files, and only its number of files and bytes is collected.
     """
     system, inner = file_system(qualified_path(spark, path))
-    entry = system.get_file_info(inner)
-    files = [entry] if entry.is_file else [f for f in system.get_file_info(fs.FileSelector(inner)) if f.is_file]
-    listing = pa.table(
-        {
-            "path": pa.array([file.path for file in files], pa.string()),
-            "name": pa.array([file.base_name for file in files], pa.string()),
-            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-        }
-    )
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, file_path in enumerate(batch["path"].to_pylist()):
-                with system.open_input_file(file_path) as file:
-                    yield batch.slice(index, 1).append_column("content", pa.array([file.read()], pa.binary()))
-
-    tasks_for_size = math.ceil(sum(file.size for file in files) / _BYTES_PER_TASK)
-    tasks = min(len(files), max(tasks_for_size, spark.sparkContext.defaultParallelism))
-    schema = "path string, name string, modified_at timestamp, content binary"
-    return spark.createDataFrame(listing).repartition(max(tasks, 1)).mapInArrow(read_files, schema)
+    if system.get_file_info(inner).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"there is no file or folder at {path}")
+    list_files = partial(_list_files, system=system, path=inner)
+    listing = materialize(spark.range(1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA))
+    n_files, n_bytes = listing.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tasks = min(n_files, max(math.ceil(n_bytes / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism))
+    dealt = listing.repartition(max(tasks, 1))
+    return dealt.mapInArrow(partial(_read_files, system=system), f"{_LISTING_SCHEMA}, content binary")
+
+
+def _list_files(_: Iterator[pa.RecordBatch], system: fs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
+    entry = system.get_file_info(path)
+    entries = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(path))
+    remaining = (entry for entry in entries if entry.is_file)
+    while files := list(islice(remaining, _FILES_PER_BATCH)):
+        yield pa.record_batch(
+            {
+                "path": [file.path for file in files],
+                "name": [file.base_name for file in files],
+                "size": [file.size for file in files],
+                "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+            }
+        )
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], system: fs.FileSystem) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for index, path in enumerate(batch["path"].to_pylist()):
+            with system.open_input_file(path) as file:
+                yield batch.slice(index, 1).append_column("content", pa.array([file.read()], pa.binary()))
