@@ -126,7 +126,7 @@ def risky_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure = D
     information = F.log(float(docs.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
     risky = materialize(
-        look_up(usage.join(together, "form"), entities, "entity")
+        usage.join(strongest_ties(look_up(together, entities, "entity")), "form")
         .groupBy("form")
         .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
         .where(F.col("disclosure") >= disclosure.threshold)
@@ -139,6 +139,15 @@ def risky_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure = D
     return judged.select("term", "disclosure", replacement.alias("replacement"))
 
 
+def strongest_ties(ties: DataFrame) -> DataFrame:
+    """For each ``form`` and each count ``with_entity``, the highest count ``with_both``.
+
+    Of equally common entities, a form discloses most the one that it appears with most often. A common word appears
+    with nearly every entity, but keeps at most the square root of twice the number of mentions in rows.
+    """
+    return ties.groupBy("form", "with_entity").agg(F.max("with_both").alias("with_both"))
+
+
 def _matches(identifier: Identifier, context_words: int) -> Column:
     """All matches of the pattern in ``text``, in order. Only the valid ones have a ``mention``."""
 

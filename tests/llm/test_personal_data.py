@@ -8,7 +8,14 @@ import re
 import pytest
 
 from doorknock.llm.jobs import report_personal_data
-from doorknock.llm.personal_data import Disclosure, find_mentions, find_personal_data, risky_terms, sanitised_text
+from doorknock.llm.personal_data import (
+    Disclosure,
+    find_mentions,
+    find_personal_data,
+    risky_terms,
+    sanitised_text,
+    strongest_ties,
+)
 from tests.llm.corpus import assert_clashing_columns_intact, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records_of, rows
 
@@ -72,6 +79,28 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert found == [("quillfeather", 1.0, "qui*"), ("zephyrine", pytest.approx(share), "[term]")]
 
 
+def test_a_word_that_appears_with_many_entities_gets_its_highest_disclosure(spark):
+    draw = random.Random(1)
+    names = [f"name{number}" for number in range(12)]
+    notes = [(int(draw.triangular(0, 40, 0)), frozenset(["the", *draw.sample(names, 3)])) for _ in range(400)]
+    expected = {}
+    for entity, word in {(entity, word) for entity, context in notes for word in context}:
+        with_entity = [context for other, context in notes if other == entity]
+        with_both = [context for context in with_entity if word in context]
+        if len(set(with_both)) >= 3:
+            information = math.log(len(notes) / len(with_entity))
+            share = 1 + math.log(len(with_both) / sum(word in context for _, context in notes)) / information
+            expected[word] = max(share, expected.get(word, share))
+    docs = documents(spark, [f"{' '.join(sorted(context))} box{entity}@example.org" for entity, context in notes])
+    found = risky_terms(docs, find_mentions(docs, 8), Disclosure(threshold=-10))
+    assert dict(rows(found, "term disclosure")) == pytest.approx(expected)
+
+
+def test_a_common_word_keeps_one_row_for_all_equally_common_entities(spark):
+    ties = spark.range(100_000).selectExpr("'the' AS form", "10 + id % 2 AS with_entity", "id % 10 AS with_both")
+    assert rows(strongest_ties(ties)) == [("the", 10, 8), ("the", 11, 9)]
+
+
 def test_risky_terms_are_generalised_or_removed_wherever_they_occur(spark):
     gossip = f"😀 {prose(5, 1500)}, ZEPHYRINE (quillfeather) <zephyrine@example.com> +1 4111 1111 1111 1111.5"
     docs = with_clashing_columns(documents(spark, [gossip, "+1 (202) 192.0.2.17 end", None, *letters()]))
