@@ -17,6 +17,8 @@ send_with_tasks(__name__)
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+# Archives keep HTTP heads as they were sent, and some servers end their lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _READ_BYTES = 1 << 13
 _MAX_HEADER_BYTES = 1 << 26
 # The standard's name for revisits whose payload equals that of an earlier record.
@@ -110,7 +112,7 @@ def _seek_next_member(archive: BinaryIO, offset: int) -> None:
 
 def _parse_headers(head: bytes) -> dict[str, str]:
     """The fields after the first line, by lower-cased name, with folded lines joined."""
-    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    lines = re.sub(r"\n[ \t]+", " ", head.decode(errors="replace").replace("\r\n", "\n")).split("\n")[1:]
     return {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
 
 
@@ -118,7 +120,8 @@ def _describe(headers: dict[str, str], block: bytes) -> dict:
     record_type, declared_digest = headers.get("warc-type"), headers.get("warc-payload-digest")
     http_head, payload = b"", block
     if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = block.partition(_BLANK_LINE)
+        http_head, *body = _HTTP_HEAD_END.split(block, maxsplit=1)
+        payload = b"".join(body)
     problem = _digest_problem("block", block, headers.get("warc-block-digest"))
     if record_type == "revisit":
         payload, size, digest = None, _number(_parse_headers(http_head).get("content-length")), declared_digest
@@ -126,17 +129,18 @@ def _describe(headers: dict[str, str], block: bytes) -> dict:
         size, digest = len(payload), _sha1(payload)
         if digest != declared_digest:
             problem = problem or _digest_problem("payload", payload, declared_digest)
+    url = headers.get("warc-target-uri")
     return {
         "record_type": record_type,
         "record_id": headers.get("warc-record-id"),
-        "url": headers.get("warc-target-uri"),
+        "url": url and re.sub(r"^<(.*)>$", r"\1", url),
         "date": headers.get("warc-date"),
         "page_id": _number(headers.get("warc-page-id")),
         "refers_to": _number(headers.get("warc-refers-to-page-id")),
         "refers_to_record": headers.get("warc-refers-to"),
         "payload": payload,
         "payload_bytes": size,
-        "payload_digest": digest and digest.rpartition(":")[2],
+        "payload_digest": digest and _bare_digest(digest),
         "problem": problem,
     }
 
@@ -153,6 +157,14 @@ def _digest_problem(what: str, content: bytes, declared: str | None) -> str | No
     return None if value.rstrip("=") in spellings else f"wrong {what} digest"
 
 
+def _bare_digest(digest: str) -> str:
+    """The value without its algorithm. A SHA-1 is given in upper-case base32, so a revisit finds its response."""
+    algorithm, _, value = digest.rpartition(":")
+    if algorithm.lower().replace("-", "") != "sha1":
+        return value
+    return base64.b32encode(bytes.fromhex(value)).decode() if re.fullmatch("[0-9a-fA-F]{40}", value) else value.upper()
+
+
 def _sha1(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -166,5 +178,5 @@ def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
 
 
 def _target(url: str | None) -> str:
-    """The address as a header value, which must be present and hold no spaces or control characters."""
-    return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or "about:blank")
+    """The address as a header value, which must be present and hold no spaces, control characters or brackets."""
+    return re.sub(r"[\x00-\x20\x7f<>]", lambda found: quote(found[0]), url or "about:blank")
