@@ -2,9 +2,8 @@
 
 A contact's candidates are the organisations that its clues point to: values, or combinations of values, that
 it shares with them. Listings that differ only in spelling are one organisation. Where several have a clue, as with
-a switchboard number or a common name, one of them stands for all, and the contact tries every combination of its
-fields. So whichever organisation agrees with it most, one that agrees in all the same fields becomes a candidate,
-and no group of look-alikes is ever expanded into pairs.
+a switchboard number or a common name, the contact is compared with every one of them. That takes a pair for each
+contact and organisation with the clue, so a crowded clue is cut into tiles that any task can take.
 
 Nobody has labelled any links, but websites are close to identifiers. Where both sides have one, whether they
 agree is the label from which a logistic regression learns to weigh names, phones, streets and towns. It then
@@ -25,6 +24,7 @@ from doorknock.functions.keys import phone_key
 from doorknock.functions.text import clean, or_empty
 from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import best_per_group
+from doorknock.operators.similarity import TILE_NAMES, in_tiles
 from doorknock.workspace import materialize
 
 # A typing error in a longer name leaves its start or its end intact. These parts only add clues to the whole name.
@@ -38,6 +38,7 @@ CLUES = (
     ("name_end", "street"),
     ("name_start", "name_end", "town"),
 )
+# Each of these includes one of the clues above, so it adds no candidate, but it may single one out.
 FINER_CLUES = (
     *(fields for n in range(2, 6) for fields in combinations(("site", "phone", "name", "street", "town"), n)),
     *((part, *others) for part in ("name_start", "name_end") for others in (["phone"], ["street", "town"])),
@@ -46,6 +47,8 @@ COMPARED = ("name", "name_start", "phone", "street", "town")
 FEATURES = (*(f"{field}_{feature}" for field in COMPARED for feature in ("likeness", "unknown")), "has_look_alike")
 # The candidates of one contact in this many are held out to measure the model.
 TEST_EVERY = 5
+# Names this many edits apart differ by a typing error; two swapped letters take two edits.
+TYPING_EDITS = 2
 
 
 def describe_listings(listings: DataFrame, searches: DataFrame) -> DataFrame:
@@ -69,19 +72,23 @@ def describe_contacts(contacts: DataFrame) -> DataFrame:
     return _describe(contacts, "row_id").withColumn("held_out", F.expr(f"pmod(xxhash64(row_id), {TEST_EVERY}) = 0"))
 
 
-def find_candidates(sightings: DataFrame, contacts: DataFrame) -> DataFrame:
+def find_candidates(sightings: DataFrame, contacts: DataFrame, tile_names: int = TILE_NAMES) -> DataFrame:
     """One row per described contact and organisation that a clue points to, with the features of the comparison.
 
     ``same_website`` is null unless both sides have a website that tells: one that organisations of different names
     share proves nothing unless the name agrees too. ``found_without_website`` says that another clue led here.
+    ``nearly_proven`` says that they share a website, and their names but for a typing error.
     """
     met = materialize(_follow(CLUES, sightings, contacts))
-    undecided = contacts.join(met.where("NOT is_sole"), "row_id", "left_semi")
+    shared = met.where("NOT is_sole")
+    undecided = contacts.join(shared, "row_id", "left_semi")
+    singled_out = met.union(_follow(FINER_CLUES, sightings, undecided)).where("is_sole").drop("clue")
     pairs = (
-        met.union(_follow(FINER_CLUES, sightings, undecided))
+        singled_out.unionByName(_every_holder(shared, sightings, tile_names))
         .groupBy("row_id", "org_id")
         .agg(
-            F.expr("some(by_site AND (by_name OR is_sole)) AS proven"),
+            F.expr("some(by_site AND is_sole) OR (some(by_site) AND some(by_name)) AS proven"),
+            F.expr("some(by_site) AS by_site"),
             F.expr("some(NOT by_site) AS found_without_website"),
             F.expr("double(every(by_site OR NOT is_sole)) AS has_look_alike"),
         )
@@ -96,6 +103,7 @@ def find_candidates(sightings: DataFrame, contacts: DataFrame) -> DataFrame:
         or_empty("listed_org_name").alias("org_name"),
         or_empty("listed_address").alias("address"),
         F.expr("proven OR nullif(site = listed_site, true) AS same_website"),
+        F.expr(f"by_site AND levenshtein(name, listed_name) <= {TYPING_EDITS} AS nearly_proven"),
         "held_out",
         "found_without_website",
         "has_look_alike",
@@ -130,8 +138,11 @@ def score(candidates: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def best_links(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each contact's most likely organisation, among those that share its website or reach the threshold."""
-    accepted = scored.where(F.col("same_website") | (F.col("match_probability") >= threshold))
+    """Each contact's most likely organisation, among those that share its website or reach the threshold.
+
+    A website that several organisations have counts only if the names agree, at least but for a typing error.
+    """
+    accepted = scored.where(F.expr("same_website OR nearly_proven") | (F.col("match_probability") >= threshold))
     best = best_per_group(accepted, ["row_id"], [F.desc("match_probability"), "org_name", "address"])
     return best.select("row_id", "org_name", "address", "match_probability", "same_website")
 
@@ -139,16 +150,22 @@ def best_links(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def held_out_quality(scored: DataFrame, sightings: DataFrame, contacts: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row on how well held-out contacts are linked without the help of the websites that they are judged by.
 
-    Recall is over all ``n_test`` such contacts whose website is listed under their name, or under one name only,
-    so it counts those for which no candidate was found. Precision is over the links that a website can judge.
+    Recall is over all ``n_test`` such contacts whose website is listed under their name, or under one name only, or
+    else under their name but for a typing error. So it counts those that no other clue leads anywhere. Precision is
+    over the links that a website can judge.
     """
     sites = sightings.dropna(subset="site")
     sole = sites.groupBy("site").agg(F.expr("min(name) <=> max(name) AS is_sole")).where("is_sole")
     tested = contacts.where("held_out AND site IS NOT NULL")
     named_alike = look_up(tested, sites.select("site", "name").distinct(), ["site", "name"], "left_semi")
-    listed = look_up(tested, sole, "site", "left_semi").unionByName(named_alike).selectExpr("row_id", "true AS listed")
+    certain = look_up(tested, sole, "site", "left_semi").unionByName(named_alike).select("row_id")
+    link = ["row_id", "org_name", "address"]
+    mistyped = scored.where("held_out AND nearly_proven").join(certain, "row_id", "left_anti").select(link).distinct()
+    listed = certain.union(mistyped.select("row_id")).selectExpr("row_id", "true AS listed")
     unaided = scored.where(f"held_out AND found_without_website AND match_probability >= {threshold}")
-    return listed.distinct().join(best_links(unaided, threshold), "row_id", "full").selectExpr(
+    links = best_links(unaided, threshold).join(mistyped.withColumn("mistyped", F.lit(True)), link, "left")
+    judged = links.withColumn("same_website", F.coalesce("mistyped", "same_website"))
+    return listed.distinct().join(judged, "row_id", "full").selectExpr(
         "count_if(listed) AS n_test",
         "try_divide(count_if(same_website), count(same_website)) AS precision",
         "try_divide(count_if(listed AND same_website), count_if(listed)) AS recall",
@@ -177,8 +194,8 @@ def _describe(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """For each clue of each contact that is listed: one organisation that has it, and whether that one ``is_sole``."""
+def _clues_of(records: DataFrame, owner: str, clues: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``owner`` column beside each hashed ``clue`` for which a record has all the fields."""
 
     def clue(number: int, fields: Sequence[str]) -> str:
         incomplete = " OR ".join(f"{field} IS NULL" for field in fields)
@@ -186,9 +203,28 @@ def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: Data
         return f"struct({value} AS clue, {'site' in fields} AS by_site, {'name' in fields} AS by_name)"
 
     each = f"inline(array({', '.join(clue(number, fields) for number, fields in enumerate(clues))}))"
-    holders = sightings.selectExpr("org_id", each).dropna().groupBy("clue")
-    pointers = holders.agg(F.min("org_id").alias("org_id"), F.expr("min(org_id) = max(org_id) AS is_sole"))
-    return look_up(contacts.selectExpr("row_id", each).dropna(), pointers, "clue", "inner").drop("clue")
+    return records.selectExpr(owner, each).dropna()
+
+
+def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: DataFrame) -> DataFrame:
+    """For each clue of each contact that is listed: whether its holder ``is_sole``, and if so that organisation."""
+    holders = _clues_of(sightings, "org_id", clues).groupBy("clue")
+    pointers = holders.agg(F.expr("if(min(org_id) = max(org_id), min(org_id), NULL) AS org_id"))
+    met = look_up(_clues_of(contacts, "row_id", clues), pointers, "clue", "inner")
+    return met.withColumn("is_sole", F.isnotnull("org_id"))
+
+
+def _every_holder(shared: DataFrame, sightings: DataFrame, tile_names: int) -> DataFrame:
+    """Each of the contacts' shared clues once for every organisation that has it."""
+    kinds = ("by_site", "by_name")
+    asking, holding = in_tiles(
+        shared.selectExpr("clue AS key", "row_id", *kinds),
+        _clues_of(sightings, "org_id", CLUES).selectExpr("clue AS key", "org_id AS row_id", *kinds).distinct(),
+        tile_names,
+    )
+    # Spark's size estimates ignore exploding, so without the hint it might broadcast the tiles.
+    met = asking.join(holding.selectExpr("key", "row_id AS org_id").hint("shuffle_merge"), "key")
+    return met.selectExpr("row_id", "org_id", *kinds, "false AS is_sole")
 
 
 def _compare(field: str) -> list[Column]:

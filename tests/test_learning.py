@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from doorknock.learning import categories, send_failure
+from doorknock.learning import categories, linkage, send_failure
 from doorknock.plans import predictions
 from doorknock.plans.outputs import load_model
 from doorknock.sources.stored import read_stored
@@ -141,6 +141,34 @@ def test_recall_counts_the_contacts_that_no_clue_but_their_website_finds(spark,
     assert report["n_test"] > 0 and report["recall"] == 0
 
 
+def test_a_mistyped_name_finds_its_own_branch_of_a_chain_and_counts_in_the_recall(spark, tables, output):
+    rng = random.Random(3)
+    branches = [invented_word(rng) for _ in range(20)]
+    listed = [item(f"Brightquoll {b} Centre", None, "0111222333", None, "http://chain.example") for b in branches]
+    tables.add_rows("search_pages", "page_id search_id captured_at html", [(1, 1, at(0), page(state(listed)))])
+    contacts = [(no, f"Brightquoll {b[1:]} Centre", "0111222333", "chain.example") for no, b in enumerate(branches)]
+    tables.add_rows("contacts", "row_id org_name phone website", contacts)
+    links = rows(predictions.link_listings_to_contacts(spark, tables.path, output=output), "row_id org_name")
+    assert links == [(no, f"Brightquoll {branch} Centre") for no, branch in enumerate(branches)]
+    report = read_stored(spark, f"{output}/link_model/report").first()
+    assert report["n_test"] > 0 and report["recall"] == 1
+    assert rows(predictions.link_listings_to_contacts(spark, tables.path, threshold=1), "row_id org_name") == links
+
+
+def test_tiles_pair_every_contact_with_every_organisation_on_a_switchboard(spark):
+    records = spark.range(30).selectExpr(
+        "id AS row_id",
+        "'Club ' || id AS org_name",
+        "'0111222333' AS phone",
+        "1L AS search_id",
+        "timestamp_seconds(0) AS captured_at",
+        *(f"string(NULL) AS {name}" for name in ("address", "website", "location")),
+    )
+    sightings = linkage.describe_listings(records.drop("location"), records.limit(1))
+    candidates = linkage.find_candidates(sightings, linkage.describe_contacts(records), tile_names=8)
+    assert rows(candidates, "row_id org_name") == sorted((a, f"Club {b}") for a in range(30) for b in range(30))
+
+
 def test_themes_propose_the_categories_that_the_campaign_misses(spark, tables):
     rng = random.Random(4)
     wordings = {"Animal Care": "Cat Rescue", "Food (Relief)": "Soup Kitchen", "Heritage": "Steam Railway"}
