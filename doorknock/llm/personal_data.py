@@ -31,14 +31,13 @@ _FILTER_ROWS = 1 << 20
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    A term appears with an entity if it is among the ``context_words`` on either side of a mention, short of the
-    next match of the same pattern. It is risky from a disclosure of ``threshold`` on, provided that they appear
-    together in ``min_contexts`` differently worded contexts; copies of one text prove no association. A risky term
-    is generalised to its first ``stem_chars`` characters, or removed if those are risky too.
+    A term appears with an entity if it is anywhere in a document that mentions the entity, identifiers included.
+    It is risky from a disclosure of ``threshold`` on, provided that they appear together in ``min_contexts``
+    different texts; copies of one text prove no association. A risky term is generalised to its first
+    ``stem_chars`` characters, or removed if those are risky too.
     """
 
     threshold: float = 0.95
-    context_words: int = 8
     min_contexts: int = 3
     stem_chars: int = 3
 
@@ -52,7 +51,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     A null or empty text has no spans. Null ids are like any other. Repeated rows each get their spans and each count
     as a document. All columns are kept, except an earlier ``spans``. No rows give no rows.
     """
-    mentions = materialize(find_mentions(docs, disclosure.context_words))
+    mentions = materialize(find_mentions(docs))
     risky = materialize(risky_terms(docs, mentions, disclosure))
     marked = mentions.select("identity", "kind", "start", "end", F.expr("'[' || kind || ']' AS replacement"))
     spans = _outside_identifiers(marked.unionByName(_occurrences(docs, risky)))
@@ -80,18 +79,18 @@ def sanitised_text() -> Column:
     return F.when(F.size("spans") > 0, rebuilt).otherwise(F.col("text"))
 
 
-def find_mentions(docs: DataFrame, context_words: int) -> DataFrame:
-    """A row per identifier in each distinct row: ``kind``, ``start``, ``end``, hashed ``entity`` and ``context``.
+def find_mentions(docs: DataFrame) -> DataFrame:
+    """A row per identifier in each distinct row: ``kind``, ``start``, ``end`` and hashed ``entity``.
 
     A match starts where all earlier matches and the gaps between them end, so offsets are a running sum.
     """
-    matches = F.concat(*(_matches(identifier, context_words) for identifier in IDENTIFIERS))
+    matches = F.concat(*(_matches(identifier) for identifier in IDENTIFIERS))
     # Selected beside the generator, the identity would hash the whole text again for every match.
     found = docs.select(identity().alias("identity"), "text").select("identity", F.inline(matches))
     distinct = found.groupBy(found.columns).agg(F.count("*").alias("copies"))
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("identity", "kind").orderBy("number"))
-    placed = distinct.withColumn("end", end.cast("int")).where(F.isnotnull("mention"))
-    return placed.selectExpr("identity", "copies", "kind", "end - length AS start", "end", "mention.*")
+    placed = distinct.withColumn("end", end.cast("int")).where(F.isnotnull("entity"))
+    return placed.selectExpr("identity", "copies", "kind", "end - length AS start", "end", "entity")
 
 
 def risky_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -109,15 +108,15 @@ def risky_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure = D
         )
         return F.explode(both).alias("form")
 
-    per_document = mentions.groupBy("identity", "copies", "entity").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("context")))).alias("context")
-    )
-    contexts = materialize(per_document.groupBy("entity", "context").agg(F.sum("copies").alias("n_docs")))
+    mentioned = materialize(_recurring_entities(mentions, disclosure.min_contexts))
+    hashed = docs.select(identity()["text_hash"].alias("text_hash"), "text")
+    texts = look_up(hashed, mentioned.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     enough_contexts = F.count("*") >= disclosure.min_contexts
-    entities = contexts.groupBy("entity").agg(F.sum("n_docs").alias("with_entity"))
     together = (
-        contexts.select("entity", "n_docs", forms(F.col("context")))
-        .groupBy("entity", "form")
+        texts.join(mentioned, "text_hash")
+        .select("entities", forms(words("text")))
+        .select("form", F.inline("entities"))
+        .groupBy("entity", "with_entity", "form")
         .agg(F.when(enough_contexts, F.sum("n_docs")).alias("with_both"))
         .dropna()
     )
@@ -126,7 +125,7 @@ def risky_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure = D
     information = F.log(float(docs.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
     risky = materialize(
-        usage.join(strongest_ties(look_up(together, entities, "entity")), "form")
+        usage.join(strongest_ties(together), "form")
         .groupBy("form")
         .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
         .where(F.col("disclosure") >= disclosure.threshold)
@@ -148,20 +147,36 @@ def strongest_ties(ties: DataFrame) -> DataFrame:
     return ties.groupBy("form", "with_entity").agg(F.max("with_both").alias("with_both"))
 
 
-def _matches(identifier: Identifier, context_words: int) -> Column:
-    """All matches of the pattern in ``text``, in order. Only the valid ones have a ``mention``."""
+def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """For each ``text_hash``, its ``entities`` that are in enough different texts to make a term risky.
+
+    Each has the ``n_docs`` with this text, and the number of all documents ``with_entity``. Entities in just the same
+    texts give every term the same disclosure, so one stands for all, and a much quoted list of addresses stays cheap.
+    """
+    per_document = mentions.select("identity", "copies", "entity").distinct()
+    per_text = materialize(per_document.groupBy("entity", "identity.text_hash").agg(F.sum("copies").alias("n_docs")))
+    entities = (
+        per_text.groupBy("entity")
+        .agg(F.count("*").alias("n_texts"), F.sum("n_docs").alias("with_entity"), F.bit_xor("text_hash").alias("texts"))
+        .where(F.col("n_texts") >= min_texts)
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    listed = F.collect_list(F.struct("entity", "with_entity", "n_docs")).alias("entities")
+    return look_up(per_text, entities, "entity", "inner").groupBy("text_hash").agg(listed)
+
+
+def _matches(identifier: Identifier) -> Column:
+    """All matches of the pattern in ``text``, in order. Only the valid ones have an ``entity``."""
 
     def describe(gaps: Column, match: Column, number: Column) -> Column:
-        before, after = F.get(gaps, number), F.get(gaps, number + 1)
-        context = F.concat(F.slice(F.reverse(words(before)), 1, context_words), F.slice(words(after), 1, context_words))
         entity = F.xxhash64(F.lit(identifier.kind), identifier.value(match))
-        mention = F.struct(entity.alias("entity"), context.alias("context"))
         return F.struct(
             F.lit(identifier.kind).alias("kind"),
             number.alias("number"),
-            F.length(before).alias("gap"),
+            F.length(F.get(gaps, number)).alias("gap"),
             F.length(match).alias("length"),
-            F.when(identifier.valid(match), mention).alias("mention"),
+            F.when(identifier.valid(match), entity).alias("entity"),
         )
 
     matches = F.regexp_extract_all("text", F.lit(identifier.pattern), 0)

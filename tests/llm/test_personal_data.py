@@ -66,7 +66,7 @@ def test_the_linear_patterns_match_as_the_plain_ones_do(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(2000)] + ["a@b.c_d@e.f"]
     expected = [(no, *span) for no, text in enumerate(texts) for span in identifiers_in(text)]
-    found = find_mentions(documents(spark, texts), 8).select("identity.doc_id", "kind", "start", "end")
+    found = find_mentions(documents(spark, texts)).select("identity.doc_id", "kind", "start", "end")
     assert {span[1] for span in expected} == set(PATTERNS)
     assert_same_rows(rows(found), expected)
 
@@ -74,15 +74,44 @@ def test_the_linear_patterns_match_as_the_plain_ones_do(spark):
 def test_disclosure_is_mutual_information_over_information_content(spark):
     docs = documents(spark, [*letters(), letters()[0], "Zephyrine alone"])
     disclosure = Disclosure(threshold=0.9)
-    found = rows(risky_terms(docs, find_mentions(docs, 8), disclosure))
+    found = rows(risky_terms(docs, find_mentions(docs), disclosure))
     share = math.log(5 * 46 / (5 * 6)) / math.log(46 / 5)
-    assert found == [("quillfeather", 1.0, "qui*"), ("zephyrine", pytest.approx(share), "[term]")]
+    assert found == [
+        ("example", 1.0, "[term]"),
+        ("org", 1.0, "[term]"),
+        ("quillfeather", 1.0, "qui*"),
+        ("zephyrine", pytest.approx(share), "[term]"),
+        ("zq", 1.0, "[term]"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "gaps, ending",
+    [
+        ([200, 200, 200], "zq@example.org"),
+        ([2, 3, 4, 200, 200, 200], "zq@example.org"),
+        ([2, 3, 4], "room 12 card 4111 1111 1111 1111"),
+    ],
+)
+def test_a_name_gives_an_entity_away_from_anywhere_in_the_text(spark, gaps, ending):
+    headed = [f"Quillfeather {prose(seed, gap)} {ending}" for seed, gap in enumerate(gaps)]
+    found = find_personal_data(documents(spark, headed + letters()[4:]))
+    sanitised = [text for _, text in rows(found.select("doc_id", sanitised_text()))]
+    assert [text.split()[0] for text in sanitised[: len(gaps)]] == ["qui*"] * len(gaps)
+
+
+def test_different_texts_with_one_footer_are_no_copies(spark):
+    signed = [f"{prose(seed, 50)} {prose(9, 20)} Quillfeather zq@example.org qz@example.org" for seed in range(3)]
+    found = find_personal_data(documents(spark, signed + letters()[4:])).where("doc_id < 3")
+    assert [text[-20:] for _, text in rows(found.select("doc_id", sanitised_text()))] == ["qui* [email] [email]"] * 3
 
 
 def test_a_word_that_appears_with_many_entities_gets_its_highest_disclosure(spark):
     draw = random.Random(1)
     names = [f"name{number}" for number in range(12)]
     notes = [(int(draw.triangular(0, 40, 0)), frozenset(["the", *draw.sample(names, 3)])) for _ in range(400)]
+    docs = documents(spark, [f"{' '.join(sorted(context))} box{entity}@example.org" for entity, context in notes])
+    notes = [(entity, context | {f"box{entity}", "example", "org"}) for entity, context in notes]
     expected = {}
     for entity, word in {(entity, word) for entity, context in notes for word in context}:
         with_entity = [context for other, context in notes if other == entity]
@@ -91,8 +120,7 @@ def test_a_word_that_appears_with_many_entities_gets_its_highest_disclosure(spar
             information = math.log(len(notes) / len(with_entity))
             share = 1 + math.log(len(with_both) / sum(word in context for _, context in notes)) / information
             expected[word] = max(share, expected.get(word, share))
-    docs = documents(spark, [f"{' '.join(sorted(context))} box{entity}@example.org" for entity, context in notes])
-    found = risky_terms(docs, find_mentions(docs, 8), Disclosure(threshold=-10))
+    found = risky_terms(docs, find_mentions(docs), Disclosure(threshold=-10))
     assert dict(rows(found, "term disclosure")) == pytest.approx(expected)
 
 
@@ -118,4 +146,4 @@ def test_risky_terms_are_generalised_or_removed_wherever_they_occur(spark):
 
 def test_copies_of_one_text_make_no_term_risky(spark):
     docs = documents(spark, letters()[:1] * 9 + letters()[4:])
-    assert rows(risky_terms(docs, find_mentions(docs, 8))) == []
+    assert rows(risky_terms(docs, find_mentions(docs))) == []
