@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doorknock.llm.compression import Dictionaries, WindowComparer, dictionary_content, recode
 from doorknock.llm.text_batches import measure_texts, text_bytes, text_slices
+from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import best_per_group, first_per_group
 from doorknock.workspace import materialize, send_with_tasks
 
@@ -19,6 +20,9 @@ send_with_tasks(__name__)
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
+# Two texts agree in about the same share of their min-hashes as of their runs of eight words.
+_MIN_HASHES = 64
+_NEAR_COPY_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -83,16 +87,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """One labelled text per min-hash, with a ``fold`` that depends on that hash alone."""
+    """The labelled texts without their near copies, each with a ``fold`` that depends on one min-hash alone."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
     if known.count() <= training.max_broadcast_labels:
         known = F.broadcast(known)
     labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    hashed = labelled.withColumns(measure_texts(_min_hashes, "min_hash bigint"))
-    examples = best_per_group(hashed, ["min_hash"], [F.desc("toxic"), F.xxhash64("text")])
-    fold = F.pmod(F.hash("min_hash"), F.lit(training.n_folds))
-    return examples.select(text_bytes().alias("text"), "toxic", fold.alias("fold"))
+    labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
+    sketched = labelled.withColumns(measure_texts(_min_hashes, "min_hashes array<int>")).groupBy("text_hash")
+    sketches = materialize(sketched.agg(F.max("toxic").alias("toxic"), F.first("min_hashes").alias("min_hashes")))
+    fold = F.pmod(F.hash(F.col("min_hashes")[0]), F.lit(training.n_folds))
+    chosen = materialize(_without_near_copies(sketches).select("text_hash", "toxic", fold.alias("fold")))
+    examples = best_per_group(labelled, ["text_hash"], ["doc_id"]).drop("toxic").join(chosen, "text_hash")
+    return examples.select(text_bytes().alias("text"), "toxic", "fold")
+
+
+def _without_near_copies(sketches: DataFrame) -> DataFrame:
+    """Leave a text out only if it agrees in enough ``min_hashes`` with one that is kept.
+
+    Of the texts that share a min-hash, one is kept, a toxic one if possible, and the others are compared with it.
+    Those that merely share a passage with it try again with the next min-hash.
+    """
+    n_agreeing = F.size(F.filter(F.zip_with("min_hashes", "kept_hashes", lambda a, b: a == b), lambda same: same))
+    kept, undecided = [], sketches
+    for number in range(_MIN_HASHES):
+        keyed = undecided.withColumn("key", F.col("min_hashes")[number])
+        firsts = materialize(best_per_group(keyed, ["key"], [F.desc("toxic"), "text_hash"]))
+        kept.append(firsts.drop("key"))
+        compared = look_up(keyed, firsts.selectExpr("key", "min_hashes AS kept_hashes"), "key", "inner")
+        undecided = materialize(compared.where(n_agreeing < _NEAR_COPY_SHARE * _MIN_HASHES).select(sketches.columns))
+        if undecided.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, kept, undecided)
 
 
 def _train_dictionaries(examples: DataFrame, training: Training) -> list[Dictionaries]:
@@ -152,11 +178,15 @@ def _calibrate(examples: DataFrame, without_fold: list[Dictionaries]) -> list[fl
 
 
 def _min_hashes(texts: list[bytes]) -> dict:
-    """The lowest hash of a run of eight words in each text, which near copies are likely to share."""
+    """The lowest hash of a run of eight words in each text, under each of several hash functions."""
     words, terms = recode(texts)
-    weights = np.random.default_rng(0).bit_generator.random_raw(8).view(np.int64) | 1
+    odd = np.random.default_rng(0).bit_generator.random_raw(8 + _MIN_HASHES).view(np.int64) | 1
+    weights, factors = odd[:8], odd[8:]
     each = np.split(terms[words.ids, 0], words.bounds[1:-1])
-    return {"min_hash": [np.convolve(text, weights, "valid").min() if len(text) else 0 for text in each]}
+    runs = [np.convolve(text, weights, "valid") if len(text) else np.zeros(1, np.int64) for text in each]
+    hashes, starts = np.concatenate(runs), np.cumsum([0, *map(len, runs[:-1])])
+    lowest = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
+    return {"min_hashes": list(lowest.astype(np.int32))}
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:

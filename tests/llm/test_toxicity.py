@@ -5,7 +5,7 @@ import zlib
 import pytest
 
 from doorknock.llm.jobs import predict_toxicity
-from doorknock.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
+from doorknock.llm.toxicity import Training, _distinct_examples, drop_toxic, fit_toxicity, score_toxicity
 from doorknock.workspace import settings_table
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
@@ -63,6 +63,15 @@ def test_copies_of_an_example_and_the_way_labels_are_joined_change_nothing(spark
     assert fit(spark, EXAMPLES + EXAMPLES[:1] * 150, max_broadcast_labels=0) == model
 
 
+def test_texts_that_share_a_passage_all_teach_but_near_copies_count_once(spark):
+    quoting = [f"{prose(seed, 100)} {prose(500, 80)}" for seed in range(40)]
+    near_copies = [f"{prose(501, 200)} edition{no}" for no in range(40)]
+    labels = settings_table(spark, [(no, int(no < 10 or no == 79)) for no in range(80)], "doc_id bigint, toxic int")
+    examples = _distinct_examples(documents(spark, quoting + near_copies), labels, Training())
+    expected = [(text, no < 10) for no, text in enumerate(quoting)] + [(near_copies[-1], True)]
+    assert_same_rows(rows(examples.selectExpr("string(text)", "toxic")), expected)
+
+
 def test_labels_of_one_class_or_none(spark):
     docs = documents(spark, [insulting(1, 50)])
     assert rows(score_toxicity(docs, fit(spark, [])), "score predicted") == [(0.5, 0)]
