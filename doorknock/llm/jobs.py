@@ -6,7 +6,19 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.llm import decontamination, licenses, mixing, personal_data, sharding, simhash, toxicity, warc
+from doorknock.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    packing,
+    personal_data,
+    prefix_trie,
+    sharding,
+    simhash,
+    spelling,
+    toxicity,
+    warc,
+)
 from doorknock.llm.documents import identity, read_corpus_table
 from doorknock.llm.identifiers import IDENTIFIERS
 from doorknock.llm.license_templates import KEY_PHRASES, TEMPLATES
@@ -165,6 +177,42 @@ def report_personal_data(
     )
 
 
+def pack_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str | None = None,
+    capacity: int = packing.SEQUENCE_TOKENS,
+    end_id: int = 2,
+    output: str | None = None,
+) -> DataFrame:
+    """Pack all documents into sequences, and list every piece with its place and the checksum of its ids.
+
+    Given ``output``, the sequences are written to its new subfolder ``sequences``, padded with the end id. The
+    tokenizer file defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.cut_pieces(_documents(spark, data_dir), tokenizer, end_id, capacity)
+    summed = pieces.withColumn("ids_crc32", F.crc32("tokens"))
+    placed = packing.place_pieces(summed if output else summed.drop("tokens"), capacity)
+    if output:
+        packing.assemble_sequences(placed, end_id, capacity).write.parquet(f"{output}/sequences")
+    return placed.drop("tokens")
+
+
+def group_spellings(
+    spark: SparkSession, data_dir: str, *, min_length: int = 7, min_count: int = 2, min_ratio: float = 10.0
+) -> DataFrame:
+    """Give every word of the documents the far commoner spelling that is one edit away, if it has one."""
+    words = spelling.find_words(_documents(spark, data_dir), min_length)
+    return spelling.group_variants(spelling.count_words(words, min_length, min_count), min_ratio)
+
+
+def report_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every run of turns that ``conversations`` start with: who shares it, and what storing it once saves."""
+    return prefix_trie.describe_nodes(prefix_trie.build_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 

@@ -18,6 +18,7 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
 INSULTS = ["dunderhead", "nitwit", "numpty", "oaf"]
 _SYLLABLES = "ba ké li mo nu pra qui ros tü ven wa xo".split()
@@ -26,7 +27,7 @@ _SYLLABLES = "ba ké li mo nu pra qui ros tü ven wa xo".split()
 _CLASHING = (
     "row identity tokens rank place position stratum draw fraction stretch origin first n_rows col pos count "
     "fingerprint component leader min_hash fold toxic saving segment start end kind term form passages number "
-    "payload digest original weight _rank _slice _key_hash a.b"
+    "payload digest original weight group word n key block path slice step signature _rank _slice _key_hash a.b"
 ).split()
 
 

@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, plan_of, rows
 
 JOBS = jobs_in(jobs)
 WITHOUT_PYTHON = {"report_licenses", "shard_documents", "mix_documents", "report_personal_data"}
+NOT_BY_DOCUMENT = {"group_spellings", "report_shared_prefixes"}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -27,7 +28,7 @@ def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, folder, wri
     assert rows(result) == []
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NOT_BY_DOCUMENT])
 def test_a_row_of_nulls_gets_its_result_row(spark, folder, name):
     blank = [(None,)]
     data_dir = write_corpus(folder, documents=[*blank, (0,)], pages=blank * 2, labels=[(0, 0)], benchmark=[(1, "a")])
