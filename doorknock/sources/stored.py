@@ -3,11 +3,12 @@
 Every write goes to a new numbered subfolder, which counts only once Spark has put its ``_SUCCESS`` mark
 there. A run that stops midway therefore leaves the table as it was, and a plan that reads the table stays
 valid while the table is updated. A table takes one writer at a time.
+
+The subfolders lie in ``_versions``, which Parquet readers pass over, so none reads old and new rows as one table.
 """
 
 import re
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,16 +18,13 @@ from doorknock.operators.joins import look_up
 from doorknock.workspace import list_paths, path_exists, settings_table
 
 # A subfolder's name says how to read it, for example "version=000000007-upsert.batch_id.slot-12".
-# One of the kind "since5" holds the rows of all appends from version 5 on, and is read in their place.
 _VERSION = re.compile(
-    r"version=(?P<number>\d+)-(?P<kind>full|append|since(?P<since>\d+)|upsert|swap)"
-    r"(?:\.(?P<key>[\w.]+))?(?:-(?P<increment>\d+))?"
+    r"version=(?P<number>\d+)-(?P<kind>full|append|upsert)(?:\.(?P<key>[\w.]+))?(?:-(?P<increment>\d+))?"
 )
+_VERSIONS = "_versions"
 
 # After this many upserts the table is written out in full, so that reading it stays cheap.
 MAX_UPSERTS = 64
-# This many appends in a row are merged into one version.
-MAX_APPENDS = 64
 
 
 class StoredTable:
@@ -42,6 +40,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._versions = f"{self.folder}/{_VERSIONS}"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
 
@@ -54,6 +53,15 @@ class StoredTable:
         """Whether any write has been completed."""
         return any(map(self._is_complete, reversed(self._started())))
 
+    def holds(self, increment: int) -> bool:
+        """Whether this increment of a stream has been written."""
+        return self._written(self._started(), increment) is not None
+
+    def plain_folder(self) -> str:
+        """Where, within the table's folder, its rows lie as plain Parquet. Nothing may have been added to them."""
+        [version] = self._current()
+        return f"{_VERSIONS}/{version[0]}"
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         versions = self._current()
@@ -64,11 +72,9 @@ class StoredTable:
         if not versions[-1]["key"]:
             return self._scan(versions)
         key = versions[-1]["key"].split(".")
-        changes = self._scan(versions[1:], basePath=self.folder)
+        changes = self._scan(versions[1:], basePath=self._versions)
         age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("version")))
         latest = changes.withColumn("version", age).where("version = 1").drop("version")
-        if any(version["kind"] == "swap" for version in versions):
-            latest = latest.dropna("all", subset=[name for name in latest.columns if name not in key])
         untouched = look_up(self._scan(versions[:1]), changes.select(key).distinct(), key, "left_anti")
         return latest.unionByName(untouched)
 
@@ -89,19 +95,13 @@ class StoredTable:
         """Append the rows, or upsert them if the table has a key, and return them as stored."""
         if not self.exists():
             return self.replace(rows, increment)
-        path = self._change(rows, "upsert", increment) if self.key else self._append(rows, increment)
+        if not self.key:
+            return self._as_stored(rows, self._write(rows, "append", increment))
+        path = self._write(rows, ".".join(["upsert", *self.key]), increment)
+        if len(self._current()) > MAX_UPSERTS:
+            self.compact()
         return self._as_stored(rows, path)
 
-    def swap(self, keys: DataFrame, rows: DataFrame, increment: int | None = None) -> None:
-        """Give each of these keys its new rows, which may be several or none, in place of all that it had.
-
-        The keys are stored as rows with nothing but nulls besides, so no real row may look like that.
-        """
-        if self.exists():
-            self._change(rows.unionByName(keys.select(self.key), allowMissingColumns=True), "swap", increment)
-        else:
-            self.replace(rows, increment)
-
     def add_unseen(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Append only the rows whose values of ``on`` are not in the table yet."""
         if self.exists():
@@ -121,42 +121,18 @@ class StoredTable:
         in_use = {version[0] for version in self._current()}
         newest = max(in_use, default="")
         unused = (version[0] for version in self._started() if version[0] not in in_use)
-        return [f"{self.folder}/{name}" for name in unused if name < newest]
-
-    def _append(self, rows: DataFrame, increment: int | None) -> str:
-        """Append the rows, and merge a long run of appends.
-
-        An earlier merge is taken in only if that doubles the writes that it stands for. So the number of versions to
-        read, and of times that a row is rewritten, both grow with the logarithm of the number of appends.
-        """
-        path = self._write(rows, "append", increment)
-        newest_first = self._current()[::-1]
-        merged = list(takewhile(lambda version: version["kind"] == "append", newest_first))
-        if len(merged) >= MAX_APPENDS:
-            for earlier in newest_first[len(merged) :]:
-                if not earlier["since"] or _n_writes(earlier) > sum(map(_n_writes, merged)) + 1:
-                    break
-                merged.append(earlier)
-            self._write(self._scan(merged, mergeSchema="true"), f"since{_first_number(merged[-1])}", None)
-        return path
-
-    def _change(self, rows: DataFrame, kind: str, increment: int | None) -> str:
-        path = self._write(rows, ".".join([kind, *self.key]), increment)
-        if len(self._current()) > MAX_UPSERTS:
-            self.compact()
-        return path
+        return [f"{self._versions}/{name}" for name in unused if name < newest]
 
     def _write(self, rows: DataFrame, kind: str, increment: int | None, partition_by: str | None = None) -> str:
         started = self._started()
         if increment is not None:
             kind = f"{kind}-{increment}"
-            for version in started:
-                if version["increment"] == str(increment) and self._is_complete(version):
-                    # A stream rebuilds its state while the replayed rows are computed, so they must be consumed.
-                    rows.write.format("noop").mode("append").save()
-                    return f"{self.folder}/{version[0]}"
+            if version := self._written(started, increment):
+                # A stream rebuilds its state while the replayed rows are computed, so they must be consumed.
+                rows.write.format("noop").mode("append").save()
+                return f"{self._versions}/{version[0]}"
         number = max((int(version["number"]) for version in started), default=0) + 1
-        path = f"{self.folder}/version={number:09d}-{kind}"
+        path = f"{self._versions}/version={number:09d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=partition_by)
         return path
@@ -165,22 +141,24 @@ class StoredTable:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _scan(self, versions: Sequence[re.Match], **options: str) -> DataFrame:
-        paths = [f"{self.folder}/{version[0]}" for version in versions]
+        paths = [f"{self._versions}/{version[0]}" for version in versions]
         return self.spark.read.load(paths, "parquet", self.schema, **options)
 
     def _started(self) -> list[re.Match]:
-        names = sorted(path.split("/")[-1] for path in list_paths(self.spark, self.folder, "version=*"))
+        names = sorted(path.split("/")[-1] for path in list_paths(self.spark, self._versions, "version=*"))
         return [version for version in map(_VERSION.fullmatch, names) if version]
 
+    def _written(self, versions: Sequence[re.Match], increment: int) -> re.Match | None:
+        return next((v for v in versions if v["increment"] == str(increment) and self._is_complete(v)), None)
+
     def _is_complete(self, version: re.Match) -> bool:
-        return path_exists(self.spark, f"{self.folder}/{version[0]}/_SUCCESS")
+        return path_exists(self.spark, f"{self._versions}/{version[0]}/_SUCCESS")
 
     def _current(self) -> list[re.Match]:
-        """The latest full version and those in use after it. Superseded ones are not looked into."""
+        """The latest full version and the complete ones after it. Superseded ones are not looked into."""
         current = []
         for version in reversed(self._started()):
-            is_merged = current and int(version["number"]) >= _first_number(current[-1])
-            if not is_merged and self._is_complete(version):
+            if self._is_complete(version):
                 current.append(version)
                 if version["kind"] == "full":
                     break
@@ -200,12 +178,3 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
 def checksum(rows: DataFrame) -> int | None:
     """A hash of some distinct rows, whatever their order."""
     return rows.select(F.bit_xor(F.xxhash64("*"))).first()[0]
-
-
-def _first_number(version: re.Match) -> int:
-    """The number of the earliest version whose rows this one holds."""
-    return int(version["since"] or version["number"])
-
-
-def _n_writes(version: re.Match) -> int:
-    return int(version["number"]) - _first_number(version) + 1

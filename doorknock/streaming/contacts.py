@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import address_key
-from doorknock.operators.blocklist import blocklist_keys, flag_blocked, without_blocked_keys
-from doorknock.operators.segments import MAX_TERMS, Campaign, eligible_matches, first_per_segment
-from doorknock.operators.selection import BATCH_LIMIT
+from doorknock.operators.blocklist import blocklist_keys, exclude_blocked, flag_blocked, without_blocked_keys
+from doorknock.operators.segments import MAX_TERMS, Campaign, first_per_segment, match_segments
+from doorknock.operators.selection import BATCH_LIMIT, filter_has_email
 from doorknock.sources.contact_files import decode_files
 from doorknock.sources.stored import StoredTable, checksum
 from doorknock.sources.tables import read_blocklist, read_table
 from doorknock.streaming.runner import Intake
 from doorknock.workspace import materialized, output_folder
 
-_BATCHES = "segment_id int, seq int, row_id bigint, email string, n_eligible bigint"
+_BATCHES = "segment_id int, seq int, row_id bigint, email string, n_eligible bigint, blocklist_edition bigint"
+_MATCHES = "segment_id int, row_id bigint, email string"
 _QUEUED = "email_key string, recipient_id bigint, batch_id bigint, queued_at timestamp"
 
 
@@ -65,23 +66,45 @@ def stream_segment_selection(
 ) -> DataFrame:
     """Keep every segment's next batch and its number of eligible contacts current in ``segment_batches``.
 
-    That small table is the only state: the first of all contacts are the first of the stored and the new.
+    The first of all contacts are the first of the stored and the new, so an increment reads no earlier contact. Every
+    match, blocked or not, is also appended to ``segment_matches``. Whenever the blocklist has changed, also between
+    runs or while nothing arrives, the batches are made anew from those.
     """
     campaign = Campaign.from_terms(read_table(spark, data_dir, "campaign_terms"), max_terms)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/segment_batches", _BATCHES)
+    output = output_folder(spark, output)
+    matches = StoredTable(spark, f"{output}/segment_matches", _MATCHES)
+    table = StoredTable(spark, f"{output}/segment_batches", _BATCHES)
 
-    def store(contacts: DataFrame, increment: int) -> None:
-        matches = eligible_matches(contacts, campaign, read_blocklist(spark, data_dir))
-        stored = table.read().selectExpr("segment_id", "row_id", "email", "if(seq = 1, n_eligible, 0) AS counts_as")
-        with materialized(matches.selectExpr("segment_id", "row_id", "email", "1L AS counts_as")) as arrived:
-            candidates = stored.unionByName(arrived)
+    def update(new: DataFrame | None = None, increment: int | None = None) -> None:
+        """Bring the batches in line with the blocklist and with the ``new`` matches, or else with all."""
+        blocklist = read_blocklist(spark, data_dir)
+        edition = _edition_of(blocklist)
+        is_current = table.exists() and not table.read().where(F.col("blocklist_edition") == edition).isEmpty()
+        if is_current and increment is None:
+            return
+        earlier = table.read().selectExpr(*matches.columns, "if(seq = 1, n_eligible, 0) AS counts_as")
+        if new is None or not is_current:
+            new, earlier = matches.read(), earlier.limit(0)
+        with materialized(exclude_blocked(new, blocklist, strip_keys=True)) as eligible:
+            candidates = earlier.unionByName(eligible.withColumn("counts_as", F.lit(1)))
             totals = candidates.groupBy("segment_id").agg(F.sum("counts_as").alias("n_eligible"))
             batches = first_per_segment(candidates, limit).join(totals, "segment_id")
-            table.replace(batches.select(table.columns), increment)
+            batches = batches.withColumn("blocklist_edition", F.lit(edition).cast("bigint")).select(table.columns)
+            if increment is None:
+                table.replace_if_changed(batches)
+            else:
+                table.replace(batches, increment)
+
+    def store(contacts: DataFrame, increment: int) -> None:
+        # After a failure, batches that were made anew in the meantime may already count this increment.
+        is_replay = matches.holds(increment)
+        arrived = matches.add(match_segments(filter_has_email(contacts), campaign).select(matches.columns), increment)
+        update(None if is_replay else arrived, increment)
 
     contacts = intake.read(spark, data_dir, "contacts").select("row_id", "category", "location", "email")
-    intake.run(contacts, f"{table.folder}/progress", store)
-    return table.read()
+    intake.run(contacts, f"{table.folder}/progress", store, meanwhile=update)
+    update()
+    return table.read().drop("blocklist_edition")
 
 
 def stream_outbox_intake(
@@ -103,7 +126,7 @@ def stream_outbox_intake(
     def apply_blocklist() -> DataFrame:
         nonlocal checked_against
         blocklist = read_blocklist(spark, data_dir)
-        edition = checksum(blocklist_keys(blocklist, strip_keys=True).select("email_key"))
+        edition = _edition_of(blocklist)
         if edition != checked_against and claims.exists():
             outbox.replace_if_changed(without_blocked_keys(claims.read(), blocklist))
         checked_against = edition
@@ -134,3 +157,8 @@ def stream_outbox_intake(
                 WHEN queued THEN 'queued'
                 ELSE 'duplicate' END AS decision""",
     )
+
+
+def _edition_of(blocklist: DataFrame) -> int:
+    """A number that changes when the set of blocked addresses does."""
+    return checksum(blocklist_keys(blocklist, strip_keys=True).select("email_key")) or 0

@@ -18,7 +18,7 @@ from doorknock.operators.joins import may_be_among
 from doorknock.operators.outcomes import ACCEPTED, THROTTLED, detail_of, outcome_of
 from doorknock.sources.stored import StoredTable
 from doorknock.streaming.runner import Intake
-from doorknock.workspace import materialized, output_folder
+from doorknock.workspace import output_folder
 
 RUN_GAP_S = 600
 
@@ -75,7 +75,8 @@ def stream_send_sessions(
 
     The stream keeps ``send_slots``: a summary per batch and slot of that length, within which no gap can
     occur. Each increment joins the slots of the batches that it touched into runs. A batch has at most as many
-    slots as the calendar does, however many attempts it made.
+    slots as the calendar does, however many attempts it made. A stored run that a late response has merged into an
+    earlier one, or has given an earlier start, stops being ``live``.
     """
     output = output_folder(spark, output)
     arriving = (
@@ -89,15 +90,18 @@ def stream_send_sessions(
         )
     )
     slots = StoredTable(spark, f"{output}/send_slots", arriving.schema, ["batch_id", "slot"])
-    sessions = StoredTable(spark, f"{output}/send_sessions", arriving.drop("slot").schema, ["batch_id"])
+    schema = arriving.drop("slot").withColumn("live", F.lit(True)).schema
+    sessions = StoredTable(spark, f"{output}/send_sessions", schema, ["batch_id", "started_at"])
 
     def store(changed: DataFrame, increment: int) -> None:
         touched = slots.add(changed, increment).select("batch_id").distinct()
-        affected = slots.read().where(may_be_among(touched, "batch_id")).join(touched, "batch_id")
-        sessions.swap(touched, _join_slots(affected, gap_s), increment)
+        is_likely = may_be_among(touched, "batch_id")
+        affected, earlier = (table.read().where(is_likely).join(touched, "batch_id") for table in (slots, sessions))
+        runs = _join_slots(affected, gap_s).join(earlier.where("live").select(sessions.key), sessions.key, "full")
+        sessions.add(runs.withColumn("live", F.isnotnull("n_attempts")), increment)
 
     intake.run(arriving, f"{slots.folder}/progress", store)
-    return sessions.read()
+    return sessions.read().where("live").drop("live")
 
 
 def stream_unanswered_messages(
@@ -112,7 +116,7 @@ def stream_unanswered_messages(
 
     With time cut into periods of that length, a wait covers the end of one period and the start of the next.
     So the first and last response of each recipient and period decide it, and that is all the stream keeps.
-    The messages without an answer so far are in ``open_messages``. While the stream keeps running, they are
+    ``queued_messages`` says which are ``answered`` so far. While the stream keeps running, the others are
     flagged as the clock passes their deadlines, also if nothing arrives. When the input ends, every deadline
     counts as passed.
     """
@@ -143,20 +147,23 @@ def stream_unanswered_messages(
         .selectExpr("recipient_id", "message.*", f"coalesce({in_time}, false) AS answered")
         .drop("queued_at")
     )
-    unanswered = StoredTable(spark, f"{output}/open_messages", arriving.drop("answered").schema, ["recipient_id"])
+    queued = StoredTable(spark, f"{output}/queued_messages", arriving.schema, ["recipient_id"])
     flagged = StoredTable(spark, f"{output}/unanswered_messages")
 
     def store(halves: DataFrame, increment: int) -> None:
         # A new message brings both halves of its wait. One half alone is news only if it holds an answer.
-        news = halves.groupBy(unanswered.columns).agg(F.some("answered").alias("answered"), F.count("*").alias("n"))
-        with materialized(news.where("answered OR n = 2")) as decided:
-            unanswered.swap(decided, decided.where("NOT answered").select(unanswered.columns), increment)
+        messages = halves.groupBy(halves.drop("answered").columns)
+        news = messages.agg(F.some("answered").alias("answered"), F.count("*").alias("n"))
+        queued.add(news.where("answered OR n = 2").drop("n"), increment)
+
+    def unanswered() -> DataFrame:
+        return queued.read().where("NOT answered").drop("answered")
 
     def flag_overdue() -> None:
-        flagged.replace_if_changed(unanswered.read().where("deadline < current_timestamp()"))
+        flagged.replace_if_changed(unanswered().where("deadline < current_timestamp()"))
 
-    intake.run(arriving, f"{unanswered.folder}/progress", store, meanwhile=flag_overdue)
-    return flagged.replace(unanswered.read())
+    intake.run(arriving, f"{queued.folder}/progress", store, meanwhile=flag_overdue)
+    return flagged.replace(unanswered())
 
 
 def _join_slots(slots: DataFrame, gap_s: int) -> DataFrame:

@@ -38,15 +38,6 @@ def test_later_rows_replace_earlier_ones_by_key(spark, table, frame):
     assert rows(read_stored(spark, table.folder)) == expected
 
 
-def test_keys_can_be_given_several_new_rows_or_none(spark, table, frame):
-    first, second = frame((1, "a"), (1, "b"), (2, "a"), (3, "a")), frame((1, "c"), (4, "c"), (4, "d"))
-    table.swap(first, first)
-    table.swap(frame((1, None), (2, None), (4, None)), second)
-    assert rows(read_stored(spark, table.folder)) == [(1, "c"), (3, "a"), (4, "c"), (4, "d")]
-    table.swap(frame((2, None), (4, None)), frame((2, "e")))
-    assert rows(table.read()) == [(1, "c"), (2, "e"), (3, "a")]
-
-
 def test_an_unchanged_table_is_not_written_again(table, frame):
     for values in ([(1, "a"), (2, "b")], [(2, "b"), (1, "a")], [(1, "a")]):
         table.replace_if_changed(frame(*values))
@@ -79,27 +70,30 @@ def test_many_upserts_are_compacted_and_no_folder_is_removed(table, frame, monke
     assert len(table.superseded()) == 3 and all(Path(path).is_dir() for path in table.superseded())
 
 
-def test_many_appends_are_merged_in_growing_tiers(spark, output, frame, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+def test_appends_are_written_once_and_never_rewritten(spark, output, frame):
     log = StoredTable(spark, output, SCHEMA)
     for no in range(12):
+        assert not log.holds(no)
         log.add(frame((no, "a"), (0, "same")), increment=no)
-        assert log.read().count() == 2 * (no + 1)
-    assert rows(log.add(frame((10, "a"), (0, "same")), increment=10)) == [(0, "same"), (10, "a")]
+    assert log.holds(10) and rows(log.add(frame((10, "a"), (0, "same")), increment=10)) == [(0, "same"), (10, "a")]
     assert rows(read_stored(spark, output)) == sorted([(no, "a") for no in range(12)] + [(0, "same")] * 12)
-    in_use = sorted({str(path) for path in Path(output).iterdir()} - set(log.superseded()))
-    assert [spark.read.parquet(path).count() // 2 for path in in_use] == [1, 8, 2, 1]
+    assert len(list(Path(output, "_versions").iterdir())) == 12 and not log.superseded()
 
 
-def test_an_unfinished_merge_hides_no_rows(spark, output, frame, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_APPENDS", 3)
+def test_an_unfinished_write_hides_no_rows(spark, output, frame):
     log = StoredTable(spark, output, SCHEMA)
-    for no in range(3):
-        log.add(frame((no, "a")))
-    (Path(output) / "version=000000004-since2").mkdir()
-    assert rows(log.read(), "id") == [(0,), (1,), (2,)]
-    log.add(frame((3, "a")))
-    assert rows(log.read(), "id") == [(0,), (1,), (2,), (3,)] and len(log.superseded()) == 4
+    log.add(frame((0, "a")))
+    Path(output, "_versions/version=000000002-full").mkdir()
+    log.add(frame((1, "a")))
+    assert rows(log.read(), "id") == [(0,), (1,)] and len(log.superseded()) == 1
+
+
+def test_a_plain_reader_never_gets_two_versions_as_one_table(spark, table, frame):
+    for value in "ab":
+        table.replace(frame((1, value)))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.folder)
+    assert rows(spark.read.parquet(f"{table.folder}/{table.plain_folder()}")) == [(1, "b")]
 
 
 def test_only_unseen_rows_are_added(spark, output, frame):

@@ -135,9 +135,9 @@ def test_sessions_change_while_the_stream_runs(spark, tables, output):
     sessions = StoredTable(spark, f"{output}/send_sessions")
     with running(spark, delivery.stream_send_sessions, tables.path, output):
         tables.add_rows("responses", RESPONSE, [(1, 7, 1, 202, at(0)), (2, 7, 2, 202, at(900)), (3, 8, 3, 202, at(0))])
-        wait_for(sessions, "batch_id n_attempts", [(7, 1), (7, 1), (8, 1)])
+        wait_for(sessions, "batch_id n_attempts live", [(7, 1, True), (7, 1, True), (8, 1, True)])
         tables.add_rows("responses", RESPONSE, [(4, 7, 4, 202, at(450))])
-        wait_for(sessions, "batch_id n_attempts", [(7, 3), (8, 1)])
+        wait_for(sessions, "batch_id n_attempts live", [(7, None, False), (7, 3, True), (8, 1, True)])
 
 
 def test_overdue_messages_are_flagged_and_cleared_while_the_stream_runs(spark, tables, output):
@@ -161,6 +161,21 @@ def test_a_grown_blocklist_takes_queued_addresses_out_though_nothing_arrives(spa
     assert rows(read_stored(spark, f"{output}/intake_outbox"), "recipient_id") == [(3,)]
 
 
+def test_stored_batches_follow_the_blocklist_whether_or_not_contacts_arrive(spark, tables, output):
+    def run(arriving: list[int], blocked: list[int]) -> list[tuple]:
+        if arriving:
+            tables.add_rows("contacts", "row_id location category email", [(n, "a", "b", f"{n}@b") for n in arriving])
+        tables.add_rows("blocklist", "email", [(f" {no}@B",) for no in blocked])
+        contacts.stream_segment_selection(spark, tables.path, output=output, limit=2)
+        return rows(read_stored(spark, f"{output}/segment_batches"), "row_id n_eligible")
+
+    tables.add_rows("campaign_terms", "term_id axis term_pattern", [(1, "location", "a"), (2, "category", "b")])
+    assert run([2, 3, 4, 5], []) == [(2, 4), (3, 4)]
+    assert run([], [2]) == [(3, 3), (4, 3)]
+    assert run([1], [3, 4]) == [(1, 2), (5, 2)]
+    assert run([], [1, 5]) == []
+
+
 def test_an_increment_of_the_intake_reads_no_earlier_rows(spark, tables, output, monkeypatch):
     for no in range(3):
         tables.add_rows("recipients", "recipient_id batch_id email queued_at", [(no, 7, "a@b.test", at(-no))])
