@@ -2,12 +2,14 @@
 
 import json
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.encoding import base64_line
 from doorknock.functions.keys import has_address
+from doorknock.workspace import settings_table
 
 _BYTES_PER_FILE_RECORD = 100
 
@@ -17,28 +19,40 @@ class Letter:
     """What every message says. Nothing is personalised.
 
     Every message carries all attachments, and every task gets a copy of them. So a set of more than
-    ``max_attachment_bytes`` is refused; set that to what your mail service takes.
+    ``max_attachment_bytes`` is refused; set that to what your mail service takes. With ``stored_once``, an outbox keeps
+    the letter and its attachments in one file only, and has no ``payload`` column that repeats them for every message.
     """
 
     subject: str = "Offer of help"
     body: str = "<p>May we help?</p>"
     attachment_type: str = "#mail.fileAttachment"
     max_attachment_bytes: int = 32 << 20
+    stored_once: bool = False
+
+
+class Envelope(NamedTuple):
+    """The JSON text that stands ``before`` and ``after`` the recipient's address in every request of a letter."""
+
+    before: str
+    after: str
+
+    @property
+    def n_bytes(self) -> int:
+        """About how large one request is."""
+        return len(self.before) + len(self.after)
+
+    def payload(self, spark: SparkSession, address: Column) -> Column:
+        """The whole request. The attachments go in as a subquery, which keeps them out of the text of the plan."""
+        return F.concat(F.lit(self.before), address, settings_table(spark, [[self.after]], "after string").scalar())
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """The attachments of a letter: their number and size, and an expression for their records as JSON."""
+    """A letter, the number of files attached to it, and the envelope that holds both."""
 
     letter: Letter
     n_files: int
-    n_bytes: int
-    files_json: Column
-
-    @property
-    def payload_bytes(self) -> int:
-        """About how large one message is, with its files in base64."""
-        return len(self.letter.subject) + len(self.letter.body) + self.n_bytes * 4 // 3
+    envelope: Envelope
 
 
 def pdf_files(attachments: DataFrame) -> DataFrame:
@@ -71,7 +85,15 @@ def bundle_attachments(attachments: DataFrame, letter: Letter = Letter()) -> Bun
                sort_array(collect_list(struct(name, odata_type, content_bytes))),
                f -> named_struct('@odata.type', f.odata_type, 'name', f.name, 'contentBytes', f.content_bytes)))"""
     )
-    return Bundle(letter, n_files, n_bytes, records.scalar())
+    subject, body = _json(letter.subject), _json({"contentType": "HTML", "content": letter.body})
+    before = f'{{"message":{{"subject":{subject},"body":{body},"toRecipients":[{{"emailAddress":'
+    after = f'}}],"importance":"high","attachments":{records.collect()[0][0]}}},"saveToSentItems":true}}'
+    return Bundle(letter, n_files, Envelope(before, after))
+
+
+def address_json() -> Column:
+    """The one part of a request that differs from row to row."""
+    return F.expr("to_json(named_struct('address', email))")
 
 
 def attach_bundle(recipients: DataFrame, bundle: Bundle) -> DataFrame:
@@ -85,15 +107,7 @@ def compose_messages(recipients: DataFrame, bundle: Bundle) -> DataFrame:
     Only the address is encoded per row. Payloads are far larger than their rows, so call this after the last
     shuffle.
     """
-    subject = _json(bundle.letter.subject)
-    body = _json({"contentType": "HTML", "content": bundle.letter.body})
-    payload = F.concat(
-        F.lit(f'{{"message":{{"subject":{subject},"body":{body},"toRecipients":[{{"emailAddress":'),
-        F.expr("to_json(named_struct('address', email))"),
-        F.lit('}],"importance":"high","attachments":'),
-        bundle.files_json,
-        F.lit('},"saveToSentItems":true}'),
-    )
+    payload = bundle.envelope.payload(recipients.sparkSession, address_json())
     return attach_bundle(recipients, bundle).withColumn("payload", F.when(has_address(), payload))
 
 

@@ -155,6 +155,12 @@ def retry_queue(
     return pace_outbox(retries, ["last_attempt_at", "recipient_id"], pause_s)
 
 
+def still_to_send(outbox: DataFrame, responses: DataFrame | None, blocklist: DataFrame | None) -> DataFrame:
+    """The messages with an address that no response, of any status, names and that no blocklist entry blocks."""
+    waiting = outbox.where(has_address()) if responses is None else flag_waiting(outbox, responses).where("waiting")
+    return exclude_blocked(waiting.select(outbox.columns), blocklist, strip_keys=True)
+
+
 def review_waiting(outbox: DataFrame, responses: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Each waiting message, and whether it is to be ``withdrawn`` because its address is blocked."""
     waiting = flag_waiting(outbox, responses).where("waiting").withColumn("email_key", address_key())

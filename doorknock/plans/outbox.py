@@ -13,9 +13,10 @@ from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
 from doorknock.plans.inputs import read_attachments, read_bundle, read_mail_log, read_uploads
 from doorknock.plans.outputs import log, set_aside, write_outbox
 from doorknock.sources.contact_files import data_rows, unreadable_files
+from doorknock.sources.hand_over import Layout, announce, letter_of, read_hand_over, write_hand_over
 from doorknock.sources.stored import StoredTable, publish
 from doorknock.sources.tables import read_blocklist, read_table, stored_outbox
-from doorknock.workspace import materialize, output_folder
+from doorknock.workspace import materialize, new_folder, output_folder
 
 
 def encode_attachments(
@@ -84,6 +85,36 @@ def outbox_from_files(
     return messages.attach_bundle(paced, bundle).select(paced.columns)
 
 
+def hand_over_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    planned: str | None = None,
+    output: str | None = None,
+    use_log: bool = True,
+    use_blocklist: bool = True,
+    file_format: str = "parquet",
+    payloads: bool = False,
+) -> DataFrame:
+    """Hand the messages that are still to be sent to an outside mailer, as plain files in the folder ``output``.
+
+    They come from the outbox that any planning job wrote to ``planned``, or else from a new one of all recipients.
+    Attempted and blocked messages are left out, and the others keep their numbers and times. Each hand-over, even an
+    empty one, replaces the one before in a single step. The result is read back from the files, as a mailer would.
+    """
+    if planned is None:
+        planned = new_folder(spark, "plan")
+        bundle = read_bundle(spark, data_dir, None, Letter(stored_once=True))
+        paced = outbox.build_outbox(read_table(spark, data_dir, "recipients"))
+        write_outbox(outbox.as_messages(paced, F.col("batch_id")), bundle, planned)
+    stored, output = stored_outbox(spark, planned), output_folder(spark, output)
+    envelope = letter_of(stored)
+    responses = read_table(spark, data_dir, "responses") if use_log else None
+    current = outbox.still_to_send(stored.read(), responses, read_blocklist(spark, data_dir) if use_blocklist else None)
+    write_hand_over(current, envelope, output, Layout(file_format, payloads))
+    return read_hand_over(spark, output).withColumn("payload_sha256", F.sha2("payload", 256)).drop("payload")
+
+
 def resume_outbox(
     spark: SparkSession,
     data_dir: str,
@@ -128,4 +159,5 @@ def withdraw_blocked_messages(spark: SparkSession, data_dir: str, *, output: str
     StoredTable(spark, f"{output}/withdrawn_messages").add_unseen(withdrawn, ["recipient_id"])
     if not withdrawn.isEmpty():
         stored.replace(before.join(materialize(withdrawn.select("recipient_id")), "recipient_id", "left_anti"))
+    announce(stored)
     return review

@@ -78,3 +78,10 @@ waiting AS (
 SELECT waiting.*, n_entries IS NOT NULL AS withdrawn, blocked_since
 FROM waiting LEFT JOIN blocked USING (email_key)
 """
+
+HAND_OVER_OUTBOX = f"""
+WITH {BLOCKED}
+SELECT recipient_id, batch_id, seq, email, not_before, sha256(payload) AS payload_sha256
+FROM ({BUILD_OUTBOX}) JOIN ({COMPOSE_MESSAGES}) USING (recipient_id, batch_id, email)
+ANTI JOIN (SELECT recipient_id FROM responses) USING (recipient_id) ANTI JOIN blocked ON email_key = lower(email)
+"""

@@ -8,8 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorknock.operators.messages import Bundle, compose_messages
+from doorknock.operators.messages import Bundle, attach_bundle, compose_messages
 from doorknock.operators.outcomes import outcome_counts, outcome_rosters
+from doorknock.sources.hand_over import announce, store_letter
 from doorknock.sources.stored import StoredTable, publish, read_stored
 from doorknock.sources.tables import stored_outbox
 from doorknock.workspace import fixed_partitions, materialize
@@ -17,31 +18,38 @@ from doorknock.workspace import fixed_partitions, materialize
 log = logging.getLogger("doorknock")
 
 PAYLOAD_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_ROW = 200
 
 
-def write_outbox(messages: DataFrame, bundle: Bundle, output: str, folder_per_batch: str | None = None) -> None:
-    """Store rows made by ``as_messages``, with their payloads, as the ``outbox``.
+def write_outbox(
+    messages: DataFrame, bundle: Bundle, output: str, folder_per_batch: str | None = None, at_most: float = math.inf
+) -> None:
+    """Store rows made by ``as_messages`` as the ``outbox``, with their letter and, unless it is stored once, payloads.
 
     The new outbox replaces the old one in a single step, so a rerun never doubles a message. Without attachments
     there are no messages, and the outbox is left empty rather than with an earlier plan ready to be sent.
 
     A payload may be a million times larger than its row, so the tasks are sized by the bytes that they will write.
-    ``folder_per_batch`` is a name for the batch id under which each batch gets a subfolder.
+    The rows are counted for that, unless the ``at_most`` that there can be are few. ``folder_per_batch`` is a name for
+    the batch id under which each batch gets a subfolder.
     """
     outbox = stored_outbox(messages.sparkSession, output)
     if not bundle.n_files:
         log.warning("there is no PDF file to attach, so the outbox is empty")
-    per_task = max(PAYLOAD_BYTES_PER_TASK // max(bundle.payload_bytes, 1), 1)
-    n_tasks = math.ceil(messages.count() / per_task) if bundle.n_files else 0
+    messages = messages.withColumn("letter", F.lit(store_letter(outbox, bundle.envelope)))
+    finish = attach_bundle if bundle.letter.stored_once else compose_messages
+    row_bytes = _BYTES_PER_ROW + (0 if bundle.letter.stored_once else bundle.envelope.n_bytes)
+    per_task = max(PAYLOAD_BYTES_PER_TASK // row_bytes, 1)
+    n_tasks = math.ceil((at_most if at_most <= per_task else messages.count()) / per_task) if bundle.n_files else 0
     if folder_per_batch:
         messages = messages.withColumn(folder_per_batch, F.col("batch_id"))
     if folder_per_batch and n_tasks:
         n_tasks = max(n_tasks, fixed_partitions(outbox.spark))
         gathered = messages.repartition(n_tasks, "batch_id", F.expr(f"seq div {per_task}"))
-        outbox.replace_by(compose_messages(gathered.sortWithinPartitions(folder_per_batch), bundle), folder_per_batch)
+        outbox.replace_by(finish(gathered.sortWithinPartitions(folder_per_batch), bundle), folder_per_batch)
     else:
-        dealt = messages.repartition(n_tasks, "recipient_id") if n_tasks > 1 else messages
-        outbox.replace(compose_messages(dealt, bundle))
+        outbox.replace(finish(messages.repartition(n_tasks, "recipient_id") if n_tasks > 1 else messages, bundle))
+    announce(outbox)
 
 
 def write_send_report(outcomes: DataFrame, n_attachments: Column, output: str) -> tuple[DataFrame, DataFrame]:

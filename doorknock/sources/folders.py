@@ -1,5 +1,6 @@
 """Folders of files as tables: page captures, uploaded contact lists and attachments."""
 
+import json
 import math
 import posixpath
 import uuid
@@ -44,6 +45,32 @@ def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     system.move(unfinished, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the text the content of one small file, in a single step."""
+    with new_file(*file_system(qualified_path(spark, path))) as stream:
+        stream.write(text.encode())
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """``write_text`` for a JSON object."""
+    write_text(spark, path, json.dumps(content, ensure_ascii=False) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """What ``write_json`` wrote."""
+    system, inner = file_system(qualified_path(spark, path))
+    with system.open_input_stream(inner) as stream:
+        return json.loads(stream.read())
+
+
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``file`` at any depth below a folder, by its path within the folder. One task makes the listing."""
+    system, inner = file_system(qualified_path(spark, folder))
+    list_files = partial(_list_files, system=system, path=inner, recursive=True)
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA)
+    return listing.select(F.substr("path", F.lit(len(inner) + 2)).alias("file"))
+
+
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``<page_id>.html`` file, with its text exactly as saved."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(str(folder))
@@ -89,9 +116,11 @@ def _scan_files(spark: SparkSession, path: str) -> DataFrame:
     return dealt.mapInArrow(partial(_read_files, system=system), f"{_LISTING_SCHEMA}, content binary")
 
 
-def _list_files(_: Iterator[pa.RecordBatch], system: fs.FileSystem, path: str) -> Iterator[pa.RecordBatch]:
+def _list_files(
+    _: Iterator[pa.RecordBatch], system: fs.FileSystem, path: str, recursive: bool = False
+) -> Iterator[pa.RecordBatch]:
     entry = system.get_file_info(path)
-    entries = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(path))
+    entries = [entry] if entry.is_file else system.get_file_info(fs.FileSelector(path, recursive=recursive))
     remaining = (entry for entry in entries if entry.is_file)
     while files := list(islice(remaining, _FILES_PER_BATCH)):
         yield pa.record_batch(
