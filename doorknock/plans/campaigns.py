@@ -2,6 +2,10 @@
 
 A list that is not given as ``locations`` or ``categories`` comes from the campaign_terms table. The terms are compiled
 into the plan, so that table is refused if it has more than ``max_terms`` rows.
+
+A rerun replaces each batch's workbook where it lies. If that would leave an earlier one standing, as when a batch has
+become empty, the job fails before it writes anything. With ``save_empty`` an empty batch gets a workbook with just the
+header, so the same lists can be planned into one folder for ever.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,12 +20,12 @@ from doorknock.operators.messages import Letter, attach_bundle
 from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
 from doorknock.operators.segments import MAX_TERMS, Campaign
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.inputs import read_bundle, read_campaign, read_matches
-from doorknock.plans.outputs import log, set_aside, write_outbox
-from doorknock.sources.stored import StoredTable
+from doorknock.plans.inputs import count_attachments, read_bundle, read_campaign, read_matches, read_outcomes
+from doorknock.plans.outputs import log, set_aside, write_outbox, write_send_report
+from doorknock.sources.stored import publish, read_stored
 from doorknock.sources.tables import read_blocklist, read_contacts
-from doorknock.sources.workbooks import BATCH_HEADERS, export_workbooks
-from doorknock.workspace import materialize, output_folder
+from doorknock.sources.workbooks import BATCH_HEADERS, replace_workbooks
+from doorknock.workspace import materialize, new_folder, output_folder, path_exists, settings_table
 
 
 def plan_segment(
@@ -36,6 +40,7 @@ def plan_segment(
     start: datetime = DEFAULT_START,
     pause_s: int = PAUSE_S,
     limit: int = BATCH_LIMIT,
+    save_empty: bool = False,
 ) -> DataFrame:
     """Turn one location and category into a paced ``outbox``, and save its ``batch`` as a workbook.
 
@@ -49,11 +54,15 @@ def plan_segment(
     batch = materialize(
         selection.select_contacts(contacts, location, category, blocklist=blocklist, limit=limit, strip_keys=True)
     )
-    named = batch.withColumn("slug", segment_slug(F.lit(location), F.lit(category)))
-    if export_workbooks(named, f"{output}/batch", group=["slug"], name="{slug}.xlsx", order="row_id").isEmpty():
+    named = batch
+    if batch.isEmpty():
         log.warning("nobody to approach for location %r and category %r", location, category)
+        if save_empty:
+            named = settings_table(spark, [[None] * len(batch.columns)], batch.schema)
+    named = named.withColumn("slug", segment_slug(F.lit(location), F.lit(category)))
+    replace_workbooks(named, f"{output}/batch", group=["slug"], name="{slug}.xlsx", order="row_id")
     planned = outbox.starting_at(outbox.outbox_for_batch(batch, pause_s), start)
-    write_outbox(outbox.as_messages(planned, F.lit(0), "row_id"), bundle, output)
+    write_outbox(outbox.as_messages(planned, F.lit(0), "row_id"), bundle, output, at_most=limit)
     return attach_bundle(planned, bundle)
 
 
@@ -70,28 +79,49 @@ def plan_campaign(
     pause_s: int = PAUSE_S,
     limit: int = BATCH_LIMIT,
     workbooks: bool = False,
+    save_empty: bool = False,
     max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Plan a batch for every location and category, in one pass over the contacts, as one paced ``outbox``.
 
-    The outbox has a folder per segment, and a segment's id is its batch id. Segments without contacts are listed in
-    ``empty_segments``. With ``workbooks``, or if an earlier run left any, the same batches are saved in ``segments``.
+    The outbox has a folder per segment, and a segment's id is its batch id. ``segment_counts`` has the size of every
+    batch, and those without contacts are also listed in ``empty_segments``. With ``workbooks``, or if an earlier run
+    left any, the same batches are saved in ``segments``.
     """
     output = output_folder(spark, output)
     campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     bundle = read_bundle(spark, data_dir, documents, letter)
     batches = segments.first_per_segment(read_matches(spark, data_dir, campaign), limit)
-    if workbooks or StoredTable(spark, f"{output}/segments/manifest").exists():
+    if workbooks or path_exists(spark, f"{output}/segments"):
         batches = materialize(batches)
-        _export_segments(batches, campaign, output, BATCH_HEADERS)
+        _export_segments(batches, campaign, output, BATCH_HEADERS, save_empty)
     listed = outbox.normalize_recipients(batches).select("segment_id", "seq", "row_id", "org_name", "email")
     planned = outbox.starting_at(outbox.pace_outbox(listed, ["segment_id", "seq"], pause_s), start)
-    empty = segments.segment_counts(planned, campaign).where("n_rows = 0")
-    set_aside(empty, f"{output}/empty_segments", "segments without contacts")
-    write_outbox(outbox.as_messages(planned, F.col("segment_id"), "row_id"), bundle, output, "segment_id")
+    counts = publish(segments.segment_counts(planned, campaign), f"{output}/segment_counts")
+    n_empty = set_aside(counts.where("n_rows = 0"), f"{output}/empty_segments", "segments without contacts")
+    messages = outbox.as_messages(planned, F.col("segment_id"), "row_id")
+    write_outbox(messages, bundle, output, "segment_id", at_most=(campaign.n_segments - n_empty) * limit)
     return attach_bundle(planned.drop("org_name"), bundle)
 
 
+def campaign_report(
+    spark: SparkSession, data_dir: str, *, planned: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Report on a planned campaign from the mailer's log, with a row for every segment, the empty ones too.
+
+    ``planned`` is the folder that ``plan_campaign`` wrote to; without it the campaign is planned now, as a preview.
+    The rows are stored as ``campaign_report``, beside the ``send_summary`` and ``send_rosters`` of ``send_report``.
+    """
+    output = output_folder(spark, output)
+    if planned is None:
+        planned = new_folder(spark, "plan")
+        plan_campaign(spark, data_dir, output=planned, letter=Letter(stored_once=True))
+    n_attachments = count_attachments(spark, data_dir, None, planned)
+    summary, _ = write_send_report(read_outcomes(spark, data_dir, planned), n_attachments, output)
+    counts, messages = (read_stored(spark, f"{planned}/{name}") for name in ("segment_counts", "outbox"))
+    return publish(segments.campaign_report(counts, messages, summary), f"{output}/campaign_report")
+
+
 def write_segments(
     spark: SparkSession,
     data_dir: str,
@@ -100,12 +130,14 @@ def write_segments(
     categories: Sequence[str] | None = None,
     output: str | None = None,
     limit: int = BATCH_LIMIT,
+    save_empty: bool = False,
     max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Save each segment's batch as a workbook in ``segments``, and count its rows, 0 for an empty one."""
     campaign = read_campaign(spark, data_dir, locations, categories, max_terms)
     batches = segments.first_per_segment(read_matches(spark, data_dir, campaign), limit)
-    manifest = _export_segments(batches, campaign, output_folder(spark, output), {"row_id": "row_id", **BATCH_HEADERS})
+    headers = {"row_id": "row_id", **BATCH_HEADERS}
+    manifest = _export_segments(batches, campaign, output_folder(spark, output), headers, save_empty)
     saved = segments.segment_grid(spark, campaign).join(manifest.select("segment_id", "n_rows"), "segment_id", "left")
     return saved.withColumn("n_rows", F.expr("int(coalesce(n_rows, 0))"))
 
@@ -198,9 +230,12 @@ def campaign_with_feedback(
     return campaigns.in_turns(read_matches(spark, data_dir, campaign), campaign.n_segments, limit)
 
 
-def _export_segments(batches: DataFrame, campaign: Campaign, output: str, headers: Mapping[str, str]) -> DataFrame:
-    return export_workbooks(
-        batches.join(segments.segment_grid(batches.sparkSession, campaign), "segment_id"),
+def _export_segments(
+    batches: DataFrame, campaign: Campaign, output: str, headers: Mapping[str, str], save_empty: bool
+) -> DataFrame:
+    grid = segments.segment_grid(batches.sparkSession, campaign)
+    return replace_workbooks(
+        batches.join(grid, "segment_id", "right" if save_empty else "inner"),
         f"{output}/segments",
         group=["segment_id", "slug"],
         name="segment_{segment_id}/{slug}.xlsx",

@@ -73,3 +73,10 @@ waves AS (
 )
 SELECT *, {offset_by("wave, segment_id, seq")} AS offset_s FROM waves
 """
+
+# A campaign that is planned just now has new message ids, which no logged response names.
+CAMPAIGN_REPORT = f"""
+SELECT segment_id, if(n_rows > 0, slug || '.xlsx', NULL) AS file_name, n_rows::BIGINT AS n_contacts,
+       min(not_before) AS starts_at, 0::BIGINT AS n_sent, 0::BIGINT AS n_failed, count(seq) AS n_pending
+FROM ({WRITE_SEGMENTS}) LEFT JOIN ({PLAN_CAMPAIGN}) USING (segment_id) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -19,10 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from doorknock.sources.contact_files import HEADERS
-from doorknock.sources.folders import file_system, new_file
+from doorknock.sources.folders import file_system, list_tree, new_file, write_json
 from doorknock.sources.sheet_formats import MAX_SHEET_ROWS, pack_workbook, row_xml
 from doorknock.sources.stored import publish
-from doorknock.workspace import gather_by, qualified_path, send_with_tasks
+from doorknock.workspace import gather_by, materialize, path_exists, qualified_path, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -31,6 +32,7 @@ _FIRST_DATA_ROW = 2
 
 # File systems allow 255 bytes in a name; this leaves room for the fixed parts around a value.
 _MAX_NAME_BYTES = 200
+_STALE_SHOWN = 5
 
 # The columns of each kind of workbook with their headers, from left to right.
 BATCH_HEADERS = {name: header for name, header in HEADERS.items() if name != "address"}
@@ -44,6 +46,18 @@ LISTING_HEADERS = {
 }
 
 
+class StaleWorkbooks(FileExistsError):
+    """A folder holds workbooks that a new export would leave standing. ``files`` lists them all."""
+
+    def __init__(self, folder: str, files: DataFrame):
+        shown = ", ".join(row.file for row in files.orderBy("file").take(_STALE_SHOWN))
+        super().__init__(
+            f"{folder} holds {files.count()} workbook(s) that this run would not replace, and that could be mailed "
+            f"again: {shown}. Nothing was written. Take them away, choose a new output folder, or save empty batches"
+        )
+        self.files = files
+
+
 def export_workbooks(
     rows: DataFrame,
     folder: str,
@@ -63,13 +77,39 @@ def export_workbooks(
     stored. So the manifest never lists a partial export, nor a workbook left from an earlier one. Exports
     with the same content may name the same ``edition``; the later one then completes or renews that subfolder.
     """
+    export, file_of = f"{folder}/export-{edition or uuid.uuid4().hex}", partial(_file_of, name, group)
+    return publish(_write(gather_by(rows, *group), export, file_of, group, order, headers), f"{folder}/manifest")
 
-    def file_of(key: list) -> str:
-        digest = hashlib.sha256(json.dumps(key).encode()).hexdigest()[:24]
-        return name.format(digest=digest, **dict(zip(group, map(safe_file_name, key))))
 
-    export = f"{folder}/export-{edition or uuid.uuid4().hex}"
-    return publish(_write(gather_by(rows, *group), export, file_of, group, order, headers), f"{folder}/manifest")
+def replace_workbooks(
+    rows: DataFrame,
+    folder: str,
+    *,
+    group: Sequence[str],
+    name: str,
+    order: str,
+    headers: Mapping[str, str] = BATCH_HEADERS,
+) -> DataFrame:
+    """Like ``export_workbooks``, for batches that get mailed: afterwards the folder holds no other workbook at all.
+
+    A group's workbook has the same path in every run, and takes the place of its earlier self in one step. A group
+    whose only row has a null ``order`` gets a workbook with just the header. Nothing is ever deleted, so if any
+    workbook below the folder would be left over, ``StaleWorkbooks`` is raised before anything is written.
+
+    ``status.json`` says whether the export is ``complete``. After a stop midway it is not, until a rerun ends.
+    """
+    spark, file_of = rows.sparkSession, partial(_file_of, name, group)
+    if path_exists(spark, folder):
+        rows = materialize(rows)
+        planned = rows.select(*group).distinct().mapInArrow(partial(_name_files, file_of=file_of), "file string")
+        present = list_tree(spark, folder).where("endswith(lower(file), '.xlsx')")
+        stale = materialize(present.join(planned, "file", "left_anti"))
+        if not stale.isEmpty():
+            raise StaleWorkbooks(folder, stale)
+    write_json(spark, f"{folder}/status.json", {"complete": False})
+    manifest = publish(_write(gather_by(rows, *group), folder, file_of, group, order, headers), f"{folder}/manifest")
+    write_json(spark, f"{folder}/status.json", {"complete": True})
+    return manifest
 
 
 def save_workbook(rows: DataFrame, path: str, order: str, headers: Mapping[str, str] = BATCH_HEADERS) -> int:
@@ -84,6 +124,17 @@ def safe_file_name(value: object) -> str:
     return re.sub(r"[/\\:\x00-\x1f]", "_", str(value)).encode()[:_MAX_NAME_BYTES].decode(errors="ignore")
 
 
+def _file_of(name: str, group: Sequence[str], key: list) -> str:
+    digest = hashlib.sha256(json.dumps(key).encode()).hexdigest()[:24]
+    return name.format(digest=digest, **dict(zip(group, map(safe_file_name, key))))
+
+
+def _name_files(batches: Iterator[pa.RecordBatch], file_of: Callable[[list], str]) -> Iterator[pa.RecordBatch]:
+    for keys in batches:
+        files = [file_of(list(key.values())) for key in keys.to_pylist()]
+        yield pa.record_batch({"file": pa.array(files, pa.string())})
+
+
 def _write(
     gathered: DataFrame,
     folder: str,
@@ -120,8 +171,8 @@ class _Book:
     """A workbook being written, and the rows that it has been given so far."""
 
     key: list
-    first: int
-    last: int = 0
+    first: int | None
+    last: int | None = None
     n_rows: int = 0
 
 
@@ -136,8 +187,10 @@ def _runs(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[t
             if book is None or book.key != key:
                 book = _Book(key, batch["_order"][start].as_py())
             numbers.append(np.arange(end - start) + book.n_rows + _FIRST_DATA_ROW)
-            book.n_rows += end - start
             book.last = batch["_order"][end - 1].as_py()
+            if book.last is None:
+                end = start
+            book.n_rows += end - start
             runs.append((book, start, end))
         xml = row_xml(pa.array(np.concatenate(numbers)), batch["_cells"].flatten())
         yield from ((owner, xml[start:end]) for owner, start, end in runs)

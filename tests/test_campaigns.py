@@ -47,8 +47,8 @@ def test_a_segment_is_saved_and_never_reused(spark, town, output):
     assert json.loads(payload)["message"]["toRecipients"] == [{"emailAddress": {"address": "One@b.test"}}]
 
     town.add_rows("blocklist", "email", [("one@b.test",)])
-    assert rows(campaigns.plan_segment(spark, town.path, **options)) == []
-    assert read_stored(spark, f"{output}/outbox").isEmpty() and read_stored(spark, f"{output}/batch/manifest").isEmpty()
+    assert rows(campaigns.plan_segment(spark, town.path, **options, save_empty=True)) == []
+    assert read_stored(spark, f"{output}/outbox").isEmpty() and len(saved_lines(path)) == 1
 
 
 def test_empty_and_invalid_terms_are_refused(spark, town, output):
@@ -76,7 +76,7 @@ def test_a_campaign_replaces_the_outbox_of_the_one_before(spark, town, output):
     assert rows(read_stored(spark, f"{output}/outbox"), "segment_id payload") == []
 
 
-def test_segments_with_equal_slugs_are_kept_apart_and_emptied_ones_dropped(spark, town, output):
+def test_segments_with_equal_slugs_are_kept_apart_and_emptied_ones_lose_their_rows(spark, town, output):
     def saved_row_ids():
         manifest = rows(read_stored(spark, f"{output}/segments/manifest"), "segment_id path")
         return [(segment_id, [line[0] for line in saved_lines(path)]) for segment_id, path in manifest]
@@ -84,5 +84,6 @@ def test_segments_with_equal_slugs_are_kept_apart_and_emptied_ones_dropped(spark
     assert len(set(rows(campaigns.write_segments(spark, town.path, output=output), "slug"))) == 1
     assert saved_row_ids() == [(0, ["row_id", "1"]), (1, ["row_id", "2"])]
     town.add_rows("blocklist", "email", [("one@b.test",)])
-    assert rows(campaigns.write_segments(spark, town.path, output=output), "segment_id n_rows") == [(0, 0), (1, 1)]
-    assert saved_row_ids() == [(1, ["row_id", "2"])]
+    counts = campaigns.write_segments(spark, town.path, output=output, save_empty=True)
+    assert rows(counts, "segment_id n_rows") == [(0, 0), (1, 1)]
+    assert saved_row_ids() == [(0, ["row_id"]), (1, ["row_id", "2"])]

@@ -12,7 +12,7 @@ NAMES = ["Ash", "Birch", "Cedar", "Dogwood", "Elm"]
 PLANNERS = ["plan_segment", "plan_campaign", "outbox_from_files", "pages_to_outbox"]
 OUTBOX = (
     "struct<recipient_id:bigint,batch_id:bigint,seq:bigint,row_id:bigint,org_name:string,email:string,"
-    "sendable:boolean,offset_s:bigint,not_before:timestamp,n_attachments:int,payload:string>"
+    "sendable:boolean,offset_s:bigint,not_before:timestamp,letter:string,n_attachments:int,payload:string>"
 )
 
 
@@ -57,6 +57,22 @@ def test_a_planned_outbox_is_reported_on_resumed_and_withdrawn_from(spark, town,
     assert rows(read_stored(spark, f"{output}/outbox"), "seq") == [(1,), (2,), (3,), (5,)]
     schedule = outbox.resume_outbox(spark, town.path, planned=output)
     assert rows(schedule, "seq not_before") == [(3, at(240)), (5, at(360))]
+    handed = outbox.hand_over_outbox(spark, town.path, planned=output)
+    waiting = planned.where("seq IN (3, 5)").selectExpr("*", "sha2(payload, 256) AS payload_sha256")
+    assert rows(handed) == rows(waiting.select(handed.columns))
+
+
+def test_the_stored_report_of_a_campaign_counts_every_segment(spark, town, output):
+    campaigns.plan_campaign(spark, town.path, locations=["x", "holt"], categories=["&"], output=output, start=at(0))
+    messages = rows(read_stored(spark, f"{output}/outbox"), "seq batch_id recipient_id")
+    log = [(*messages[0], 500), (9, *messages[0][1:], 202), (*messages[1], 200), (*messages[1], 200)]
+    town.add_rows("responses", "response_id batch_id recipient_id status_code", log)
+    campaigns.campaign_report(spark, town.path, planned=output, output=output)
+    assert rows(read_stored(spark, f"{output}/campaign_report")) == [
+        (0, None, 0, None, 0, 0, 0),
+        (1, "auto_holt_&.xlsx", 5, at(0), 1, 1, 3),
+    ]
+    assert read_stored(spark, f"{output}/send_rosters").count() == 5
 
 
 @pytest.mark.parametrize("planner", PLANNERS)
