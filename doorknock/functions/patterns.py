@@ -26,6 +26,15 @@ _VARIANT_LETTERS = {"İ": "i", "Σ": "σ"} | {
 }
 _VARIANT_TABLE = str.maketrans(_VARIANT_LETTERS)
 
+# What is wrong with a pattern that becomes valid when this is put before and after it.
+_REPAIRS = {
+    "Trailing backslash": [("", "\\")],
+    "Unclosed group": [("", ")"), ("", "))")],
+    "Unclosed character class": [("", "a]")],
+    "Unmatched closing ')'": [("(", "")],
+    "Dangling quantifier": [("a", "")],
+}
+
 
 def pattern_error(spark: SparkSession, pattern: str) -> str | None:
     """Why the JVM, which runs the search, rejects the pattern; None if it is valid."""
@@ -45,6 +54,20 @@ def require_valid(spark: SparkSession, patterns: Iterable[str]) -> None:
             raise ValueError(f"{pattern!r} is not a valid regular expression: {error}")
 
 
+def pattern_problem(pattern: ColumnOrName) -> Column:
+    """Why each row's pattern is no valid regular expression; null if it is one. The executors' JVM decides."""
+
+    def compiles(before: str = "", after: str = "") -> Column:
+        text = F.concat_ws("", F.lit(_FLAGS + before), pattern, F.lit(after))
+        return F.isnotnull(F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text))
+
+    problem = F.when(compiles(), None)
+    for name, repairs in _REPAIRS.items():
+        for repair in repairs:
+            problem = problem.when(compiles(*repair), name)
+    return problem.otherwise("Syntax error")
+
+
 def found_in(text: ColumnOrName, pattern: str) -> Column:
     """Whether the pattern occurs anywhere in the text; null for null text."""
     return F.rlike(text, F.lit(_FLAGS + pattern))
@@ -62,6 +85,17 @@ def plain_word(pattern: str) -> str | None:
     return None if _SYNTAX.search(pattern) else pattern.translate(_VARIANT_TABLE).lower()
 
 
+def as_plain_word(pattern: ColumnOrName) -> Column:
+    """``plain_word`` of each row's pattern."""
+    return F.when(~F.rlike(pattern, F.lit(_SYNTAX.pattern)), fold_case(pattern))
+
+
+def found_by_row(text: str, folded: str, pattern: str, word: str) -> Column:
+    """Whether each row's own valid pattern is in its text, given their ``fold_case`` and ``as_plain_word`` columns."""
+    by_search = F.regexp_instr(text, F.concat(F.lit(_FLAGS), pattern)) > 0
+    return F.when(F.isnull(word), by_search).otherwise(F.contains(folded, word))
+
+
 def match_patterns(rows: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
     """Each row once for every pattern found in the column, without a join.
 

@@ -1,162 +1,132 @@
-"""Answering many selection requests in one pass over the contacts.
+"""Answering a table of selection requests of any size, with a fixed number of passes over the contacts.
 
-Requests are the settings of the job: their patterns are compiled into the plan, which avoids a join of every
-contact with every request. One pass takes a bounded number of them, and further requests take further passes.
+No request is ever tried on a contact. Its location and category patterns are joined with the distinct locations and
+categories. A contact then meets only the distinct keywords that are asked of its location, and the contacts with one
+location, category and keyword are reduced, to a count or to the first few, before the requests are joined in.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import islice
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import has_address
-from doorknock.functions.patterns import fold_case, found_in, match_patterns, pattern_error, plain_word
+from doorknock.functions.patterns import as_plain_word, fold_case, found_by_row, pattern_problem
+from doorknock.functions.text import or_empty
 from doorknock.operators.blocklist import exclude_blocked, flag_blocked
+from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import first_per_group
+from doorknock.operators.pattern_join import join_patterns
 from doorknock.operators.selection import BATCH_LIMIT, conform_contacts, filter_has_email, keyword_text
-from doorknock.workspace import materialize, settings_table
-
-REQUESTS_PER_PASS = 500
-
-
-class Request(NamedTuple):
-    """A selection that a user asked for, and the ``problem`` that rules it out, if any."""
-
-    request_id: int
-    location: str | None
-    category: str | None
-    keyword: str
-    problem: str | None
-
-
-def in_passes(requests: DataFrame, size: int = REQUESTS_PER_PASS) -> Iterator[list[Request]]:
-    """The checked requests, at most ``size`` at a time; one empty pass if there are none."""
-    checked = (_check(requests.sparkSession, row) for row in requests.toLocalIterator())
-    yield list(islice(checked, size))
-    while further := list(islice(checked, size)):
-        yield further
-
-
-def over_passes(requests: DataFrame, size: int, answer: Callable[[list[Request]], DataFrame]) -> DataFrame:
-    """The answers of all passes as one table.
-
-    Every pass after the first is run and stored before the next is read, so its requests and its plan can be let go.
-    """
-    answers = map(answer, in_passes(requests, size))
-    first = next(answers)
-    return reduce(DataFrame.unionByName, map(materialize, answers), first)
-
-
-def invalid_requests(requests: DataFrame, pass_size: int = REQUESTS_PER_PASS) -> DataFrame:
-    """The requests that cannot be answered, with the reason."""
-    return over_passes(requests, pass_size, lambda some: _verdicts(requests.sparkSession, some)).dropna()
-
-
-def select_for_requests(
-    contacts: DataFrame,
-    requests: DataFrame,
-    blocklist: DataFrame | None,
-    limit: int = BATCH_LIMIT,
-    pass_size: int = REQUESTS_PER_PASS,
-) -> DataFrame:
-    """For each valid request, what ``select_contacts`` would pick, numbered by ``seq``.
-
-    Only ids and addresses are checked and ranked; the details are fetched for the few winners.
-    """
-
-    def pick(some: list[Request]) -> DataFrame:
-        matches = _match(filter_has_email(contacts), some)
-        wanted = matches.where("category_found AND keyword_found").select("request_id", "row_id", "email")
-        return first_per_group(exclude_blocked(wanted, blocklist).drop("email"), ["request_id"], ["row_id"], limit)
-
-    winners = materialize(over_passes(requests, pass_size, pick))
-    detailed = winners.join(conform_contacts(contacts, "row_id"), "row_id")
-    return conform_contacts(detailed, "request_id", "seq", "row_id")
-
-
-def selection_funnel(
-    contacts: DataFrame,
-    requests: DataFrame,
-    blocklist: DataFrame,
-    limit: int = BATCH_LIMIT,
-    pass_size: int = REQUESTS_PER_PASS,
-) -> DataFrame:
-    """For each request, how many contacts are left after each of its filters."""
-    stages = {
-        "n_location": "true",
-        "n_keyword": "keyword_found",
-        "n_category": "wanted",
-        "n_email": "email_key IS NOT NULL",
-        "n_unblocked": "email_key IS NOT NULL AND NOT blocked",
-    }
-
-    def count_stages(some: list[Request]) -> DataFrame:
-        # Only contacts that pass every other filter keep their address, so the rest shrink to a few counts.
-        tallies = (
-            _match(contacts, some)
-            .withColumn("wanted", F.expr("keyword_found AND category_found"))
-            .withColumn("email_key", F.when(F.col("wanted") & has_address(), F.lower("email")))
-            .groupBy("request_id", "keyword_found", "wanted", "email_key")
-            .agg(F.count("*").alias("n"))
-        )
-        sums = [F.expr(f"sum(n) FILTER (WHERE {passed}) AS {name}") for name, passed in stages.items()]
-        counts = flag_blocked(tallies, blocklist, strip_keys=False).groupBy("request_id").agg(*sums)
-        return _verdicts(contacts.sparkSession, some).join(counts, "request_id", "left")
-
-    funnel = over_passes(requests, pass_size, count_stages).selectExpr(
-        "request_id",
-        "reason IS NULL AS valid",
-        *(f"if(reason IS NULL, coalesce({name}, 0), NULL) AS {name}" for name in stages),
-    )
-    return funnel.withColumn("n_selected", F.when(F.col("valid"), F.least("n_unblocked", F.lit(limit))))
-
+from doorknock.workspace import materialize
 
-def _check(spark: SparkSession, row: Row) -> Request:
-    patterns = {"location": row.location_pattern, "category": row.category_pattern, "keyword": row.keyword or ""}
-    problems = []
-    for name, pattern in patterns.items():
-        if pattern is None:
-            problems.append(f"no {name} pattern")
-        elif error := pattern_error(spark, pattern):
-            problems.append(f"invalid {name} pattern: {error}")
-    return Request(row.request_id, **patterns, problem="; ".join(problems) or None)
+# Requests that are equal in these columns are one selection, and are answered together.
+SELECTION = ["location_pattern", "category_pattern", "keyword"]
+_CELL = ["location", "category", "keyword"]
 
 
-def _verdicts(spark: SparkSession, requests: Sequence[Request]) -> DataFrame:
-    rows = [(request.request_id, request.problem) for request in requests]
-    return settings_table(spark, rows, "request_id bigint, reason string")
-
-
-def _match(contacts: DataFrame, requests: Sequence[Request]) -> DataFrame:
-    """One row per contact and valid request whose location matches, with the outcome of the other tests."""
-    valid = [request for request in requests if not request.problem]
-    locations = {pattern: no for no, pattern in enumerate(sorted({request.location for request in valid}))}
-    asked = settings_table(
-        contacts.sparkSession,
-        [(locations[r.location], r.request_id, plain_word(r.category), plain_word(r.keyword)) for r in valid],
-        "location_no int, request_id bigint, category_word string, keyword_word string",
-    )
-    searchable = contacts.withColumn("keyword", keyword_text(contacts)).withColumns(
-        {f"folded_{part}": fold_case(part) for part in ("category", "keyword")}
-    )
-    return (
-        match_patterns(searchable, "location", list(locations))
-        .join(F.broadcast(asked), "location_no")
-        .withColumns({f"{part}_found": _found(part, valid) for part in ("category", "keyword")})
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Each request, with '' for no keyword, and the ``reason`` why it cannot be answered, if there is one."""
+    requests = requests.withColumn("keyword", or_empty("keyword"))
+    problems = (
+        F.when(F.isnull(column), f"no {part} pattern").otherwise(
+            F.concat(F.lit(f"invalid {part} pattern: "), pattern_problem(column))
+        )
+        for part, column in zip(("location", "category", "keyword"), SELECTION)
     )
-
-
-def _found(part: str, requests: Sequence[Request]) -> Column:
-    """Whether the category or keyword pattern of a row's own request is found; none is compiled per row."""
-    askers = defaultdict(list)
-    for request in requests:
-        if plain_word(pattern := getattr(request, part)) is None:
-            askers[pattern].append(request.request_id)
-    found = F.when(F.isnotnull(f"{part}_word"), F.contains(f"folded_{part}", f"{part}_word"))
-    for pattern, request_ids in askers.items():
-        found = found.when(F.col("request_id").isin(request_ids), found_in(part, pattern))
-    return found
+    checked = requests.select("request_id", *SELECTION, F.concat_ws("; ", *problems).alias("reason"))
+    return checked.withColumn("reason", F.expr("nullif(reason, '')"))
+
+
+def patterns_of(checked: DataFrame) -> DataFrame:
+    """The ``axis``, location or category, and the ``pattern`` on it, of every request that can be answered."""
+    both = "stack(2, 'location', location_pattern, 'category', category_pattern) AS (axis, pattern)"
+    return checked.where("reason IS NULL").selectExpr(both)
+
+
+def matched_values(contacts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """For each ``axis`` and valid ``pattern``, every ``value`` in which it is found, with its ``n_contacts``."""
+    cells = contacts.selectExpr("stack(2, 'location', location, 'category', category) AS (axis, value)")
+    values = materialize(cells.groupBy("axis", "value").agg(F.count("*").alias("n_contacts")))
+    return join_patterns(values, patterns.distinct(), within=["axis"])
+
+
+@dataclass(frozen=True)
+class MatchedRequests:
+    """Some ``contacts``, the checked ``requests``, and the ``values`` in which those requests' patterns are found."""
+
+    contacts: DataFrame
+    requests: DataFrame
+    values: DataFrame
+
+    @classmethod
+    def of(cls, contacts: DataFrame, requests: DataFrame) -> "MatchedRequests":
+        """Check the requests and match their patterns, in one pass over two columns of the contacts."""
+        checked = materialize(check_requests(requests))
+        return cls(contacts, checked, materialize(matched_values(contacts, patterns_of(checked))))
+
+    def invalid(self) -> DataFrame:
+        """The requests that cannot be answered, with the reason."""
+        return self.requests.where("reason IS NOT NULL").select("request_id", "reason")
+
+    def matches(self) -> DataFrame:
+        """Every ``request_id`` and ``row_id`` whose location, category and keyword all match."""
+        wanted = self._for_selections(self._with_keywords(self.contacts, "row_id")).where("category_found")
+        return self._for_requests(wanted).select("request_id", "row_id")
+
+    def batches(self, blocklist: DataFrame | None, limit: int = BATCH_LIMIT) -> DataFrame:
+        """For each valid request, what ``select_contacts`` would pick, numbered by ``seq``.
+
+        Only ids and addresses are checked and ranked; the details are fetched for the few winners.
+        """
+        in_demand = look_up(self.contacts, self._found("category").select("category").distinct(), "category", "inner")
+        eligible = exclude_blocked(self._with_keywords(filter_has_email(in_demand), "row_id", "email"), blocklist)
+        leaders = first_per_group(eligible, _CELL, ["row_id"], limit).select(*_CELL, "row_id")
+        chosen = first_per_group(self._for_selections(leaders).where("category_found"), SELECTION, ["row_id"], limit)
+        winners = materialize(self._for_requests(chosen).select("request_id", "seq", "row_id"))
+        detailed = look_up(winners, conform_contacts(self.contacts, "row_id"), "row_id", "inner")
+        return conform_contacts(detailed, "request_id", "seq", "row_id")
+
+    def funnel(self, blocklist: DataFrame, limit: int = BATCH_LIMIT) -> DataFrame:
+        """For each request, how many contacts are left after each of its filters; nulls unless it is ``valid``."""
+        keyed = self.contacts.withColumn("email_key", F.when(has_address(), F.lower("email")))
+        flagged = flag_blocked(self._with_keywords(keyed, "row_id", "email_key"), blocklist, False, nulls_by="row_id")
+        tallies = flagged.groupBy(_CELL).agg(
+            F.count("*").alias("n_category"),
+            F.count("email_key").alias("n_email"),
+            F.expr("count_if(email_key IS NOT NULL AND NOT blocked) AS n_unblocked"),
+        )
+        later = tallies.columns[len(_CELL) :]
+        sums = (F.expr(f"sum({name}) FILTER (WHERE category_found) AS {name}") for name in later)
+        counts = self._for_selections(tallies).groupBy(SELECTION).agg(F.sum("n_category").alias("n_keyword"), *sums)
+        located = self._found("location").groupBy("location_pattern").agg(F.sum("n_contacts").alias("n_location"))
+        funnel = look_up(look_up(self.requests, located, "location_pattern"), counts, SELECTION).selectExpr(
+            "request_id",
+            "reason IS NULL AS valid",
+            *(f"if(reason IS NULL, coalesce({n}, 0), NULL) AS {n}" for n in ("n_location", "n_keyword", *later)),
+        )
+        return funnel.withColumn("n_selected", F.when(F.col("valid"), F.least("n_unblocked", F.lit(limit))))
+
+    def _found(self, axis: str) -> DataFrame:
+        on_axis = self.values.where(F.col("axis") == axis)
+        return on_axis.selectExpr(f"value AS {axis}", f"pattern AS {axis}_pattern", "n_contacts")
+
+    def _locations(self) -> DataFrame:
+        """Each valid selection once for every location that it matches."""
+        selections = self.requests.where("reason IS NULL").select(SELECTION).distinct()
+        return look_up(self._found("location").drop("n_contacts"), selections, "location_pattern", "inner")
+
+    def _with_keywords(self, contacts: DataFrame, *columns: str) -> DataFrame:
+        """Each contact once for every keyword, even an empty one, that it mentions and its location is asked for."""
+        asked = self._locations().select("location", "keyword").distinct().withColumn("word", as_plain_word("keyword"))
+        searchable = contacts.select("location", "category", *columns, keyword_text(contacts).alias("text"))
+        paired = look_up(searchable.withColumn("folded", fold_case("text")), materialize(asked), "location", "inner")
+        return paired.where(found_by_row("text", "folded", "keyword", "word")).select(*_CELL, *columns)
+
+    def _for_selections(self, cells: DataFrame) -> DataFrame:
+        """Each row once for every selection of its location and keyword, and whether that has ``category_found``."""
+        found = self._found("category").selectExpr("category", "category_pattern", "true AS category_found")
+        return look_up(look_up(cells, self._locations(), ["location", "keyword"], "inner"), found, found.columns[:2])
+
+    def _for_requests(self, answers: DataFrame) -> DataFrame:
+        return look_up(answers, self.requests.where("reason IS NULL"), SELECTION, "inner")

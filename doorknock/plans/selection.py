@@ -1,12 +1,15 @@
 """Jobs that pick contacts from the master list and keep blocked addresses out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from doorknock.functions.patterns import pattern_problem
 from doorknock.operators import blocklist, requests, selection
+from doorknock.operators.joins import look_up
 from doorknock.operators.selection import BATCH_LIMIT
 from doorknock.plans.outputs import log, set_aside
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table
-from doorknock.sources.workbooks import export_workbooks, save_workbook
+from doorknock.sources.workbooks import replace_workbooks, save_workbook
 from doorknock.workspace import materialize, new_folder, output_folder, path_exists
 
 
@@ -45,26 +48,45 @@ def select_contacts(
 
 
 def select_for_requests(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int = BATCH_LIMIT
+    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int = BATCH_LIMIT, save_empty: bool = False
 ) -> DataFrame:
     """Answer every stored selection request with its next contacts, and save a workbook for each.
 
-    Writes ``selections``, and ``invalid_requests`` for those that cannot be answered.
+    Writes ``selections``, and ``invalid_requests`` for those that cannot be answered. A rerun that would leave an
+    earlier workbook standing fails before it writes; ``save_empty`` gives requests without rows a workbook too.
     """
-    output = output_folder(spark, output)
-    asked = read_table(spark, data_dir, "contact_requests")
-    set_aside(requests.invalid_requests(asked), f"{output}/invalid_requests", "invalid requests")
-    contacts = read_contacts(spark, data_dir)
-    answers = materialize(requests.select_for_requests(contacts, asked, read_blocklist(spark, data_dir), limit))
+    output, asked = output_folder(spark, output), _matched_requests(spark, data_dir)
+    answers = materialize(asked.batches(read_blocklist(spark, data_dir), limit))
+    saved = answers.join(asked.requests.select("request_id"), "request_id", "right") if save_empty else answers
     folder = f"{output}/selections"
-    export_workbooks(answers, folder, group=["request_id"], name="request_{request_id}.xlsx", order="row_id")
+    replace_workbooks(saved, folder, group=["request_id"], name="request_{request_id}.xlsx", order="row_id")
+    set_aside(asked.invalid(), f"{output}/invalid_requests", "invalid requests")
     return answers
 
 
 def selection_funnel(spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIMIT) -> DataFrame:
     """Count for every request how many contacts survive each filter, to explain small or empty batches."""
-    contacts, asked = read_contacts(spark, data_dir), read_table(spark, data_dir, "contact_requests")
-    return requests.selection_funnel(contacts, asked, read_blocklist(spark, data_dir), limit)
+    return _matched_requests(spark, data_dir).funnel(read_blocklist(spark, data_dir), limit)
+
+
+def match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every contact to all the requests whose location, category and keyword it matches, without a limit."""
+    return _matched_requests(spark, data_dir).matches()
+
+
+def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the locations and categories that each pattern of a request or campaign catches, to review before mailing.
+
+    A pattern is searched anywhere, so 'Springs' also catches 'Silver Springs'. ``share`` is the value's part of all the
+    contacts that the pattern catches, which makes such strays easy to spot.
+    """
+    terms = read_table(spark, data_dir, "campaign_terms").selectExpr("axis", "term_pattern AS pattern")
+    asked = requests.patterns_of(requests.check_requests(read_table(spark, data_dir, "contact_requests")))
+    patterns = materialize(asked.union(terms.where(pattern_problem("pattern").isNull())))
+    found = materialize(requests.matched_values(read_contacts(spark, data_dir), patterns))
+    totals = found.groupBy("axis", "pattern").agg(F.sum("n_contacts").alias("n_caught"))
+    shares = look_up(found, totals, ["axis", "pattern"])
+    return shares.selectExpr("axis", "pattern", "value", "n_contacts", "n_contacts / n_caught AS share")
 
 
 def filter_keyword(
@@ -89,3 +111,7 @@ def blocklist_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocklist_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the contacts that stray white space lets past the blocklist, although their mailbox is on it."""
     return blocklist.blocklist_leaks(read_contacts(spark, data_dir), read_blocklist(spark, data_dir))
+
+
+def _matched_requests(spark: SparkSession, data_dir: str) -> requests.MatchedRequests:
+    return requests.MatchedRequests.of(read_contacts(spark, data_dir), read_table(spark, data_dir, "contact_requests"))

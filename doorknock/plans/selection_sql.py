@@ -56,6 +56,23 @@ SELECT request_id, n_location IS NOT NULL AS valid, counts.* EXCLUDE (request_id
 FROM contact_requests LEFT JOIN counts USING (request_id)
 """
 
+MATCH_REQUESTS = f"WITH {_REQUEST_MATCHES} SELECT request_id, row_id FROM request_matches WHERE by_category"
+
+PATTERN_MATCHES = f"""
+WITH {_REQUEST_MATCHES},
+patterns AS (
+    SELECT axis, term_pattern AS pattern FROM campaign_terms
+    UNION SELECT 'location', location_pattern FROM valid_requests
+    UNION SELECT 'category', category_pattern FROM valid_requests
+),
+cells AS (
+    SELECT 'location' AS axis, location AS value, count(*) AS n_contacts FROM contacts GROUP BY location
+    UNION ALL SELECT 'category', category, count(*) FROM contacts GROUP BY category
+)
+SELECT axis, pattern, value, n_contacts, n_contacts / sum(n_contacts) OVER (PARTITION BY axis, pattern) AS share
+FROM patterns JOIN cells USING (axis) WHERE regexp_matches(value, pattern, 'i')
+"""
+
 FILTER_KEYWORD = f"""
 SELECT row_id, org_name, location, address FROM contacts
 WHERE regexp_matches({KEYWORD_TEXT}, 'club varnholt|érable (road|lane)', 'i')

@@ -4,11 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from doorknock.operators import requests
 from doorknock.plans import selection
 from doorknock.sources.sheet_formats import UnreadableFile
 from doorknock.sources.stored import read_stored
-from doorknock.sources.tables import read_table
 from tests.brute_force import saved_lines
 from tests.support import rows, workbook
 
@@ -85,17 +83,3 @@ def test_requests_are_saved_or_set_aside_one_by_one(spark, tables, output):
     ]
     [path] = Path(output).rglob("*.xlsx")
     assert path.name == "request_1.xlsx" and [line[3] for line in saved_lines(str(path))] == ["Email", "1@b", "2@b"]
-
-
-@pytest.mark.parametrize("operator", [requests.select_for_requests, requests.selection_funnel])
-def test_several_passes_answer_like_one(spark, awkward_data, operator):
-    inputs = [read_table(spark, awkward_data, name) for name in ("contacts", "contact_requests", "blocklist")]
-    assert rows(operator(*inputs, pass_size=25)) == rows(operator(*inputs))
-
-
-def test_no_plan_holds_the_patterns_of_two_passes(spark, tables, written_plans):
-    asked = [(no, "town", f"kind{no}+", None) for no in range(3)]
-    tables.add_rows("contact_requests", "request_id location_pattern category_pattern keyword", asked)
-    inputs = [read_table(spark, tables.path, name) for name in ("contacts", "contact_requests", "blocklist")]
-    requests.select_for_requests(*inputs, pass_size=1)
-    assert [sum(f"kind{no}" in plan for no in range(3)) for plan in written_plans] == [1, 1, 1]
