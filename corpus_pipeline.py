@@ -22,8 +22,8 @@ N_SHARDS = 24
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. A third of the labels stays unseen, to audit the stage with.
 
-    Only the text decides, so equal texts all stay or all go. Null and empty texts score as harmless ones, and
-    without labels nothing is dropped.
+    Only the text decides, so equal texts all stay or all go. Null and empty texts stay, and without labels of
+    both classes nothing is dropped.
     """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~toxicity.held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels), threshold=0.7)

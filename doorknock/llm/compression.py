@@ -1,79 +1,133 @@
-"""How much shorter windows of text compress with one zstandard dictionary than with another.
+"""Training a zstandard dictionary on each of two classes of text, and compressing windows of text with both.
 
-Texts are first recoded as terms of eight bytes, one for each word and one for its stem. In raw text a chance match
-of a few letters saves as much as a telling word; here a match is always a whole term, and always pays.
+zstandard's own trainer covers the commonest byte n-grams of its samples with passages of them (Liao et al., "Effective
+construction of relative Lempel-Ziv dictionaries", 2016). Toxic text is mostly ordinary words, so that gives both
+classes the same dictionary. The trainer here makes the same greedy cover, but weighs the n-grams by contrast.
 """
 
+import heapq
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
+import pyarrow as pa
 import zstandard
 
-from doorknock.llm.text_batches import ALPHANUMERIC, Words, split_words
+from doorknock.llm.text_batches import ALPHANUMERIC
 from doorknock.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
-WINDOW_WORDS = 32
-_STEM_BYTES = 5
-_WORD_BYTES = 16
+# The shortest match that is coded as one. Shorter ones are mostly chance.
+GRAM_BYTES = 7
 # zstandard stores a block as it is unless compressing saves several bytes. These zeros see to it that it does.
-_PADDING = bytes(48)
+PADDING = bytes(32)
+# A target length makes the fast strategy leave literals uncoded, so that a length depends on the matches alone.
+SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "min_match": GRAM_BYTES, "target_length": 1, "hash_log": 18}
+# What a passage is charged for an n-gram that it was not chosen for, against what an equally common wanted one earns.
+_NOISE_COST = 0.3
 
 
 class Dictionaries(NamedTuple):
-    """The content of a dictionary for ordinary text and of one for toxic text."""
+    """The content of a dictionary for ordinary text and of one for toxic text: passages, one to a line."""
 
     ordinary: bytes
     toxic: bytes
 
 
-def dictionary_content(terms: Sequence[int]) -> bytes:
-    """A dictionary of these terms. The first come last, where zstandard refers to them most cheaply."""
-    return _PADDING + np.array(terms[::-1], "<i8").tobytes() + _PADDING
+class Cover(NamedTuple):
+    """A dictionary has up to ``n_passages`` of ``passage_bytes``.
 
+    An n-gram tells of toxicity if its share of the toxic texts is ``min_ratio`` times that of the ordinary ones, with a
+    log-likelihood ratio of ``min_evidence`` against that being chance.
+    """
 
-def recode(texts: Sequence[bytes]) -> tuple[Words, np.ndarray]:
-    """The words of the texts, and for each distinct word its two terms."""
-    words = split_words(texts, ALPHANUMERIC)
-    digest = xxhash.xxh64_digest
-    terms = b"".join([digest(word) + digest(word[:_STEM_BYTES], 1) for word in words.vocabulary.to_pylist()])
-    return words, np.frombuffer(terms, "<i8").reshape(-1, 2)
+    n_passages: int = 512
+    passage_bytes: int = 14
+    min_ratio: float = 10.0
+    min_evidence: float = 8.0
 
 
-class WindowComparer:
-    """Compresses every window of a text with both dictionaries."""
+def normalise(text: bytes) -> bytes:
+    """The text with A-Z lower-cased and without ASCII punctuation. Each word brings a space for either side.
 
-    def __init__(self, dictionaries: Dictionaries):
-        self._ordinary, self._toxic = (_compressor(content).compress for content in dictionaries)
+    So a whole word of three letters is long enough for a match, and as many letters inside a word are not.
+    """
+    return b"  %b  " % b"  ".join(text.translate(ALPHANUMERIC).split())
 
-    def savings(self, texts: Sequence[bytes]) -> list[int]:
-        """For each text, the most bytes that the toxic dictionary saves on any run of its windows.
 
-        Every window of the run costs one byte, so scattered savings in a long text do not add up, whereas a toxic
-        passage counts in full however much ordinary text surrounds it.
-        """
-        words, terms = recode(texts)
-        coded = terms[words.ids].tobytes()
-        edges = (words.bounds * _WORD_BYTES).tolist()
-        return [self._best_run(coded[start:end]) for start, end in zip(edges, edges[1:])]
+class WindowComparer:
+    """Compresses every window of a text with both dictionaries."""
 
-    def _best_run(self, coded: bytes) -> int:
-        best = run = 0
-        for start in range(0, len(coded), WINDOW_WORDS * _WORD_BYTES):
-            window = coded[start : start + WINDOW_WORDS * _WORD_BYTES] + _PADDING
-            run = max(run + len(self._ordinary(window)) - len(self._toxic(window)) - 1, 0)
-            best = max(best, run)
-        return best
+    def __init__(self, dictionaries: Dictionaries, window_bytes: int):
+        self._ordinary, self._toxic = (_compressor(content).compress for content in dictionaries)
+        self._step = window_bytes
+
+    def savings(self, text: bytes) -> list[int]:
+        """How many bytes shorter each window is with the toxic dictionary. They overlap, so no n-gram is cut."""
+        text, size = normalise(text), self._step + GRAM_BYTES - 1
+        windows = (text[start : start + size] + PADDING for start in range(0, len(text), self._step))
+        return [len(self._ordinary(window)) - len(self._toxic(window)) for window in windows]
+
+
+def train_dictionaries(texts: Sequence[bytes], toxic: np.ndarray, weights: np.ndarray, cover: Cover) -> Dictionaries:
+    """Passages of toxic text that cover the telling n-grams, and as many passages of ordinary text.
+
+    The toxic passages cannot help holding everyday n-grams too. The ordinary ones cover just those, commonest first, so
+    that a window gains from the toxic dictionary only what ordinary text cannot explain.
+    """
+    texts = [normalise(text) + b"\n" for text in texts]
+    data = b"".join(texts)
+    if toxic.all() or not toxic.any():
+        return Dictionaries(b"", b"")
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, texts)))
+    from_each_byte = np.ndarray(len(data), "<u8", data + PADDING, strides=1)
+    grams = pa.array(from_each_byte << 8 * (8 - GRAM_BYTES)).dictionary_encode().indices.to_numpy()
+    uses = np.sort(grams * np.int64(len(texts)) + owners)
+    gram, user = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
+    counts = np.array([np.bincount(gram, (weights * members)[user]) for members in (~toxic, toxic)])
+    ordinary_share, toxic_share = shares = counts / [[weights[~toxic].sum()], [weights[toxic].sum()]]
+    overall_share = counts.sum(axis=0) / weights.sum()
+    evidence = (counts * np.log(np.where(counts > 0, shares / overall_share, 1))).sum(axis=0)
+    is_telling = (toxic_share >= cover.min_ratio * ordinary_share) & (evidence >= cover.min_evidence)
+    contrast = np.where(is_telling, toxic_share, -_NOISE_COST * overall_share)
+
+    size, width = cover.passage_bytes, cover.passage_bytes - GRAM_BYTES + 1
+    in_one_text, in_toxic_text = owners[:-size] == owners[size:], toxic[owners[:-size]]
+    toxic_starts = _greedy_cover(grams, contrast, in_one_text & in_toxic_text, width, cover.n_passages, floor=0)
+    taken = grams[toxic_starts[:, None] + np.arange(width)]
+    to_explain = -_NOISE_COST * ordinary_share
+    to_explain[taken] = np.where(is_telling[taken], -contrast[taken], ordinary_share[taken])
+    ordinary_starts = _greedy_cover(grams, to_explain, in_one_text & ~in_toxic_text, width, len(toxic_starts), -np.inf)
+    passages = ([data[at : at + size] for at in starts] for starts in (ordinary_starts, toxic_starts))
+    # The best passages come last, where zstandard refers to them most cheaply.
+    return Dictionaries(*(b"\n".join(reversed(own)) for own in passages))
+
+
+def _greedy_cover(
+    grams: np.ndarray, values: np.ndarray, may_start: np.ndarray, width: int, limit: int, floor: float
+) -> np.ndarray:
+    """The starts of runs of ``width`` n-grams, each worth the most given that no n-gram pays twice."""
+    sums, n_cells = np.append(0, np.cumsum(values[grams])), len(may_start) // width
+    worth = np.where(may_start, (sums[width:] - sums[:-width])[: len(may_start)], -np.inf)
+    starts = worth[: n_cells * width].reshape(n_cells, width).argmax(axis=1) + np.arange(n_cells) * width
+    starts = starts[worth[starts] > floor]
+    queue, values, chosen = list(zip((-worth[starts]).tolist(), starts.tolist())), values.copy(), []
+    heapq.heapify(queue)
+    while queue and len(chosen) < limit:
+        _, start = heapq.heappop(queue)
+        own = list(set(grams[start : start + width].tolist()))
+        now = values[own].sum()
+        if now > floor and queue and now < -queue[0][0] - 1e-9:
+            heapq.heappush(queue, (-now, start))
+        elif now > floor:
+            chosen.append(start)
+            values[own] = np.minimum(values[own], 0)
+    return np.array(chosen, np.int64)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    size_log = max(len(content).bit_length() + 1, 17)
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, min_match=5, window_log=size_log, hash_log=size_log, write_content_size=False
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(**SETTINGS)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

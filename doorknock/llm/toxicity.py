@@ -1,59 +1,77 @@
-"""Toxicity by compression distance: is a text shorter with a dictionary of toxic text than with one of ordinary?"""
+"""Toxicity by compression distance: is a text shorter with a dictionary of toxic text than with one of ordinary?
 
-from collections.abc import Iterator
+Every window of a text is compressed with both dictionaries. Cross-validation tells how much likelier each saving is in
+toxic text, and the logarithms of these ratios add up to the text's evidence. A logistic curve makes that a score.
+"""
+
+import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorknock.llm.compression import Dictionaries, WindowComparer, dictionary_content, recode
-from doorknock.llm.text_batches import measure_texts, text_bytes, text_slices
+from doorknock.functions.text import words
+from doorknock.llm.compression import Cover, Dictionaries, WindowComparer, train_dictionaries
+from doorknock.llm.copies import sketch, weigh_copies
+from doorknock.llm.text_batches import measure_texts, text_bytes
 from doorknock.operators.joins import look_up
-from doorknock.operators.ordering import best_per_group, first_per_group
+from doorknock.operators.ordering import first_per_group
 from doorknock.workspace import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
+log = logging.getLogger("doorknock")
+
+# A larger saving counts as this many bytes, and a loss as none.
+_MOST_SAVING = 12
+# A shorter text takes this much of the sample, so that its number of rows is bounded too.
+_MIN_EXAMPLE_BYTES = 100
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
-# Two texts agree in about the same share of their min-hashes as of their runs of eight words.
-_MIN_HASHES = 64
-_NEAR_COPY_SHARE = 0.6
+_ROUND = (
+    "left_out int, ordinary binary, toxic binary, "
+    "unseen array<struct<label: boolean, votes: double, savings: array<bigint>>>"
+)
 
 
 @dataclass(frozen=True)
 class Training:
     """How the dictionaries are trained and calibrated.
 
-    A dictionary holds up to ``dictionary_terms`` terms, each at least ``min_ratio`` times as common in its class as
-    in the other, with a log-likelihood ratio of ``min_evidence``. Calibration is cross-validated in ``n_folds``.
-    Up to ``max_broadcast_labels`` labels are sent to the texts; more are joined by a shuffle.
+    ``sample_bytes`` is the one bound on the labelled rows: of each class, whole distinct texts are taken in the order
+    of their hashes until they fill it, passing over any text that alone is larger. A window starts every
+    ``window_bytes``. Calibration is cross-validated in ``n_folds``.
     """
 
-    dictionary_terms: int = 8192
-    min_ratio: float = 10.0
-    min_evidence: float = 7.0
+    sample_bytes: int = 4 << 20
+    cover: Cover = Cover()
+    window_bytes: int = 32
     n_folds: int = 4
-    max_broadcast_labels: int = 2_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and the logistic curve that turns the logarithm of a saving into a probability."""
+    """Two dictionaries, the ``log_ratios`` of savings of 0, 1, 2 and more bytes, and the logistic curve."""
 
     dictionaries: Dictionaries
+    window_bytes: int
+    log_ratios: tuple[float, ...]
     intercept: float
     slope: float
 
     def score(self) -> Column:
         """The probability that ``text`` is toxic. It depends on no other column."""
-        dictionaries = self.dictionaries
-        compared = measure_texts(lambda texts: {"saving": WindowComparer(dictionaries).savings(texts)}, "saving bigint")
-        return 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p(compared["saving"])))
+
+        def measure(texts: list[bytes]) -> dict:
+            comparer, log_ratios = WindowComparer(self.dictionaries, self.window_bytes), np.array(self.log_ratios)
+            levels = np.array([evidence(comparer.savings(text), log_ratios) for text in texts])
+            return {"score": _logistic(self.intercept + self.slope * np.arcsinh(levels)) * list(map(bool, texts))}
+
+        return measure_texts(measure, "score double")["score"]
 
 
 def held_out() -> Column:
@@ -62,21 +80,30 @@ def held_out() -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Train on every document that has a row of ``doc_id`` and ``toxic`` (0 or 1) in ``labels``; nothing is sampled.
+    """Train on a bounded sample of the documents that have a row of ``doc_id`` and ``toxic`` (0 or 1) in ``labels``.
 
-    Copies and near copies count once, lest a much copied text teach its own wording. Null ids and null labels teach
-    nothing, and of conflicting labels toxic wins. Without any labels every text scores 0.5.
+    Near copies share one vote, lest a much copied text teach its own wording. Null ids and null labels teach nothing,
+    and of conflicting labels toxic wins. The classes weigh as they do among all labels, but toxic at most half. Without
+    examples of both classes there is a warning, and every text that is not empty scores 0.5.
     """
-    examples = materialize(_distinct_examples(docs, labels, training))
-    *without_fold, complete = _train_dictionaries(examples, training)
-    return ToxicityModel(complete, *_calibrate(examples, without_fold))
+    examples = sample_examples(docs, labels, training)
+    rounds = examples.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(training.n_folds))))
+    by_round = rounds.repartitionByRange(training.n_folds + 1, "left_out").groupBy("left_out")
+    trained = by_round.applyInArrow(lambda some: _train_without_fold(some, training), _ROUND)
+    results = trained.toArrow().sort_by("left_out").to_pylist()
+    unseen = [example for result in results for example in result["unseen"]]
+    if len({example["label"] for example in unseen}) < 2:
+        log.warning("the labels lack toxic or ordinary examples, so no text is predicted to be toxic")
+        return ToxicityModel(Dictionaries(b"", b""), training.window_bytes, (0.0,), 0.0, 0.0)
+    dictionaries = Dictionaries(results[-1]["ordinary"], results[-1]["toxic"])
+    return ToxicityModel(dictionaries, training.window_bytes, *_calibrate(*zip(*map(dict.values, unseen))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from the threshold on), from all windows of the text and without a shuffle.
 
-    A null or empty text scores as one without any sign of toxicity. Equal texts score alike, whatever their ids.
-    All columns are kept, except earlier ones with the two new names. No rows give no rows.
+    A null or empty text scores 0. Equal texts score alike, whatever their ids. All columns are kept, except earlier
+    ones with the two new names. No rows give no rows.
     """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -86,126 +113,68 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score() < threshold)
 
 
-def _distinct_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The labelled texts without their near copies, each with a ``fold`` that depends on one min-hash alone."""
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-    if known.count() <= training.max_broadcast_labels:
-        known = F.broadcast(known)
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
-    sketched = labelled.withColumns(measure_texts(_min_hashes, "min_hashes array<int>")).groupBy("text_hash")
-    sketches = materialize(sketched.agg(F.max("toxic").alias("toxic"), F.first("min_hashes").alias("min_hashes")))
-    fold = F.pmod(F.hash(F.col("min_hashes")[0]), F.lit(training.n_folds))
-    chosen = materialize(_without_near_copies(sketches).select("text_hash", "toxic", fold.alias("fold")))
-    examples = best_per_group(labelled, ["text_hash"], ["doc_id"]).drop("toxic").join(chosen, "text_hash")
-    return examples.select(text_bytes().alias("text"), "toxic", "fold")
-
+def evidence(savings: Sequence[int], log_ratios: np.ndarray) -> float:
+    """The log-likelihood ratio of a text being toxic throughout or, if that is higher, in its worst run of windows.
 
-def _without_near_copies(sketches: DataFrame) -> DataFrame:
-    """Leave a text out only if it agrees in enough ``min_hashes`` with one that is kept.
-
-    Of the texts that share a min-hash, one is kept, a toxic one if possible, and the others are compared with it.
-    Those that merely share a passage with it try again with the next min-hash.
-    """
-    n_agreeing = F.size(F.filter(F.zip_with("min_hashes", "kept_hashes", lambda a, b: a == b), lambda same: same))
-    kept, undecided = [], sketches
-    for number in range(_MIN_HASHES):
-        keyed = undecided.withColumn("key", F.col("min_hashes")[number])
-        firsts = materialize(best_per_group(keyed, ["key"], [F.desc("toxic"), "text_hash"]))
-        kept.append(firsts.drop("key"))
-        compared = look_up(keyed, firsts.selectExpr("key", "min_hashes AS kept_hashes"), "key", "inner")
-        undecided = materialize(compared.where(n_agreeing < _NEAR_COPY_SHARE * _MIN_HASHES).select(sketches.columns))
-        if undecided.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, kept, undecided)
-
-
-def _train_dictionaries(examples: DataFrame, training: Training) -> list[Dictionaries]:
-    """A pair of dictionaries trained without each fold in turn, and last a pair trained on all of them.
-
-    zstandard's own trainer fills a dictionary with the commonest pieces of its samples, which are the same for both
-    classes. So the content is chosen here: the terms that set one class apart from the other most surely.
-    """
-    folds = range(training.n_folds)
-    n_docs = {(fold, toxic): n for fold, toxic, n in examples.groupBy("fold", "toxic").count().collect()}
-    cells = {(fold, toxic): f"n_{fold}_{toxic:d}" for fold in folds for toxic in (False, True)}
-    schema = ", ".join(f"{name} bigint" for name in ["term", *cells.values()])
-    counts = examples.mapInArrow(partial(_count_terms, columns=list(cells.values())), schema)
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in cells.values()))
-
-    def tally(left_out: int, toxic: bool, name: str) -> str:
-        used = [(fold, toxic) for fold in folds if fold != left_out]
-        total = sum(n_docs.get(cell, 0) for cell in used)
-        return f"{' + '.join(map(cells.get, used))} AS {name}, {max(total, 1)}D AS all_{name}"
-
-    views = (
-        f"struct({left_out} AS left_out, {toxic} AS toxic, "
-        f"{tally(left_out, toxic, 'own')}, {tally(left_out, not toxic, 'other')})"
-        for left_out in range(training.n_folds + 1)
-        for toxic in (False, True)
-    )
-    shared_rate = "((own + other) / (all_own + all_other))"
-    evidence = " + ".join(f"coalesce({n} * ln({n} / all_{n} / {shared_rate}), 0)" for n in ("own", "other"))
-    telling = (
-        counts.selectExpr("term", f"inline(array({', '.join(views)}))")
-        .where(f"own > 0 AND own / all_own >= {training.min_ratio} * other / all_other")
-        .selectExpr("left_out", "toxic", "term", f"-({evidence}) AS doubt")
-        .where(F.col("doubt") <= -training.min_evidence)
-    )
-    chosen = first_per_group(telling, ["left_out", "toxic"], ["doubt", "term"], training.dictionary_terms)
-    terms = [([], []) for _ in range(training.n_folds + 1)]
-    for _, left_out, toxic, term in sorted(chosen.select("seq", "left_out", "toxic", "term").collect()):
-        terms[left_out][toxic].append(term)
-    return [Dictionaries(*map(dictionary_content, pair)) for pair in terms]
-
-
-def _calibrate(examples: DataFrame, without_fold: list[Dictionaries]) -> list[float]:
-    """Fit the intercept and slope on all examples, each compressed with dictionaries that have not seen it.
-
-    Rounding the logarithms of the savings leaves only a small histogram to be collected.
+    A run is charged for the number of runs to choose from, so length alone is no evidence.
     """
-    compared = examples.mapInArrow(partial(_compare_unseen, without_fold=without_fold), "saving bigint, toxic boolean")
-    histogram = compared.groupBy(F.round(F.log1p("saving"), 2)).agg(F.count_if("toxic"), F.count("*")).collect()
-    levels, n_toxic, n_docs = np.array(sorted(histogram)).reshape(-1, 3).T
-    x, weights = np.vander(levels, 2, increasing=True), np.zeros(2)
+    sums = np.append(0, log_ratios.take(savings, mode="clip")).cumsum()
+    return max(sums[-1], (sums[1:] - np.minimum.accumulate(sums[:-1])).max() - 2 * math.log(len(savings)))
+
+
+def sample_examples(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+    """The training sample: ``text``, ``toxic``, ``weight``, ``fold``, and the ``n_labelled`` texts of that class."""
+    text_hash = F.xxhash64(text_bytes()).alias("text_hash")
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
+    sized = docs.select("doc_id", text_hash, F.expr(f"greatest(octet_length(text), {_MIN_EXAMPLE_BYTES}) AS size"))
+    labelled = look_up(sized.where(F.col("size") <= training.sample_bytes), known, "doc_id", "inner")
+    distinct = materialize(labelled.groupBy("text_hash", "size").agg(F.max("toxic").alias("toxic")))
+    first = first_per_group(distinct, ["toxic"], ["text_hash"], math.ceil(training.sample_bytes / _MIN_EXAMPLE_BYTES))
+    filled = F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash")) - F.col("size")
+    taken = first.withColumn("filled", filled).where(F.col("filled") < training.sample_bytes)
+    class_sizes = distinct.groupBy("toxic").agg(F.count("*").alias("n_labelled"))
+    chosen = materialize(taken.join(F.broadcast(class_sizes), "toxic").select("text_hash", "toxic", "n_labelled"))
+    texts = docs.select(text_hash, "text").join(F.broadcast(chosen), "text_hash").dropDuplicates(["text_hash"])
+    texts = materialize(texts.withColumns({"sketch": sketch(words("text")), "text": text_bytes()}))
+    weighed = texts.drop("sketch").join(weigh_copies(texts), "text_hash")
+    return materialize(weighed.withColumn("fold", F.pmod(F.hash("family"), F.lit(training.n_folds))))
+
+
+def _train_without_fold(examples: pa.Table, training: Training) -> pa.Table:
+    """One row: the dictionaries of all folds but one, which may be none, and the savings on that ``unseen`` fold."""
+    examples = examples.sort_by("text_hash")
+    names = ("text", "toxic", "weight", "fold", "n_labelled")
+    texts, toxic, weights, folds, n_labelled = (examples[name].to_numpy() for name in names)
+    seen = folds != examples["left_out"][0].as_py()
+    dictionaries = train_dictionaries(texts[seen], toxic[seen], weights[seen], training.cover)
+    comparer = WindowComparer(dictionaries, training.window_bytes)
+    votes = weights * n_labelled / np.where(toxic, toxic.sum(), (~toxic).sum())
+    savings = pa.array(map(comparer.savings, texts[~seen]), pa.list_(pa.int64()))
+    unseen = pa.StructArray.from_arrays([toxic[~seen], votes[~seen], savings], ["label", "votes", "savings"])
+    row = {name: [content] for name, content in dictionaries._asdict().items()}
+    row |= {"left_out": examples["left_out"][:1], "unseen": pa.ListArray.from_arrays([0, len(unseen)], unseen)}
+    return pa.table(row)
+
+
+def _calibrate(labels: Sequence[bool], votes: Sequence[float], savings: Sequence[list[int]]) -> tuple:
+    """The log-ratios, intercept and slope that fit examples compressed with dictionaries that had not seen them."""
+    toxic, votes, n_windows = np.array(labels), np.array(votes), list(map(len, savings))
+    votes[toxic] *= min(votes[~toxic].sum() / votes[toxic].sum(), 1)
+    votes /= votes.mean()
+    cells = np.concatenate(savings).clip(0, _MOST_SAVING)
+    counts = [np.bincount(cells, np.repeat(votes * members, n_windows)) for members in (~toxic, toxic)]
+    in_ordinary, in_toxic = (count / count.sum() + 1 / len(cells) for count in counts)
+    log_ratios = np.maximum.accumulate(np.log(in_toxic / in_ordinary))
+
+    x = np.vander(np.arcsinh([evidence(own, log_ratios) for own in savings]), 2, increasing=True)
+    curve = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(x @ weights / 2)) / 2
-        curvature = x.T * (n_docs * chance * (1 - chance)) @ x + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, x.T @ (n_toxic - n_docs * chance) - _RIDGE * weights)
-        weights += step / max(np.abs(step).max(), 1)
-    return weights.tolist()
-
-
-def _min_hashes(texts: list[bytes]) -> dict:
-    """The lowest hash of a run of eight words in each text, under each of several hash functions."""
-    words, terms = recode(texts)
-    odd = np.random.default_rng(0).bit_generator.random_raw(8 + _MIN_HASHES).view(np.int64) | 1
-    weights, factors = odd[:8], odd[8:]
-    each = np.split(terms[words.ids, 0], words.bounds[1:-1])
-    runs = [np.convolve(text, weights, "valid") if len(text) else np.zeros(1, np.int64) for text in each]
-    hashes, starts = np.concatenate(runs), np.cumsum([0, *map(len, runs[:-1])])
-    lowest = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
-    return {"min_hashes": list(lowest.astype(np.int32))}
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """The number of texts with each term, in a column for every fold and class."""
-    for examples in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        words, terms = recode(examples["text"].to_pylist())
-        distinct, number_of = np.unique(terms, return_inverse=True)
-        uses = np.sort(number_of.reshape(terms.shape)[words.ids] * len(examples) + words.owners()[:, None], axis=None)
-        term, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(examples))
-        column = (2 * np.array(examples["fold"]) + np.array(examples["toxic"]))[text]
-        counts = np.bincount(column * len(distinct) + term, minlength=len(columns) * len(distinct))
-        yield pa.record_batch([distinct, *counts.reshape(len(columns), len(distinct))], ["term", *columns])
-
-
-def _compare_unseen(batches: Iterator[pa.RecordBatch], without_fold: list[Dictionaries]) -> Iterator[pa.RecordBatch]:
-    comparers = [WindowComparer(dictionaries) for dictionaries in without_fold]
-    for batch in batches:
-        for fold, comparer in enumerate(comparers):
-            unseen = batch.filter(pc.equal(batch["fold"], fold))
-            for part in text_slices(unseen["text"]):
-                savings = comparer.savings(unseen["text"][part].to_pylist())
-                yield pa.record_batch({"saving": savings, "toxic": unseen["toxic"][part]})
+        chance = _logistic(x @ curve)
+        curvature = x.T * (votes * chance * (1 - chance)) @ x + _RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, x.T @ (votes * (toxic - chance)) - _RIDGE * curve)
+        curve += step / max(np.abs(step).max(), 1)
+    return tuple(log_ratios.tolist()), *curve.tolist()
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

@@ -1,11 +1,15 @@
 """Toxicity scores on rows that the model has not seen. The insults are made up for the tests."""
 
+import math
+import re
 import zlib
 
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from doorknock.llm.jobs import predict_toxicity
-from doorknock.llm.toxicity import Training, _distinct_examples, drop_toxic, fit_toxicity, score_toxicity
+from doorknock.llm.toxicity import Training, drop_toxic, fit_toxicity, sample_examples, score_toxicity
 from doorknock.workspace import settings_table
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
@@ -59,20 +63,63 @@ def test_a_passage_at_the_end_of_a_long_text_is_caught(spark, model):
     assert_clashing_columns_intact(drop_toxic(docs, model))
 
 
-def test_copies_of_an_example_and_the_way_labels_are_joined_change_nothing(spark, model):
-    assert fit(spark, EXAMPLES + EXAMPLES[:1] * 150, max_broadcast_labels=0) == model
+def spaced(text: str) -> bytes:
+    return b"  %b  " % b"  ".join(re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()))
+
+
+def test_each_dictionary_holds_as_many_passages_of_its_own_class(model):
+    assert len(model.dictionaries.ordinary) == len(model.dictionaries.toxic) > 0
+    for label, content in enumerate(model.dictionaries):
+        own = [spaced(text) for text, toxic in EXAMPLES if toxic == label]
+        assert all(len(passage) == 14 and any(passage in text for text in own) for passage in content.split(b"\n"))
+
+
+def test_a_score_follows_from_compressing_each_window_with_both_dictionaries(spark, model):
+    def compressed_length(window: bytes, content: bytes) -> int:
+        settings = zstandard.ZstdCompressionParameters(strategy=1, min_match=7, target_length=1, hash_log=18)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(window))
+
+    def score(text: bytes) -> float:
+        windows = [text[start : start + 38] + bytes(32) for start in range(0, len(text), 32)]
+        lengths = [[compressed_length(window, content) for content in model.dictionaries] for window in windows]
+        most = len(model.log_ratios) - 1
+        ratios = [model.log_ratios[min(max(ordinary - toxic, 0), most)] for ordinary, toxic in lengths]
+        worst_run = max(sum(ratios[start:end]) for end in range(len(ratios) + 1) for start in range(end))
+        level = max(sum(ratios), worst_run - 2 * math.log(len(ratios)))
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.asinh(level)))
+
+    texts = ["?!", "Oaf.", prose(700, 300), insulting(701, 90), f"{prose(702, 900)} {insulting(703, 120)}"]
+    expected = [(no, pytest.approx(score(spaced(text)))) for no, text in enumerate(texts)]
+    assert rows(score_toxicity(documents(spark, texts), model), "doc_id score") == expected
+
+
+def test_copies_of_an_example_change_nothing(spark, model):
+    assert fit(spark, EXAMPLES + EXAMPLES[:1] * 150) == model
 
 
 def test_texts_that_share_a_passage_all_teach_but_near_copies_count_once(spark):
     quoting = [f"{prose(seed, 100)} {prose(500, 80)}" for seed in range(40)]
     near_copies = [f"{prose(501, 200)} edition{no}" for no in range(40)]
     labels = settings_table(spark, [(no, int(no < 10 or no == 79)) for no in range(80)], "doc_id bigint, toxic int")
-    examples = _distinct_examples(documents(spark, quoting + near_copies), labels, Training())
-    expected = [(text, no < 10) for no, text in enumerate(quoting)] + [(near_copies[-1], True)]
-    assert_same_rows(rows(examples.selectExpr("string(text)", "toxic")), expected)
-
-
-def test_labels_of_one_class_or_none(spark):
-    docs = documents(spark, [insulting(1, 50)])
-    assert rows(score_toxicity(docs, fit(spark, [])), "score predicted") == [(0.5, 0)]
-    assert rows(score_toxicity(docs, fit(spark, [(prose(no, 50), 0) for no in range(9)])), "predicted") == [(0,)]
+    examples = sample_examples(documents(spark, quoting + near_copies), labels)
+    expected = [(text, no < 10, 1) for no, text in enumerate(quoting)]
+    expected += [(text, text == near_copies[-1], 1 / 40) for text in near_copies]
+    assert_same_rows(rows(examples.selectExpr("string(text)", "toxic", "weight")), expected)
+    assert len(set(rows(examples.where("weight < 1"), "fold"))) == 1
+
+
+def test_one_parameter_bounds_the_sample_of_each_class(spark):
+    labels = spark.range(300).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    examples = sample_examples(documents(spark, dict(EXAMPLES)), labels, Training(sample_bytes=10_000))
+    for toxic, n_labelled, n_bytes in rows(examples.groupBy("toxic", "n_labelled").agg(F.sum(F.length("text")))):
+        assert n_labelled == (60 if toxic else 240) and 10_000 <= n_bytes < 10_800
+
+
+@pytest.mark.parametrize("labels", [[], [0] * 9, [1], [1] * 9])
+def test_without_labels_of_both_classes_nothing_is_dropped(spark, caplog, labels):
+    one_sided = fit(spark, [(insulting(no, 50), label) for no, label in enumerate(labels)])
+    scored = score_toxicity(documents(spark, [insulting(0, 50), "", None]), one_sided)
+    assert rows(scored, "doc_id score predicted") == [(0, 0.5, 0), (1, 0, 0), (2, 0, 0)]
+    assert "lack toxic or ordinary examples" in caplog.text
