@@ -1,24 +1,29 @@
 """Benchmark decontamination through a positional inverted index of the training text.
 
 The index is partitioned by document, in segments of a few megabytes of text. So no posting list grows with the
-corpus, however common its word, and a search moves the test items to the postings instead of shuffling those.
+corpus, however common its word, and a search moves the test items to the postings instead of shuffling those. The
+executors cut the items into blocks of windows and store them in the shared folder, where the searching tasks read them.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import islice
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorknock.llm.documents import IDENTITY_TYPE, identity, pack, unpack
-from doorknock.llm.postings import Segment, Windows, invert
+from doorknock.llm.postings import Segment, Windows, cut_windows, invert
 from doorknock.llm.text_batches import text_bytes, text_slices
 from doorknock.operators.joins import look_up
+from doorknock.sources.folders import file_system
 from doorknock.workspace import materialize, materialized, send_with_tasks
 
 send_with_tasks(__name__)
@@ -28,6 +33,9 @@ _SEGMENT_SCHEMA = (
     f"identities array<{IDENTITY_TYPE}>, n_words array<bigint>, terms array<binary>, "
     "frequencies array<int>, positions binary"
 )
+_WINDOWS_SCHEMA = ", ".join(["vocabulary array<binary>", *(f"{name} array<int>" for name in Windows._fields[1:])])
+# A task keeps this many segments open while it goes through the blocks of windows.
+_OPEN_SEGMENTS = 8
 # A row of the index has megabytes, so Parquet must look at the size of its row group after every row.
 _WIDE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
@@ -57,23 +65,19 @@ def find_matches(
     ``slop`` other words among its own. A row has the document's ``segment``, ``text_no`` and ``identity``, the
     ``item_id``, and the words from ``start`` up to ``end``, counted from 0. Stretches may overlap.
 
-    The items are searched in blocks of about ``block_bytes``, so a benchmark of any size is held and sent out in
-    bounded portions. An item without words has no window, and repeated items count once.
+    The index is read once, whatever the number of items. A task holds one block of about ``block_bytes`` of them at a
+    time, and the driver none. An item without words has no window, and repeated items count once.
     """
     items = materialize(benchmark.select("item_id", text_bytes().alias("text")).distinct())
     n_blocks = max(math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes), 1)
-    schema = (
-        f"segment bigint, text_no int, identity {IDENTITY_TYPE}, "
-        f"item_id {items.schema['item_id'].dataType.simpleString()}, start bigint, end bigint, exact boolean"
-    )
-
-    def search(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        windows = Windows(block["text"].to_pylist(), window)
-        task = partial(_search, item_ids=block["item_id"].combine_chunks(), windows=windows, slop=slop)
-        return materialize(index.mapInArrow(task, schema))
-
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    cut = partial(_cut_blocks, window=window, max_bytes=2 * block_bytes)
+    blocks = items.repartition(n_blocks).mapInArrow(cut, f"item_ids array<{id_type}>, {_WINDOWS_SCHEMA}")
+    place = f"segment bigint, text_no int, identity {IDENTITY_TYPE}"
+    with materialized(blocks, _WIDE_ROWS) as stored:
+        task = partial(_search, block_files=sorted(map(unquote, stored.inputFiles())), slop=slop)
+        matches = index.mapInArrow(task, f"{place}, item_id {id_type}, start bigint, end bigint, exact boolean")
+        return materialize(matches)
 
 
 def measure_contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
@@ -135,21 +139,38 @@ def _invert(batches: Iterator[pa.RecordBatch], schema: pa.Schema, segment_bytes:
         yield pa.record_batch(row).select(schema.names).cast(schema)
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], item_ids: pa.Array, windows: Windows, slop: int
-) -> Iterator[pa.RecordBatch]:
-    for row in (dict(zip(batch.column_names, values)) for batch in batches for values in zip(*batch.columns)):
-        n_words, frequencies = (row[name].values.to_numpy() for name in ("n_words", "frequencies"))
-        segment = Segment(n_words, row["terms"].values, frequencies, row["positions"].as_buffer())
-        for runs in segment.search(windows, slop):
-            yield pa.record_batch(
-                {
-                    "segment": pa.repeat(row["segment"], len(runs.text)),
-                    "text_no": runs.text.astype(np.int32),
-                    "identity": row["identities"].values.take(runs.text),
-                    "item_id": item_ids.take(runs.item),
-                    "start": runs.start,
-                    "end": runs.end,
-                    "exact": runs.exact,
-                }
-            )
+def _cut_blocks(batches: Iterator[pa.RecordBatch], window: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    for items in (batch[part] for batch in batches for part in text_slices(batch["text"], max_bytes)):
+        block = {"item_ids": items["item_id"], **cut_windows(items["text"].to_pylist(), window)._asdict()}
+        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in block.items()})
+
+
+def _read_blocks(files: list[str]) -> Iterator[tuple[pa.Array, Windows]]:
+    for system, path in map(file_system, files):
+        with pq.ParquetFile(path, filesystem=system) as file:
+            for row in file.iter_batches(batch_size=1, use_threads=False):
+                item_ids, vocabulary, *numbers = (column.flatten() for column in row.columns)
+                yield item_ids, Windows(vocabulary, *(column.to_numpy() for column in numbers))
+
+
+def _open_segment(row: dict) -> Segment:
+    n_words, frequencies = (row[name].values.to_numpy() for name in ("n_words", "frequencies"))
+    return Segment(n_words, row["terms"].values, frequencies, row["positions"].as_buffer())
+
+
+def _search(batches: Iterator[pa.RecordBatch], block_files: list[str], slop: int) -> Iterator[pa.RecordBatch]:
+    rows = (dict(zip(batch.column_names, values)) for batch in batches for values in zip(*batch.columns))
+    while opened := [(row, _open_segment(row)) for row in islice(rows, _OPEN_SEGMENTS)]:
+        for item_ids, windows in _read_blocks(block_files):
+            for row, runs in ((row, runs) for row, segment in opened for runs in segment.search(windows, slop)):
+                yield pa.record_batch(
+                    {
+                        "segment": pa.repeat(row["segment"], len(runs.text)),
+                        "text_no": runs.text.astype(np.int32),
+                        "identity": row["identities"].values.take(runs.text),
+                        "item_id": item_ids.take(runs.item),
+                        "start": runs.start,
+                        "end": runs.end,
+                        "exact": runs.exact,
+                    }
+                )

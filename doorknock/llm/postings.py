@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from doorknock.llm.text_batches import ALPHANUMERIC, bounded_slices, offsets_of, ranges, split_words
+from doorknock.llm.text_batches import ALPHANUMERIC, bounded_slices, number_pieces, offsets_of, ranges, split_words
 from doorknock.workspace import send_with_tasks
 
 send_with_tasks(__name__)
@@ -34,20 +34,46 @@ def invert(texts: Sequence[bytes]) -> dict:
     }
 
 
-class Windows:
-    """The distinct windows of some test items, by length. An item shorter than a window is one window."""
+class Windows(NamedTuple):
+    """The distinct windows of a block of test items, gathered by probe.
 
-    def __init__(self, texts: Sequence[bytes], length: int):
-        words = split_words(texts, ALPHANUMERIC)
-        self.vocabulary, self.groups = words.vocabulary, []
-        sizes = np.diff(words.bounds)
-        widths = np.minimum(sizes, length)
-        for width in np.unique(widths[widths > 0]):
-            items = np.flatnonzero(widths == width)
-            n_windows = sizes[items] - width + 1
-            ids = words.ids[ranges(words.bounds[items], n_windows)[:, None] + np.arange(width)]
-            distinct = np.unique(np.column_stack([np.repeat(items, n_windows), ids]), axis=0)
-            self.groups.append((distinct[:, 0], distinct[:, 1:]))
+    A probe is the ``rarest`` and ``second`` rarest word of a window and the ``gap`` from one to the other. Overlapping
+    windows mostly have the same probe, so one intersection rules out all its ``n_windows``. A window is known by its
+    ``item`` and ``width``, and by its ``start`` in ``words``, which are places in the ``vocabulary``.
+    """
+
+    vocabulary: pa.Array
+    words: np.ndarray
+    rarest: np.ndarray
+    second: np.ndarray
+    gap: np.ndarray
+    n_windows: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    width: np.ndarray
+
+
+def cut_windows(texts: Sequence[bytes], length: int) -> Windows:
+    """The windows of some items. A shorter item is one window. Of equally rare words, the longer counts as rarer."""
+    words, found = split_words(texts, ALPHANUMERIC), [np.zeros((6, 0), np.int64)]
+    commonness = (np.bincount(words.ids) << 32) - pc.binary_length(words.vocabulary).to_numpy()
+    sizes = np.diff(words.bounds)
+    widths = np.minimum(sizes, length)
+    for width in np.unique(widths[widths > 0]):
+        items = np.flatnonzero(widths == width)
+        item, start = np.repeat(items, sizes[items] - width + 1), ranges(words.bounds[items], sizes[items] - width + 1)
+        content = np.column_stack([item.astype(np.int32), words.ids[start[:, None] + np.arange(width)]])
+        numbers = number_pieces(content, np.arange(len(content) + 1) * content[0].nbytes)[1]
+        once = np.unique(numbers, return_index=True)[1]
+        by_rarity = np.argsort(commonness[content[once, 1:]], axis=1, kind="stable")
+        rarest, second = start[once] + by_rarity[:, 0], start[once] + by_rarity[:, min(width, 2) - 1]
+        probe = [words.ids[rarest], words.ids[second], second - rarest]
+        found.append([*probe, item[once], start[once], np.full(len(once), width)])
+    found = np.hstack(found).astype(np.int32)
+    found = found[:, np.lexsort(found[2::-1])]
+    firsts = np.flatnonzero(np.diff(found[:3], prepend=-1).any(axis=0))
+    n_windows = np.diff(firsts, append=found.shape[1]).astype(np.int32)
+    return Windows(words.vocabulary.cast(pa.binary()), words.ids, *found[:3, firsts], n_windows, *found[3:])
 
 
 class Runs(NamedTuple):
@@ -73,8 +99,12 @@ class Segment:
     def search(self, windows: Windows, slop: int) -> Iterator[Runs]:
         """Every place where a window's words stand in order, with at most ``slop`` other words among them."""
         term_of = pc.index_in(windows.vocabulary, self._terms).fill_null(-1).to_numpy().astype(np.int64)
-        for items, words in windows.groups:
-            terms = term_of[words]
+        probes = self._probe(term_of[windows.rarest], term_of[windows.second], windows.gap, slop)
+        promising = ranges(offsets_of(windows.n_windows)[probes], windows.n_windows[probes])
+        for width in np.unique(windows.width[promising]):
+            some = promising[windows.width[promising] == width]
+            items = windows.item[some].astype(np.int64)
+            terms = term_of[windows.words[windows.start[some, None] + np.arange(width)]]
             complete = (terms >= 0).all(axis=1)
             items, terms = items[complete], terms[complete]
             for part in bounded_slices(self._frequencies[terms].min(axis=1), _CANDIDATES_AT_ONCE):
@@ -85,6 +115,19 @@ class Segment:
                 if found.any():
                     yield self._merge(items[part][window[found]], slack[found] == 0, first[found], last[found] + 1)
 
+    def _probe(self, one: np.ndarray, other: np.ndarray, gap: np.ndarray, slop: int) -> np.ndarray:
+        """Which pairs of terms stand somewhere about their gap apart. The shorter list is shifted onto the longer."""
+        present = np.flatnonzero((one >= 0) & (other >= 0))
+        one, other, gap, agrees = one[present], other[present], gap[present], np.zeros(len(present), bool)
+        swap = self._frequencies[other] < self._frequencies[one]
+        one, other, gap = np.where(swap, other, one), np.where(swap, one, other), np.where(swap, -gap, gap)
+        for part in bounded_slices(self._frequencies[one], _CANDIDATES_AT_ONCE):
+            counts = self._frequencies[one[part]]
+            pair = np.repeat(np.arange(part.start, part.stop), counts)
+            expected = self._positions[ranges(self._list_starts[one[part]], counts)].astype(np.int64) + gap[pair]
+            agrees[pair[self._nearest(other[pair], expected - slop, forwards=True) <= expected + slop]] = True
+        return present[agrees]
+
     def _intersect(self, terms: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start from the postings of each window's rarest term, and keep those that the other lists agree with.
 

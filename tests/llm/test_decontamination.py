@@ -8,8 +8,9 @@ from itertools import combinations
 
 from doorknock.llm.decontamination import build_index, drop_contaminated, find_matches, measure_contamination
 from doorknock.llm.jobs import report_contamination
+from doorknock.llm.postings import cut_windows
 from doorknock.workspace import settings_table
-from tests.llm.corpus import assert_clashing_columns_intact, documents, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_intact, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records_of, rows
 
 
@@ -85,3 +86,19 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     kept = drop_contaminated(docs, benchmark(spark, ["Leak!"]))
     assert rows(kept, "doc_id text") == [(None, None), (1, "clean"), (1, "clean"), (2, "leaks")]
     assert_clashing_columns_intact(kept)
+
+
+def test_any_number_of_blocks_takes_one_pass_and_no_item_is_collected(spark, output, written_plans, monkeypatch):
+    items = [prose(seed, 30) for seed in range(200)]
+    index = build_index(documents(spark, [f"{prose(900, 20)} {item}" for item in items[::50]]), output)
+    with monkeypatch.context() as patch:
+        for name in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(index), name, None)
+        matches = find_matches(index, benchmark(spark, items).selectExpr("string(item_id)", "text"), block_bytes=2000)
+    assert "".join(written_plans).count(f"{output}]") == 1
+    assert rows(matches.where("exact"), "item_id start end") == sorted((str(no), 20, 50) for no in range(0, 200, 50))
+
+
+def test_overlapping_windows_share_their_probes():
+    windows = cut_windows([prose(seed, 109).encode() for seed in range(50)], 10)
+    assert windows.n_windows.sum() == 5000 and len(windows.rarest) < 2000
