@@ -1,7 +1,9 @@
 """The corpus jobs: each runs one operator over a whole table of a data folder and reports on every row."""
 
+import json
 import os
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +23,26 @@ from doorknock.llm import (
 )
 from doorknock.llm.documents import identity, read_corpus_table
 from doorknock.llm.identifiers import IDENTIFIERS
-from doorknock.llm.license_templates import KEY_PHRASES, TEMPLATES
+from doorknock.llm.license_templates import KEY_PHRASES, TEMPLATES, Template
 from doorknock.llm.repetition import RepetitionRules, measure_repetition
 from doorknock.llm.text_batches import text_bytes
 from doorknock.llm.token_counts import count_tokens
 from doorknock.workspace import materialize, output_folder, spread
 
 
-def report_licenses(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
+def report_licenses(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, templates: str | None = None, stride: int = 48
+) -> DataFrame:
     """Label every document with the licenses whose names or notices it contains.
 
     The ``base`` columns and the first and last word concern the key phrases only. ``score`` is the highest
     containment among all ``n_matches`` pairs of a block and a template, and 0 without any.
+
+    ``templates`` is a JSON file that lists further ones, each with ``label``, ``text`` and optionally ``verbatim``.
+    None may have more words than the ``stride``.
     """
-    scanned = licenses.scan_licenses(_documents(spark, data_dir), TEMPLATES, threshold)
+    further = [Template(**fields) for fields in json.loads(Path(templates).read_bytes())] if templates else []
+    scanned = licenses.scan_licenses(_documents(spark, data_dir), [*TEMPLATES, *further], threshold, stride)
     key_matches = F.filter("matches", lambda match: match["template"].isin(*map(TEMPLATES.index, KEY_PHRASES)))
     places = F.flatten(key_matches["places"])
     return scanned.select(
@@ -117,10 +125,12 @@ def judge_repetition(spark: SparkSession, data_dir: str, *, rules: RepetitionRul
     )
 
 
-def predict_toxicity(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
+def predict_toxicity(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.7, training: toxicity.Training = toxicity.Training()
+) -> DataFrame:
     """Learn from two thirds of ``labels`` and score every document; the ``held_out`` third shows the accuracy."""
-    docs = _documents(spark, data_dir)
-    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~toxicity.held_out()))
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~toxicity.held_out()), training)
     scored = toxicity.score_toxicity(docs, model, threshold)
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
 
@@ -159,21 +169,26 @@ def report_personal_data(
 ) -> DataFrame:
     """List the identifiers in every document, and the terms that give one away, as ``kind:start:end``.
 
-    ``base_sha256`` is a digest of that list without the terms.
+    ``base_sha256`` is a digest of that list without the terms. In the ``sanitised`` text every span is replaced:
+    ``n_generalised`` terms by their stems, and ``n_removed`` terms and all identifiers by their kind.
     """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    def count_of(field: str, value: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span[field] == value)).cast("bigint")
 
     identifiers = F.filter("spans", lambda span: span["kind"] != personal_data.TERM)
+    n_removed = count_of("replacement", personal_data.REMOVED)
     return personal_data.find_personal_data(_documents(spark, data_dir), disclosure).select(
         "doc_id",
-        *(count_of(identifier.kind) for identifier in IDENTIFIERS),
+        *(count_of("kind", identifier.kind).alias(f"n_{identifier.kind}") for identifier in IDENTIFIERS),
         F.sha2(listed(identifiers), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        (count_of("kind", personal_data.TERM) - n_removed).alias("n_generalised"),
+        n_removed.alias("n_removed"),
+        personal_data.sanitised_text().alias("sanitised"),
     )
 
 

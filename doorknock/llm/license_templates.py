@@ -22,15 +22,29 @@ KEY_PHRASES = (
 LICENSE_NAMES = (
     Template("agpl", "GNU Affero General Public License", verbatim=True),
     Template("all-rights-reserved", "All rights reserved", verbatim=True),
+    Template("cc-by", "CC BY 3.0", verbatim=True),
+    Template("cc-by", "CC BY 4.0", verbatim=True),
+    Template("cc-by", "Creative Commons Attribution 3.0", verbatim=True),
+    Template("cc-by", "Creative Commons Attribution 4.0", verbatim=True),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", verbatim=True),
     Template("cc-by-nd", "CC BY-ND", verbatim=True),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives", verbatim=True),
     Template("cc-by-sa", "CC BY-SA", verbatim=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", verbatim=True),
     Template("cc0", "CC0 1.0", verbatim=True),
     Template("gpl", "GNU General Public License", verbatim=True),
     Template("lgpl", "GNU Lesser General Public License", verbatim=True),
     Template("mpl", "Mozilla Public License", verbatim=True),
 )
 
+# The tags of source files, up to the version of the license.
+SPDX_TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {label}", verbatim=True)
+    for label in ("agpl", "apache-2", "bsd", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+)
+
 # The openings of the licenses' standard notices, which are often reworded, rewrapped or shortened.
+# All GNU licenses have nearly the same one, so only their names tell them apart.
 NOTICES = (
     Template(
         "apache-2",
@@ -43,7 +57,7 @@ NOTICES = (
         "that the following conditions are met",
     ),
     Template(
-        "gpl",
+        "gnu",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ),
@@ -69,4 +83,4 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = KEY_PHRASES + LICENSE_NAMES + NOTICES
+TEMPLATES = KEY_PHRASES + LICENSE_NAMES + SPDX_TAGS + NOTICES

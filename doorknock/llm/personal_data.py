@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from doorknock.functions.text import or_empty, words
 from doorknock.functions.values import using
+from doorknock.llm.copies import sketch, weigh_copies
 from doorknock.llm.documents import identity, pack, unpack
 from doorknock.llm.identifiers import IDENTIFIERS, Identifier
 from doorknock.operators.joins import look_up
 from doorknock.workspace import materialize
 
 TERM = "term"
+REMOVED = f"[{TERM}]"
 KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM)
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
@@ -25,6 +27,8 @@ _GAP_AND_WORD = r"[^\p{L}\p{M}\p{N}]*+" + _WORD
 _PASSAGE_WORDS = 512
 # The filter of risky terms has at most this many rows of 64 bits, so it can always be broadcast.
 _FILTER_ROWS = 1 << 20
+_ENTITIES_PER_TILE = 64
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,8 @@ class Disclosure:
 
     A term appears with an entity if it is anywhere in a document that mentions the entity, identifiers included.
     It is risky from a disclosure of ``threshold`` on, provided that they appear together in ``min_contexts``
-    different texts; copies of one text prove no association. A risky term is generalised to its first
-    ``stem_chars`` characters, or removed if those are risky too.
+    different texts. Copies prove no association, so a text and its near copies count as one. A risky term is
+    generalised to its first ``stem_chars`` characters, or removed if those are risky too.
     """
 
     threshold: float = 0.95
@@ -54,7 +58,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     mentions = materialize(find_mentions(docs))
     risky = materialize(risky_terms(docs, mentions, disclosure))
     marked = mentions.select("identity", "kind", "start", "end", F.expr("'[' || kind || ']' AS replacement"))
-    spans = _outside_identifiers(marked.unionByName(_occurrences(docs, risky)))
+    spans = marked if risky.isEmpty() else _outside_identifiers(marked.unionByName(_occurrences(docs, risky)))
     span = F.struct("start", "end", "kind", "replacement").alias("span")
     in_order = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
     listed = materialize(spans.groupBy("identity").agg(F.sort_array(F.collect_list(in_order))["span"].alias("spans")))
@@ -98,60 +102,80 @@ def risky_terms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure = D
 
     Probabilities are shares of all documents. Terms and their generalisations are judged alike, as "forms".
     """
-
-    def generalised(term: Column) -> Column:
-        return F.concat(F.substring(term, 1, disclosure.stem_chars), F.lit("*"))
-
-    def forms(terms: Column) -> Column:
-        both = using(
-            F.array_distinct(terms), lambda once: F.concat(once, F.array_distinct(F.transform(once, generalised)))
-        )
-        return F.explode(both).alias("form")
-
-    mentioned = materialize(_recurring_entities(mentions, disclosure.min_contexts))
-    hashed = docs.select(identity()["text_hash"].alias("text_hash"), "text")
-    texts = look_up(hashed, mentioned.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
-    enough_contexts = F.count("*") >= disclosure.min_contexts
-    together = (
-        texts.join(mentioned, "text_hash")
-        .select("entities", forms(words("text")))
-        .select("form", F.inline("entities"))
-        .groupBy("entity", "with_entity", "form")
-        .agg(F.when(enough_contexts, F.sum("n_docs")).alias("with_both"))
-        .dropna()
-    )
-    usage = docs.select(forms(words("text"))).groupBy("form").agg(F.count("*").alias("with_form"))
-
-    information = F.log(float(docs.count()) / F.col("with_entity"))
+    pairs, exclusive, n_docs = pair_forms(docs, mentions, disclosure)
+    enough_contexts = F.sum("weight") >= disclosure.min_contexts - _ROUNDING
+    together = pairs.groupBy("entity", "with_entity", "form", "with_form")
+    ties = together.agg(F.when(enough_contexts, F.sum("n_docs")).alias("with_both")).dropna()
+    information = F.log(float(n_docs) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_form"))
     risky = materialize(
-        usage.join(strongest_ties(together), "form")
+        ties.select(exclusive.columns)
+        .union(exclusive)
         .groupBy("form")
         .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
         .where(F.col("disclosure") >= disclosure.threshold)
     )
     terms = risky.where(~F.col("form").endswith("*")).withColumnRenamed("form", "term")
-    with_stems = terms.withColumn("stem", generalised(F.col("term")))
+    with_stems = terms.withColumn("stem", _generalised(F.col("term"), disclosure))
     judged = look_up(with_stems, risky.toDF("stem", "stem_disclosure"), "stem")
     may_generalise = F.isnull("stem_disclosure") & (F.length("term") > disclosure.stem_chars)
-    replacement = F.when(may_generalise, F.col("stem")).otherwise(f"[{TERM}]")
+    replacement = F.when(may_generalise, F.col("stem")).otherwise(REMOVED)
     return judged.select("term", "disclosure", replacement.alias("replacement"))
 
 
-def strongest_ties(ties: DataFrame) -> DataFrame:
-    """For each ``form`` and each count ``with_entity``, the highest count ``with_both``.
+def pair_forms(docs: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, DataFrame, int]:
+    """The pairs of an entity and a form in a text that must be counted, the forms that need none, and the corpus size.
 
-    Of equally common entities, a form discloses most the one that it appears with most often. A common word appears
-    with nearly every entity, but keeps at most the square root of twice the number of mentions in rows.
+    A form that is in just the documents of some entity discloses it fully, which no other pair can exceed. And a form
+    cannot appear with an entity more often than the entity appears, so one that is in too many documents cannot reach
+    the threshold. Neither shortcut changes a result. The pairs of a text with many entities are made by many tasks.
     """
-    return ties.groupBy("form", "with_entity").agg(F.max("with_both").alias("with_both"))
+    n_docs, recurring = docs.count(), materialize(_recurring_entities(mentions, disclosure.min_contexts))
+    hashed = docs.select(identity()["text_hash"].alias("text_hash"), "text")
+    texts = look_up(hashed, recurring.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    worded = texts.select("text_hash", words("text").alias("words"))
+    described = {"sketch": sketch(F.col("words")), "forms": _forms(F.col("words"), disclosure)}
+    worded = materialize(worded.withColumns(described).drop("words"))
+    contexts = _weigh_contexts(recurring, worded.select("text_hash", "sketch"), disclosure.min_contexts)
+    most_docs = F.col("with_entity") * F.pow(n_docs / F.col("with_entity"), 1 - disclosure.threshold) * (1 + _ROUNDING)
+    contexts = materialize(contexts.withColumn("most_docs", most_docs))
+
+    usage = docs.select(F.explode(_forms(words("text"), disclosure)).alias("form")).groupBy("form")
+    usage = usage.agg(F.count("*").alias("with_form"))
+    rare = usage.where(F.col("with_form").between(disclosure.min_contexts, contexts.agg(F.max("most_docs")).first()[0]))
+    limits = contexts.groupBy("text_hash").agg(F.ceil(F.count("*") / _ENTITIES_PER_TILE).alias("n_tiles"))
+    uses = worded.join(limits, "text_hash").select("text_hash", "n_tiles", F.explode("forms").alias("form"))
+    uses = materialize(look_up(uses, materialize(rare), "form", "inner"))
+
+    places = uses.groupBy("form", "with_form").agg(F.bit_xor("text_hash").alias("texts"))
+    entities = contexts.select("texts", F.col("with_entity").alias("with_form")).distinct()
+    exclusive = materialize(look_up(places, entities, ["texts", "with_form"], "inner").drop("texts"))
+    open_uses = look_up(uses, exclusive.select("form"), "form", "left_anti")
+    tiled_uses = open_uses.selectExpr("text_hash", "form", "with_form", "explode(sequence(0, n_tiles - 1)) AS tile")
+    tiled_contexts = look_up(contexts, limits, "text_hash").withColumn("tile", F.pmod("entity", "n_tiles"))
+    # Spark's size estimates ignore the product, so without the hint it might broadcast one side and spread nothing.
+    pairs = tiled_uses.join(tiled_contexts.hint("shuffle_merge"), ["text_hash", "tile"]).where("with_form <= most_docs")
+    return pairs, exclusive.selectExpr("*", "with_form AS with_entity", "with_form AS with_both"), n_docs
+
+
+def _generalised(term: Column, disclosure: Disclosure) -> Column:
+    return F.concat(F.substring(term, 1, disclosure.stem_chars), F.lit("*"))
+
+
+def _forms(terms: Column, disclosure: Disclosure) -> Column:
+    """The distinct terms and their distinct generalisations."""
+
+    def with_stems(once: Column) -> Column:
+        return F.concat(once, F.array_distinct(F.transform(once, lambda term: _generalised(term, disclosure))))
+
+    return using(F.array_distinct(terms), with_stems)
 
 
 def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
-    """For each ``text_hash``, its ``entities`` that are in enough different texts to make a term risky.
+    """A row per ``text_hash`` and ``entity``, for the entities that are in enough different texts to matter.
 
-    Each has the ``n_docs`` with this text, and the number of all documents ``with_entity``. Entities in just the same
-    texts give every term the same disclosure, so one stands for all, and a much quoted list of addresses stays cheap.
+    It has the ``n_docs`` with this text, the number of all documents ``with_entity``, and a hash of their ``texts``.
+    Entities in just the same texts give every term the same disclosure, so one stands for all.
     """
     per_document = mentions.select("identity", "copies", "entity").distinct()
     per_text = materialize(per_document.groupBy("entity", "identity.text_hash").agg(F.sum("copies").alias("n_docs")))
@@ -162,8 +186,15 @@ def _recurring_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
         .groupBy("texts", "with_entity")
         .agg(F.min("entity").alias("entity"))
     )
-    listed = F.collect_list(F.struct("entity", "with_entity", "n_docs")).alias("entities")
-    return look_up(per_text, entities, "entity", "inner").groupBy("text_hash").agg(listed)
+    return look_up(per_text, entities, "entity", "inner")
+
+
+def _weigh_contexts(recurring: DataFrame, sketches: DataFrame, min_contexts: int) -> DataFrame:
+    """Add the ``weight`` of each text among those of its entity, and keep the entities whose texts weigh enough."""
+    weights = materialize(weigh_copies(look_up(recurring, sketches, "text_hash", "inner"), ["entity"]).drop("family"))
+    totals = weights.groupBy("entity").agg(F.sum("weight").alias("total"))
+    proven = look_up(weights, totals.where(F.col("total") >= min_contexts - _ROUNDING), "entity", "left_semi")
+    return recurring.join(proven, ["entity", "text_hash"])
 
 
 def _matches(identifier: Identifier) -> Column:

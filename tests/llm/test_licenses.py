@@ -1,5 +1,6 @@
 """License scans against comparing every block with every template."""
 
+import json
 import random
 import re
 
@@ -8,7 +9,7 @@ import pytest
 from doorknock.llm.jobs import report_licenses
 from doorknock.llm.license_templates import NOTICES, Template
 from doorknock.llm.licenses import scan_licenses
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, records_of, rows
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -68,3 +69,18 @@ def test_a_reworded_and_rewrapped_notice_is_found_but_scattered_name_words_are_n
 def test_templates_that_fit_no_block_are_refused(spark, templates):
     with pytest.raises(ValueError, match="templates"):
         scan_licenses(documents(spark, []), templates)
+
+
+def test_related_licenses_are_told_apart_and_own_templates_can_be_added(spark, folder):
+    lesser = next(notice.text for notice in NOTICES if notice.label == "gnu").replace("GNU", "GNU Lesser")
+    expected = {
+        lesser: "gnu,lgpl",
+        "Photo: CC BY 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        prose(1, 70): "house",
+    }
+    (folder / "own.json").write_text(json.dumps([{"label": "house", "text": prose(1, 75)}]))
+    data_dir = write_corpus(folder, documents=list(enumerate(expected)))
+    report = report_licenses(spark, data_dir, templates=str(folder / "own.json"), stride=80)
+    assert rows(report, "doc_id labels") == list(enumerate(expected.values()))

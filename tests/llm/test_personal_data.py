@@ -12,11 +12,11 @@ from doorknock.llm.personal_data import (
     Disclosure,
     find_mentions,
     find_personal_data,
+    pair_forms,
     risky_terms,
     sanitised_text,
-    strongest_ties,
 )
-from tests.llm.corpus import assert_clashing_columns_intact, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_intact, documents, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, records_of, rows
 
 
@@ -57,7 +57,7 @@ def test_the_report_lists_every_identifier(spark, corpus_dir):
         listed = ",".join(":".join(map(str, span)) for span in found)
         counts = [sum(span[0] == kind for span in found) for kind in PATTERNS]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
-    report = [(*row, re.sub(",?term:.*", "", spans)) for *row, spans in rows(report_personal_data(spark, corpus_dir))]
+    report = [(*row[:6], re.sub(",?term:.*", "", row[6])) for row in rows(report_personal_data(spark, corpus_dir))]
     assert_same_rows(report, expected)
 
 
@@ -124,9 +124,19 @@ def test_a_word_that_appears_with_many_entities_gets_its_highest_disclosure(spar
     assert dict(rows(found, "term disclosure")) == pytest.approx(expected)
 
 
-def test_a_common_word_keeps_one_row_for_all_equally_common_entities(spark):
-    ties = spark.range(100_000).selectExpr("'the' AS form", "10 + id % 2 AS with_entity", "id % 10 AS with_both")
-    assert rows(strongest_ties(ties)) == [("the", 10, 8), ("the", 11, 9)]
+def test_overlapping_address_lists_need_no_pair_for_each_address_and_word(spark):
+    draw = random.Random(0)
+    lines = [f"the member name{no} is at box{no}@example.org" for no in range(400)]
+    docs = documents(spark, ["\n".join(draw.sample(lines, 200)) for _ in range(20)] + letters()[4:])
+    pairs, exclusive, _ = pair_forms(docs, find_mentions(docs), Disclosure())
+    assert pairs.count() == 0 and exclusive.count() == 800
+
+
+def test_the_report_has_the_sanitised_text(spark, folder):
+    report = report_personal_data(spark, write_corpus(folder, documents=list(enumerate(letters()))))
+    expected = [(no, 1, 1, f"{prose(no, 20)} ask [term] qui* at [email] today") for no in range(4)]
+    expected += [(no, 0, 0, text) for no, text in enumerate(letters()) if no >= 4]
+    assert rows(report, "doc_id n_generalised n_removed sanitised") == expected
 
 
 def test_risky_terms_are_generalised_or_removed_wherever_they_occur(spark):
@@ -144,6 +154,8 @@ def test_risky_terms_are_generalised_or_removed_wherever_they_occur(spark):
     assert_clashing_columns_intact(found)
 
 
-def test_copies_of_one_text_make_no_term_risky(spark):
-    docs = documents(spark, letters()[:1] * 9 + letters()[4:])
+@pytest.mark.parametrize("n_words, numbers", [(20, [1] * 9), (4, [1, 2, 3]), (200, [1, 2, 3]), (60, range(50))])
+def test_copies_and_near_copies_of_one_text_make_no_term_risky(spark, n_words, numbers):
+    issues = [f"{prose(1, n_words)} issue {no} of the Quillfeather Gazette, write to zq@example.org" for no in numbers]
+    docs = documents(spark, issues + letters()[4:])
     assert rows(risky_terms(docs, find_mentions(docs))) == []
