@@ -45,10 +45,17 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write ``shard=<n>/run=<m>`` folders, each with one file of consecutive slots in order, to a new folder."""
-    runs = sharded.withColumn("run", F.expr(f"slot div {rows_per_file}"))
-    arranged = runs.repartition("shard", "run").sortWithinPartitions("shard", "run", "slot")
-    arranged.write.partitionBy("shard", "run").parquet(folder)
+    """Write ``shard=<n>/run=<m>`` folders, each with one file of consecutive slots in order, to a new folder.
+
+    All rows and columns are written as they are, nulls and repeats too. If the rows have a column ``run``, the folders
+    are named ``run_`` instead, or with more underscores. No rows give a folder without shards.
+    """
+    run = "run"
+    while run in map(str.lower, sharded.columns):
+        run += "_"
+    runs = sharded.withColumn(run, F.expr(f"slot div {rows_per_file}"))
+    arranged = runs.repartition("shard", run).sortWithinPartitions("shard", run, "slot")
+    arranged.write.partitionBy("shard", run).parquet(folder)
 
 
 def _rank_in_sources(drawn: DataFrame, n_hands: int) -> DataFrame:

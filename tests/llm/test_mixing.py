@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from doorknock.llm.jobs import mix_documents
 from doorknock.llm.mixing import Recipe, count_copies, mix_sources, plan_mixture, word_count
@@ -59,6 +60,18 @@ def test_the_mix_comes_near_its_targets_and_is_reproducible(spark):
     assert rows(mix_sources(docs.repartition(5), plan)) == mixed != rows(mix_sources(docs, plan, seed=1))
 
 
+def test_the_extra_copy_is_a_seeded_draw_against_the_fraction_of_the_rate(spark):
+    def copies(doc_id: int, rate: float) -> int:
+        state, text_hash = xxh64_intdigest(b"mix 5", 42), xxh64_intdigest(b"text %d" % doc_id, 42)
+        for number in (doc_id, text_hash):
+            state = xxh64_intdigest(number.to_bytes(8, "little"), state)
+        return math.floor(rate) + ((state >> 11) / 2**53 < rate % 1)
+
+    docs = spark.range(600).selectExpr("id AS doc_id", "'text ' || id AS text", "string(id % 3) AS source")
+    counted = count_copies(docs, Recipe(weights=(1, 2, 9)).plan(docs, word_count()), seed=5)
+    assert rows(counted, "doc_id copies") == [(no, copies(no, (0.25, 0.5, 2.25)[no % 3])) for no in range(600)]
+
+
 def test_the_mix_keeps_every_column_and_leaves_out_unplanned_sources(spark):
     docs = spark.range(4).selectExpr("id AS doc_id", "'a' AS text", "string(id) AS source", "'mine' AS copies")
     plan = Recipe(weights=(1,), share=2).plan(with_clashing_columns(docs.where("id < 2")), word_count())

@@ -3,11 +3,13 @@
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from doorknock.llm.documents import identity, seeded_fraction
 from doorknock.llm.jobs import shard_documents
 from doorknock.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import assert_clashing_columns_intact, with_clashing_columns
@@ -35,6 +37,19 @@ def test_every_document_gets_one_slot(spark, corpus_dir):
     assert_even_and_gapless(rows(sharded, "shard slot"), 24)
 
 
+def test_rows_are_shuffled_ranked_sorted_by_fraction_and_cut(spark):
+    docs, fractions = skewed(spark, 500), {}
+    phase = seeded_fraction("phase", 3, F.struct("source")).alias("phase")
+    drawn = rows(docs.select(F.xxhash64(F.lit("shuffle 3"), identity()).alias("draw"), "doc_id", "source", phase))
+    for source, phase in {row[2:] for row in drawn}:
+        shuffled = [doc_id for _, doc_id, own, _ in drawn if own == source]
+        dealt = [doc_id for hand in range(7) for doc_id in shuffled[hand::7]]
+        fractions |= {doc_id: (rank + phase) / len(dealt) for rank, doc_id in enumerate(dealt)}
+    order, shards = sorted(fractions, key=fractions.get), [place * 7 // 500 for place in range(500)]
+    expected = [(doc_id, shards[place], place - shards.index(shards[place])) for place, doc_id in enumerate(order)]
+    assert_same_rows(rows(assign_shards(docs, 7, seed=3), "doc_id shard slot"), expected)
+
+
 def test_every_shard_has_each_source_in_proportion(spark):
     with settings(spark, UNMERGED):
         sharded = assign_shards(skewed(spark), 7).toArrow()
@@ -97,3 +112,11 @@ def test_written_shards_hold_consecutive_slots_in_order(spark, output):
     write_shards(assign_shards(skewed(spark, 100), 2), output, rows_per_file=20)
     assert [row.slot for row in spark.read.parquet(f"{output}/shard=1/run=1").collect()] == list(range(20, 40))
     assert spark.read.parquet(output).count() == 100
+
+
+def test_writing_keeps_nulls_repeats_and_a_column_called_run(spark, output):
+    docs = spark.range(4).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text", "'' AS source", "'crawl' AS Run")
+    write_shards(assign_shards(docs, 2), output)
+    assert rows(spark.read.parquet(output), "doc_id text Run") == [(None, None, "crawl")] * 4
+    write_shards(assign_shards(docs.limit(0), 2), f"{output}-empty")
+    assert not list(Path(f"{output}-empty").glob("shard=*"))
