@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    cut = partial(_cut, definition=Path(tokenizer).read_text(encoding="utf-8"), end_id=end_id, capacity=capacity)
+    cut = partial(_cut, encoder=Encoder(Path(tokenizer).read_text(encoding="utf-8")), end_id=end_id, capacity=capacity)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
 
@@ -127,10 +127,8 @@ def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     return pa.table([placed["row"], placed["length"], placed["sequence_id"].take(first), offset], pieces.column_names)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], _BATCH_BYTES)):
-        encoder = encoder or Encoder(definition)
         ids, bounds = encoder.encode(docs["text"].to_pylist())
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype(TOKEN_TYPE), np.diff(bounds) + 1
         n_pieces = -(-sizes // capacity)

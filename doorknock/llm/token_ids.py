@@ -1,86 +1,112 @@
 """The token ids of many texts at once, exactly as the ``tokenizers`` library gives them.
 
-A byte-level tokenizer never merges across the space before a word. Its texts are therefore cut there, and the library
-sees each distinct chunk once per task instead of once per occurrence. Any other tokenizer is given whole texts.
+A byte-level tokenizer never merges across the space before a word. Its texts are therefore cut there, and each distinct
+chunk of a batch is encoded once. Chunks of ordinary words go through ``tiktoken``, which is several times faster and,
+for a vocabulary that passes the check below, makes the same merges. Any other tokenizer is given whole texts.
 """
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from doorknock.llm.text_batches import number_pieces, offsets_of, ranges
+from doorknock.llm.text_batches import flat_bytes, number_pieces, offsets_of, ranges
 from doorknock.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
-_REMEMBERED_TOKENS = 4 << 20
-_CHUNKS_PER_CALL = 512
+# How a byte-level tokenizer splits text before merging, and the bytes that its vocabulary shows as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The bytes with which white space, or a control character, may begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# An ordinary word is short and has only code points below U+0500, which all current Unicode versions class alike.
+_ORDINARY_BYTES, _ORDINARY_BELOW = 64, 0xD4
 
 
 class Encoder:
     """A tokenizer, given as the content of its JSON file, that neither truncates nor adds special tokens."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _bytes_per_token(json.loads(definition))
-        self._forget()
+        self._definition, self._ranks = definition, _merge_ranks(definition)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start and the last end. Bad UTF-8 reads as U+FFFD."""
-        decoded = [text.decode(errors="replace") for text in texts]
-        if self._token_bytes is None:
-            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
-            return np.fromiter(chain.from_iterable(each), np.uint32), offsets_of(list(map(len, each)))
-        chunks, chunk_nos, text_bounds = _cut_before_words([text.encode() for text in decoded])
-        known = self._learn(chunks)[chunk_nos]
-        lengths = np.diff(self._bounds)[known]
-        return self._ids[ranges(self._bounds[known], lengths)], offsets_of(lengths)[text_bounds]
-
-    def _forget(self) -> None:
-        self._chunks, self._ids, self._bounds = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), offsets_of([])
-
-    def _learn(self, chunks: pa.Array) -> np.ndarray:
-        """Encode those of the chunks that are new, and say where each chunk is among the remembered ones."""
-        if len(self._ids) > _REMEMBERED_TOKENS:
-            self._forget()
-        places = np.array(pc.index_in(chunks, self._chunks).fill_null(-1))
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        strings = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (strings[start : start + _CHUNKS_PER_CALL] for start in range(0, len(strings), _CHUNKS_PER_CALL))
-        encoded = (self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids for some in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(pc.binary_length(new)))
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._bounds = np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
-        return places
-
-
-def _bytes_per_token(definition: dict) -> np.ndarray | None:
-    """How many bytes of text each id stands for; None unless the tokenizer is a plain byte-level one."""
-    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+        valid = [text.decode(errors="replace").encode() for text in texts]
+        if self._ranks is None:
+            return self._one_by_one(valid)
+        chunks, chunk_nos, text_bounds = _cut_before_words(valid)
+        is_ordinary = self._is_ordinary(chunks)
+        ids, bounds = self._end_to_end(chunks.filter(is_ordinary))
+        other_ids, other_bounds = self._one_by_one(chunks.filter(~is_ordinary).to_pylist())
+        ids, bounds = np.append(ids, other_ids), np.append(bounds, len(ids) + other_bounds[1:])
+        places = np.where(is_ordinary, is_ordinary.cumsum(), is_ordinary.sum() + (~is_ordinary).cumsum()) - 1
+        starts, lengths = bounds[places][chunk_nos], np.diff(bounds)[places][chunk_nos]
+        return ids[ranges(starts, lengths)], offsets_of(lengths)[text_bounds]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _bytes_per_id(self) -> np.ndarray:
+        return np.bincount(list(self._ranks.values()), list(map(len, self._ranks))).astype(np.int32)
+
+    def _is_ordinary(self, chunks: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(chunks)
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        is_word = (sizes > 1) & (data[starts] == 0x20) & ~_MAY_BE_BLANK[data.take(starts + 1, mode="clip")]
+        is_ordinary = is_word & (sizes <= _ORDINARY_BYTES) & (np.maximum.reduceat(data, starts) < _ORDINARY_BELOW)
+        for special in self._tokenizer.get_added_tokens_decoder().values():
+            is_ordinary &= ~np.array(pc.match_substring(chunks, special.content))
+        return is_ordinary
+
+    def _end_to_end(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = flat_bytes(words)
+        ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        return ids, np.searchsorted(offsets_of(self._bytes_per_id[ids]), offsets)
+
+    def _one_by_one(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        each = [self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts]
+        return np.fromiter(chain.from_iterable(each), np.uint32), offsets_of(list(map(len, each)))
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes; None unless the tokenizer is a plain byte-level one that these alone describe.
+
+    They do if the ids rise in the order of the merges and every token encodes as itself, for then two neighbouring
+    parts that spell a token are always the pair that its merge names.
+    """
+    settings, library = json.loads(definition), Tokenizer.from_str(definition).model
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     if (
-        definition["normalizer"]
+        settings["normalizer"]
         or (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
-        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
     ):
         return None
-    sizes = {number: len(token) for token, number in model["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    shown = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
+    merged, ids = ["".join(pair).replace(" ", "") for pair in model["merges"]], model["vocab"]
+    tokens = [*map(chr, shown), *merged]
+    if any(len(library.tokenize(token)) != 1 for token in tokens) or (np.diff(list(map(ids.get, merged))) <= 0).any():
+        return None
+    return {token.translate(shown).encode("latin-1"): ids[token] for token in tokens}
 
 
 def _cut_before_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:

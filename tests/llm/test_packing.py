@@ -47,8 +47,7 @@ def test_every_id_is_in_one_piece_and_few_sequences_are_wasted(spark, corpus_dir
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(token_ids, "_REMEMBERED_TOKENS", 9000)
+def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name):
     blanks = [*"    \n\n\t\r", *map(chr, (0x00, 0x1C, 0x85, 0xA0, 0x180E, 0x2003, 0x3000))]
     parts = [*blanks, *".,'1é€😀", "the", "'s", "'ll", "e" + chr(0x301), "<|endoftext|>"]
     draw, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
@@ -60,10 +59,24 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_every_character_that_counts_as_ordinary_is_split_as_the_tokenizer_does():
+    texts = [f"a {c}{c} a{c}s 1{c}2 .{c}, {c}'s {c}  b" for c in map(chr, range(0x540))]
+    ids, _ = token_ids.Encoder(Path(tokenizer_file()).read_text()).encode([text.encode() for text in texts])
+    encodings = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [number for encoding in encodings for number in encoding.ids]
+
+
+def test_only_a_vocabulary_that_implies_its_merges_is_encoded_by_ranks():
+    definition = json.loads(Path(tokenizer_file()).read_text())
+    assert len(token_ids._merge_ranks(json.dumps(definition))) == 50_256
+    definition["model"]["merges"].reverse()
+    assert token_ids._merge_ranks(json.dumps(definition)) is None
+
+
 def test_a_tokenizer_that_is_set_to_truncate_does_not():
     definition = json.loads(Path(tokenizer_file()).read_text())
     definition["truncation"] = {"max_length": 4, "strategy": "LongestFirst", "stride": 0, "direction": "Right"}
-    assert len(token_ids.Encoder(json.dumps(definition)).encode([b"a b c d e f"])[0]) == 6
+    assert len(token_ids.Encoder(json.dumps(definition)).encode([b"a,b,c,d"])[0]) == 7
 
 
 @pytest.mark.parametrize("opens_early", [False, True])
