@@ -2,8 +2,10 @@
 
 A contact's candidates are the organisations that its clues point to: values, or combinations of values, that
 it shares with them. Listings that differ only in spelling are one organisation. Where several have a clue, as with
-a switchboard number or a common name, the contact is compared with every one of them. That takes a pair for each
-contact and organisation with the clue, so a crowded clue is cut into tiles that any task can take.
+a switchboard number or a common name, every finer combination of the contact's values is tried, also with each listed
+name that its own is a mistyping of. A contact is never paired with all the holders of a clue: those that none of its
+values tells apart would be a guess. Only where they share its name and its website or phone, they are one body at
+several addresses, and it is linked to the address seen last.
 
 Nobody has labelled any links, but websites are close to identifiers. Where both sides have one, whether they
 agree is the label from which a logistic regression learns to weigh names, phones, streets and towns. It then
@@ -17,14 +19,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import phone_key
 from doorknock.functions.text import clean, or_empty
 from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import best_per_group
-from doorknock.operators.similarity import TILE_NAMES, in_tiles
+from doorknock.operators.similarity import TILE_NAMES, near_spellings
 from doorknock.workspace import materialize
 
 # A typing error in a longer name leaves its start or its end intact. These parts only add clues to the whole name.
@@ -80,11 +82,17 @@ def find_candidates(sightings: DataFrame, contacts: DataFrame, tile_names: int =
     ``nearly_proven`` says that they share a website, and their names but for a typing error.
     """
     met = materialize(_follow(CLUES, sightings, contacts))
-    shared = met.where("NOT is_sole")
+    shared = met.where("NOT is_sole").select("row_id", "clue", "by_name")
     undecided = contacts.join(shared, "row_id", "left_semi")
-    singled_out = met.union(_follow(FINER_CLUES, sightings, undecided)).where("is_sole").drop("clue")
+    respelt = _respelt(shared, sightings, contacts, tile_names)
+    readings = undecided.withColumn("as_typed", F.lit(True)).unionByName(respelt.withColumn("as_typed", F.lit(False)))
+    finer = _follow(FINER_CLUES, sightings, readings, "as_typed").where("is_sole OR is_one_body")
+    has_address = F.some(F.expr("is_sole AND is_one_body")).over(Window.partitionBy("row_id", "by_site"))
+    singled_out = finer.withColumn("has_address", has_address).where("is_sole OR NOT has_address")
+    flags = ["by_site", "by_name AND as_typed AS by_name", "is_sole AND as_typed AS is_sole"]
     pairs = (
-        singled_out.unionByName(_every_holder(shared, sightings, tile_names))
+        singled_out.selectExpr("row_id", "org_id", *flags)
+        .unionByName(met.where("is_sole").drop("clue", "is_one_body"))
         .groupBy("row_id", "org_id")
         .agg(
             F.expr("some(by_site AND is_sole) OR (some(by_site) AND some(by_name)) AS proven"),
@@ -194,37 +202,39 @@ def _describe(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _clues_of(records: DataFrame, owner: str, clues: Sequence[Sequence[str]]) -> DataFrame:
-    """The ``owner`` column beside each hashed ``clue`` for which a record has all the fields."""
+def _clues_of(records: DataFrame, clues: Sequence[Sequence[str]], *keep: str) -> DataFrame:
+    """Some columns beside each hashed ``clue`` for which a record has all the fields."""
 
     def clue(number: int, fields: Sequence[str]) -> str:
         incomplete = " OR ".join(f"{field} IS NULL" for field in fields)
         value = f"if({incomplete}, NULL, xxhash64({number}, {', '.join(fields)}))"
-        return f"struct({value} AS clue, {'site' in fields} AS by_site, {'name' in fields} AS by_name)"
+        by_site, by_name, by_phone = (field in fields for field in ("site", "name", "phone"))
+        kinds = f"{by_site} AS by_site, {by_name} AS by_name, {by_name and (by_site or by_phone)} AS is_one_body"
+        return f"struct({value} AS clue, {kinds})"
 
     each = f"inline(array({', '.join(clue(number, fields) for number, fields in enumerate(clues))}))"
-    return records.selectExpr(owner, each).dropna()
+    return records.selectExpr(*keep, each).where("clue IS NOT NULL")
 
 
-def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """For each clue of each contact that is listed: whether its holder ``is_sole``, and if so that organisation."""
-    holders = _clues_of(sightings, "org_id", clues).groupBy("clue")
-    pointers = holders.agg(F.expr("if(min(org_id) = max(org_id), min(org_id), NULL) AS org_id"))
-    met = look_up(_clues_of(contacts, "row_id", clues), pointers, "clue", "inner")
-    return met.withColumn("is_sole", F.isnotnull("org_id"))
+def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: DataFrame, *keep: str) -> DataFrame:
+    """For each clue of each contact that is listed: the organisation last seen with it, and whether it ``is_sole``."""
+    pointers = _clues_of(sightings, clues, "org_id", "captured_at").groupBy("clue").agg(
+        F.expr("max_by(org_id, (captured_at, org_id)) AS org_id"), F.expr("min(org_id) = max(org_id) AS is_sole")
+    )
+    return look_up(_clues_of(contacts, clues, "row_id", *keep), pointers, "clue", "inner")
 
 
-def _every_holder(shared: DataFrame, sightings: DataFrame, tile_names: int) -> DataFrame:
-    """Each of the contacts' shared clues once for every organisation that has it."""
-    kinds = ("by_site", "by_name")
-    asking, holding = in_tiles(
-        shared.selectExpr("clue AS key", "row_id", *kinds),
-        _clues_of(sightings, "org_id", CLUES).selectExpr("clue AS key", "org_id AS row_id", *kinds).distinct(),
-        tile_names,
-    )
-    # Spark's size estimates ignore exploding, so without the hint it might broadcast the tiles.
-    met = asking.join(holding.selectExpr("key", "row_id AS org_id").hint("shuffle_merge"), "key")
-    return met.selectExpr("row_id", "org_id", *kinds, "false AS is_sole")
+def _respelt(shared: DataFrame, sightings: DataFrame, contacts: DataFrame, tile_names: int) -> DataFrame:
+    """Each contact once for every name that is listed with one of its shared clues and that its own is a mistyping of.
+
+    Equal names are compared once, and a name that is itself listed with the clue is no mistyping.
+    """
+    named = shared.where("NOT by_name").withColumnRenamed("clue", "key").join(contacts.dropna(subset="name"), "row_id")
+    listed = _clues_of(sightings.dropna(subset="name"), CLUES, "name").selectExpr("clue AS key", "name").distinct()
+    known = materialize(look_up(listed, named.select("key").distinct(), "key", "left_semi"))
+    typed = materialize(named.select("key", "name").subtract(known))
+    near = look_up(named, near_spellings(typed, known, TYPING_EDITS, tile_names), ["key", "name"], "inner")
+    return near.withColumn("name", F.col("known_name")).select(contacts.columns).distinct()
 
 
 def _compare(field: str) -> list[Column]:

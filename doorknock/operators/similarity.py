@@ -10,7 +10,7 @@ groups, so k grows with the size of the location.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import collapse_spaces, jaccard, trigrams
@@ -55,6 +55,27 @@ def similar_names(
     )
 
 
+def near_spellings(typed: DataFrame, known: DataFrame, max_edits: int, tile_names: int = TILE_NAMES) -> DataFrame:
+    """Each ``key`` and ``name`` of ``typed`` with every ``known_name`` under that key at most so many edits away.
+
+    An edit spoils at most three trigrams. So the rarest trigram that two such names share is among the first
+    ``3 * max_edits + 1`` of both, and only names that meet on one of those are compared. An empty trigram, which
+    every name has and which therefore comes last, lets very short names meet. Both tables must be distinct.
+    """
+    names = typed.selectExpr("key", "name", "true AS is_typed").union(known.selectExpr("key", "name", "false"))
+    grams = names.withColumn("gram", F.explode(F.array_append(trigrams(F.format_string("  %s  ", "name")), "")))
+    counted = look_up(grams, materialize(grams.groupBy("gram").count()), "gram")
+    place = F.row_number().over(Window.partitionBy("key", "name", "is_typed").orderBy("count", F.desc("gram")))
+    rarest = counted.withColumn("place", place).where(F.col("place") <= 3 * max_edits + 1)
+    keys = ["key AS given_key", "xxhash64(key, gram) AS key", "xxhash64(name) AS row_id"]
+    keyed = materialize(rarest.selectExpr(*keys, "name", "is_typed"))
+    left, right = in_tiles(keyed.where("is_typed"), keyed.where("NOT is_typed"), tile_names)
+    # Spark's size estimates ignore exploding, so without the hint it might broadcast the tiles.
+    met = left.join(right.selectExpr("key", "name AS known_name").hint("shuffle_merge"), "key")
+    near = met.where(F.levenshtein("name", "known_name", max_edits) >= 0)
+    return near.selectExpr("given_key AS key", "name", "known_name").distinct()
+
+
 def in_tiles(left: DataFrame, right: DataFrame, tile_names: int) -> tuple[DataFrame, DataFrame]:
     """Refine the ``key`` of both sides so that few rows share one, yet every two that shared one still meet once.
 

@@ -5,12 +5,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorknock.learning import categories, linkage, send_failure
+from doorknock.operators.similarity import near_spellings
 from doorknock.plans import predictions
 from doorknock.plans.outputs import load_model
 from doorknock.sources.stored import read_stored
-from doorknock.workspace import settings_table
+from doorknock.workspace import materialize, settings_table
 from tests.brute_force import address_key
 from tests.support import at, item, page, records_of, rows, state
 
@@ -155,18 +157,30 @@ def test_a_mistyped_name_finds_its_own_branch_of_a_chain_and_counts_in_the_recal
     assert rows(predictions.link_listings_to_contacts(spark, tables.path, threshold=1), "row_id org_name") == links
 
 
-def test_tiles_pair_every_contact_with_every_organisation_on_a_switchboard(spark):
-    records = spark.range(30).selectExpr(
-        "id AS row_id",
-        "'Club ' || id AS org_name",
-        "'0111222333' AS phone",
-        "1L AS search_id",
-        "timestamp_seconds(0) AS captured_at",
-        *(f"string(NULL) AS {name}" for name in ("address", "website", "location")),
-    )
-    sightings = linkage.describe_listings(records.drop("location"), records.limit(1))
-    candidates = linkage.find_candidates(sightings, linkage.describe_contacts(records), tile_names=8)
-    assert rows(candidates, "row_id org_name") == sorted((a, f"Club {b}") for a in range(30) for b in range(30))
+@pytest.mark.parametrize(
+    "listed, typed, n_expected",
+    [
+        ({"phone": "string(100000000 + id)", "website": "id || '.example'"}, {}, 600),
+        ({"address": "id || ' Mill Road'"}, {"address": "id || ' Kiln Lane'"}, 0),
+        ({"org_name": "'Club ' || md5(string(id))", "phone": "'0111222333'"}, {"org_name": "org_name || 's'"}, 600),
+    ],
+)
+def test_namesakes_and_switchboards_give_candidates_in_proportion(spark, listed, typed, n_expected):
+    values = {"row_id": "id", "org_name": "'Community Centre'", "search_id": "1L", "captured_at": "timestamp(0)"}
+    values |= dict.fromkeys(("address", "phone", "website", "location"), "string(NULL)") | listed
+    records = spark.range(600).withColumns({name: F.expr(value) for name, value in values.items()})
+    sightings = materialize(linkage.describe_listings(records.drop("location"), records.limit(1)))
+    contacts = linkage.describe_contacts(records.withColumns({name: F.expr(value) for name, value in typed.items()}))
+    candidates = linkage.find_candidates(sightings, materialize(contacts))
+    assert rows(candidates, "row_id org_name") == rows(records, "row_id org_name")[:n_expected]
+
+
+def test_every_mistyped_name_under_a_key_is_found(spark):
+    rng = random.Random(5)
+    names = {(rng.randrange(2), "".join(rng.choices("abé", k=rng.randint(1, 12)))) for _ in range(700)}
+    typed, known = (settings_table(spark, sorted(names)[half::2], "key bigint, name string") for half in (0, 1))
+    every_pair = typed.join(known.toDF("key", "known_name"), "key").where("levenshtein(name, known_name) <= 2")
+    assert rows(near_spellings(typed, known, max_edits=2, tile_names=32)) == rows(every_pair)
 
 
 def test_themes_propose_the_categories_that_the_campaign_misses(spark, tables):
