@@ -7,10 +7,10 @@ classes the same dictionary. The trainer here makes the same greedy cover, but w
 
 import heapq
 from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
 from doorknock.llm.text_batches import ALPHANUMERIC
@@ -26,6 +26,8 @@ PADDING = bytes(32)
 SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "min_match": GRAM_BYTES, "target_length": 1, "hash_log": 18}
 # What a passage is charged for an n-gram that it was not chosen for, against what an equally common wanted one earns.
 _NOISE_COST = 0.3
+_AT_ONCE = 1 << 16
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Dictionaries(NamedTuple):
@@ -76,24 +78,20 @@ def train_dictionaries(texts: Sequence[bytes], toxic: np.ndarray, weights: np.nd
     The toxic passages cannot help holding everyday n-grams too. The ordinary ones cover just those, commonest first, so
     that a window gains from the toxic dictionary only what ordinary text cannot explain.
     """
-    texts = [normalise(text) + b"\n" for text in texts]
-    data = b"".join(texts)
     if toxic.all() or not toxic.any():
         return Dictionaries(b"", b"")
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, texts)))
-    from_each_byte = np.ndarray(len(data), "<u8", data + PADDING, strides=1)
-    grams = pa.array(from_each_byte << 8 * (8 - GRAM_BYTES)).dictionary_encode().indices.to_numpy()
-    uses = np.sort(grams * np.int64(len(texts)) + owners)
-    gram, user = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
-    counts = np.array([np.bincount(gram, (weights * members)[user]) for members in (~toxic, toxic)])
-    ordinary_share, toxic_share = shares = counts / [[weights[~toxic].sum()], [weights[toxic].sum()]]
-    overall_share = counts.sum(axis=0) / weights.sum()
+    data = b"".join(normalise(text) + b"\n" for text in texts)
+    owners = np.cumsum(np.frombuffer(data, np.uint8) == ord("\n"), dtype=np.min_scalar_type(len(texts)))[:-1]
+    votes = (weights * [~toxic, toxic]).astype(np.float32)
+    grams, counts = _count_grams(data, owners, votes)
+    ordinary_share, toxic_share = shares = counts / votes.sum(axis=1, keepdims=True)
+    overall_share = counts.sum(axis=0) / votes.sum()
     evidence = (counts * np.log(np.where(counts > 0, shares / overall_share, 1))).sum(axis=0)
     is_telling = (toxic_share >= cover.min_ratio * ordinary_share) & (evidence >= cover.min_evidence)
     contrast = np.where(is_telling, toxic_share, -_NOISE_COST * overall_share)
 
     size, width = cover.passage_bytes, cover.passage_bytes - GRAM_BYTES + 1
-    in_one_text, in_toxic_text = owners[:-size] == owners[size:], toxic[owners[:-size]]
+    in_one_text, in_toxic_text = np.roll(owners, 1)[:-size] == owners[size:], toxic[owners[:-size]]
     toxic_starts = _greedy_cover(grams, contrast, in_one_text & in_toxic_text, width, cover.n_passages, floor=0)
     taken = grams[toxic_starts[:, None] + np.arange(width)]
     to_explain = -_NOISE_COST * ordinary_share
@@ -104,20 +102,48 @@ def train_dictionaries(texts: Sequence[bytes], toxic: np.ndarray, weights: np.nd
     return Dictionaries(*(b"\n".join(reversed(own)) for own in passages))
 
 
+def _count_grams(data: bytes, owners: np.ndarray, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the n-gram that starts at each byte, and for each class and n-gram the votes of its texts.
+
+    One sort of hashes, each with its place in the low bits, brings together the uses of an n-gram, text by text.
+    """
+    bits = len(data).bit_length()
+    packed = np.ndarray(len(owners), "<u8", data + PADDING, strides=1) & (1 << 8 * GRAM_BYTES) - 1
+    packed *= _GOLDEN_RATIO
+    packed &= (1 << 64) - (1 << bits)
+    packed |= np.arange(len(packed), dtype=np.uint32)
+    packed.sort()
+    grams, counts, number = np.zeros(len(packed), np.int32), np.zeros((2, len(packed)), np.float32), -1
+    for start in range(0, len(packed), _AT_ONCE):
+        hashes, places = np.divmod(np.append(packed[start - 1], packed[start : start + _AT_ONCE]), 1 << bits)
+        is_new, users = np.diff(hashes) != 0, owners[places]
+        grams[places[1:]] = numbers = number + np.cumsum(is_new)
+        is_first_use, number = is_new | (np.diff(users) != 0), numbers[-1]
+        for own_counts, own_votes in zip(counts, votes):
+            np.add.at(own_counts, numbers[is_first_use], own_votes[users[1:][is_first_use]])
+    return grams, counts[:, : number + 1]
+
+
 def _greedy_cover(
     grams: np.ndarray, values: np.ndarray, may_start: np.ndarray, width: int, limit: int, floor: float
 ) -> np.ndarray:
     """The starts of runs of ``width`` n-grams, each worth the most given that no n-gram pays twice."""
-    sums, n_cells = np.append(0, np.cumsum(values[grams])), len(may_start) // width
-    worth = np.where(may_start, (sums[width:] - sums[:-width])[: len(may_start)], -np.inf)
-    starts = worth[: n_cells * width].reshape(n_cells, width).argmax(axis=1) + np.arange(n_cells) * width
-    starts = starts[worth[starts] > floor]
-    queue, values, chosen = list(zip((-worth[starts]).tolist(), starts.tolist())), values.copy(), []
-    heapq.heapify(queue)
+    worth, starts = np.full(len(may_start) // width, -np.inf), np.arange(len(may_start) // width) * width
+    for cells in (slice(first, first + _AT_ONCE) for first in range(0, len(starts), _AT_ONCE)):
+        places = starts[cells, None] + np.arange(width)
+        sums = np.append(0, values[grams[places[0, 0] : places[-1, -1] + width]].cumsum(dtype=float))
+        each = np.where(may_start[places], (sums[width:] - sums[:-width]).reshape(places.shape), -np.inf)
+        worth[cells], starts[cells] = each.max(axis=1), starts[cells] + each.argmax(axis=1)
+    worth, starts = worth[worth > floor], starts[worth > floor]
+    # A run's worth only falls, so it is worked out anew just when it might be the best.
+    unseen = ((-worth[no], starts[no]) for no in np.argsort(-worth, kind="stable"))
+    queue, values, chosen = list(islice(unseen, 1)), values.copy(), []
     while queue and len(chosen) < limit:
+        for further in islice(unseen, 1):
+            heapq.heappush(queue, further)
         _, start = heapq.heappop(queue)
         own = list(set(grams[start : start + width].tolist()))
-        now = values[own].sum()
+        now = values[own].sum(dtype=float)
         if now > floor and queue and now < -queue[0][0] - 1e-9:
             heapq.heappush(queue, (-now, start))
         elif now > floor:
