@@ -25,7 +25,7 @@ KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM)
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 _GAP_AND_WORD = r"[^\p{L}\p{M}\p{N}]*+" + _WORD
 _PASSAGE_WORDS = 512
-# The filter of risky terms has at most this many rows of 64 bits, so it can always be broadcast.
+# A bit filter has at most this many rows of 64 bits, so it can always be broadcast.
 _FILTER_ROWS = 1 << 20
 _ENTITIES_PER_TILE = 64
 _ROUNDING = 1e-9
@@ -62,8 +62,11 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     span = F.struct("start", "end", "kind", "replacement").alias("span")
     in_order = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
     listed = materialize(spans.groupBy("identity").agg(F.sort_array(F.collect_list(in_order))["span"].alias("spans")))
-    found = look_up(pack(docs, identity=identity()), listed, "identity")
-    return unpack(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
+    packed = _flag_possible(pack(docs, identity=identity()), listed, "identity")
+    # Only the texts that may have spans are shuffled. The spans grow with the corpus, so they are never broadcast.
+    found = look_up(packed.where("possible"), listed.hint("shuffle_merge"), "identity")
+    everything = found.unionByName(packed.where("NOT possible"), allowMissingColumns=True)
+    return unpack(everything.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 
 def sanitised_text() -> Column:
@@ -222,23 +225,18 @@ def _occurrences(docs: DataFrame, risky: DataFrame) -> DataFrame:
     A bit filter of the terms stops nearly all other words before the join. Texts are cut into passages with known
     offsets, so placing a word takes a look at its passage only.
     """
-
-    def filter_bit(term: Column) -> dict[str, Column]:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(term))
-        return {"filter_row": F.pmod(F.xxhash64(term), F.lit(_FILTER_ROWS)), "bit": bit}
-
-    bits = risky.withColumns(filter_bit(F.col("term"))).groupBy("filter_row").agg(F.bit_or("bit").alias("bits"))
     passages = F.regexp_extract_all(or_empty("text"), F.lit(rf"\G(?:{_GAP_AND_WORD}){{1,{_PASSAGE_WORDS}}}+"), 0)
     offsets = F.expr("aggregate(passages, array(0), (ends, p) -> ends || array(element_at(ends, -1) + length(p)))")
     up_to_word = F.format_string(f"^(?:{_GAP_AND_WORD}){{%d}}+", F.col("number") + 1)
-    candidates = (
+    terms = (
         docs.select(identity().alias("identity"), passages.alias("passages"))
         .select("identity", F.inline(F.arrays_zip("passages", offsets)).alias("passage", "offset"))
         .select("*", F.posexplode(F.regexp_extract_all("passage", F.lit(_WORD), 0)).alias("number", "word"))
         .withColumn("term", F.lower("word"))
-        .withColumns(filter_bit(F.col("term")))
-        .join(F.broadcast(bits), "filter_row")
-        .where("bits & bit != 0")
+    )
+    candidates = (
+        _flag_possible(terms, risky, "term")
+        .where("possible")
         .withColumn("end", F.col("offset") + F.length(F.regexp_substr("passage", up_to_word)))
         .selectExpr("identity", "term", "end - length(word) AS start", "end")
     )
@@ -246,6 +244,15 @@ def _occurrences(docs: DataFrame, risky: DataFrame) -> DataFrame:
     return found.select("identity", F.lit(TERM).alias("kind"), "start", "end", "replacement").distinct()
 
 
+def _flag_possible(rows: DataFrame, among: DataFrame, column: str) -> DataFrame:
+    """Add ``possible``, which is true for all rows whose value is ``among`` the others', and false for most others."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(column))
+    place = {"filter_row": F.pmod(F.xxhash64(column), F.lit(_FILTER_ROWS)), "bit": bit}
+    bits = among.withColumns(place).groupBy("filter_row").agg(F.bit_or("bit").alias("bits"))
+    tested = rows.withColumns(place).join(F.broadcast(bits), "filter_row", "left")
+    return tested.select(*rows.columns, F.expr("bits IS NOT NULL AND bits & bit != 0 AS possible"))
+
+
 def _outside_identifiers(spans: DataFrame) -> DataFrame:
     """Leave out the terms that lie wholly within an identifier."""
     is_term = F.col("kind") == TERM
