@@ -124,13 +124,13 @@ def _search_block(entries: pa.Table) -> pa.Table:
     distinct = entries.group_by(["key", "word"], use_threads=False).aggregate([])
     keys, n_words = np.unique(distinct["key"], return_counts=True)
     entries = entries.filter(np.isin(entries["key"], keys[n_words > 1])).sort_by("word")
-    if not len(entries):
+    asks, first_half = entries["asks"].to_numpy(), entries["first_half"].to_numpy()
+    if not asks.any():
         return _PAIR.empty_table()
     numbered = entries["word"].combine_chunks().dictionary_encode()
     words, word_nos = numbered.dictionary, numbered.indices.to_numpy()
     counts = entries["n"].to_numpy()[np.diff(word_nos, prepend=-1) > 0]
     index = WordIndex(words.to_numpy(zero_copy_only=False))
-    asks, first_half = entries["asks"].to_numpy(), entries["first_half"].to_numpy()
     found = [pairs for side in (True, False) for pairs in index.search(word_nos[asks & (first_half == side)], side)]
     lower, higher = np.sort(np.hstack(found).astype(np.int64), axis=0)
     one, other = np.divmod(np.unique(lower * len(words) + higher), len(words))
