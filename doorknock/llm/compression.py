@@ -24,8 +24,6 @@ GRAM_BYTES = 7
 PADDING = bytes(32)
 # A target length makes the fast strategy leave literals uncoded, so that a length depends on the matches alone.
 SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "min_match": GRAM_BYTES, "target_length": 1, "hash_log": 18}
-# What a passage is charged for an n-gram that it was not chosen for, against what an equally common wanted one earns.
-_NOISE_COST = 0.3
 _AT_ONCE = 1 << 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,8 +43,8 @@ class Cover(NamedTuple):
     """
 
     n_passages: int = 512
-    passage_bytes: int = 14
-    min_ratio: float = 10.0
+    passage_bytes: int = 13
+    min_ratio: float = 5.0
     min_evidence: float = 8.0
 
 
@@ -76,7 +74,8 @@ def train_dictionaries(texts: Sequence[bytes], toxic: np.ndarray, weights: np.nd
     """Passages of toxic text that cover the telling n-grams, and as many passages of ordinary text.
 
     The toxic passages cannot help holding everyday n-grams too. The ordinary ones cover just those, commonest first, so
-    that a window gains from the toxic dictionary only what ordinary text cannot explain.
+    that a window gains from the toxic dictionary only what ordinary text cannot explain. In both covers, any other
+    n-gram in a passage counts against it by how common it is.
     """
     if toxic.all() or not toxic.any():
         return Dictionaries(b"", b"")
@@ -88,13 +87,13 @@ def train_dictionaries(texts: Sequence[bytes], toxic: np.ndarray, weights: np.nd
     overall_share = counts.sum(axis=0) / votes.sum()
     evidence = (counts * np.log(np.where(counts > 0, shares / overall_share, 1))).sum(axis=0)
     is_telling = (toxic_share >= cover.min_ratio * ordinary_share) & (evidence >= cover.min_evidence)
-    contrast = np.where(is_telling, toxic_share, -_NOISE_COST * overall_share)
+    contrast = np.where(is_telling, toxic_share, -overall_share)
 
     size, width = cover.passage_bytes, cover.passage_bytes - GRAM_BYTES + 1
     in_one_text, in_toxic_text = np.roll(owners, 1)[:-size] == owners[size:], toxic[owners[:-size]]
     toxic_starts = _greedy_cover(grams, contrast, in_one_text & in_toxic_text, width, cover.n_passages, floor=0)
     taken = grams[toxic_starts[:, None] + np.arange(width)]
-    to_explain = -_NOISE_COST * ordinary_share
+    to_explain = -ordinary_share
     to_explain[taken] = np.where(is_telling[taken], -contrast[taken], ordinary_share[taken])
     ordinary_starts = _greedy_cover(grams, to_explain, in_one_text & ~in_toxic_text, width, len(toxic_starts), -np.inf)
     passages = ([data[at : at + size] for at in starts] for starts in (ordinary_starts, toxic_starts))

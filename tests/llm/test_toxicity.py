@@ -71,7 +71,7 @@ def test_each_dictionary_holds_as_many_passages_of_its_own_class(model):
     assert len(model.dictionaries.ordinary) == len(model.dictionaries.toxic) > 0
     for label, content in enumerate(model.dictionaries):
         own = [spaced(text) for text, toxic in EXAMPLES if toxic == label]
-        assert all(len(passage) == 14 and any(passage in text for text in own) for passage in content.split(b"\n"))
+        assert all(len(passage) == 13 and any(passage in text for text in own) for passage in content.split(b"\n"))
 
 
 def test_a_score_follows_from_compressing_each_window_with_both_dictionaries(spark, model):
