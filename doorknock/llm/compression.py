@@ -61,13 +61,22 @@ class WindowComparer:
 
     def __init__(self, dictionaries: Dictionaries, window_bytes: int):
         self._ordinary, self._toxic = (_compressor(content).compress for content in dictionaries)
+        self._plain = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**SETTINGS))
         self._step = window_bytes
 
     def savings(self, text: bytes) -> list[int]:
-        """How many bytes shorter each window is with the toxic dictionary. They overlap, so no n-gram is cut."""
+        """How many bytes shorter each distinct window is with the toxic dictionary; a repeat is no new evidence.
+
+        Windows overlap, so that no n-gram is cut.
+        """
         text, size = normalise(text), self._step + GRAM_BYTES - 1
-        windows = (text[start : start + size] + PADDING for start in range(0, len(text), self._step))
-        return [len(self._ordinary(window)) - len(self._toxic(window)) for window in windows]
+        windows = dict.fromkeys(text[start : start + size] + PADDING for start in range(0, len(text), self._step))
+        return list(map(self._saving, windows))
+
+    def _saving(self, window: bytes) -> int:
+        ordinary, toxic = len(self._ordinary(window)), len(self._toxic(window))
+        # A dictionary can mislead the greedy parse. Harm done by the ordinary one is no sign of toxicity.
+        return (min(ordinary, len(self._plain.compress(window))) if ordinary > toxic else ordinary) - toxic
 
 
 def train_dictionaries(texts: Sequence[bytes], toxic: np.ndarray, weights: np.ndarray, cover: Cover) -> Dictionaries:

@@ -82,15 +82,16 @@ def test_a_score_follows_from_compressing_each_window_with_both_dictionaries(spa
         return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(window))
 
     def score(text: bytes) -> float:
-        windows = [text[start : start + 38] + bytes(32) for start in range(0, len(text), 32)]
-        lengths = [[compressed_length(window, content) for content in model.dictionaries] for window in windows]
+        windows = dict.fromkeys(text[start : start + 38] + bytes(32) for start in range(0, len(text), 32))
+        contents = [*model.dictionaries, b"\n" * 8]
+        lengths = [[compressed_length(window, content) for content in contents] for window in windows]
         most = len(model.log_ratios) - 1
-        ratios = [model.log_ratios[min(max(ordinary - toxic, 0), most)] for ordinary, toxic in lengths]
+        ratios = [model.log_ratios[min(max(min(usual, plain) - toxic, 0), most)] for usual, toxic, plain in lengths]
         worst_run = max(sum(ratios[start:end]) for end in range(len(ratios) + 1) for start in range(end))
         level = max(sum(ratios), worst_run - 2 * math.log(len(ratios)))
         return 1 / (1 + math.exp(-model.intercept - model.slope * math.asinh(level)))
 
-    texts = ["?!", "Oaf.", prose(700, 300), insulting(701, 90), f"{prose(702, 900)} {insulting(703, 120)}"]
+    texts = ["?!", "Oaf. " * 99, prose(700, 300), insulting(701, 90), f"{prose(702, 900)} {insulting(703, 120)}"]
     expected = [(no, pytest.approx(score(spaced(text)))) for no, text in enumerate(texts)]
     assert rows(score_toxicity(documents(spark, texts), model), "doc_id score") == expected
 
