@@ -18,11 +18,14 @@ from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import first_per_group
 from doorknock.operators.pattern_join import join_patterns
 from doorknock.operators.selection import BATCH_LIMIT, conform_contacts, filter_has_email, keyword_text
-from doorknock.workspace import materialize
+from doorknock.workspace import fixed_partitions, materialize
 
 # Requests that are equal in these columns are one selection, and are answered together.
 SELECTION = ["location_pattern", "category_pattern", "keyword"]
 _CELL = ["location", "category", "keyword"]
+# This many of the largest locations are split over tasks. Any other holds under a ten-thousandth of the contacts.
+_SPLIT_LOCATIONS = 10_000
+_MIN_CONTACTS_PER_PART = 512
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -120,9 +123,20 @@ class MatchedRequests:
         """Each contact once for every keyword, even an empty one, that it mentions and its location is asked for."""
         asked = self._locations().select("location", "keyword").distinct().withColumn("word", as_plain_word("keyword"))
         searchable = contacts.select("location", "category", *columns, keyword_text(contacts).alias("text"))
-        paired = look_up(searchable.withColumn("folded", fold_case("text")), materialize(asked), "location", "inner")
+        dealt = self._with_parts(searchable).withColumn("part", F.expr("pmod(xxhash64(row_id), n_parts)"))
+        asked = materialize(self._with_parts(asked).withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")))
+        paired = look_up(dealt.withColumn("folded", fold_case("text")), asked, ["location", "part"], "inner")
         return paired.where(found_by_row("text", "folded", "keyword", "word")).select(*_CELL, *columns)
 
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``n_parts`` into which the contacts of each row's location are dealt."""
+        sizes = self._found("location").select("location", "n_contacts").distinct()
+        largest = sizes.orderBy(F.desc("n_contacts"), "location").limit(_SPLIT_LOCATIONS)
+        n_parts = f"least(ceil(n_contacts / {_MIN_CONTACTS_PER_PART}), {fixed_partitions(rows.sparkSession)})"
+        parts = largest.selectExpr("xxhash64(location) AS place", f"bigint({n_parts}) AS n_parts").where("n_parts > 1")
+        placed = rows.withColumn("place", F.xxhash64("location"))
+        return placed.join(F.broadcast(parts), "place", "left").drop("place").fillna({"n_parts": 1})
+
     def _for_selections(self, cells: DataFrame) -> DataFrame:
         """Each row once for every selection of its location and keyword, and whether that has ``category_found``."""
         found = self._found("category").selectExpr("category", "category_pattern", "true AS category_found")
