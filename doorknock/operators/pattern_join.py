@@ -4,6 +4,9 @@ Most patterns demand some plain text: ``^upper (hal|mal)verne`` can only be foun
 trigrams that each alternative of a pattern demands, the one that fewest values hold becomes its anchor. Patterns meet
 values in an equi-join on the anchor, and only those pairs are searched. A pattern that demands no trigram, such as
 ``[0-9]+``, is searched in every value, block by block. Either way no match is missed.
+
+Free text is nearly all distinct, so counting its trigrams would cost a pass of its own. There the anchor is the trigram
+that fewest patterns demand, and the rows are searched as they stream by.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from doorknock.functions.patterns import as_plain_word, fold_case, found_by_row
 from doorknock.functions.text import ColumnOrName, trigrams
 from doorknock.operators.joins import look_up
-from doorknock.workspace import fixed_partitions
+from doorknock.workspace import fixed_partitions, materialize, settings_table
 
 # The parts of a pattern that may stand for varying text, innermost first: escapes that take no argument, classes,
 # groups in groups, and anything repeated. Each is replaced by a dot.
@@ -42,6 +45,11 @@ def demanded_trigrams(pattern: ColumnOrName) -> Column:
     )
 
 
+def is_anchored(pattern: ColumnOrName) -> Column:
+    """Whether every alternative of a valid pattern demands a trigram."""
+    return F.forall(demanded_trigrams(pattern), lambda grams: F.size(grams) > 0)
+
+
 def join_patterns(values: DataFrame, patterns: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each row of ``values`` with every ``pattern`` that is found in its ``value``, ignoring case.
 
@@ -62,14 +70,52 @@ def candidate_pairs(values: DataFrame, patterns: DataFrame, within: Sequence[str
     own_block = block(F.pmod(F.xxhash64("value"), F.lit(n_blocks)))
     offered = values.where("value IS NOT NULL").withColumn("_folded", fold_case("value"))
     offered = offered.withColumn("_anchor", F.explode(F.array_append(trigrams("_folded"), own_block)))
-    demanded = (
+    counted = _demands(patterns, within).join(offered.groupBy(key).count(), key, "left")
+    chosen = counted.groupBy(*within, "pattern", "alternative").agg(_rarest_anchor())
+    all_blocks = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), block)
+    anchors = F.explode(F.when(F.isnull("_anchor"), all_blocks).otherwise(F.array("_anchor"))).alias("_anchor")
+    anchored = chosen.select(*within, "pattern", as_plain_word("pattern").alias("_word"), anchors)
+    return look_up(offered, anchored, key, "inner")
+
+
+def search_texts(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each row once with the empty ``pattern``, and once more with every anchored one that is found in its ``text``.
+
+    The patterns must be distinct and valid; those that fail ``is_anchored`` are left to the caller. The rows are read
+    once, and repeated rows stay repeated. A null text gives no row.
+    """
+    found = text_candidates(rows, patterns).where(found_by_row("text", "_folded", "pattern", "_word"))
+    return found.select(*rows.columns, "pattern")
+
+
+def text_candidates(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The pairs of a row and a pattern that have to be searched. They meet only on the first anchor that they share."""
+    offered = rows.withColumn("_folded", fold_case("text"))
+    offered = offered.withColumn("_anchor", F.explode(F.array_append(trigrams("_folded"), "")))
+    met = look_up(offered, materialize(_rarest_among_patterns(patterns)), "_anchor", "inner")
+    return met.where(~F.exists("_earlier", lambda anchor: F.contains("_folded", anchor)))
+
+
+def _rarest_among_patterns(patterns: DataFrame) -> DataFrame:
+    """The anchors of each anchored pattern, each with the ``_earlier`` ones. The empty pattern has the empty anchor."""
+    demanded = _demands(patterns.where(is_anchored("pattern")))
+    counted = look_up(demanded, demanded.groupBy("_anchor").count(), "_anchor")
+    chosen = counted.groupBy("pattern", "alternative").agg(_rarest_anchor()).drop("alternative")
+    chosen = chosen.union(settings_table(patterns.sparkSession, [("", "")], "pattern string, _anchor string"))
+    listed = chosen.groupBy("pattern").agg(F.sort_array(F.collect_set("_anchor")).alias("anchors"))
+    return listed.selectExpr("*", "posexplode(anchors) AS (no, _anchor)").select(
+        "pattern", "_anchor", as_plain_word("pattern").alias("_word"), F.expr("slice(anchors, 1, no) AS _earlier")
+    )
+
+
+def _demands(patterns: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """A row for every trigram that an ``alternative`` demands, or one with a null ``_anchor`` if it demands none."""
+    return (
         patterns.where("pattern IS NOT NULL")
         .select(*within, "pattern", F.posexplode(demanded_trigrams("pattern")).alias("alternative", "grams"))
         .select(*within, "pattern", "alternative", F.explode_outer("grams").alias("_anchor"))
     )
-    rarest = F.min_by("_anchor", F.struct(F.coalesce("count", F.lit(0)), "_anchor")).alias("_anchor")
-    chosen = demanded.join(offered.groupBy(key).count(), key, "left").groupBy(*within, "pattern", "alternative")
-    all_blocks = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), block)
-    anchors = F.explode(F.when(F.isnull("_anchor"), all_blocks).otherwise(F.array("_anchor"))).alias("_anchor")
-    anchored = chosen.agg(rarest).select(*within, "pattern", as_plain_word("pattern").alias("_word"), anchors)
-    return look_up(offered, anchored, key, "inner")
+
+
+def _rarest_anchor() -> Column:
+    return F.expr("min_by(_anchor, (coalesce(count, 0), _anchor)) AS _anchor")

@@ -1,8 +1,9 @@
 """Answering a table of selection requests of any size, with a fixed number of passes over the contacts.
 
 No request is ever tried on a contact. Its location and category patterns are joined with the distinct locations and
-categories. A contact then meets only the distinct keywords that are asked of its location, and the contacts with one
-location, category and keyword are reduced, to a count or to the first few, before the requests are joined in.
+categories. A contact is then searched for the few keywords that are asked of its location or, if the requests have
+many, for those with which it shares a trigram. The contacts with one location, category and keyword are reduced, to a
+count or to the first few, before the requests are joined in.
 """
 
 from dataclasses import dataclass
@@ -16,9 +17,9 @@ from doorknock.functions.text import or_empty
 from doorknock.operators.blocklist import exclude_blocked, flag_blocked
 from doorknock.operators.joins import look_up
 from doorknock.operators.ordering import first_per_group
-from doorknock.operators.pattern_join import join_patterns
+from doorknock.operators.pattern_join import is_anchored, join_patterns, search_texts
 from doorknock.operators.selection import BATCH_LIMIT, conform_contacts, filter_has_email, keyword_text
-from doorknock.workspace import fixed_partitions, materialize
+from doorknock.workspace import fixed_partitions, materialize, spread
 
 # Requests that are equal in these columns are one selection, and are answered together.
 SELECTION = ["location_pattern", "category_pattern", "keyword"]
@@ -26,6 +27,8 @@ _CELL = ["location", "category", "keyword"]
 # This many of the largest locations are split over tasks. Any other holds under a ten-thousandth of the contacts.
 _SPLIT_LOCATIONS = 10_000
 _MIN_CONTACTS_PER_PART = 512
+# Searching for this many keywords costs about as much as looking up a contact's trigrams. Both give the same rows.
+_FEW_KEYWORDS = 64
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -47,26 +50,34 @@ def patterns_of(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").selectExpr(both)
 
 
-def matched_values(contacts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """For each ``axis`` and valid ``pattern``, every ``value`` in which it is found, with its ``n_contacts``."""
+def count_values(contacts: DataFrame) -> DataFrame:
+    """A stored table of each ``axis``, location or category, with every distinct ``value`` and its ``n_contacts``."""
     cells = contacts.selectExpr("stack(2, 'location', location, 'category', category) AS (axis, value)")
-    values = materialize(cells.groupBy("axis", "value").agg(F.count("*").alias("n_contacts")))
-    return join_patterns(values, patterns.distinct(), within=["axis"])
+    return materialize(cells.groupBy("axis", "value").agg(F.count("*").alias("n_contacts")))
+
+
+def matched_values(counted: DataFrame, patterns: DataFrame) -> DataFrame:
+    """For each ``axis`` and valid ``pattern``, every row of ``count_values`` in whose ``value`` it is found."""
+    return join_patterns(counted, patterns.distinct(), within=["axis"])
 
 
 @dataclass(frozen=True)
 class MatchedRequests:
-    """Some ``contacts``, the checked ``requests``, and the ``values`` in which those requests' patterns are found."""
+    """Some ``contacts``, the checked ``requests``, and the ``values`` in which those requests' patterns are found.
+
+    ``crowds`` is a bounded table of the locations that are dealt to several tasks.
+    """
 
     contacts: DataFrame
     requests: DataFrame
     values: DataFrame
+    crowds: DataFrame
 
     @classmethod
     def of(cls, contacts: DataFrame, requests: DataFrame) -> "MatchedRequests":
         """Check the requests and match their patterns, in one pass over two columns of the contacts."""
-        checked = materialize(check_requests(requests))
-        return cls(contacts, checked, materialize(matched_values(contacts, patterns_of(checked))))
+        checked, counted = materialize(check_requests(requests)), count_values(contacts)
+        return cls(contacts, checked, materialize(matched_values(counted, patterns_of(checked))), _crowds(counted))
 
     def invalid(self) -> DataFrame:
         """The requests that cannot be answered, with the reason."""
@@ -74,15 +85,15 @@ class MatchedRequests:
 
     def matches(self) -> DataFrame:
         """Every ``request_id`` and ``row_id`` whose location, category and keyword all match."""
-        wanted = self._for_selections(self._with_keywords(self.contacts, "row_id")).where("category_found")
-        return self._for_requests(wanted).select("request_id", "row_id")
+        wanted = self._for_selections(self._with_keywords(spread(self.contacts, "row_id"), "row_id"))
+        return self._for_requests(wanted.where("category_found")).select("request_id", "row_id")
 
     def batches(self, blocklist: DataFrame | None, limit: int = BATCH_LIMIT) -> DataFrame:
         """For each valid request, what ``select_contacts`` would pick, numbered by ``seq``.
 
         Only ids and addresses are checked and ranked; the details are fetched for the few winners.
         """
-        in_demand = look_up(self.contacts, self._found("category").select("category").distinct(), "category", "inner")
+        in_demand = look_up(spread(self.contacts, "row_id"), self._found("category"), "category", "left_semi")
         eligible = exclude_blocked(self._with_keywords(filter_has_email(in_demand), "row_id", "email"), blocklist)
         leaders = first_per_group(eligible, _CELL, ["row_id"], limit).select(*_CELL, "row_id")
         chosen = first_per_group(self._for_selections(leaders).where("category_found"), SELECTION, ["row_id"], limit)
@@ -92,7 +103,7 @@ class MatchedRequests:
 
     def funnel(self, blocklist: DataFrame, limit: int = BATCH_LIMIT) -> DataFrame:
         """For each request, how many contacts are left after each of its filters; nulls unless it is ``valid``."""
-        keyed = self.contacts.withColumn("email_key", F.when(has_address(), F.lower("email")))
+        keyed = spread(self.contacts, "row_id").withColumn("email_key", F.when(has_address(), F.lower("email")))
         flagged = flag_blocked(self._with_keywords(keyed, "row_id", "email_key"), blocklist, False, nulls_by="row_id")
         tallies = flagged.groupBy(_CELL).agg(
             F.count("*").alias("n_category"),
@@ -123,19 +134,20 @@ class MatchedRequests:
         """Each contact once for every keyword, even an empty one, that it mentions and its location is asked for."""
         asked = self._locations().select("location", "keyword").distinct().withColumn("word", as_plain_word("keyword"))
         searchable = contacts.select("location", "category", *columns, keyword_text(contacts).alias("text"))
+        keywords = self.requests.where("reason IS NULL").selectExpr("keyword AS pattern").distinct()
+        key = ["location", "part"]
+        if keywords.count() > _FEW_KEYWORDS:
+            asked = asked.withColumn("pattern", F.when(is_anchored("keyword"), F.col("keyword")).otherwise(""))
+            searchable, key = search_texts(searchable, keywords), [*key, "pattern"]
         dealt = self._with_parts(searchable).withColumn("part", F.expr("pmod(xxhash64(row_id), n_parts)"))
         asked = materialize(self._with_parts(asked).withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")))
-        paired = look_up(dealt.withColumn("folded", fold_case("text")), asked, ["location", "part"], "inner")
+        paired = look_up(dealt.withColumn("folded", fold_case("text")), asked, key, "inner")
         return paired.where(found_by_row("text", "folded", "keyword", "word")).select(*_CELL, *columns)
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         """Add the ``n_parts`` into which the contacts of each row's location are dealt."""
-        sizes = self._found("location").select("location", "n_contacts").distinct()
-        largest = sizes.orderBy(F.desc("n_contacts"), "location").limit(_SPLIT_LOCATIONS)
-        n_parts = f"least(ceil(n_contacts / {_MIN_CONTACTS_PER_PART}), {fixed_partitions(rows.sparkSession)})"
-        parts = largest.selectExpr("xxhash64(location) AS place", f"bigint({n_parts}) AS n_parts").where("n_parts > 1")
         placed = rows.withColumn("place", F.xxhash64("location"))
-        return placed.join(F.broadcast(parts), "place", "left").drop("place").fillna({"n_parts": 1})
+        return placed.join(F.broadcast(self.crowds), "place", "left").drop("place").fillna({"n_parts": 1})
 
     def _for_selections(self, cells: DataFrame) -> DataFrame:
         """Each row once for every selection of its location and keyword, and whether that has ``category_found``."""
@@ -144,3 +156,11 @@ class MatchedRequests:
 
     def _for_requests(self, answers: DataFrame) -> DataFrame:
         return look_up(answers, self.requests.where("reason IS NULL"), SELECTION, "inner")
+
+
+def _crowds(counted: DataFrame) -> DataFrame:
+    """The hash, as ``place``, of each of the largest locations, and the ``n_parts`` that it is split into."""
+    sizes = counted.where(f"axis = 'location' AND value IS NOT NULL AND n_contacts > {_MIN_CONTACTS_PER_PART}")
+    largest = sizes.orderBy(F.desc("n_contacts"), "value").limit(_SPLIT_LOCATIONS)
+    n_parts = f"least(ceil(n_contacts / {_MIN_CONTACTS_PER_PART}), {fixed_partitions(counted.sparkSession)})"
+    return largest.selectExpr("xxhash64(value) AS place", f"bigint({n_parts}) AS n_parts")

@@ -83,7 +83,7 @@ def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = read_table(spark, data_dir, "campaign_terms").selectExpr("axis", "term_pattern AS pattern")
     asked = requests.patterns_of(requests.check_requests(read_table(spark, data_dir, "contact_requests")))
     patterns = materialize(asked.union(terms.where(pattern_problem("pattern").isNull())))
-    found = materialize(requests.matched_values(read_contacts(spark, data_dir), patterns))
+    found = materialize(requests.matched_values(requests.count_values(read_contacts(spark, data_dir)), patterns))
     totals = found.groupBy("axis", "pattern").agg(F.sum("n_contacts").alias("n_caught"))
     shares = look_up(found, totals, ["axis", "pattern"])
     return shares.selectExpr("axis", "pattern", "value", "n_contacts", "n_contacts / n_caught AS share")

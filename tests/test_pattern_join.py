@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorknock.functions.patterns import pattern_error, pattern_problem
-from doorknock.operators.pattern_join import candidate_pairs, demanded_trigrams, join_patterns
+from doorknock.operators.pattern_join import (
+    candidate_pairs,
+    demanded_trigrams,
+    join_patterns,
+    search_texts,
+    text_candidates,
+)
 from doorknock.operators.requests import MatchedRequests
 from doorknock.sources.tables import read_table
 from doorknock.workspace import settings_table
@@ -73,6 +79,23 @@ def test_the_pairs_searched_grow_with_the_matches_not_with_the_product(spark):
     assert candidate_pairs(table(spark, "value", values), table(spark, "pattern", patterns)).count() < 2 * len(towns)
 
 
+def test_a_text_meets_a_pattern_once_however_many_alternatives_it_holds(spark):
+    texts = ["Mill Lane, Érable Road", "Mill Lane, Érable Road", "érable lane", "Windmill", "ab", ""]
+    anchored = ["mill|road|lane", "ÉRABLE (road|lane)", "^mill", "mill|mill", "lane$", "nowhere"]
+    found = search_texts(table(spark, "text", [*texts, None]), table(spark, "pattern", [*anchored, "ab|mill", ""]))
+    expected = [(text, pattern) for text in texts for pattern in ["", *anchored] if re.search(f"(?i){pattern}", text)]
+    assert_same_rows(rows(found), expected)
+
+
+def test_a_text_is_searched_for_few_of_many_keywords(spark):
+    draw = random.Random(0)
+    streets = {"".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3000)}
+    texts = table(spark, "text", [f"Youth Club Varnholt 12 {street} Road" for street in streets])
+    keywords = table(spark, "pattern", [f"{street} (road|lane)" for street in streets])
+    assert text_candidates(texts, keywords).count() < 8 * len(streets)
+    assert search_texts(texts, keywords).where("pattern != ''").count() == len(streets)
+
+
 @pytest.mark.parametrize("n_requests", [120, 5000])
 def test_any_number_of_requests_takes_the_same_passes_and_none_is_collected(
     spark, tables, written_plans, monkeypatch, n_requests
