@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import words
+from doorknock.functions.values import constant
 from doorknock.llm.compression import Cover, Dictionaries, WindowComparer, train_dictionaries
 from doorknock.llm.copies import sketch, weigh_copies
 from doorknock.llm.text_batches import measure_texts, text_bytes
 from doorknock.operators.joins import look_up
-from doorknock.operators.ordering import first_per_group
 from doorknock.workspace import materialize, send_with_tasks
 
 send_with_tasks(__name__)
@@ -30,6 +30,7 @@ log = logging.getLogger("doorknock")
 _MOST_SAVING = 12
 # A shorter text takes this much of the sample, so that its number of rows is bounded too.
 _MIN_EXAMPLE_BYTES = 100
+_STRETCH_BITS = 12
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 _ROUND = (
@@ -129,17 +130,32 @@ def sample_examples(docs: DataFrame, labels: DataFrame, training: Training = Tra
     sized = docs.select("doc_id", text_hash, F.expr(f"greatest(octet_length(text), {_MIN_EXAMPLE_BYTES}) AS size"))
     labelled = look_up(sized.where(F.col("size") <= training.sample_bytes), known, "doc_id", "inner")
     distinct = materialize(labelled.groupBy("text_hash", "size").agg(F.max("toxic").alias("toxic")))
-    first = first_per_group(distinct, ["toxic"], ["text_hash"], math.ceil(training.sample_bytes / _MIN_EXAMPLE_BYTES))
-    filled = F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash")) - F.col("size")
-    taken = first.withColumn("filled", filled).where(F.col("filled") < training.sample_bytes)
-    class_sizes = distinct.groupBy("toxic").agg(F.count("*").alias("n_labelled"))
-    chosen = materialize(taken.join(F.broadcast(class_sizes), "toxic").select("text_hash", "toxic", "n_labelled"))
+    chosen = _fill_sample(distinct, training.sample_bytes)
     texts = docs.select(text_hash, "text").join(F.broadcast(chosen), "text_hash").dropDuplicates(["text_hash"])
     texts = materialize(texts.withColumns({"sketch": sketch(words("text")), "text": text_bytes()}))
     weighed = texts.drop("sketch").join(weigh_copies(texts), "text_hash")
     return materialize(weighed.withColumn("fold", F.pmod(F.hash("family"), F.lit(training.n_folds))))
 
 
+def _fill_sample(distinct: DataFrame, sample_bytes: int) -> DataFrame:
+    """Of each class, the lowest ``text_hash``es until their ``size``s fill the sample. No task sees a whole class.
+
+    The top bits of the hashes cut a class into even stretches. One total per stretch is collected, to tell where each
+    starts, and those that start within the sample are sorted one by one.
+    """
+    in_class = f"shiftright(text_hash, {64 - _STRETCH_BITS}) + {1 << _STRETCH_BITS - 1}"
+    placed = distinct.withColumn("stretch", F.expr(f"int(shiftleft(int(toxic), {_STRETCH_BITS}) + {in_class})"))
+    sizes, counts = np.zeros((2, 2, 1 << _STRETCH_BITS), np.int64)
+    for stretch, size, count in placed.groupBy("stretch").agg(F.sum("size"), F.count("*")).collect():
+        sizes.flat[stretch], counts.flat[stretch] = size, count
+    start = F.get(constant((sizes.cumsum(axis=1) - sizes).ravel().tolist(), "array<bigint>"), "stretch")
+    reached = placed.withColumn("start", start).where(F.col("start") < sample_bytes)
+    filled = F.col("start") + F.sum("size").over(Window.partitionBy("stretch").orderBy("text_hash")) - F.col("size")
+    n_labelled = F.get(constant(counts.sum(axis=1).tolist(), "array<bigint>"), F.col("toxic").cast("int"))
+    taken = reached.withColumn("filled", filled).where(F.col("filled") < sample_bytes)
+    return taken.select("text_hash", "toxic", n_labelled.alias("n_labelled"))
+
+
 def _train_without_fold(examples: pa.Table, training: Training) -> pa.Table:
     """One row: the dictionaries of all folds but one, which may be none, and the savings on that ``unseen`` fold."""
     examples = examples.sort_by("text_hash")

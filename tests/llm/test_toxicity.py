@@ -5,6 +5,7 @@ import re
 import zlib
 
 import pytest
+import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
@@ -118,6 +119,22 @@ def test_one_parameter_bounds_the_sample_of_each_class(spark):
         assert n_labelled == (60 if toxic else 240) and 10_000 <= n_bytes < 10_800
 
 
+def test_the_sample_is_the_texts_with_the_lowest_hashes(spark):
+    def signed_hash(text: str) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+    texts, expected = [f"text{no} " * (1 + no % 30) for no in range(30_000)], []
+    for toxic in (False, True):
+        filled = 0
+        for text in sorted(texts[toxic::2], key=signed_hash):
+            if filled < 20_000:
+                expected.append((text, toxic, 15_000))
+            filled += max(len(text), 100)
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    examples = sample_examples(documents(spark, texts), labels, Training(sample_bytes=20_000))
+    assert_same_rows(rows(examples.selectExpr("string(text)", "toxic", "n_labelled")), expected)
+
+
 @pytest.mark.parametrize("labels", [[], [0] * 9, [1], [1] * 9])
 def test_without_labels_of_both_classes_nothing_is_dropped(spark, caplog, labels):
     one_sided = fit(spark, [(insulting(no, 50), label) for no, label in enumerate(labels)])
