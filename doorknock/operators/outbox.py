@@ -19,11 +19,14 @@ from doorknock.operators.ordering import POSITION, number_in_groups, with_positi
 from doorknock.operators.outcomes import THROTTLED, attempts_per_recipient
 
 PAUSE_S = 120
+MAX_ATTEMPTS = 3
 DEFAULT_START = datetime(2025, 7, 1, tzinfo=timezone.utc)
 UNNAMED = "your organisation"
 
 SEND_ORDER = ("batch_id", "recipient_id")
 
+_FAILED_FOR_NOW = f"NOT accepted AND (last.status_code = {THROTTLED} OR last.status_code BETWEEN 500 AND 599)"
+
 
 def normalize_recipients(recipients: DataFrame) -> DataFrame:
     """Make ``email`` stripped text and ``org_name`` text, with '' for a missing cell.
@@ -142,7 +145,7 @@ def retry_queue(
     """The unblocked messages whose last attempt was throttled or met a server fault, oldest first."""
     failed_for_now = (
         attempts_per_recipient(responses)
-        .where(f"NOT accepted AND (last.status_code = {THROTTLED} OR last.status_code BETWEEN 500 AND 599)")
+        .where(_FAILED_FOR_NOW)
         .selectExpr(
             "recipient_id",
             "last.status_code AS last_status_code",
@@ -161,6 +164,31 @@ def still_to_send(outbox: DataFrame, responses: DataFrame | None, blocklist: Dat
     return exclude_blocked(waiting.select(outbox.columns), blocklist, strip_keys=True)
 
 
+def unfinished_messages(outbox: DataFrame, responses: DataFrame, blocklist: DataFrame | None) -> DataFrame:
+    """The unblocked messages that were never attempted, or never accepted and last failed for a passing reason.
+
+    Each has the ``attempt_no`` that would come next, from 1, and its ``last_attempt_at``, if any.
+    """
+    addressed = outbox.where(has_address()).select("recipient_id", "batch_id", "seq", "email")
+    tried = addressed.join(attempts_per_recipient(responses), "recipient_id", "left")
+    unfinished = tried.where(f"n_attempts IS NULL OR ({_FAILED_FOR_NOW})").selectExpr(
+        *addressed.columns, "coalesce(n_attempts, 0) + 1 AS attempt_no", "last.responded_at AS last_attempt_at"
+    )
+    return exclude_blocked(unfinished, blocklist, strip_keys=True)
+
+
+def reschedule(
+    unfinished: DataFrame, responses: DataFrame, start: datetime = DEFAULT_START, pause_s: int = PAUSE_S
+) -> DataFrame:
+    """Pace ``unfinished_messages`` anew: first attempts in the planned order, then retries from the oldest failure.
+
+    The first goes at ``start``, or one pause after the log's last attempt if that is later.
+    """
+    last_attempt = responses.select(F.max("responded_at")).scalar()
+    paced = pace_outbox(unfinished, ["last_attempt_at", "batch_id", "seq"], pause_s)
+    return starting_at(paced, F.greatest(plus_seconds(last_attempt, pause_s), instant(start)))
+
+
 def review_waiting(outbox: DataFrame, responses: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Each waiting message, and whether it is to be ``withdrawn`` because its address is blocked."""
     waiting = flag_waiting(outbox, responses).where("waiting").withColumn("email_key", address_key())

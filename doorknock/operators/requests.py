@@ -88,13 +88,14 @@ class MatchedRequests:
         wanted = self._for_selections(self._with_keywords(spread(self.contacts, "row_id"), "row_id"))
         return self._for_requests(wanted.where("category_found")).select("request_id", "row_id")
 
-    def batches(self, blocklist: DataFrame | None, limit: int = BATCH_LIMIT) -> DataFrame:
+    def batches(self, blocklist: DataFrame | None, limit: int = BATCH_LIMIT, strip_keys: bool = False) -> DataFrame:
         """For each valid request, what ``select_contacts`` would pick, numbered by ``seq``.
 
         Only ids and addresses are checked and ranked; the details are fetched for the few winners.
         """
         in_demand = look_up(spread(self.contacts, "row_id"), self._found("category"), "category", "left_semi")
-        eligible = exclude_blocked(self._with_keywords(filter_has_email(in_demand), "row_id", "email"), blocklist)
+        reachable = self._with_keywords(filter_has_email(in_demand), "row_id", "email")
+        eligible = exclude_blocked(reachable, blocklist, strip_keys)
         leaders = first_per_group(eligible, _CELL, ["row_id"], limit).select(*_CELL, "row_id")
         chosen = first_per_group(self._for_selections(leaders).where("category_found"), SELECTION, ["row_id"], limit)
         winners = materialize(self._for_requests(chosen).select("request_id", "seq", "row_id"))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.keys import has_address
-from doorknock.operators import messages, outbox
+from doorknock.operators import messages, outbox, saved_batches
 from doorknock.operators.messages import Letter
 from doorknock.operators.ordering import POSITION, with_position
-from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
-from doorknock.plans.inputs import read_attachments, read_bundle, read_mail_log, read_uploads
+from doorknock.operators.outbox import DEFAULT_START, MAX_ATTEMPTS, PAUSE_S
+from doorknock.plans.inputs import read_attachments, read_bundle, read_mail_log, read_mailings, read_uploads
 from doorknock.plans.outputs import log, set_aside, write_outbox
-from doorknock.sources.contact_files import data_rows, unreadable_files
+from doorknock.sources.contact_files import data_rows, decode_files, unreadable_files
+from doorknock.sources.folders import scan_saved_batches
 from doorknock.sources.hand_over import Layout, announce, letter_of, read_hand_over, write_hand_over
 from doorknock.sources.stored import StoredTable, publish
 from doorknock.sources.tables import read_blocklist, read_table, stored_outbox
-from doorknock.workspace import materialize, new_folder, output_folder
+from doorknock.workspace import materialize, new_folder, output_folder, spread
 
 
 def encode_attachments(
@@ -102,12 +103,7 @@ def hand_over_outbox(
     Attempted and blocked messages are left out, and the others keep their numbers and times. Each hand-over, even an
     empty one, replaces the one before in a single step. The result is read back from the files, as a mailer would.
     """
-    if planned is None:
-        planned = new_folder(spark, "plan")
-        bundle = read_bundle(spark, data_dir, None, Letter(stored_once=True))
-        paced = outbox.build_outbox(read_table(spark, data_dir, "recipients"))
-        write_outbox(outbox.as_messages(paced, F.col("batch_id")), bundle, planned)
-    stored, output = stored_outbox(spark, planned), output_folder(spark, output)
+    stored, output = stored_outbox(spark, planned or _plan_recipients(spark, data_dir)), output_folder(spark, output)
     envelope = letter_of(stored)
     responses = read_table(spark, data_dir, "responses") if use_log else None
     current = outbox.still_to_send(stored.read(), responses, read_blocklist(spark, data_dir) if use_blocklist else None)
@@ -115,6 +111,63 @@ def hand_over_outbox(
     return read_hand_over(spark, output).withColumn("payload_sha256", F.sha2("payload", 256)).drop("payload")
 
 
+def hand_over_remaining(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    planned: str | None = None,
+    output: str | None = None,
+    start: datetime = DEFAULT_START,
+    pause_s: int = PAUSE_S,
+    max_attempts: int = MAX_ATTEMPTS,
+    file_format: str = "parquet",
+    payloads: bool = False,
+) -> DataFrame:
+    """Hand a mailer that has stopped all that it still owes, on a new schedule: waiting messages, then retries.
+
+    The files are those of ``hand_over_outbox``, whose planned times would all lie in the past by now. Messages keep
+    their ids, so the log goes on naming them. Those that have used up ``max_attempts`` are listed in ``given_up``,
+    beside the outbox and out of the mailer's sight. The result is the new schedule.
+    """
+    if max_attempts < 1:
+        raise ValueError("allow at least one attempt")
+    planned, responses = planned or _plan_recipients(spark, data_dir), read_table(spark, data_dir, "responses")
+    stored = stored_outbox(spark, planned)
+    envelope = letter_of(stored)
+    unfinished = materialize(outbox.unfinished_messages(stored.read(), responses, read_blocklist(spark, data_dir)))
+    may_try = F.col("attempt_no") <= max_attempts
+    schedule = outbox.reschedule(unfinished.where(may_try), responses, start, pause_s)
+    write_hand_over(schedule, envelope, output_folder(spark, output), Layout(file_format, payloads))
+    set_aside(unfinished.where(~may_try), f"{planned}/given_up", "messages that have used up their attempts")
+    return schedule
+
+
+def audit_saved_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    saved: str | None = None,
+    planned: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Tell for every saved batch whether it may still be mailed, or holds blocked, mailed or repeated addresses.
+
+    The batches are the workbooks and CSV files at any depth below the folder ``saved``, or else the uploaded files.
+    The log is that of the outbox in ``planned``, or else of the recipients. Writes the result as ``batch_audit`` and
+    the offending lines as ``unsafe_lines``. No audited file is changed.
+    """
+    output = output_folder(spark, output)
+    files = materialize(scan_saved_batches(spark, saved)) if saved else read_table(spark, data_dir, "contact_files")
+    decoded = materialize(decode_files(spread(files, "file_id")))
+    blocklist, mailed = read_blocklist(spark, data_dir), read_mailings(spark, data_dir, planned)
+    judged = materialize(saved_batches.judge_lines(data_rows(decoded, "uploaded_at"), blocklist, mailed))
+    unsafe = judged.where(F.col("verdict").isin(*saved_batches.UNSAFE))
+    set_aside(unsafe, f"{output}/unsafe_lines", "saved lines that must not be mailed")
+    errors = decoded.where("line_no = 0").select("file_id", "error")
+    named = files.select("file_id", "file_name").join(errors, "file_id")
+    return publish(saved_batches.judge_files(named, judged), f"{output}/batch_audit")
+
+
 def resume_outbox(
     spark: SparkSession,
     data_dir: str,
@@ -161,3 +214,11 @@ def withdraw_blocked_messages(spark: SparkSession, data_dir: str, *, output: str
         stored.replace(before.join(materialize(withdrawn.select("recipient_id")), "recipient_id", "left_anti"))
     announce(stored)
     return review
+
+
+def _plan_recipients(spark: SparkSession, data_dir: str) -> str:
+    """Write an outbox of all recipients to a new folder, and return that."""
+    planned, bundle = new_folder(spark, "plan"), read_bundle(spark, data_dir, None, Letter(stored_once=True))
+    paced = outbox.build_outbox(read_table(spark, data_dir, "recipients"))
+    write_outbox(outbox.as_messages(paced, F.col("batch_id")), bundle, planned)
+    return planned

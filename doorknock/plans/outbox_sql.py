@@ -85,3 +85,16 @@ SELECT recipient_id, batch_id, seq, email, not_before, sha256(payload) AS payloa
 FROM ({BUILD_OUTBOX}) JOIN ({COMPOSE_MESSAGES}) USING (recipient_id, batch_id, email)
 ANTI JOIN (SELECT recipient_id FROM responses) USING (recipient_id) ANTI JOIN blocked ON email_key = lower(email)
 """
+
+HAND_OVER_REMAINING = f"""
+WITH {BLOCKED},
+unfinished AS (
+    SELECT recipient_id, 1 AS attempt_no, NULL AS last_attempt_at FROM ({RESUME_OUTBOX})
+    UNION ALL SELECT recipient_id, n_attempts + 1, last_attempt_at FROM ({RETRY_QUEUE}) WHERE n_attempts < 3
+),
+planned AS (SELECT recipient_id, batch_id, seq, email FROM ({BUILD_OUTBOX}))
+SELECT *, {offset_by("last_attempt_at NULLS FIRST, batch_id, seq")} AS offset_s,
+       (SELECT greatest(max(responded_at) + INTERVAL 120 SECOND, {START}) FROM responses)
+           + to_seconds(offset_s) AS not_before
+FROM planned JOIN unfinished USING (recipient_id) ANTI JOIN blocked ON email_key = lower(email)
+"""

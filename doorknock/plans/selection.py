@@ -1,13 +1,20 @@
 """Jobs that pick contacts from the master list and keep blocked addresses out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorknock.functions.keys import address_key
 from doorknock.functions.patterns import pattern_problem
-from doorknock.operators import blocklist, requests, selection
+from doorknock.operators import blocklist, outbox, requests, selection
 from doorknock.operators.joins import look_up
+from doorknock.operators.messages import Letter, attach_bundle
+from doorknock.operators.ordering import best_per_group, first_per_group
+from doorknock.operators.outbox import DEFAULT_START, PAUSE_S
 from doorknock.operators.selection import BATCH_LIMIT
-from doorknock.plans.outputs import log, set_aside
+from doorknock.plans.inputs import read_bundle
+from doorknock.plans.outputs import log, set_aside, write_outbox
 from doorknock.sources.tables import read_blocklist, read_contacts, read_table
 from doorknock.sources.workbooks import replace_workbooks, save_workbook
 from doorknock.workspace import materialize, new_folder, output_folder, path_exists
@@ -64,6 +71,42 @@ def select_for_requests(
     return answers
 
 
+def plan_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    documents: str | None = None,
+    letter: Letter = Letter(),
+    start: datetime = DEFAULT_START,
+    pause_s: int = PAUSE_S,
+    limit: int = BATCH_LIMIT,
+    one_per_address: bool = True,
+) -> DataFrame:
+    """Turn all stored requests, however many, into one paced ``outbox``; a request's id is its batch id.
+
+    As in ``plan_segment``, padded addresses are blocked too, and an empty location or category is refused: such a
+    request joins the ``invalid_requests``. Requests overlap and recur, so with ``one_per_address`` an address gets only
+    its first message, by request and list order; the places that this frees are not refilled. Valid requests that are
+    left without a message are listed in ``empty_requests``.
+    """
+    output, bundle = output_folder(spark, output), read_bundle(spark, data_dir, documents, letter)
+    stated = {name: F.expr(f"nullif({name}, '')") for name in ("location_pattern", "category_pattern")}
+    stored = read_table(spark, data_dir, "contact_requests").withColumns(stated)
+    asked = requests.MatchedRequests.of(read_contacts(spark, data_dir), stored)
+    batches = asked.batches(read_blocklist(spark, data_dir), limit, strip_keys=True)
+    if one_per_address:
+        firsts = best_per_group(batches.withColumn("email_key", address_key()), ["email_key"], ["request_id", "seq"])
+        batches = first_per_group(firsts, ["request_id"], ["row_id"], limit)
+    listed = materialize(outbox.normalize_recipients(batches).select("request_id", "seq", "row_id", "org_name", "email"))
+    planned = outbox.starting_at(outbox.pace_outbox(listed, ["request_id", "seq"], pause_s), start)
+    unanswered = asked.requests.where("reason IS NULL").select("request_id").join(listed, "request_id", "left_anti")
+    set_aside(asked.invalid(), f"{output}/invalid_requests", "invalid requests")
+    set_aside(unanswered, f"{output}/empty_requests", "requests without a message")
+    write_outbox(outbox.as_messages(planned, F.col("request_id"), "row_id"), bundle, output)
+    return attach_bundle(planned, bundle)
+
+
 def selection_funnel(spark: SparkSession, data_dir: str, *, limit: int = BATCH_LIMIT) -> DataFrame:
     """Count for every request how many contacts survive each filter, to explain small or empty batches."""
     return _matched_requests(spark, data_dir).funnel(read_blocklist(spark, data_dir), limit)

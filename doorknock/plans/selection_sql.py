@@ -7,7 +7,10 @@ from doorknock.plans.shared_sql import (
     EMAIL,
     HAS_ADDRESS,
     KEYWORD_TEXT,
+    N_ATTACHMENTS,
     NOT_BLOCKED_AS_TYPED,
+    START,
+    offset_by,
 )
 
 _REQUEST_MATCHES = f"""
@@ -44,6 +47,20 @@ SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY row_id)::
 FROM request_matches WHERE unblocked QUALIFY seq <= 25
 """
 
+PLAN_REQUESTS = f"""
+WITH {BLOCKED}, {_REQUEST_MATCHES},
+batches AS (
+    SELECT * FROM request_matches ANTI JOIN blocked ON email_key = {ADDRESS_KEY}
+    WHERE by_email AND location_pattern <> '' AND category_pattern <> ''
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY row_id) <= 25
+),
+firsts AS (FROM batches QUALIFY row_number() OVER (PARTITION BY {ADDRESS_KEY} ORDER BY request_id, row_id) = 1)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY row_id)::INT AS seq, row_id,
+       coalesce(org_name, '') AS org_name, {EMAIL} AS email, {offset_by("request_id, row_id")} AS offset_s,
+       {START} + to_seconds(offset_s) AS not_before, {N_ATTACHMENTS} AS n_attachments
+FROM firsts WHERE {N_ATTACHMENTS} > 0
+"""
+
 SELECTION_FUNNEL = f"""
 WITH {_REQUEST_MATCHES},
 counts AS (

@@ -12,7 +12,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.workspace import materialize, qualified_path, send_with_tasks
@@ -91,7 +91,16 @@ def scan_uploads(spark: SparkSession, path: str) -> DataFrame:
 
     The id is a hash of name and content, so a file keeps it from run to run until it is edited.
     """
-    return _scan_files(spark, path).select(
+    return _as_contact_files(_scan_files(spark, path))
+
+
+def scan_saved_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``scan_uploads``, for the workbooks and CSV files at any depth. Each is named by its path in the folder."""
+    return _as_contact_files(_scan_files(spark, folder, at_any_depth=F.col("name").rlike(r"(?i)\.(xlsx|csv)$")))
+
+
+def _as_contact_files(files: DataFrame) -> DataFrame:
+    return files.select(
         F.shiftrightunsigned(F.xxhash64("name", "content"), 1).alias("file_id"),
         F.col("name").alias("file_name"),
         F.col("modified_at").alias("uploaded_at"),
@@ -99,17 +108,23 @@ def scan_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _scan_files(spark: SparkSession, path: str) -> DataFrame:
+def _scan_files(spark: SparkSession, path: str, at_any_depth: Column | None = None) -> DataFrame:
     """The file at the path, or the files directly in the folder, listed and read by the executors.
 
     Spark's ``binaryFile`` source would pass over empty files and names starting with '_', which count here. The
     listing is stored, so retried tasks see the same files, and only its number of files and bytes is collected.
+
+    ``at_any_depth`` is a condition that picks files from the whole tree instead; no other file is opened.
     """
     system, inner = file_system(qualified_path(spark, path))
     if system.get_file_info(inner).type == fs.FileType.NotFound:
         raise FileNotFoundError(f"there is no file or folder at {path}")
-    list_files = partial(_list_files, system=system, path=inner)
-    listing = materialize(spark.range(1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA))
+    list_files = partial(_list_files, system=system, path=inner, recursive=at_any_depth is not None)
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA)
+    if at_any_depth is not None:
+        within = F.nullif(F.substr("path", F.lit(len(inner) + 2)), F.lit(""))
+        listing = listing.where(at_any_depth).withColumn("name", F.coalesce(within, "name"))
+    listing = materialize(listing)
     n_files, n_bytes = listing.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     tasks = min(n_files, max(math.ceil(n_bytes / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism))
     dealt = listing.repartition(max(tasks, 1))
