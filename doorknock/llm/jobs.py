@@ -25,6 +25,7 @@ from doorknock.llm.documents import identity, read_corpus_table
 from doorknock.llm.identifiers import IDENTIFIERS
 from doorknock.llm.license_templates import KEY_PHRASES, TEMPLATES, Template
 from doorknock.llm.repetition import RepetitionRules, measure_repetition
+from doorknock.llm.shared_turns import share_turns
 from doorknock.llm.text_batches import text_bytes
 from doorknock.llm.token_counts import count_tokens
 from doorknock.workspace import materialize, output_folder, spread
@@ -216,16 +217,37 @@ def pack_documents(
 
 
 def group_spellings(
-    spark: SparkSession, data_dir: str, *, min_length: int = 7, min_count: int = 2, min_ratio: float = 10.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_length: int = 7,
+    min_count: int = 2,
+    min_ratio: float = 10.0,
+    output: str | None = None,
 ) -> DataFrame:
-    """Give every word of the documents the far commoner spelling that is one edit away, if it has one."""
-    words = spelling.find_words(_documents(spark, data_dir), min_length)
-    return spelling.group_variants(spelling.count_words(words, min_length, min_count), min_ratio)
+    """Give every word of the documents the far commoner spelling that is one edit away, if it has one.
 
+    Given ``output``, the documents are written to its new subfolder ``respelled``, each variant replaced by its root.
+    """
+    docs = _documents(spark, data_dir)
+    words = spelling.find_words(docs, min_length)
+    groups = spelling.group_variants(spelling.count_words(words, min_length, min_count), min_ratio)
+    if output:
+        spelling.respell(docs, groups, min_length).write.parquet(f"{output}/respelled")
+    return groups
+
+
+def report_shared_prefixes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """List every run of turns that ``conversations`` start with: who shares it, and what storing it once saves.
 
-def report_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every run of turns that ``conversations`` start with: who shares it, and what storing it once saves."""
-    return prefix_trie.describe_nodes(prefix_trie.build_trie(read_corpus_table(spark, data_dir, "conversations")))
+    Given ``output``, they are stored that way in its new subfolders ``turns`` and ``ends``, for ``restore_turns``.
+    """
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    trie = prefix_trie.build_trie(turns)
+    if output:
+        for name, table in share_turns(turns, trie)._asdict().items():
+            table.write.parquet(f"{output}/{name}")
+    return prefix_trie.describe_nodes(trie)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

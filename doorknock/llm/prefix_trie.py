@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import or_empty
@@ -88,14 +88,18 @@ def describe_nodes(trie: PrefixTrie) -> DataFrame:
     return described.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path``. One hash of a turn sorts it and another is its ``step`` in the trie.
+def turn_hashes() -> list[Column]:
+    """Two hashes of ``role`` and ``text``. One ``sorts`` a turn, and the other is its ``step`` in the trie.
 
     So two different turns are confused only if both hashes collide, or one does within a single slice.
     """
-    role, text, conv_id = or_empty("role"), or_empty("text"), F.col("conv_id").cast("bigint")
-    hashes = (F.xxhash64(F.lit(name), role, text).alias(name) for name in ("sorts", "step"))
-    hashed = turns.select(conv_id, F.struct("turn", *hashes, F.length(text).alias("chars")).alias("turn"))
+    return [F.xxhash64(F.lit(name), or_empty("role"), or_empty("text")).alias(name) for name in ("sorts", "step")]
+
+
+def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each conversation's ``path`` of hashed turns."""
+    conv_id, chars = F.col("conv_id").cast("bigint"), F.length(or_empty("text")).alias("chars")
+    hashed = turns.select(conv_id, F.struct("turn", *turn_hashes(), chars).alias("turn"))
     if conversations is not None:
         hashed = hashed.unionByName(conversations.select(conv_id), allowMissingColumns=True)
     path = "transform(sort_array(collect_list(turn)), (t, no) -> struct(t.sorts, xxhash64(no, t.step), t.chars))"

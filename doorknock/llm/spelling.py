@@ -5,7 +5,8 @@ two near words together, and a task searches each block through an FM-index of i
 """
 
 import math
-from functools import reduce
+import re
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorknock.llm.documents import pack, unpack
 from doorknock.llm.fm_index import WordIndex
 from doorknock.operators.joins import look_up
 from doorknock.workspace import fixed_partitions, materialize, send_with_tasks
@@ -25,6 +27,7 @@ BLOCK_WORDS = 100_000
 _SAMPLED_PER_BLOCK = 256
 # Where words are longer than this on average, a block takes fewer of them.
 _USUAL_LENGTH = 16
+_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _PAIR = pa.schema({"word": pa.string(), "n": pa.int64(), "near": pa.string(), "near_n": pa.int64()})
 
 
@@ -71,6 +74,31 @@ def group_variants(vocabulary: DataFrame, min_ratio: float = 10, block_words: in
     )
 
 
+def respell(docs: DataFrame, groups: DataFrame, min_length: int = 1, letter: str = LATIN_LETTER) -> DataFrame:
+    """The documents with every variant in ``groups``, a result of ``group_variants``, replaced by its root.
+
+    A word in capitals stays so, as does a capital first letter, and all else in a text is kept byte for byte. The
+    groups may be of any size, as a text is joined only with the roots of its own words. ``min_length`` spares looking
+    up shorter words, and ``letter`` must mean the same in Java and Python.
+
+    A null text stays null, and a long one is rewritten whole. Ids play no part, so null and repeated ones keep their
+    rows. All other columns are unchanged, and no rows give no rows.
+    """
+    packed = pack(docs, text_hash=F.xxhash64("text"))
+    words = find_words(packed.selectExpr("text_hash AS doc_id", "row.text"), min_length, letter)
+    used = look_up(words, groups.where("root != word").select("word", "root"), "word", "inner")
+    roots = used.groupBy(F.col("doc_id").alias("text_hash")).agg(F.collect_set(F.array("word", "root")).alias("roots"))
+
+    @F.arrow_udf("binary")
+    def rewrite(texts: pa.Array, pairs: pa.Array) -> pa.Array:
+        with_roots = partial(_with_roots, word=re.compile(f"{letter}+"))
+        return pa.array(map(with_roots, texts.to_pylist(), pairs.to_pylist()), pa.binary())
+
+    rewritten = rewrite(F.when(F.isnotnull("roots"), F.col("row.text").cast("binary")), "roots").cast("string")
+    row = F.col("row").withField("text", F.coalesce(rewritten, "row.text"))
+    return unpack(look_up(packed, roots, "text_hash").withColumn("row", row))
+
+
 def near_pairs(vocabulary: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Once each, the pairs ``word``, ``n``, ``near``, ``near_n`` that one inserted or replaced code point sets apart.
 
@@ -137,6 +165,22 @@ def _search_block(entries: pa.Table) -> pa.Table:
     return pa.table([words.take(one), counts[one], words.take(other), counts[other]], _PAIR)
 
 
+def _with_roots(text: bytes | None, pairs: list[list[str]] | None, word: re.Pattern) -> bytes | None:
+    if text is None:
+        return None
+    roots = dict(pairs)
+
+    def root_of(found: re.Match) -> str:
+        written = found[0]
+        if (root := roots.get(written.translate(_LOWER))) is None:
+            return written
+        if written.isupper():
+            return root.upper()
+        return root[0].upper() + root[1:] if written[0].isupper() else root
+
+    return word.sub(root_of, text.decode(errors="surrogateescape")).encode(errors="surrogateescape")
+
+
 def _roots_of_forms(links: DataFrame) -> DataFrame:
     """The ``root`` of each ``form`` that has a form itself. Every pass doubles the number of links followed."""
     is_form = links.selectExpr("form AS word").distinct()
