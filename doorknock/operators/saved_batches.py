@@ -17,8 +17,8 @@ UNSAFE = ("blocked", "mailed", "repeated")
 def judge_lines(lines: DataFrame, blocklist: DataFrame, mailings: DataFrame) -> DataFrame:
     """Each ``file_id`` and ``line_no`` with its ``email_key`` and the first of the ``VERDICTS`` that applies.
 
-    Of the lines with one address, all but the first by ``uploaded_at``, file and line are ``repeated``. Mailing just the
-    ``clear`` ones thus reaches nobody twice. All that is known of an address is reduced to one row before it is joined.
+    Of the lines with one address, all but the first by ``uploaded_at``, file and line are ``repeated``. Mailing just
+    the ``clear`` ones thus reaches nobody twice. All that is known of an address is reduced to one row before the join.
     """
     place = F.struct("uploaded_at", "file_id", "line_no").alias("place")
     keyed = lines.select(place, address_key().alias("email_key"))

@@ -95,11 +95,12 @@ def plan_requests(
     stored = read_table(spark, data_dir, "contact_requests").withColumns(stated)
     asked = requests.MatchedRequests.of(read_contacts(spark, data_dir), stored)
     batches = asked.batches(read_blocklist(spark, data_dir), limit, strip_keys=True)
+    order = ["request_id", "seq"]
     if one_per_address:
-        firsts = best_per_group(batches.withColumn("email_key", address_key()), ["email_key"], ["request_id", "seq"])
+        firsts = best_per_group(batches.withColumn("email_key", address_key()), ["email_key"], order)
         batches = first_per_group(firsts, ["request_id"], ["row_id"], limit)
-    listed = materialize(outbox.normalize_recipients(batches).select("request_id", "seq", "row_id", "org_name", "email"))
-    planned = outbox.starting_at(outbox.pace_outbox(listed, ["request_id", "seq"], pause_s), start)
+    listed = materialize(outbox.normalize_recipients(batches).select(*order, "row_id", "org_name", "email"))
+    planned = outbox.starting_at(outbox.pace_outbox(listed, order, pause_s), start)
     unanswered = asked.requests.where("reason IS NULL").select("request_id").join(listed, "request_id", "left_anti")
     set_aside(asked.invalid(), f"{output}/invalid_requests", "invalid requests")
     set_aside(unanswered, f"{output}/empty_requests", "requests without a message")
