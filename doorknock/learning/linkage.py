@@ -7,12 +7,16 @@ name that its own is a mistyping of. A contact is never paired with all the hold
 values tells apart would be a guess. Only where they share its name and its website or phone, they are one body at
 several addresses, and it is linked to the address seen last.
 
+The larger the tables, the more contacts share a clue by chance, such as a street with their neighbours. So that this
+costs them little, names are compared where the clue is looked up, and a finer combination is only formed if its parts
+leave open what it would show.
+
 Nobody has labelled any links, but websites are close to identifiers. Where both sides have one, whether they
 agree is the label from which a logistic regression learns to weigh names, phones, streets and towns. It then
 also decides the many candidates that lack a website.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -40,9 +44,11 @@ CLUES = (
     ("name_end", "street"),
     ("name_start", "name_end", "town"),
 )
+# Which of these fields a clue includes bears on a candidate's link. The other fields only tell organisations apart.
+EVIDENCE = ("site", "phone", "name")
 # Each of these includes one of the clues above, so it adds no candidate, but it may single one out.
 FINER_CLUES = (
-    *(fields for n in range(2, 6) for fields in combinations(("site", "phone", "name", "street", "town"), n)),
+    *(clue for n in range(2, 6) for clue in combinations((*EVIDENCE, "street", "town"), n) if clue not in CLUES),
     *((part, *others) for part in ("name_start", "name_end") for others in (["phone"], ["street", "town"])),
 )
 COMPARED = ("name", "name_start", "phone", "street", "town")
@@ -51,19 +57,32 @@ FEATURES = (*(f"{field}_{feature}" for field in COMPARED for feature in ("likene
 TEST_EVERY = 5
 # Names this many edits apart differ by a typing error; two swapped letters take two edits.
 TYPING_EDITS = 2
+# A name is compared with those of all the holders of a clue up to this many, and beyond that by its rarest trigrams.
+FEW_HOLDERS = 256
+
+_SITE_KIND, _NAME_KIND, _ADDRESS_KIND = (1 << CLUES.index(clue) for clue in [("site",), ("name",), ("street", "town")])
+# Beside the listed kinds of clue, this bit says that a name at a record's address may start or end like its own.
+_ALIKE_NEIGHBOUR = 1 << len(CLUES)
+_NAME_PARTS = ("name_start", "name_end")
+_READING = ("row_id", *EVIDENCE, "street", "town", "listed", "shared")
 
 
 def describe_listings(listings: DataFrame, searches: DataFrame) -> DataFrame:
     """Listings in comparable form, with an ``org_id`` that all spellings of a name and street address share.
 
-    A listing without an address takes that of its name, if the name has just one.
+    A listing without an address takes that of its name, if the name has just one. One that was captured many times
+    in a location is kept once, with its latest time.
     """
     located = look_up(listings, searches.select("search_id", "location"), "search_id")
-    described = _describe(located, "org_name", "address", "captured_at").withColumns(
+    last_seen = located.groupBy("org_name", "address", "phone", "website", "location").agg(
+        F.max("captured_at").alias("captured_at")
+    )
+    described = _describe(materialize(last_seen), "org_name", "address", "captured_at").withColumns(
         {"owner": F.coalesce("name", "org_name"), "place": F.expr("coalesce(street, nullif(lower(address), ''))")}
     )
     only_place = described.groupBy("owner").agg(F.expr("if(min(place) = max(place), min(place), NULL) AS only_place"))
-    identified = look_up(described, only_place, "owner").withColumn(
+    unplaced = look_up(described.where("place IS NULL"), only_place, "owner")
+    identified = unplaced.unionByName(described.where("place IS NOT NULL"), allowMissingColumns=True).withColumn(
         "org_id", F.xxhash64("owner", F.coalesce("place", "only_place"))
     )
     return identified.drop("owner", "place", "only_place")
@@ -74,39 +93,31 @@ def describe_contacts(contacts: DataFrame) -> DataFrame:
     return _describe(contacts, "row_id").withColumn("held_out", F.expr(f"pmod(xxhash64(row_id), {TEST_EVERY}) = 0"))
 
 
-def find_candidates(sightings: DataFrame, contacts: DataFrame, tile_names: int = TILE_NAMES) -> DataFrame:
+def find_candidates(
+    sightings: DataFrame, contacts: DataFrame, tile_names: int = TILE_NAMES, few_holders: int = FEW_HOLDERS
+) -> DataFrame:
     """One row per described contact and organisation that a clue points to, with the features of the comparison.
 
     ``same_website`` is null unless both sides have a website that tells: one that organisations of different names
     share proves nothing unless the name agrees too. ``found_without_website`` says that another clue led here.
     ``nearly_proven`` says that they share a website, and their names but for a typing error.
     """
-    met = materialize(_follow(CLUES, sightings, contacts))
-    shared = met.where("NOT is_sole").select("row_id", "clue", "by_name")
-    undecided = contacts.join(shared, "row_id", "left_semi")
-    respelt = _respelt(shared, sightings, contacts, tile_names)
-    readings = undecided.withColumn("as_typed", F.lit(True)).unionByName(respelt.withColumn("as_typed", F.lit(False)))
-    finer = _follow(FINER_CLUES, sightings, readings, "as_typed").where("is_sole OR is_one_body")
-    has_address = F.some(F.expr("is_sole AND is_one_body")).over(Window.partitionBy("row_id", "by_site"))
-    singled_out = finer.withColumn("has_address", has_address).where("is_sole OR NOT has_address")
-    flags = ["by_site", "by_name AND as_typed AS by_name", "is_sole AND as_typed AS is_sole"]
-    pairs = (
-        singled_out.selectExpr("row_id", "org_id", *flags)
-        .unionByName(met.where("is_sole").drop("clue", "is_one_body"))
-        .groupBy("row_id", "org_id")
-        .agg(
-            F.expr("some(by_site AND is_sole) OR (some(by_site) AND some(by_name)) AS proven"),
-            F.expr("some(by_site) AS by_site"),
-            F.expr("some(NOT by_site) AS found_without_website"),
-            F.expr("double(every(by_site OR NOT is_sole)) AS has_look_alike"),
-        )
-    )
+    pointers = materialize(_pointers(sightings, few_holders))
+    crowded = materialize(pointers.where("is_crowded").select("clue"))
+    crowds = materialize(look_up(_clues_of(sightings, CLUES, "org_id", "name"), crowded, "clue", "left_semi"))
+    met = materialize(_meet(contacts, pointers))
+    readings = met.where("is_open").select(*_READING, F.lit(True).alias("as_typed"))
+    respelt = _respelt(met, crowds, tile_names).withColumn("as_typed", F.lit(False))
+    finer = _follow_finer(_with_sharing(sightings, pointers, crowds), readings.unionByName(respelt))
+    pairs = _open_pairs(met.where("is_open"), finer).unionByName(_settled_pairs(met.where("NOT is_open")))
     latest = [
-        F.expr(f"max_by({field}, if({field} != '', (captured_at, {field}), NULL)) AS listed_{field}")
-        for field in (*COMPARED, "site", "org_name", "address")
+        F.expr(f"max(if({field} != '', (captured_at, {field}), NULL)).{field} AS listed_{field}")
+        for field in (*EVIDENCE, "street", "town", "org_name", "address")
     ]
-    compared = look_up(pairs.join(contacts, "row_id"), sightings.groupBy("org_id").agg(*latest), "org_id", "inner")
-    return compared.select(
+    compared = look_up(pairs, sightings.groupBy("org_id").agg(*latest), "org_id", "inner").withColumn(
+        "listed_name_start", F.left("listed_name", F.lit(NAME_PART_LETTERS))
+    )
+    return _with_name_parts(compared).select(
         "row_id",
         or_empty("listed_org_name").alias("org_name"),
         or_empty("listed_address").alias("address"),
@@ -166,7 +177,7 @@ def held_out_quality(scored: DataFrame, sightings: DataFrame, contacts: DataFram
     sole = sites.groupBy("site").agg(F.expr("min(name) <=> max(name) AS is_sole")).where("is_sole")
     tested = contacts.where("held_out AND site IS NOT NULL")
     named_alike = look_up(tested, sites.select("site", "name").distinct(), ["site", "name"], "left_semi")
-    certain = look_up(tested, sole, "site", "left_semi").unionByName(named_alike).select("row_id")
+    certain = materialize(look_up(tested, sole, "site", "left_semi").unionByName(named_alike).select("row_id"))
     link = ["row_id", "org_name", "address"]
     mistyped = scored.where("held_out AND nearly_proven").join(certain, "row_id", "left_anti").select(link).distinct()
     listed = certain.union(mistyped.select("row_id")).selectExpr("row_id", "true AS listed")
@@ -197,44 +208,182 @@ def _describe(records: DataFrame, *keep: str) -> DataFrame:
     described = records.select(
         *keep, phone_key().alias("phone"), *(value.alias(name) for name, value in fields.items())
     )
-    return described.withColumns({name: F.nullif(name, F.lit("")) for name in fields}).selectExpr(
-        "*", f"left(name, {NAME_PART_LETTERS}) AS name_start", f"right(name, {NAME_PART_LETTERS}) AS name_end"
-    )
+    return _with_name_parts(described.withColumns({name: F.nullif(name, F.lit("")) for name in fields}))
+
+
+def _with_name_parts(records: DataFrame) -> DataFrame:
+    letters = F.lit(NAME_PART_LETTERS)
+    return records.withColumns({"name_start": F.left("name", letters), "name_end": F.right("name", letters)})
+
+
+def _kinds(clues: Sequence[Sequence[str]], test: Callable[[set[str]], bool]) -> int:
+    """The kinds of clue whose fields pass the test, as one bit each."""
+    return sum(1 << number for number, fields in enumerate(clues) if test(set(fields)))
+
+
+def _evidence(clues: Sequence[Sequence[str]]) -> list[Column]:
+    """Whether a clue of this ``kind`` goes ``by_site``, ``by_phone`` and ``by_name``."""
+
+    def includes(field: str) -> Column:
+        return F.col("kind").bitwiseAND(_kinds(clues, lambda fields: field in fields)) != 0
+
+    return [includes(field).alias(f"by_{field}") for field in EVIDENCE]
+
+
+def _may_tell(finer: Sequence[str]) -> str:
+    """Whether a finer clue can add to what a record's ``listed`` and ``shared`` kinds of clue have shown.
+
+    It is listed only if all the clues within it are. If one of those has a sole holder, that is its holder too, and
+    then only fields of ``EVIDENCE`` add anything.
+    """
+    within = _kinds(CLUES, set(finer).issuperset)
+    narrowed = within & _kinds(CLUES, lambda fields: not fields.union(EVIDENCE).issuperset(finer))
+    if within & _ADDRESS_KIND and set(finer).intersection(_NAME_PARTS):
+        within |= _ALIKE_NEIGHBOUR
+    return f"((listed & {within}) = {within} AND (shared & {narrowed}) = {narrowed})"
 
 
-def _clues_of(records: DataFrame, clues: Sequence[Sequence[str]], *keep: str) -> DataFrame:
-    """Some columns beside each hashed ``clue`` for which a record has all the fields."""
+def _clues_of(
+    records: DataFrame, clues: Sequence[Sequence[str]], *keep: str, only: Callable[[Sequence[str]], str] | None = None
+) -> DataFrame:
+    """Some columns beside each hashed ``clue`` for which a record has all the fields, and the bit of its ``kind``."""
 
     def clue(number: int, fields: Sequence[str]) -> str:
-        incomplete = " OR ".join(f"{field} IS NULL" for field in fields)
-        value = f"if({incomplete}, NULL, xxhash64({number}, {', '.join(fields)}))"
-        by_site, by_name, by_phone = (field in fields for field in ("site", "name", "phone"))
-        kinds = f"{by_site} AS by_site, {by_name} AS by_name, {by_name and (by_site or by_phone)} AS is_one_body"
-        return f"struct({value} AS clue, {kinds})"
+        wanted = " AND ".join([only(fields) if only else "true", *(f"{field} IS NOT NULL" for field in fields)])
+        return f"if({wanted}, xxhash64({number}, {', '.join(fields)}), NULL)"
+
+    each = f"posexplode(array({', '.join(clue(number, fields) for number, fields in enumerate(clues))}))"
+    found = records.selectExpr(*keep, f"{each} AS (number, clue)").where("clue IS NOT NULL")
+    return found.selectExpr("clue", *keep, "shiftleft(1, number) AS kind")
+
+
+def _pointers(sightings: DataFrame, few_holders: int) -> DataFrame:
+    """Each listed clue with its sole ``org_id``, or else its few ``holders`` and their ``names``, or ``is_crowded``."""
+    place = F.dense_rank().over(Window.partitionBy("clue").orderBy("org_id"))
+    held = _clues_of(sightings, CLUES, "org_id", "name").withColumn("place", place)
+    are_few = f"max(place) BETWEEN 2 AND {few_holders}"
+    return held.where(F.col("place") <= max(few_holders, 1) + 1).groupBy("clue", "kind").agg(
+        F.expr("if(max(place) = 1, min(org_id), NULL) AS org_id"),
+        F.expr(f"if({are_few}, collect_set(org_id), NULL) AS holders"),
+        F.expr(f"if({are_few}, collect_set(name), NULL) AS names"),
+        F.expr(f"max(place) > 1 AND NOT {are_few} AS is_crowded"),
+    )
 
-    each = f"inline(array({', '.join(clue(number, fields) for number, fields in enumerate(clues))}))"
-    return records.selectExpr(*keep, each).where("clue IS NOT NULL")
 
+def _meet(contacts: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The contacts that may have a candidate, without their name parts, and what their clues have shown.
 
-def _follow(clues: Sequence[Sequence[str]], sightings: DataFrame, contacts: DataFrame, *keep: str) -> DataFrame:
-    """For each clue of each contact that is listed: the organisation last seen with it, and whether it ``is_sole``."""
-    pointers = _clues_of(sightings, clues, "org_id", "captured_at").groupBy("clue").agg(
-        F.expr("max_by(org_id, (captured_at, org_id)) AS org_id"), F.expr("min(org_id) = max(org_id) AS is_sole")
+    That is the kinds of clue that are ``listed`` and ``shared``, the holders of the ``sole`` ones, the ``spellings``
+    among few holders that the name is a mistyping of, and the ``crowded`` clues where those have yet to be sought.
+    A contact ``is_open`` if finer clues may show more.
+    """
+    asked = _clues_of(contacts, CLUES, "row_id", "name").selectExpr(
+        "clue", "row_id", f"if(kind = {_NAME_KIND}, NULL, name) AS name"
+    )
+    near = F.filter("names", lambda known: F.levenshtein("name", known, TYPING_EDITS) >= 0)
+    alike = (f"{end}(known, {NAME_PART_LETTERS}) = {end}(name, {NAME_PART_LETTERS})" for end in ("left", "right"))
+    has_alike = f"kind = {_ADDRESS_KIND} AND (names IS NULL OR exists(names, known -> {' OR '.join(alike)}))"
+    # Stored hashes take many times their size in memory, so without the hint Spark might broadcast too much.
+    found = asked.join(pointers.hint("shuffle_merge"), "clue").select(
+        "org_id",
+        "row_id",
+        F.expr(f"kind | if({has_alike}, {_ALIKE_NEIGHBOUR}, 0) AS kind"),
+        F.expr("if(is_crowded AND name IS NOT NULL, clue, NULL) AS crowded"),
+        F.when(F.expr("NOT array_contains(names, name)"), near).alias("spellings"),
     )
-    return look_up(_clues_of(contacts, clues, "row_id", *keep), pointers, "clue", "inner")
+    # A contact's clues come from different tasks, so grouping them before the shuffle would only widen the rows.
+    shown = found.repartition("row_id").groupBy("row_id").agg(
+        F.expr("bit_or(kind) AS listed"),
+        F.expr("bit_or(if(org_id IS NULL, kind, 0)) AS shared"),
+        F.expr("collect_list(if(org_id IS NULL, NULL, (kind, org_id))) AS sole"),
+        F.expr("array_distinct(flatten(collect_list(spellings))) AS spellings"),
+        F.expr("collect_set(crowded) AS crowded"),
+    )
+    hopeful = " OR ".join(["size(spellings) + size(crowded) > 0", *map(_may_tell, FINER_CLUES)])
+    marked = shown.withColumn("is_open", F.expr(f"shared != 0 AND ({hopeful})"))
+    return contacts.drop(*_NAME_PARTS).join(marked.where("size(sole) > 0 OR is_open"), "row_id")
 
 
-def _respelt(shared: DataFrame, sightings: DataFrame, contacts: DataFrame, tile_names: int) -> DataFrame:
+def _respelt(met: DataFrame, crowds: DataFrame, tile_names: int) -> DataFrame:
     """Each contact once for every name that is listed with one of its shared clues and that its own is a mistyping of.
 
-    Equal names are compared once, and a name that is itself listed with the clue is no mistyping.
+    A name that is itself listed with the clue is no mistyping. Under a crowded clue, equal names are compared once.
+    The new name is listed, and counts as shared since it may be.
     """
-    named = shared.where("NOT by_name").withColumnRenamed("clue", "key").join(contacts.dropna(subset="name"), "row_id")
-    listed = _clues_of(sightings.dropna(subset="name"), CLUES, "name").selectExpr("clue AS key", "name").distinct()
+    named = met.withColumn("key", F.explode("crowded"))
+    listed = crowds.dropna(subset="name").selectExpr("clue AS key", "name").distinct()
     known = materialize(look_up(listed, named.select("key").distinct(), "key", "left_semi"))
     typed = materialize(named.select("key", "name").subtract(known))
-    near = look_up(named, near_spellings(typed, known, TYPING_EDITS, tile_names), ["key", "name"], "inner")
-    return near.withColumn("name", F.col("known_name")).select(contacts.columns).distinct()
+    among_many = look_up(named, near_spellings(typed, known, TYPING_EDITS, tile_names), ["key", "name"], "inner")
+    near = met.withColumn("known_name", F.explode("spellings")).unionByName(among_many.drop("key"))
+    kinds = {column: F.col(column).bitwiseOR(_NAME_KIND) for column in ("listed", "shared")}
+    return near.withColumns({"name": F.col("known_name"), **kinds}).select(*_READING).distinct()
+
+
+def _with_sharing(sightings: DataFrame, pointers: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add the kinds of clue that are ``listed``, which is all, and that an organisation has ``shared`` with others.
+
+    Its name always counts as shared, as it does for the contacts that mistype it.
+    """
+    holders = pointers.selectExpr("explode(holders) AS org_id", "kind").union(crowds.select("org_id", "kind"))
+    sharing = holders.groupBy("org_id").agg(F.bit_or("kind").alias("shared"))
+    return _with_name_parts(look_up(sightings, sharing, "org_id")).withColumns(
+        {"listed": F.lit(~0), "shared": F.expr(f"coalesce(shared, 0) | {_NAME_KIND}")}
+    )
+
+
+def _follow_finer(sightings: DataFrame, readings: DataFrame) -> DataFrame:
+    """The finer clues that may tell, each with its holder if that ``is_sole``, or the last seen if ``is_one_body``."""
+    is_one_body = F.expr("by_name AND (by_site OR by_phone)")
+    held = _clues_of(sightings, FINER_CLUES, "org_id", "captured_at", only=_may_tell)
+    pointers = held.select("*", *_evidence(FINER_CLUES)).groupBy("clue").agg(
+        F.max(F.struct(F.when(is_one_body, F.col("captured_at")), "org_id"))["org_id"].alias("org_id"),
+        F.expr("min(org_id) = max(org_id) AS is_sole"),
+        F.min("kind").alias("kind"),
+    )
+    asked = _clues_of(_with_name_parts(readings), FINER_CLUES, "row_id", "as_typed", only=_may_tell)
+    anew = asked.select("*", *_evidence(FINER_CLUES)).where("as_typed OR by_name").select(asked.columns)
+    # The kind lets Spark split a crowded clue, as the hash in ``look_up`` would, and takes less room in the shuffle.
+    followed = anew.join(pointers, ["clue", "kind"]).select("*", *_evidence(FINER_CLUES))
+    return followed.withColumn("is_one_body", is_one_body).where("is_sole OR is_one_body")
+
+
+def _open_pairs(met: DataFrame, finer: DataFrame) -> DataFrame:
+    """Each contact with every organisation that its sole or its finer clues point to, and what these say of it."""
+    sole = met.selectExpr("row_id", "inline(sole)").select("row_id", "org_id", *_evidence(CLUES))
+    common = ["row_id", "org_id", "by_site"]
+    hits = finer.selectExpr(*common, "by_name", "is_sole", "as_typed", "is_one_body").union(
+        sole.selectExpr(*common, "by_name", "true", "true", "false")
+    )
+    has_address = F.some(F.expr("is_sole AND is_one_body")).over(Window.partitionBy("row_id", "by_site"))
+    return (
+        hits.repartition("row_id")
+        .withColumn("has_address", has_address)
+        .where("is_sole OR NOT has_address")
+        .selectExpr(*common, "by_name AND as_typed AS by_name", "is_sole AND as_typed AS is_sole")
+        .groupBy("row_id", "org_id")
+        .agg(
+            F.expr("some(by_site AND is_sole) OR (some(by_site) AND some(by_name)) AS proven"),
+            F.expr("some(by_site) AS by_site"),
+            F.expr("some(NOT by_site) AS found_without_website"),
+            F.expr("double(every(by_site OR NOT is_sole)) AS has_look_alike"),
+        )
+        .join(met, "row_id")
+    )
+
+
+def _settled_pairs(met: DataFrame) -> DataFrame:
+    """The same as ``_open_pairs`` for contacts with nothing but their sole clues, which need no shuffle."""
+    by_site = F.expr(f"exists(sole, hit -> hit.org_id = org_id AND hit.kind = {_SITE_KIND})")
+    otherwise = F.expr(f"exists(sole, hit -> hit.org_id = org_id AND hit.kind != {_SITE_KIND})")
+    return met.withColumn("org_id", F.explode(F.array_distinct("sole.org_id"))).withColumns(
+        {
+            "proven": by_site,
+            "by_site": by_site,
+            "found_without_website": otherwise,
+            "has_look_alike": (~otherwise).cast("double"),
+        }
+    )
 
 
 def _compare(field: str) -> list[Column]:

@@ -2,9 +2,10 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from doorknock.learning import categories, linkage, send_failure
@@ -14,13 +15,72 @@ from doorknock.plans.outputs import load_model
 from doorknock.sources.stored import read_stored
 from doorknock.workspace import materialize, settings_table
 from tests.brute_force import address_key
-from tests.support import at, item, page, records_of, rows, state
+from tests.support import assert_same_rows, at, item, page, records_of, rows, state
 
 
 def invented_word(rng: random.Random) -> str:
     return "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)).title()
 
 
+def described_for_linking(spark, listed: list[tuple], typed: list[tuple]) -> tuple:
+    """Sightings and contacts from rows of name, address, phone, website and location, numbered in that order."""
+    schema = "row_id bigint, org_name string, address string, phone string, website string, location string"
+    listings, contacts = (
+        settings_table(spark, [(no, *row) for no, row in enumerate(side)], schema) for side in (listed, typed)
+    )
+    listings = listings.selectExpr("*", "row_id AS search_id", "timestamp(row_id % 7) AS captured_at")
+    sightings = linkage.describe_listings(listings.drop("location"), listings)
+    return materialize(sightings), materialize(linkage.describe_contacts(contacts))
+
+
+def candidates_by_every_clue(contact: dict, sightings: list[dict], near: set[tuple]) -> list[tuple]:
+    """A contact's candidates and what speaks for them, found by trying each clue against each sighting."""
+
+    def holders(reading: dict, fields: tuple) -> list[dict]:
+        return [seen for seen in sightings if all(reading[f] is not None and reading[f] == seen[f] for f in fields)]
+
+    def followed(reading: dict, clues: tuple) -> list[dict]:
+        return [
+            {
+                "fields": fields,
+                "org_id": max((seen["captured_at"], seen["org_id"]) for seen in held)[1],
+                "sole": len({seen["org_id"] for seen in held}) == 1,
+                "site": "site" in fields,
+                "one_body": "name" in fields and ("site" in fields or "phone" in fields),
+                "typed": reading is contact,
+            }
+            for fields in clues
+            if (held := holders(reading, fields))
+        ]
+
+    def latest(org_id: int, field: str) -> str | None:
+        values = [(seen["captured_at"], seen[field]) for seen in sightings if seen["org_id"] == org_id and seen[field]]
+        return max(values)[1] if values else None
+
+    met = followed(contact, linkage.CLUES)
+    shared = [{seen["name"] for seen in holders(contact, hit["fields"])} for hit in met if not hit["sole"]]
+    name = contact["name"]
+    respelt = {known for names in shared if name not in names for known in names if (name, known) in near}
+    readings = [contact, *(contact | {"name": known} for known in respelt)] if shared else []
+    finer = [hit for reading in readings for hit in followed(reading, linkage.FINER_CLUES)]
+    addressed = {hit["site"] for hit in finer if hit["sole"] and hit["one_body"]}
+    by_organisation = defaultdict(list)
+    for hit in met + finer:
+        if hit["sole"] or (hit["one_body"] and hit["site"] not in addressed):
+            by_organisation[hit["org_id"]].append(hit)
+
+    found = []
+    for org_id, hits in by_organisation.items():
+        sure = [hit for hit in hits if hit["sole"] and hit["typed"]]
+        by_name = any("name" in hit["fields"] and hit["typed"] for hit in hits)
+        proven = any(hit["site"] for hit in (hits if by_name else sure))
+        sites = {contact["site"], latest(org_id, "site")} - {None}
+        same_website = True if proven else False if len(sites) == 2 else None
+        evidence = same_website, not all(hit["site"] for hit in hits), float(all(hit["site"] for hit in sure))
+        found.append((contact["row_id"], latest(org_id, "org_name") or "", latest(org_id, "address") or "", *evidence))
+    return found
+
+
 def test_category_labels_and_splits(spark, data_dir):
     contacts = {contact["row_id"]: contact for contact in records_of(data_dir, "contacts")}
     cleaned = {row_id: (contact["category"] or "").strip().lower() for row_id, contact in contacts.items()}
@@ -175,6 +235,63 @@ def test_namesakes_and_switchboards_give_candidates_in_proportion(spark, listed,
     assert rows(candidates, "row_id org_name") == rows(records, "row_id org_name")[:n_expected]
 
 
+def test_nothing_is_stored_for_contacts_that_only_share_a_street_with_listed_neighbours(spark, monkeypatch):
+    rng = random.Random(6)
+    records = [
+        (f"{invented_word(rng)} {invented_word(rng)}", f"{no % 5} Mill Road", None, None, "Varnholt")
+        for no in range(3000)
+    ]
+    mistyped = [(name[:2] + name[3:-1], *rest) for name, *rest in records[:20]]
+    sightings, contacts = described_for_linking(spark, records[:20], mistyped + records[20:])
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    candidates = rows(linkage.find_candidates(sightings, contacts), "row_id org_name")
+    assert candidates == [(no, record[0]) for no, record in enumerate(records[:20])]
+    assert sum(stored) < len(records) / 10
+
+
+def test_a_listing_that_is_captured_again_is_one_sighting_at_its_latest_time(spark):
+    listed = [("Oak Choir", "12 Mill Road", None, None, town) for town in ["Varnholt"] * 5 + ["Quillmere"]]
+    sightings, _ = described_for_linking(spark, listed, [])
+    assert rows(sightings.selectExpr("town", "bigint(captured_at)")) == [("quillmere", 5), ("varnholt", 4)]
+
+
+@pytest.mark.parametrize("options", [{}, {"few_holders": 3}])
+def test_candidates_equal_those_of_trying_every_clue(spark, options):
+    rng = random.Random(7)
+    stems = [invented_word(rng) for _ in range(60)]
+
+    def record() -> tuple:
+        stem, phone, site = (int(n * rng.random() ** 2) for n in (len(stems), 150, 150))
+        name = f"{stems[stem]}{rng.choice(['', '', 's'])} {rng.choice(['Chess Club', 'Choir'])}"
+        town = rng.choice(["Varnholt", "Quillmere", "Dibowick"])
+        return name, f"{rng.randrange(20)} Mill Road", f"0{phone:09d}", f"s{site}.example", town
+
+    def varied(values: tuple) -> tuple:
+        return tuple(rng.choice([own] * 5 + [other, None]) for own, other in zip(values, record()))
+
+    def mistyped(name: str | None, *rest: str | None) -> tuple:
+        place = rng.randrange(35)
+        return name and name[:place] + name[place + 1 :], *rest
+
+    organisations = [record() for _ in range(120)]
+    listed = [varied(rng.choice(organisations)) for _ in range(220)]
+    typed = [mistyped(*varied(rng.choice(organisations))) for _ in range(900)]
+    sightings, contacts = described_for_linking(spark, listed, typed)
+    names = contacts.select("name").crossJoin(sightings.selectExpr("name AS known"))
+    near, seen = set(rows(names.where("levenshtein(name, known) <= 2"))), sightings.toArrow().to_pylist()
+    expected = [row for own in contacts.toArrow().to_pylist() for row in candidates_by_every_clue(own, seen, near)]
+    candidates = linkage.find_candidates(sightings, contacts, **options)
+    columns = "row_id org_name address same_website found_without_website has_look_alike"
+    assert len(expected) > len(typed)
+    assert_same_rows(rows(candidates, columns), expected)
+
+
 def test_every_mistyped_name_under_a_key_is_found(spark):
     rng = random.Random(5)
     names = {(rng.randrange(2), "".join(rng.choices("abé", k=rng.randint(1, 12)))) for _ in range(700)}
